@@ -1,0 +1,42 @@
+"""Spark session defaults, and running independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+# Results never depend on these settings, so every function also works in a session built elsewhere.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sketches are grouped by day or month; the default of 128 groups would sort the rows under them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Recording the Python call site of every column costs several JVM calls per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+MAX_CONCURRENT_JOBS = 8
+
+
+def build_session(
+    app_name: str = "ledgerloom", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions together, so that a small one does not leave the cluster idle.
+
+    Waits for all of them, then returns their results in order or raises the first failure.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]

@@ -1,0 +1,110 @@
+"""Folders on any file system that Spark can reach (HDFS, object stores, local disks)."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or sub-folder, as listed."""
+
+    name: str
+    is_folder: bool
+    size: int
+
+
+class Folder:
+    """Names, renames and small text files in one folder. Table data is always read and written by Spark.
+
+    Nothing here deletes a path that a caller names: only :meth:`scratch` and :meth:`attempt` remove anything,
+    and only the uniquely named folder that they themselves handed out.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def __repr__(self) -> str:
+        return f"Folder({self.path!r})"
+
+    def uri(self) -> str:
+        """The absolute path with its scheme, as Spark reports it."""
+        return self._file_system.makeQualified(self._location).toString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._location)
+
+    def create(self) -> Folder:
+        """Make the folder and its parents unless they exist."""
+        if not self.exists():
+            self._file_system.mkdirs(self._location)
+        return self
+
+    def entries(self) -> list[Entry]:
+        """What the folder holds, by name; nothing if it does not exist."""
+        listed = self._file_system.listStatus(self._location) if self.exists() else []
+        entries = [Entry(item.getPath().getName(), item.isDirectory(), item.getLen()) for item in listed]
+        return sorted(entries, key=lambda entry: entry.name)
+
+    def move_to(self, target: Folder) -> None:
+        """Rename to ``target``, whose parent must exist. Never replaces anything."""
+        if target.exists():
+            raise FileExistsError(f"{target.path} exists already")
+        if not self._file_system.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open((self / name)._location)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new file; fails if it exists."""
+        stream = self._file_system.create((self / name)._location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def unique(self, prefix: str) -> Folder:
+        """A sub-folder name that no one else uses."""
+        return self / f"{prefix}{uuid.uuid4().hex}"
+
+    @contextmanager
+    def scratch(self) -> Iterator[Folder]:
+        """A new sub-folder that Spark's table scans skip, removed at the end of the block."""
+        folder = self.unique(".staging-")
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._location, True)
+
+    @contextmanager
+    def attempt(self, prefix: str) -> Iterator[Folder]:
+        """A new sub-folder that is kept if the block succeeds and removed if it fails."""
+        folder = self.unique(prefix)
+        try:
+            yield folder
+        except BaseException:
+            self._file_system.delete(folder._location, True)
+            raise
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

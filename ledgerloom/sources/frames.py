@@ -1,0 +1,21 @@
+"""Passing a handful of control values, such as file names or load dates, between Python and DataFrames."""
+
+from collections.abc import Iterable, Sequence
+from datetime import date
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """The rows as a DataFrame. Passed through Arrow, they have a known size and need no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
+    """The values of a date column. The calendar bounds their number, however many rows there are."""
+    return {row[0] for row in rows.select(column).distinct().collect()}

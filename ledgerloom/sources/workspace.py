@@ -1,0 +1,40 @@
+"""Scratch space that every executor shares and that outlives the loss of any of them."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerloom.sources.folders import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not path:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+        path = context.getCheckpointDir()
+    return Folder(spark, path)
+
+
+def new_workspace(spark: SparkSession, purpose: str) -> Folder:
+    """An unused folder in the shared one. It stays after the job, since lazy results go on reading from it."""
+    return (shared_folder(spark) / "ledgerloom").unique(f"{purpose}-")
+
+
+def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, in the shared folder unless ``within`` names another.
+
+    This cuts the lineage, survives lost executors, and shows the optimizer the true size of the result.
+    """
+    spark = rows.sparkSession
+    folder = within.unique("rows-") if within else new_workspace(spark, "rows")
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
