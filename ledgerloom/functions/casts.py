@@ -1,7 +1,8 @@
 """Lenient typing of source text: an unreadable value becomes null and its row stays.
 
 Spark's casts accept text that is no number or day (``5.00d``, ``NaN``, ``2024``, ``yes``) and reject some that
-is (``2024/01/02``), so each cast is guarded by the form it is meant to read.
+is (``2024/01/02``), so each cast is guarded by the form it is meant to read. A pattern costs several times
+as much as the cast, so the usual spelling is recognised without one.
 """
 
 import math
@@ -9,17 +10,21 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.feeds import DAILY_FEEDS
+
 # The readable forms. Only plain spaces may surround a value, and \d matches ASCII digits only.
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _TIME = r"\d\d?:\d\d(?::\d\d(?:\.\d++)?)?(?: ?(?:Z|UTC|[+-]\d\d(?::?\d\d)?))?"
 _DATE = rf"\A *+(?!0000)\d{{4}}([-/])\d\d?\1\d\d?(?:[ T]{_TIME})? *+\z"
-_DATE_IN_NAME = r"\d{4}-\d{2}-\d{2}"
+_DATE_IN_NAME = r"0000-\d\d-\d\d|(\d{4}-\d\d-\d\d)"
 
 
 def to_number(text: Column) -> Column:
     """A finite double from an optional sign, digits with an optional point, and an optional exponent."""
     value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+    # Whatever else the cast accepts starts with a space, a sign or 0x, or ends in a space or letter.
+    cast_decides = (text >= "1") & _is_digit(F.substring(text, -1, 1))
+    return F.when((cast_decides | text.rlike(_NUMBER)) & (F.abs(value) < math.inf), value)
 
 
 def to_integer(text: Column) -> Column:
@@ -29,7 +34,8 @@ def to_integer(text: Column) -> Column:
 
 def to_date(text: Column) -> Column:
     """A real day written ``YYYY-M-D`` or ``YYYY/M/D``; a time after a space or ``T`` is ignored."""
-    return F.when(text.rlike(_DATE), F.replace(text, F.lit("/"), F.lit("-")).try_cast("date"))
+    slashes_replaced = F.replace(text, F.lit("/"), F.lit("-"))
+    return F.when(_is_plain_date(text), text).when(text.rlike(_DATE), slashes_replaced).try_cast("date")
 
 
 def to_boolean(text: Column) -> Column:
@@ -40,9 +46,22 @@ def to_boolean(text: Column) -> Column:
 
 def file_date(file_name: Column) -> Column:
     """The first ``YYYY-MM-DD`` in a file name; null if there is none or it is no real day."""
-    return to_date(F.regexp_extract(file_name, _DATE_IN_NAME, 0))
+    usual_place = F.substring_index(file_name, "_", 1).isin([feed.name for feed in DAILY_FEEDS])
+    found_there = F.substring(file_name, F.instr(file_name, "_") + 1, 10)
+    usual = F.when(usual_place & _is_plain_date(found_there), found_there).try_cast("date")
+    return F.coalesce(usual, F.regexp_extract(file_name, _DATE_IN_NAME, 1).try_cast("date"))
 
 
 def has_text(column: str) -> Column:
     """Whether a text column is neither null nor empty; never null itself."""
     return F.col(column).isNotNull() & (F.col(column) != "")
+
+
+def _is_digit(character: Column) -> Column:
+    return character.between("0", "9")
+
+
+def _is_plain_date(text: Column) -> Column:
+    """Whether Spark's cast accepts the text only if it is exactly ``YYYY-MM-DD``."""
+    dashes = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+    return (F.octet_length(text) == 10) & (text >= "1") & dashes & _is_digit(F.substring(text, 10, 1))

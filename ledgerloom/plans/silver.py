@@ -28,14 +28,16 @@ class DimensionReport(NamedTuple):
 def store_accounts(lake: Lake, run: Run, batch: str | None = None) -> int:
     """Replace the account history and return its number of rows."""
     with logged_step(lake, run, "silver_accounts", "SILVER") as step:
-        step.records_written = lake.silver_accounts.overwrite(account_history(lake.bronze[ACCOUNTS].read()), batch)
+        lake.silver_accounts.overwrite(account_history(lake.bronze[ACCOUNTS].read()), batch)
+        step.records_written = lake.silver_accounts.read().count()
     return step.records_written
 
 
 def store_codes(lake: Lake, run: Run, batch: str | None = None) -> int:
     """Replace the code lookup and return its number of rows."""
     with logged_step(lake, run, "silver_transaction_codes", "SILVER") as step:
-        step.records_written = lake.silver_codes.overwrite(code_lookup(lake.bronze[CODES].read()), batch)
+        lake.silver_codes.overwrite(code_lookup(lake.bronze[CODES].read()), batch)
+        step.records_written = lake.silver_codes.read().count()
     return step.records_written
 
 
@@ -51,9 +53,10 @@ def store_facts(
         transactions = lake.bronze[TRANSACTIONS].read(load_dates, clustered=True)
         facts = transaction_facts(transactions, lake.bronze[CODES].read() if codes is None else codes)
         if load_dates is None:
-            step.records_written = lake.silver_transactions.overwrite(facts)
+            lake.silver_transactions.overwrite(facts)
         else:
-            step.records_written = lake.silver_transactions.overwrite_partitions(facts, load_dates)
+            lake.silver_transactions.overwrite_partitions(facts, load_dates)
+        step.records_written = lake.silver_transactions.read_last_write().count()
     return step.records_written
 
 

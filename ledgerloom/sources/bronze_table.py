@@ -47,7 +47,7 @@ class BronzeTable:
         if not self.feed.daily:
             return [None] if self.folder.exists() else []
         prefix = f"{LOAD_DATE}="
-        names = (entry.name for entry in self.folder.entries())
+        names = self.folder.names()
         return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
     def load_dates(self, start: date = date.min, end: date = date.max) -> list[date]:

@@ -37,6 +37,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def uri(self) -> str:
         """The absolute path with its scheme, as Spark reports it."""
         return self._file_system.makeQualified(self._location).toString()
@@ -50,11 +54,13 @@ class Folder:
             self._file_system.mkdirs(self._location)
         return self
 
+    def names(self) -> list[str]:
+        """The names of what the folder holds, ascending; none if it does not exist."""
+        return sorted(item.getPath().getName() for item in self._listing())
+
     def entries(self) -> list[Entry]:
-        """What the folder holds, by name; nothing if it does not exist."""
-        listed = self._file_system.listStatus(self._location) if self.exists() else []
-        entries = [Entry(item.getPath().getName(), item.isDirectory(), item.getLen()) for item in listed]
-        return sorted(entries, key=lambda entry: entry.name)
+        """What the folder holds, with kinds and sizes."""
+        return [Entry(item.getPath().getName(), item.isDirectory(), item.getLen()) for item in self._listing()]
 
     def move_to(self, target: Folder) -> None:
         """Rename to ``target``, whose parent must exist. Never replaces anything."""
@@ -101,6 +107,10 @@ class Folder:
             self._file_system.delete(folder._location, True)
             raise
 
+    def _listing(self) -> list:
+        listed = self._file_system.listStatus(self._location) if self.exists() else []
+        return list(listed)
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

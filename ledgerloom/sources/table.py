@@ -14,8 +14,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.folders import Folder
@@ -30,9 +29,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Version:
-    """The content of a pointer file. ``folders`` are relative to the table."""
+    """The content of a pointer file. ``write`` names the folder it added, ``folders`` all that it is made of."""
 
     number: int = 0
+    write: str = ""
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
@@ -41,9 +41,9 @@ class Version:
 class Table:
     """A Parquet table, optionally with one folder per value of a date column.
 
-    Every write returns its number of rows. It takes an optional ``batch`` name and does nothing if a batch of that
-    name was published before, which makes retries and stream restarts safe. Writes add no shuffle: rows that are
-    not yet clustered by the date column should pass through :meth:`clustered` first.
+    Every write takes an optional ``batch`` name and does nothing if a batch of that name was published before,
+    which makes retries and stream restarts safe. Writes add no shuffle: rows that are not yet clustered by the
+    date column should pass through :meth:`clustered` first.
     """
 
     def __init__(self, folder: Folder, partition_by: str | None = None):
@@ -68,61 +68,68 @@ class Table:
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The published rows. With ``partitions``, the folders of other dates are not even listed."""
         version = self.version()
-        if not version.number:
-            raise FileNotFoundError(f"no table has been published at {self.folder.path}")
-        schema, folders = StructType.fromJson(version.schema), version.folders
-        if partitions is not None:
-            wanted = set(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        if not folders:
-            return local_frame(self.folder.spark, [], schema)
-        columns = list(schema.names)
-        reader = self.folder.spark.read.schema(schema.add(_WRITE, "string")).option("basePath", self.folder.path)
-        return reader.parquet(*((self.folder / folder).path for folder in folders)).select(*columns)
+        if partitions is None:
+            return self._scan(version, version.folders)
+        wanted = set(partitions)
+        return self._scan(version, [folder for folder in version.folders if _partition_of(folder) in wanted])
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the published version added."""
+        version = self.version()
+        return self._scan(version, [folder for folder in version.folders if folder.startswith(version.write)])
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each date's rows together for writing. Spark splits a heavy date over several tasks."""
         return rows.hint("rebalance", self.partition_by)
 
-    def overwrite(self, rows: DataFrame, batch: str | None = None) -> int:
+    def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace the whole table."""
-        return self._publish(rows, batch, keep=lambda folder: False)
+        self._publish(rows, batch, keep=lambda folder: False)
 
-    def append(self, rows: DataFrame, batch: str | None = None, expire_before: date | None = None) -> int:
+    def append(self, rows: DataFrame, batch: str | None = None, expire_before: date | None = None) -> None:
         """Add rows. Stored dates earlier than ``expire_before`` leave the table in the same step."""
-        return self._publish(rows, batch, lambda folder: not expire_before or _partition_of(folder) >= expire_before)
+        self._publish(rows, batch, lambda folder: not expire_before or _partition_of(folder) >= expire_before)
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Iterable[Partition], batch: str | None = None) -> int:
+    def overwrite_partitions(self, rows: DataFrame, partitions: Iterable[Partition], batch: str | None = None) -> None:
         """Replace the given dates, also those for which ``rows`` has nothing, and leave all others untouched."""
         replaced = set(partitions)
-        return self._publish(rows, batch, keep=lambda folder: _partition_of(folder) not in replaced, cover=replaced)
+        self._publish(rows, batch, keep=lambda folder: _partition_of(folder) not in replaced, cover=replaced)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the published version does not use, for the storage's retention job to clear."""
-        writes = [entry.name for entry in self.folder.entries() if entry.name.startswith(f"{_WRITE}=")]
+        writes = [name for name in self.folder.names() if name.startswith(f"{_WRITE}=")]
         stored = {folder for write in writes for folder in self._data_folders(self.folder / write)}
         return [(self.folder / folder).path for folder in sorted(stored - set(self.version().folders))]
 
+    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"no table has been published at {self.folder.path}")
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            return local_frame(self.folder.spark, [], schema)
+        columns = list(schema.names)
+        reader = self.folder.spark.read.schema(schema.add(_WRITE, "string")).option("basePath", self.folder.path)
+        return reader.parquet(*((self.folder / folder).path for folder in folders)).select(*columns)
+
     def _publish(
         self, rows: DataFrame, batch: str | None, keep: Callable[[str], bool], cover: set[Partition] | None = None
-    ) -> int:
+    ) -> None:
         current = self.version()
         if batch in current.batches:
-            return 0
-        size = Observation()
+            return
         with self.folder.attempt(f"{_WRITE}=") as staging:
-            rows.observe(size, F.count("*").alias("rows")).write.parquet(staging.path, partitionBy=self.partition_by)
+            rows.write.parquet(staging.path, partitionBy=self.partition_by)
             if cover is not None:
                 self._cover_exactly(staging, cover)
             written = self._data_folders(staging)
         version = Version(
             number=current.number + 1,
+            write=staging.name,
             schema=rows.schema.toNullable().jsonValue(),
             folders=[*filter(keep, current.folders), *written],
             batches=[*current.batches, batch] if batch else current.batches,
         )
         self._versions.append(asdict(version), number=version.number)
-        return size.get["rows"]
 
     def _cover_exactly(self, staging: Folder, partitions: set[Partition]) -> None:
         written = {_partition_of(folder) for folder in self._data_folders(staging)}
@@ -132,10 +139,9 @@ class Table:
             (staging / f"{self.partition_by}={partition or _NULL_PARTITION}").create()
 
     def _data_folders(self, write: Folder) -> list[str]:
-        name = write.path.rpartition("/")[2]
         if not self.partition_by:
-            return [name]
-        return [f"{name}/{entry.name}" for entry in write.entries() if entry.name.startswith(f"{self.partition_by}=")]
+            return [write.name]
+        return [f"{write.name}/{name}" for name in write.names() if name.startswith(f"{self.partition_by}=")]
 
 
 def _partition_of(folder: str) -> Partition:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.feeds import FEEDS, LOAD_DATE, Feed, identify
@@ -58,14 +58,11 @@ class SilverFacts(StreamJob):
         return transaction_facts(stream, self.codes)
 
     def process(self, rows: DataFrame, number: int) -> None:
-        unsigned = F.count_if(F.col("_signed_amount").isNull()).alias("null_signed_rows")
-        counts = (F.count("*").alias("fact_rows"), unsigned)
-        if not self.table.has_applied(batch_name(number)):
-            observed = Observation()
-            self.table.append(self.table.clustered(rows).observe(observed, *counts), batch_name(number))
-            self._log.append({"batch": number, **observed.get})
-        elif (self._log.latest() or {}).get("batch") != number:
-            self._log.append({"batch": number, **rows.agg(*counts).first().asDict()})
+        self.table.append(self.table.clustered(rows), batch_name(number))
+        if self._log.last_number() == number:
+            unsigned = F.count_if(F.col("_signed_amount").isNull()).alias("null_signed_rows")
+            counts = self.table.read_last_write().agg(F.count("*").alias("fact_rows"), unsigned).first()
+            self._log.append({"batch": number, **counts.asDict()})
 
     def batch_log(self) -> DataFrame:
         return self._log.read("batch bigint, fact_rows bigint, null_signed_rows bigint")
