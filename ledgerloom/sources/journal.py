@@ -1,6 +1,7 @@
 """Append-only control records: table versions, the run log, the watermark and job reports."""
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping
 from typing import Any
@@ -15,11 +16,12 @@ class Journal:
     """A folder of JSON-lines files numbered from 1, each written once and visible only when complete.
 
     Publishing one small file is atomic on object stores too, where renaming a folder is not.
-    A journal has one writer at a time.
+    One process writes to a journal at a time, from any number of threads.
     """
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._numbering = threading.Lock()
 
     def last_number(self) -> int:
         """The number of the newest entry, 0 if there is none. Bisects rather than list a long history."""
@@ -47,7 +49,8 @@ class Journal:
         draft = f".draft-{uuid.uuid4().hex}"
         lines = (json.dumps(record, default=lambda moment: moment.isoformat()) + "\n" for record in records)
         self.folder.write_text(draft, "".join(lines))
-        (self.folder / draft).move_to(self.folder / _entry_name(number or self.last_number() + 1))
+        with self._numbering:
+            (self.folder / draft).move_to(self.folder / _entry_name(number or self.last_number() + 1))
 
     def read(self, schema: str) -> DataFrame:
         """All records as a table."""
