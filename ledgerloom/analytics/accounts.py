@@ -1,15 +1,17 @@
 """How accounts change over time, from their irregular snapshots.
 
-A snapshot stays in force until the account's next one. These reports work on those spans directly and never
-expand the history to a row per account and day.
+A snapshot stays in force up to the account's next one, and the latest up to ``until``, the last day reported on.
+These reports work on those spans directly and never expand the history to a row per account and day.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY_TOTAL, or_zero
 from ledgerloom.functions.periods import each_period, month_start
-from ledgerloom.models.snapshots import in_date_order, snapshot_spans, snapshots
+from ledgerloom.models.snapshots import in_date_order, period_end_snapshots, snapshot_spans, snapshots
 
 # The attributes whose change starts a new version of an account.
 VERSIONED = ("customer_name", "account_status", "credit_limit")
@@ -32,13 +34,13 @@ def account_versions(history: DataFrame) -> DataFrame:
     )
 
 
-def monthly_average_balances(history: DataFrame) -> DataFrame:
+def monthly_average_balances(history: DataFrame, until: date | None) -> DataFrame:
     """Each account's mean and highest balance per month, with every day weighing the same."""
     month, balance = F.col("month_start"), F.col("balance")
     days = F.datediff(F.least("last_day", F.last_day(month)), F.greatest("snapshot_date", month)) + 1
     known_days = F.sum(F.when(balance.isNotNull(), days).otherwise(0))
     return (
-        snapshot_spans(history)
+        snapshot_spans(history, until)
         .withColumn("month_start", each_period(month_start("snapshot_date"), month_start("last_day"), "month"))
         .groupBy("account_id", "month_start")
         .agg(
@@ -50,7 +52,7 @@ def monthly_average_balances(history: DataFrame) -> DataFrame:
     )
 
 
-def daily_exposure(history: DataFrame) -> DataFrame:
+def daily_exposure(history: DataFrame, until: date | None) -> DataFrame:
     """The accounts, balances and credit lines outstanding on every day, by status.
 
     A snapshot adds its figures on its own date and takes them back on the date of the next. Those changes are
@@ -63,11 +65,11 @@ def daily_exposure(history: DataFrame) -> DataFrame:
         "unknown_balance_accounts": F.col("current_balance").isNull().cast("int"),
         "over_limit_accounts": F.when(F.col("current_balance") > F.col("credit_limit"), 1).otherwise(0),
     }
-    # Every span ends, the last ones on the day after the last snapshot date, which closes each status's calendar.
+    # Every span ends, the last ones on the day after ``until``, which closes each status's calendar.
     moves = F.stack(F.lit(2), "snapshot_date", F.lit(1), F.date_add("last_day", 1), F.lit(-1)).alias("day", "sign")
     by_day = Window.partitionBy("account_status").orderBy("day")
     return (
-        snapshot_spans(history)
+        snapshot_spans(history, until)
         .select("account_status", *(value.alias(name) for name, value in figures.items()), moves)
         .groupBy("account_status", "day")
         .agg(*(F.sum(F.when(F.col("sign") > 0, F.col(name)).otherwise(-F.col(name))).alias(name) for name in figures))
@@ -78,11 +80,11 @@ def daily_exposure(history: DataFrame) -> DataFrame:
     )
 
 
-def limit_breaches(history: DataFrame) -> DataFrame:
+def limit_breaches(history: DataFrame, until: date | None) -> DataFrame:
     """Each run of consecutive snapshots in which an account owed more than its limit; open ones have no end."""
     excess = F.col("balance") - F.col("limit")
     return (
-        snapshot_spans(history)
+        snapshot_spans(history, until)
         .withColumn("over", F.coalesce(excess > 0, F.lit(False)))
         .withColumn("episode", F.count_if(~F.col("over")).over(in_date_order()))
         .where(F.col("over"))
@@ -98,12 +100,12 @@ def limit_breaches(history: DataFrame) -> DataFrame:
     )
 
 
-def status_roll_rates(history: DataFrame) -> DataFrame:
+def status_roll_rates(history: DataFrame, until: date | None) -> DataFrame:
     """Per month, how many accounts and how much balance moved from each status to each other one."""
     by_month = Window.partitionBy("account_id").orderBy("month_start")
     same_origin = Window.partitionBy("month_start", "from_status")
     return (
-        period_end_snapshots(history, "month", "month_start")
+        period_end_snapshots(history, until, "month", "month_start")
         .withColumn("opening", F.lag(F.struct("account_status", "balance")).over(by_month))
         .where(F.col("opening").isNotNull())
         .groupBy(
@@ -114,17 +116,3 @@ def status_roll_rates(history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("accounts"), or_zero(F.sum("opening.balance")).alias("opening_balance"))
         .withColumn("roll_rate", F.col("accounts") / F.sum("accounts").over(same_origin))
     )
-
-
-def period_end_snapshots(history: DataFrame, unit: str, period: str) -> DataFrame:
-    """Each account's snapshot as of the end of every week or month, from its first to that of the last snapshot date.
-
-    The column named by ``period`` holds the period's first day.
-    """
-
-    def period_of(day: Column | str) -> Column:
-        return F.trunc(day, unit)
-
-    # A snapshot closes the periods before the one in which its successor falls.
-    last_closed = period_of(F.coalesce(F.date_sub(period_of("next_date"), 1), "last_day"))
-    return snapshot_spans(history).withColumn(period, each_period(period_of("snapshot_date"), last_closed, unit))

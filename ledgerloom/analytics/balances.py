@@ -9,12 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.accounts import period_end_snapshots
 from ledgerloom.functions.money import MONEY_TOTAL, money_sum, money_sum_if, or_zero
 from ledgerloom.functions.periods import day_literal, next_closing, week_end, week_start
 from ledgerloom.models.gold import WEEKLY_KEY
 from ledgerloom.models.postings import FEE, INTEREST, PAYMENT, PURCHASE, billable_postings, is_type, resolvable
-from ledgerloom.models.snapshots import in_date_order, snapshots, with_account_state
+from ledgerloom.models.snapshots import in_date_order, period_end_snapshots, snapshots, with_account_state
 
 # A statement's subtotals, and the transaction type that each adds up.
 STATEMENT_LINES = {"purchases": PURCHASE, "payments": PAYMENT, "fees": FEE, "interest": INTEREST}
@@ -28,19 +27,19 @@ def daily_ledger(facts: DataFrame) -> DataFrame:
     """Per account and day with billable postings: debits, credits, the running net and its 7- and 30-day sums."""
     by_day = Window.partitionBy("account_id").orderBy(F.unix_date("transaction_date"))
     net = F.sum(F.col("debits") + F.col("credits"))
-    return _daily_movements(billable_postings(facts)).withColumns(
-        {
-            "running_net": net.over(by_day),
-            "net_7_days": net.over(by_day.rangeBetween(-6, 0)),
-            "net_30_days": net.over(by_day.rangeBetween(-29, 0)),
-        }
-    )
+
+    def trailing(days: int) -> Column:
+        # The difference of two running sums costs two additions a row, where a sliding frame is summed anew.
+        return net.over(by_day) - or_zero(net.over(by_day.rangeBetween(Window.unboundedPreceding, -days)))
+
+    totals = {"running_net": net.over(by_day), "net_7_days": trailing(7), "net_30_days": trailing(30)}
+    return _daily_movements(billable_postings(facts)).withColumns(totals)
 
 
-def weekly_balances(facts: DataFrame, history: DataFrame) -> DataFrame:
-    """A closing balance for every account and week since it was first listed, with or without transactions."""
+def weekly_balances(facts: DataFrame, history: DataFrame, until: date | None) -> DataFrame:
+    """A closing balance for every account and week from its first listing to ``until``, with or without transactions."""
     by_week = Window.partitionBy("account_id").orderBy("week_start_date")
-    balances = period_end_snapshots(history, "week", "week_start_date").select(
+    balances = period_end_snapshots(history, until, "week", "week_start_date").select(
         *WEEKLY_KEY,
         F.col("balance").cast(MONEY_TOTAL).alias("closing_balance"),
         F.datediff(week_end("week_start_date"), "snapshot_date").alias("snapshot_age_days"),
@@ -112,16 +111,17 @@ def cycle_statements(facts: DataFrame, history: DataFrame) -> DataFrame:
     )
     day, cycle_end = F.col("transaction_date"), F.col("billing_cycle_end")
     cycle_day = F.when(cycle_end.between(1, _LAST_CYCLE_DAY), cycle_end).otherwise(_LAST_CYCLE_DAY)
+    # Both lookups take the same values, which lets Spark read and shuffle the history once for the two.
+    state = ["billing_cycle_end", F.col("balance").cast(MONEY_TOTAL).alias("closing_balance")]
     statements = (
-        with_account_state(days, history, day, ["billing_cycle_end"])
+        with_account_state(days, history, day, state)
         .groupBy("account_id", next_closing(day, cycle_day).alias("statement_date"))
         .agg(
             F.sum("posting_count").alias("posting_count"),
             *(or_zero(F.sum(line)).alias(line) for line in ("net_amount", *STATEMENT_LINES)),
         )
     )
-    closing_balance = F.col("balance").cast(MONEY_TOTAL).alias("closing_balance")
-    return with_account_state(statements, history, F.col("statement_date"), [closing_balance])
+    return with_account_state(statements, history, F.col("statement_date"), state).drop("billing_cycle_end")
 
 
 def unpaid_by_age(facts: DataFrame, report_day: date | None) -> DataFrame:

@@ -75,7 +75,7 @@ def match_refunds(facts: DataFrame) -> DataFrame:
     window is bounded by the calendar. No refund is ever compared with more than one charge.
     """
     columns = (*_SAME_CHARGE, "transaction_date", *ARRIVAL_ORDER, "transaction_id")
-    refunds = (
+    refunds = materialize(
         postings(facts.where(is_type(REFUND) & has_text("merchant_name")))
         .where(F.col("net") > 0)
         .withColumn("spend", F.col("net"))

@@ -28,28 +28,32 @@ def transactions_with_account_state(spark: SparkSession, data_dir: str) -> DataF
 
 def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's time-weighted balance per month."""
-    return accounts.monthly_average_balances(Dataset(spark, data_dir).history)
+    data = Dataset(spark, data_dir)
+    return accounts.monthly_average_balances(data.history, data.last_snapshot_date)
 
 
 def portfolio_daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts, balances and credit lines outstanding per day and status."""
-    return accounts.daily_exposure(Dataset(spark, data_dir).history)
+    data = Dataset(spark, data_dir)
+    return accounts.daily_exposure(data.history, data.last_snapshot_date)
 
 
 def over_limit_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time in which an account owed more than its limit."""
-    return accounts.limit_breaches(Dataset(spark, data_dir).history)
+    data = Dataset(spark, data_dir)
+    return accounts.limit_breaches(data.history, data.last_snapshot_date)
 
 
 def account_status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accounts move between statuses from month to month."""
-    return accounts.status_roll_rates(Dataset(spark, data_dir).history)
+    data = Dataset(spark, data_dir)
+    return accounts.status_roll_rates(data.history, data.last_snapshot_date)
 
 
 def weekly_balances_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's closing balance for every week, quiet ones included."""
     data = Dataset(spark, data_dir)
-    return balances.weekly_balances(data.facts, data.history)
+    return balances.weekly_balances(data.facts, data.history, data.last_snapshot_date)
 
 
 def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,9 @@ def spend_spikes(facts: DataFrame, window_days: int = 30, min_baseline_days: int
         .agg(F.count("*").alias("purchase_count"), money_sum("spend").alias("day_spend"))
         .withColumn("baseline", F.collect_list("day_spend").over(recent))
         .where(F.size("baseline") >= min_baseline_days)
-        .withColumn("twice_usual", twice_median(F.sort_array("baseline")))
+        # As a generator's output the sorted baseline is computed once, not copied into every use in the filter.
+        .withColumn("baseline", F.explode(F.array(F.sort_array("baseline"))))
+        .withColumn("twice_usual", twice_median(F.col("baseline")))
         .where((twice_usual > 0) & (day_spend * 2 > twice_usual * factor))
         .select(
             "account_id",

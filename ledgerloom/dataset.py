@@ -31,7 +31,7 @@ class Dataset:
     def accounts(self) -> DataFrame:
         """Landed account rows. They are dated only by the name of their file."""
         rows = self._read("bronze_accounts", ACCOUNTS.bronze_schema())
-        return rows.withColumn(LOAD_DATE, file_date(F.col("_source_file")))
+        return rows.withColumn(LOAD_DATE, file_date("_source_file"))
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -73,6 +73,11 @@ class Dataset:
         """None if there are no transactions."""
         return max(self.load_dates, default=None)
 
+    @cached_property
+    def last_snapshot_date(self) -> date | None:
+        """The greatest file date of any row that names an account; None if there is none."""
+        return self.accounts.where(F.col("account_id").isNotNull()).select(F.max(LOAD_DATE)).first()[0]
+
     def before_last_load(self, days: int) -> date | None:
         """The day that lies ``days`` before the last load date."""
         return self.last_load_date and self.last_load_date - timedelta(days)

@@ -1,67 +1,74 @@
 """Lenient typing of source text: an unreadable value becomes null and its row stays.
 
 Spark's casts accept text that is no number or day (``5.00d``, ``NaN``, ``2024``, ``yes``) and reject some that
-is (``2024/01/02``), so each cast is guarded by the form it is meant to read. A pattern costs several times
-as much as the cast, so the usual spelling is recognised without one.
-"""
+is (``2024/01/02``), so each cast is guarded by the form it is meant to read. A pattern costs several times as
+much as the cast, so the usual spelling is recognised by a few of its bytes instead.
 
-import math
+Each function takes the name of a text column.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.feeds import DAILY_FEEDS
+from ledgerloom.feeds import ACCOUNTS
 
 # The readable forms. Only plain spaces may surround a value, and \d matches ASCII digits only.
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_TIME = r"\d\d?:\d\d(?::\d\d(?:\.\d++)?)?(?: ?(?:Z|UTC|[+-]\d\d(?::?\d\d)?))?"
+_TIME = r"\d\d?:\d\d(?::\d\d(?:\.\d++)?)?(?: ?(?:Z|UTC|[AP]M|[+-]\d\d(?::?\d\d)?))?"
 _DATE = rf"\A *+(?!0000)\d{{4}}([-/])\d\d?\1\d\d?(?:[ T]{_TIME})? *+\z"
 _DATE_IN_NAME = r"0000-\d\d-\d\d|(\d{4}-\d\d-\d\d)"
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> Column:
     """A finite double from an optional sign, digits with an optional point, and an optional exponent."""
-    value = text.try_cast("double")
-    # Whatever else the cast accepts starts with a space, a sign or 0x, or ends in a space or letter.
-    cast_decides = (text >= "1") & _is_digit(F.substring(text, -1, 1))
-    return F.when((cast_decides | text.rlike(_NUMBER)) & (F.abs(value) < math.inf), value)
+    value = f"try_cast({text} AS DOUBLE)"
+    # Whatever else the cast accepts starts with white space, a sign or 0x, or ends in white space or a letter.
+    cast_decides = f"{text} >= '1' AND {_is_digit(text, -1)}"
+    readable = f"({cast_decides} OR {text} RLIKE r'{_NUMBER}') AND abs({value}) < double('Infinity')"
+    return F.expr(f"CASE WHEN {readable} THEN {value} END")
 
 
-def to_integer(text: Column) -> Column:
+def to_integer(text: str) -> Column:
     """A number rounded half away from zero, if that fits 32 bits."""
     return F.round(to_number(text)).try_cast("int")
 
 
-def to_date(text: Column) -> Column:
+def to_date(text: str) -> Column:
     """A real day written ``YYYY-M-D`` or ``YYYY/M/D``; a time after a space or ``T`` is ignored."""
-    slashes_replaced = F.replace(text, F.lit("/"), F.lit("-"))
-    return F.when(_is_plain_date(text), text).when(text.rlike(_DATE), slashes_replaced).try_cast("date")
+    usual = f"octet_length({text}) = 10 AND {_has_date_shape(text, 1)}"
+    spelled = f"CASE WHEN {usual} THEN {text} WHEN {text} RLIKE r'{_DATE}' THEN replace({text}, '/', '-') END"
+    return F.expr(f"try_cast({spelled} AS DATE)")
 
 
-def to_boolean(text: Column) -> Column:
+def to_boolean(text: str) -> Column:
     """``true`` or ``false`` in any case, untrimmed; null for anything else."""
     word = F.lower(text)
     return F.when(word.isin("true", "false"), word == "true")
 
 
-def file_date(file_name: Column) -> Column:
+def file_date(name: str) -> Column:
     """The first ``YYYY-MM-DD`` in a file name; null if there is none or it is no real day."""
-    usual_place = F.substring_index(file_name, "_", 1).isin([feed.name for feed in DAILY_FEEDS])
-    found_there = F.substring(file_name, F.instr(file_name, "_") + 1, 10)
-    usual = F.when(usual_place & _is_plain_date(found_there), found_there).try_cast("date")
-    return F.coalesce(usual, F.regexp_extract(file_name, _DATE_IN_NAME, 1).try_cast("date"))
+    prefix = f"{ACCOUNTS.name}_"
+    start = len(prefix) + 1
+    usual = f"startswith({name}, '{prefix}') AND {_has_date_shape(name, start)}"
+    in_usual_place = f"CASE WHEN {usual} THEN try_cast(string(substring(binary({name}), {start}, 10)) AS DATE) END"
+    return F.expr(f"coalesce({in_usual_place}, try_cast(regexp_extract({name}, r'{_DATE_IN_NAME}') AS DATE))")
+
+
+def has_text(text: str) -> Column:
+    """Whether the text is neither null nor empty; never null itself."""
+    return F.expr(f"{text} IS NOT NULL AND {text} <> ''")
 
 
-def has_text(column: str) -> Column:
-    """Whether a text column is neither null nor empty; never null itself."""
-    return F.col(column).isNotNull() & (F.col(column) != "")
+def _byte(text: str, position: int) -> str:
+    return f"substring(binary({text}), {position}, 1)"
 
 
-def _is_digit(character: Column) -> Column:
-    return character.between("0", "9")
+def _is_digit(text: str, position: int, least: int = 0) -> str:
+    return f"{_byte(text, position)} >= binary('{least}') AND {_byte(text, position)} <= binary('9')"
 
 
-def _is_plain_date(text: Column) -> Column:
-    """Whether Spark's cast accepts the text only if it is exactly ``YYYY-MM-DD``."""
-    dashes = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
-    return (F.octet_length(text) == 10) & (text >= "1") & dashes & _is_digit(F.substring(text, 10, 1))
+def _has_date_shape(text: str, start: int) -> str:
+    """Whether Spark's cast accepts the ten bytes from ``start`` only if they are exactly ``YYYY-MM-DD``."""
+    dashes = " AND ".join(f"{_byte(text, start + offset)} = binary('-')" for offset in (4, 7))
+    return f"{dashes} AND {_is_digit(text, start, least=1)} AND {_is_digit(text, start + 9)}"

@@ -18,7 +18,6 @@ from ledgerloom.learning.evaluation import ranking_quality
 from ledgerloom.learning.features import with_known_type
 from ledgerloom.models.postings import merchant_purchases
 from ledgerloom.models.silver import typed_transactions
-from ledgerloom.models.snapshots import snapshots
 from ledgerloom.models.verdicts import verdicts
 from ledgerloom.operators.joins import join_group_values
 from ledgerloom.sources.folders import Folder
@@ -59,9 +58,9 @@ def fraud_score_model(spark: SparkSession, data_dir: str, output_dir: str | None
 def account_suspension_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each account active four weeks before the last snapshot: its risk of suspension, and what happened."""
     data, folder = Dataset(spark, data_dir), _output(spark, output_dir)
-    history = materialize(data.history)
-    cut = _cut(snapshots(history).select(F.max("snapshot_date")).first()[0])
-    profiles = materialize(suspensions.account_profiles(data.facts, history, [cut, *suspensions.training_days(cut)]))
+    cut = _cut(data.last_snapshot_date)
+    days = [cut, *suspensions.training_days(cut)]
+    profiles = materialize(suspensions.account_profiles(data.facts, data.history, days))
     model = suspensions.fit(profiles.where(F.col("as_of") < cut))
     model.save(folder / "model")
     risks = suspensions.score(model, profiles.where(F.col("as_of") == cut)).select("account_id", "risk", "was_suspended")

@@ -1,4 +1,8 @@
-"""The subsets of the Silver facts that reports are written in terms of."""
+"""The subsets of the Silver facts that reports are written in terms of.
+
+Null dates are dropped in one predicate together with a column that comes from the code list. A predicate of their
+own would be pushed below the typing of facts that are derived on the fly, and every date would be read twice.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +31,12 @@ def resolvable(facts: DataFrame) -> DataFrame:
 
 def dated_resolvable(facts: DataFrame) -> DataFrame:
     """Resolvable facts with a readable date."""
-    return resolvable(facts).where(F.col("transaction_date").isNotNull())
+    return resolvable(facts).dropna(subset=["transaction_date", "_side"])
 
 
 def postings(facts: DataFrame) -> DataFrame:
     """Facts with an account, a date and a signed amount, with ``net`` and its negative ``spend`` as money."""
-    complete = facts.where("account_id IS NOT NULL AND transaction_date IS NOT NULL AND _signed_amount IS NOT NULL")
+    complete = facts.dropna(subset=["account_id", "transaction_date", "_signed_amount"])
     return complete.withColumn("net", net()).withColumn("spend", -F.col("net"))
 
 

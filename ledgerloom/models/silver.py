@@ -42,7 +42,7 @@ def is_invalid_side(side: str = "debit_credit_indicator") -> Column:
 
 def code_lookup(bronze_codes: DataFrame) -> DataFrame:
     """Every row of the code list, with ``affects_balance`` as a boolean."""
-    typed = bronze_codes.withColumn("affects_balance", to_boolean(F.col("affects_balance")))
+    typed = bronze_codes.withColumn("affects_balance", to_boolean("affects_balance"))
     return typed.select(*CODES.columns, *AUDIT_COLUMNS)
 
 
@@ -51,17 +51,17 @@ def account_history(bronze_accounts: DataFrame) -> DataFrame:
 
     Besides ``HISTORY_COLUMNS`` it has the limit and balance as exact money.
     """
-    dated = bronze_accounts.withColumn("_record_valid_from", file_date(F.col("_source_file")))
+    dated = bronze_accounts.withColumn("_record_valid_from", file_date("_source_file"))
     winners = last_row(dated, ["account_id", "_record_valid_from"], ACCOUNT_ROW_ORDER)
     typed = winners.withColumns(
         {
             "_limit_text": F.col("credit_limit"),
             "_balance_text": F.col("current_balance"),
-            "credit_limit": to_number(F.col("credit_limit")),
-            "current_balance": to_number(F.col("current_balance")),
-            "open_date": to_date(F.col("open_date")),
-            "billing_cycle_start": to_integer(F.col("billing_cycle_start")),
-            "billing_cycle_end": to_integer(F.col("billing_cycle_end")),
+            "credit_limit": to_number("credit_limit"),
+            "current_balance": to_number("current_balance"),
+            "open_date": to_date("open_date"),
+            "billing_cycle_start": to_integer("billing_cycle_start"),
+            "billing_cycle_end": to_integer("billing_cycle_end"),
         }
     )
     return typed.select(
@@ -76,8 +76,8 @@ def typed_transactions(bronze_transactions: DataFrame) -> DataFrame:
     return bronze_transactions.withColumns(
         {
             "_amount_text": F.col("amount"),
-            "amount": to_number(F.col("amount")),
-            "transaction_date": to_date(F.col("transaction_date")),
+            "amount": to_number("amount"),
+            "transaction_date": to_date("transaction_date"),
         }
     )
 
@@ -95,7 +95,7 @@ def transaction_facts(bronze_transactions: DataFrame, codes: DataFrame, carry: S
         "transaction_code",
         "transaction_type",
         F.col("debit_credit_indicator").alias("_side"),
-        F.coalesce(to_boolean(F.col("affects_balance")), F.lit(False)).alias("_is_billable"),
+        F.coalesce(to_boolean("affects_balance"), F.lit(False)).alias("_is_billable"),
         *carry,
     )
     side = F.col("_side")

@@ -4,12 +4,14 @@ An account has at most one snapshot a day, so a window over one account's snapsh
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.feeds import ARRIVAL_ORDER
 from ledgerloom.functions.money import checked_money
+from ledgerloom.functions.periods import day_literal, each_period
 from ledgerloom.operators.as_of import as_of_join
 from ledgerloom.operators.joins import SALT, salt_hot_keys
 
@@ -33,15 +35,29 @@ def in_date_order() -> WindowSpec:
     return Window.partitionBy("account_id").orderBy("snapshot_date")
 
 
-def snapshot_spans(history: DataFrame) -> DataFrame:
-    """Snapshots with the ``next_date`` of their account and the ``last_day`` on which they are in force.
+def snapshot_spans(history: DataFrame, until: date | None) -> DataFrame:
+    """The snapshots up to ``until``, with their account's ``next_date`` and the ``last_day`` they are in force.
 
-    An account's latest snapshot has no next date and lasts to the greatest snapshot date of any account.
+    An account's latest snapshot has no next date and lasts to ``until``.
     """
-    dated = snapshots(history)
-    horizon = dated.select(F.max("snapshot_date")).scalar()
-    spans = dated.withColumn("next_date", F.lead("snapshot_date").over(in_date_order()))
-    return spans.withColumn("last_day", F.coalesce(F.date_sub("next_date", 1), horizon))
+    horizon = day_literal(until)
+    return (
+        snapshots(history)
+        .where(F.col("snapshot_date") <= horizon)
+        .withColumn("next_date", F.lead("snapshot_date").over(in_date_order()))
+        .withColumn("last_day", F.coalesce(F.date_sub("next_date", 1), horizon))
+    )
+
+
+def period_end_snapshots(history: DataFrame, until: date | None, unit: str, period: str) -> DataFrame:
+    """Each account's snapshot as of the end of every week or month, from its first to that of ``until``.
+
+    The column named by ``period`` holds the period's first day.
+    """
+    # A snapshot closes the periods before the one in which its successor falls.
+    last_closed = F.trunc(F.coalesce(F.date_sub(F.trunc("next_date", unit), 1), "last_day"), unit)
+    periods = each_period(F.trunc("snapshot_date", unit), last_closed, unit)
+    return snapshot_spans(history, until).withColumn(period, periods)
 
 
 def with_account_state(

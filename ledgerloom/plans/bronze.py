@@ -173,6 +173,6 @@ def _stage(scan: CsvScan, names: Sequence[str], folder: Folder, run: Run) -> Non
     rows = scan.rows(names, stored_names(scan.profiles[names[0]].header))
     rows = rows.withColumns({"_ingested_at": F.lit(run.started_at), "_run_id": F.lit(run.run_id)})
     if identify(names[0]).feed.daily:
-        rows.withColumn(LOAD_DATE, file_date(F.col("_source_file"))).write.partitionBy(LOAD_DATE).parquet(folder.path)
+        rows.withColumn(LOAD_DATE, file_date("_source_file")).write.partitionBy(LOAD_DATE).parquet(folder.path)
     else:
         rows.write.parquet(folder.path)

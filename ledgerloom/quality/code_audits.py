@@ -44,12 +44,10 @@ def code_change_impact(bronze_transactions: DataFrame, old_codes: DataFrame, new
 
     Both lists are applied in the same join, so the transactions are read and typed once.
     """
-    old, new = (
-        codes.select(*CODES.columns, F.lit(edition).alias("edition"))
-        for edition, codes in (("old", old_codes), ("new", new_codes))
-    )
-    facts = resolvable(transaction_facts(bronze_transactions, old.unionByName(new), carry=["edition"]))
-    editions = {edition: F.col("edition") == edition for edition in ("old", "new")}
+    old = old_codes.select(*CODES.columns, F.lit(False).alias("is_new"))
+    new = new_codes.select(*CODES.columns, F.lit(True).alias("is_new"))
+    facts = resolvable(transaction_facts(bronze_transactions, old.unionByName(new), carry=["is_new"]))
+    editions = {"old": ~F.col("is_new"), "new": F.col("is_new")}
 
     def figures(edition: str) -> Column:
         return F.struct(*(F.col(f"{edition}_{name}").alias(name) for name in ("transactions", "purchases", "net")))

@@ -66,7 +66,7 @@ def late_arrivals(bronze_transactions: DataFrame) -> DataFrame:
     The 99th percentile is exact: it is read off a histogram with one row per load date and lag.
     """
     lag, rows = F.col("lag"), F.col("count")
-    lags = F.datediff(LOAD_DATE, to_date(F.col("transaction_date"))).alias("lag")
+    lags = F.datediff(LOAD_DATE, to_date("transaction_date")).alias("lag")
     of_load_date = Window.partitionBy(LOAD_DATE)
     dated_rows = F.sum(F.when(lag.isNotNull(), rows))
     reaches_p99 = dated_rows.over(of_load_date.orderBy("lag")) * 100 >= dated_rows.over(of_load_date) * 99
@@ -98,7 +98,7 @@ def typing_losses(feed: Feed, bronze: DataFrame) -> DataFrame:
         text = F.col(name)
         state = (
             F.when(text.isNull(), "null")
-            .when(TYPED_COLUMNS[feed][name](text).isNotNull(), "readable")
+            .when(TYPED_COLUMNS[feed][name](name).isNotNull(), "readable")
             .when(F.trim(text) == "", "blank")
             .otherwise("unreadable")
         )
@@ -149,7 +149,7 @@ def superseded_rows(bronze_accounts: DataFrame) -> DataFrame:
     """The account rows that lose to a later row of the same file date, with the fields that the winner changed."""
     fields = [name for name in ACCOUNTS.columns if name != "account_id"]
     group = ["account_id", "file_date"]
-    dated = bronze_accounts.withColumn("file_date", file_date(F.col("_source_file")))
+    dated = bronze_accounts.withColumn("file_date", file_date("_source_file"))
     winners = (
         dated.groupBy(*group)
         .agg(F.max(F.struct(*ACCOUNT_ROW_ORDER, *fields)).alias("winner"), F.count("*").alias("rivals"))

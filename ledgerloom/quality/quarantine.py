@@ -20,8 +20,8 @@ def with_reasons(bronze_transactions: DataFrame, codes: DataFrame) -> DataFrame:
     """Every landed row once, as raw text, with the ``reasons`` why it is unusable; empty text if there are none."""
     reasons = {
         "NO_ACCOUNT": ~has_text("account_id"),
-        "BAD_DATE": to_date(F.col("transaction_date")).isNull(),
-        "BAD_AMOUNT": to_number(F.col("amount")).isNull(),
+        "BAD_DATE": to_date("transaction_date").isNull(),
+        "BAD_AMOUNT": to_number("amount").isNull(),
         "UNRESOLVABLE": ~F.col("resolvable"),
         "BAD_SIDE": F.col("bad_side"),
     }

@@ -29,7 +29,7 @@ def gold_lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that transacted before the account feed listed them, if it ever did."""
     data = Dataset(spark, data_dir)
-    return tracing.orphans(data.transactions, data.history)
+    return tracing.orphans(data.transactions, data.accounts)
 
 
 def code_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.feeds import LOAD_DATE
+from ledgerloom.functions.casts import file_date
 from ledgerloom.functions.periods import week_end, week_start
 from ledgerloom.models.gold import WEEKLY_KEY
 from ledgerloom.models.postings import resolvable
 from ledgerloom.models.silver import typed_transactions
-from ledgerloom.models.snapshots import snapshots, with_account_state
+from ledgerloom.models.snapshots import with_account_state
 
 
 def layer_counts(bronze_transactions: DataFrame, facts: DataFrame) -> DataFrame:
@@ -69,9 +70,9 @@ def weekly_lineage(facts: DataFrame, history: DataFrame) -> DataFrame:
     return with_account_state(weeks, history, week_end("week_start_date"), balance_origin)
 
 
-def orphans(bronze_transactions: DataFrame, history: DataFrame) -> DataFrame:
+def orphans(bronze_transactions: DataFrame, bronze_accounts: DataFrame) -> DataFrame:
     """Accounts with transactions that no snapshot covers: never listed, or first listed after the transaction."""
-    listed = snapshots(history).groupBy("account_id").agg(F.min("snapshot_date").alias("first_snapshot_date"))
+    listed = bronze_accounts.groupBy("account_id").agg(F.min(file_date("_source_file")).alias("first_snapshot_date"))
     days = typed_transactions(bronze_transactions).groupBy("account_id", "transaction_date").count()
     never_listed, day = F.col("first_snapshot_date").isNull(), F.col("transaction_date")
     orphaned = never_listed | (day < F.col("first_snapshot_date"))
