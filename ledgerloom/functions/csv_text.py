@@ -34,24 +34,26 @@ def closes_quotes_cleanly(record: Column) -> Column:
     return record.rlike(rf"\A(?:{_CLEAN_FIELD},)*+{_CLEAN_FIELD}\z")
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+def field_count(record: Column) -> Column:
+    """How many fields a record has."""
+    return F.size(F.when(record.contains('"'), _raw_fields(record)).otherwise(F.split(record, ",")))
 
 
-def unquote(field: Column) -> Column:
-    """The text that a raw field stands for."""
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+def fields(record: Column) -> Column:
+    """The texts of a record's fields, unquoted."""
+    return F.when(record.contains('"'), F.transform(_raw_fields(record), _unquote)).otherwise(F.split(record, ","))
+
 
+def field_at(texts: str, index: int) -> Column:
+    """Of a column made by :func:`fields`, the field at a position from 0; empty text if the record is too short."""
+    return F.expr(f"coalesce(get({texts}, {index}), '')")
 
-def field_at(fields: Column | str, index: int) -> Column:
-    """The unquoted field at a position counted from 0; empty text if the record is too short to have it."""
-    return F.coalesce(unquote(F.get(fields, index)), F.lit(""))
 
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
 
-def header_names(header: Column) -> Column:
-    """The column names in a header record."""
-    return F.transform(raw_fields(header), unquote)
+
+def _unquote(field: Column) -> Column:
+    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
+    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)

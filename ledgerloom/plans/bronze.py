@@ -8,6 +8,7 @@ from enum import StrEnum
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.feeds import ACCOUNTS, AUDIT_COLUMNS, CODES, DAILY_FEEDS, LOAD_DATE, TRANSACTIONS, Feed, identify
@@ -20,6 +21,7 @@ from ledgerloom.sources.csv_files import CsvProfile, CsvScan, scan_csv
 from ledgerloom.sources.deliveries import DropFolder
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.lake import Lake
+from ledgerloom.sources.workspace import new_workspace
 
 
 class Outcome(StrEnum):
@@ -76,6 +78,14 @@ def load_transaction_codes(lake: Lake, source: DropFolder, run: Run) -> int:
     return _load_file(lake, source, CODES.file_name(), run)
 
 
+def read_code_list(source: DropFolder) -> DataFrame:
+    """The drop folder's code list, for use as a correction. It is landed apart, since a lake's own is write-once."""
+    spark = source.folder.spark
+    aside = Lake(spark, new_workspace(spark, "code-list").path)
+    load_transaction_codes(aside, source, Run())
+    return aside.bronze[CODES].read()
+
+
 def daily_file_names(start: date, end: date) -> list[str]:
     """The files that both daily feeds should send from ``start`` to ``end``, inclusive."""
     days = (start + timedelta(offset) for offset in range((end - start).days + 1))
@@ -158,13 +168,8 @@ def _write_files(lake: Lake, scan: CsvScan, names: Sequence[str], run: Run) -> d
         run_concurrently(lake.spark, [partial(_stage, scan, files, folder, run) for files, folder in staged])
         reader = lake.spark.read.schema("_source_file string").option("recursiveFileLookup", True)
         require(check_row_counts(reader.parquet(*(folder.path for _, folder in staged)), rows_read))
-
-        for files, folder in staged:
-            for name in files:
-                file = identify(name)
-                receipt = Receipt(name, list(scan.profiles[name].header), rows_read[name], run.run_id)
-                own_folder = folder / f"{LOAD_DATE}={file.load_date}" if file.feed.daily else folder
-                lake.bronze[file.feed].promote(own_folder, file.load_date, receipt)
+        promotions = [partial(_promote, lake, scan, name, folder, run) for files, folder in staged for name in files]
+        run_concurrently(lake.spark, promotions)
     return rows_read
 
 
@@ -176,3 +181,10 @@ def _stage(scan: CsvScan, names: Sequence[str], folder: Folder, run: Run) -> Non
         rows.withColumn(LOAD_DATE, file_date("_source_file")).write.partitionBy(LOAD_DATE).parquet(folder.path)
     else:
         rows.write.parquet(folder.path)
+
+
+def _promote(lake: Lake, scan: CsvScan, name: str, staged: Folder, run: Run) -> None:
+    """Move one file's folder from its staged write into its Bronze table."""
+    file, profile = identify(name), scan.profiles[name]
+    folder = staged / f"{LOAD_DATE}={file.load_date}" if file.feed.daily else staged
+    lake.bronze[file.feed].promote(folder, file.load_date, Receipt(name, list(profile.header), profile.rows, run.run_id))

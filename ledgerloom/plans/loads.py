@@ -35,13 +35,13 @@ def backfill(lake: Lake, source: DropFolder, start: date, end: date, run: Run) -
 def load_next_date(lake: Lake, source: DropFolder, run: Run) -> date | None:
     """Process the earliest date after the watermark that has a sound transactions file, and return it.
 
-    That date's accounts file is landed with it if it is sound. The code list must have been landed before.
+    That date's accounts file is landed with it if it is sound, and so is the code list if the lake has none yet.
     """
     watermark = lake.watermark() or date.min
     files = filter(None, map(identify, source.names()))
     for day in sorted(file.load_date for file in files if file.feed is TRANSACTIONS and file.load_date > watermark):
         lead = TRANSACTIONS.file_name(day)
-        landings = _land_new(lake, source, bronze.daily_file_names(day, day), run, only_with=lead)
+        landings = _land_new(lake, source, _files_needed(lake, day, day), run, only_with=lead)
         if any(name == lead and outcome.in_bronze for name, outcome, _ in landings):
             catch_up_silver(lake, day, day, run)
             gold.rebuild_marts(lake, run, only_if_stale=True)
@@ -85,7 +85,7 @@ def land_range(lake: Lake, source: DropFolder, start: date, end: date, run: Run)
     """Land the code list and the daily files of a date range, as far as Bronze lacks them."""
     if start > end:
         raise ValueError(f"the range starts on {start}, after its end on {end}")
-    return _land_new(lake, source, [CODES.file_name(), *bronze.daily_file_names(start, end)], run)
+    return _land_new(lake, source, _files_needed(lake, start, end), run)
 
 
 def catch_up_silver(lake: Lake, start: date, end: date, run: Run) -> None:
@@ -110,6 +110,11 @@ def catch_up_silver(lake: Lake, start: date, end: date, run: Run) -> None:
     silver.validate_facts(lake, load_dates, run)
 
 
+def _files_needed(lake: Lake, start: date, end: date) -> list[str]:
+    daily = bronze.daily_file_names(start, end)
+    return daily if lake.bronze[CODES].inherited is not None else [CODES.file_name(), *daily]
+
+
 def _land_new(
     lake: Lake, source: DropFolder, names: Sequence[str], run: Run, only_with: str | None = None
 ) -> list[bronze.Landing]:

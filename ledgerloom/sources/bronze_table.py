@@ -36,7 +36,7 @@ class BronzeTable:
     def __init__(self, feed: Feed, folder: Folder, inherited: DataFrame | None = None):
         self.feed = feed
         self.folder = folder
-        self._inherited = inherited
+        self.inherited = inherited
 
     def folder_of(self, load_date: date | None) -> Folder:
         """Where the file of a load date is landed."""
@@ -53,17 +53,17 @@ class BronzeTable:
     def load_dates(self, start: date = date.min, end: date = date.max) -> list[date]:
         """The load dates of a daily feed within a range, inherited ones included."""
         dates = {day for day in self.landed_dates() if start <= day <= end}
-        if self._inherited is not None:
+        if self.inherited is not None:
             in_range = F.col(LOAD_DATE).between(start.isoformat(), end.isoformat())
-            dates |= distinct_dates(self._inherited.where(in_range), LOAD_DATE)
+            dates |= distinct_dates(self.inherited.where(in_range), LOAD_DATE)
         return sorted(dates)
 
     def already_landed(self, names: Iterable[str]) -> set[str]:
         """Those of the file names that the table holds."""
         wanted = set(names)
         found = wanted & {self.feed.file_name(load_date) for load_date in self.landed_dates()}
-        if self._inherited is not None and wanted - found:
-            files = self._inherited.select("_source_file").where(F.col("_source_file").isin(sorted(wanted - found)))
+        if self.inherited is not None and wanted - found:
+            files = self.inherited.select("_source_file").where(F.col("_source_file").isin(sorted(wanted - found)))
             found.update(row[0] for row in files.distinct().collect())
         return found
 
@@ -91,9 +91,9 @@ class BronzeTable:
         already do, so only inherited rows are shuffled for it.
         """
         rows = self.read_landed(load_dates, extra_columns)
-        if self._inherited is None:
+        if self.inherited is None:
             return rows
-        inherited = self._inherited
+        inherited = self.inherited
         if load_dates is not None:
             inherited = inherited.where(F.col(LOAD_DATE).isin([day.isoformat() for day in load_dates]))
         if clustered:

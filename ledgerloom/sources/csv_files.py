@@ -7,13 +7,14 @@ and it reports neither record numbers nor a quote left open. So files are read a
 2. One summary row per split, in file order, settles which case applies and how many records come before it.
 3. Records of one line are then complete; only the lines of longer records are shuffled again, to be joined.
 
-No task holds more than a split's worth of one file, and only one row per file is collected.
+A file is spread over tasks split by split, and only a summary row per split and per file is collected.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class CsvScan:
         """The records of well-formed files that share a layout: row number, fields as ``columns``, file name."""
         files = [self._names.index(name) for name in names]
         records = _records(self._lines.where(F.col("file").isin(files) & (F.col("record") > 0)))
-        return records.withColumn("fields", csv_text.raw_fields(F.col("text"))).select(
+        return records.withColumn("fields", csv_text.fields(F.col("text"))).select(
             F.col("record").alias(ROW_NUMBER),
             *(csv_text.field_at("fields", index).alias(column) for index, column in enumerate(columns)),
             F.get(F.lit(self._names), "file").alias("_source_file"),
@@ -66,7 +67,7 @@ class CsvScan:
 
     def _header_of_several_lines(self, file: int) -> list[str]:
         header = _records(self._lines.where((F.col("file") == file) & (F.col("record") == 0)))
-        return header.select(csv_text.header_names(F.col("text"))).first()[0]
+        return header.select(csv_text.fields(F.col("text"))).first()[0]
 
 
 @contextmanager
@@ -76,12 +77,11 @@ def scan_csv(spark: SparkSession, deliveries: Sequence[Delivery]) -> Iterator[Cs
     The lines stay persisted meanwhile. That also fixes the splits: a lost executor's share is read again at
     the same offsets, even if the cluster has changed size.
     """
-    with ExitStack() as cleanup:
-        lines = _trace_lines(_read_lines(spark, deliveries)).persist()
-        cleanup.callback(lines.unpersist)
-        splits = _settle_splits(lines).persist()
-        cleanup.callback(splits.unpersist)
-        yield CsvScan([delivery.name for delivery in deliveries], _number_lines(lines, splits))
+    lines = _trace_lines(_read_lines(spark, deliveries)).persist()
+    try:
+        yield CsvScan([delivery.name for delivery in deliveries], _number_lines(lines, _settle_splits(lines)))
+    finally:
+        lines.unpersist()
 
 
 def _read_lines(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
@@ -113,45 +113,35 @@ def _read_lines(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFram
     )
 
 
-def _chain_quote_state(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Extend what each piece of text does to the quote state over all the pieces up to it.
-
-    On input, ``open_if_outside`` and ``open_if_inside`` say whether a piece ends inside quotes if it starts
-    outside or inside them. On output they say the same of the run from the window's first piece. A piece keeps
-    the state, flips it, or sets it outright, so the answer is the last state set plus the flips since.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside, inside, flipped = F.col("open_if_outside"), F.col("open_if_inside"), F.col("flipped")
-    return (
-        pieces.withColumn("flipped", F.bit_xor((outside & ~inside).cast("int")).over(so_far) == 1)
-        .withColumn("set_to", F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "open_if_outside": F.coalesce("set_to", F.lit(False)) != flipped,
-                "open_if_inside": F.coalesce("set_to", F.lit(True)) != flipped,
-            }
-        )
-        .drop("flipped", "set_to")
-    )
+def _trace_lines(lines: DataFrame) -> DataFrame:
+    """For a split that starts outside quotes, and for one that starts inside, say three things of each line.
 
+    ``open``: it ends inside quotes. ``continues``: it starts inside them. ``ended``: the records ended so far.
 
-def _trace_lines(lines: DataFrame) -> DataFrame:
-    """For either way a split may start: the quote state around each line and the records ended so far."""
-    text = F.col("text")
+    A line keeps the quote state, flips it, or sets it whatever it was. So the state after a line is the last one
+    set, or else the split's first, flipped as often as the lines since have flipped it.
+    """
     order = Window.partitionBy(*_SPLIT).orderBy("position")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    effects = lines.withColumns(
-        {
-            "open_if_outside": csv_text.leaves_quote_open(text),
-            "open_if_inside": ~text.contains('"') | csv_text.leaves_quote_open(F.concat(F.lit('"'), text)),
-        }
-    )
-    cases = {}
-    for start, starts_inside in (("outside", False), ("inside", True)):
+    text, opens, stays_open, flipped = map(F.col, ("text", "opens", "stays_open", "flipped"))
+    effects = {
+        "opens": csv_text.leaves_quote_open(text),
+        "stays_open": ~text.contains('"') | csv_text.leaves_quote_open(F.concat(F.lit('"'), text)),
+    }
+    states, counts = {}, {}
+    for start, inside in (("outside", False), ("inside", True)):
         is_open = F.col(f"open_if_{start}")
-        cases[f"continues_if_{start}"] = F.lag(is_open, default=starts_inside).over(order)
-        cases[f"ended_if_{start}"] = F.count_if(~is_open & ~csv_text.is_blank(text)).over(so_far)
-    return _chain_quote_state(effects, order).withColumns(cases)
+        states[f"open_if_{start}"] = F.coalesce("set_to", F.lit(inside)) != flipped
+        counts[f"continues_if_{start}"] = F.lag(is_open, default=inside).over(order)
+        counts[f"ended_if_{start}"] = F.count_if(~is_open & ~csv_text.is_blank(text)).over(so_far)
+    return (
+        lines.withColumns(effects)
+        .withColumn("flipped", F.bit_xor((opens & ~stays_open).cast("int")).over(so_far) == 1)
+        .withColumn("set_to", F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(so_far))
+        .withColumns(states)
+        .withColumns(counts)
+        .select(*lines.columns, *states, *counts)
+    )
 
 
 def _actual(name: str) -> Column:
@@ -165,20 +155,22 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
         *(F.max_by(name, "position").alias(name) for name in ("open_if_outside", "open_if_inside")),
         *(F.max(name).alias(name) for name in ("ended_if_outside", "ended_if_inside")),
     )
-    order = Window.partitionBy("file").orderBy("part", "block")
-    ended_before = F.sum(_actual("ended")).over(order) - _actual("ended")
-    return (
-        _chain_quote_state(summaries, order)
-        .withColumn("starts_inside", F.lag("open_if_outside", default=False).over(order))
-        .select(*_SPLIT, "starts_inside", ended_before.alias("ended_before"))
-    )
+    starts = []
+    for _, splits in groupby(sorted(summaries.collect()), key=lambda split: split.file):
+        inside, ended = False, 0
+        for split in splits:
+            starts.append((split.file, split.part, split.block, inside, ended))
+            start = "inside" if inside else "outside"
+            inside, ended = split[f"open_if_{start}"], ended + split[f"ended_if_{start}"]
+    schema = "file int, part int, block bigint, starts_inside boolean, ended_before bigint"
+    return broadcast_if_small(local_frame(lines.sparkSession, starts, schema), len(starts))
 
 
 def _number_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """The lines that belong to a record, with its number; the header is record 0."""
     text, is_open = F.col("text"), _actual("open")
     return (
-        lines.join(broadcast_if_small(splits), _SPLIT)
+        lines.join(splits, _SPLIT)
         .where(is_open | ~csv_text.is_blank(text))
         .select(
             *_SPLIT,
@@ -213,7 +205,7 @@ def _measure_files(lines: DataFrame) -> DataFrame:
     single = lines.where(~_is_fragment()).select(
         "file",
         "record",
-        F.size(csv_text.raw_fields(text)).alias("width"),
+        csv_text.field_count(text).alias("width"),
         F.lit(True).alias("quotes_closed"),
         F.when(F.col("record") == 0, text).alias("header"),
     )
@@ -222,7 +214,7 @@ def _measure_files(lines: DataFrame) -> DataFrame:
         lines.where(_is_fragment())
         .groupBy("file", "record")
         .agg(
-            (F.sum(F.size(csv_text.raw_fields(completed)) - 1) + 1).alias("width"),
+            (F.sum(csv_text.field_count(completed) - 1) + 1).alias("width"),
             (F.bool_and(csv_text.closes_quotes_cleanly(completed)) & ~F.bool_and("is_open")).alias("quotes_closed"),
         )
     )
@@ -230,7 +222,7 @@ def _measure_files(lines: DataFrame) -> DataFrame:
         single.unionByName(several, allowMissingColumns=True)
         .groupBy("file")
         .agg(
-            csv_text.header_names(F.get(F.collect_list("header"), 0)).alias("header"),
+            csv_text.fields(F.get(F.collect_list("header"), 0)).alias("header"),
             F.max("record").alias("rows"),
             F.max("width").alias("width"),
             F.bool_and("quotes_closed").alias("quotes_closed"),

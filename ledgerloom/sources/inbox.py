@@ -40,13 +40,13 @@ class Inbox:
         is_code_list = F.col("file_name") == CODES.file_name()
         header_line = csv_text.without_carriage_return(F.col("header_line"))
         listed = self.files.where(is_code_list & ~csv_text.leaves_quote_open(header_line))
-        found = listed.select(csv_text.header_names(header_line).alias("names")).first()
+        found = listed.select(csv_text.fields(header_line).alias("names")).first()
         if found is None or set(found.names) & set(AUDIT_COLUMNS):
             return None
 
         text = csv_text.without_carriage_return(F.col("record_text"))
         records = self.records.where(is_code_list & ~csv_text.is_blank(text))
-        records = records.withColumn("fields", csv_text.raw_fields(text))
+        records = records.withColumn("fields", csv_text.fields(text))
         if not records.where(csv_text.leaves_quote_open(text) | (F.size("fields") > len(found.names))).isEmpty():
             return None
         absent = F.lit(None).cast("string")

@@ -88,7 +88,11 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str | None = None, expire_before: date | None = None) -> None:
         """Add rows. Stored dates earlier than ``expire_before`` leave the table in the same step."""
-        self._publish(rows, batch, lambda folder: not expire_before or _partition_of(folder) >= expire_before)
+
+        def keep(folder: str) -> bool:
+            return expire_before is None or (_partition_of(folder) or date.max) >= expire_before
+
+        self._publish(rows, batch, keep)
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Iterable[Partition], batch: str | None = None) -> None:
         """Replace the given dates, also those for which ``rows`` has nothing, and leave all others untouched."""
