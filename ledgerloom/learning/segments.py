@@ -48,7 +48,7 @@ class Segments:
         if max(scaling.spreads) <= _NOISE:
             return scaling
         points = profiles.select(array_to_vector(F.array(*scaling._point())).alias("features"))
-        model = KMeans(k=count, seed=0, maxIter=50, tol=5e-3).fit(points)
+        model = KMeans(k=count, seed=0, initSteps=4, maxIter=50, tol=5e-3).fit(points)
         return replace(scaling, centres=sorted(centre.tolist() for centre in model.clusterCenters()))
 
     def assign(self, profiles: DataFrame) -> DataFrame:

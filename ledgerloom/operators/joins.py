@@ -14,7 +14,7 @@ from ledgerloom.sources.frames import local_frame
 MAX_BROADCAST_ROWS = 100_000
 
 SALT = "_salt"
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 20_000
 # A key that is not among this many most frequent ones holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 _SLICES_PER_PARTITION = 4

@@ -101,7 +101,7 @@ def land_files(
     ``only_with``: the others are then held back.
     """
     started_at, names = now(), sorted(set(names))
-    outcomes = {name: Outcome.IGNORED if name in source else Outcome.MISSING for name in names}
+    outcomes = {name: Outcome.MISSING if identify(name) else Outcome.IGNORED for name in names}
     rows_written = {}
     if candidates := [name for name in names if name in source and identify(name)]:
         with scan_csv(lake.spark, [source.delivery(name) for name in candidates]) as scan:

@@ -45,10 +45,10 @@ def bronze_codes_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every waiting file to a lake in use, and say what became of it and of the days missing in between."""
     data = Dataset(spark, data_dir)
-    source = data.inbox.export(new_workspace(spark, "drop"), data.inbox.file_names())
+    source = _drop_folder(data)
     days = _daily_dates(source)
     expected = bronze.daily_file_names(days[0], days[-1]) if days else []
-    landings = bronze.land_files(data.open_lake(), source, [*source.names(), *expected], Run(strict=False))
+    landings = bronze.land_files(data.open_lake(), source, [*data.inbox.file_names, *expected], Run(strict=False))
     return local_frame(spark, landings, bronze.LANDING_SCHEMA)
 
 
@@ -141,7 +141,7 @@ def historical_backfill(
 
 def backfill_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: date = date(2025, 3, 18)) -> DataFrame:
     """Stop a backfill when ``stop_at`` is in Bronze but not in Silver, finish it, and count each stored date."""
-    lake, source = _empty_lake(spark), _drop_folder(Dataset(spark, data_dir), lambda file: True)
+    lake, source = _empty_lake(spark), _drop_folder(Dataset(spark, data_dir))
     days = [stop_at, *_daily_dates(source)]
     start, end = min(days), max(days)
     first, second = Run(strict=False), Run(strict=False)
@@ -240,9 +240,9 @@ def _empty_lake(spark: SparkSession) -> Lake:
     return Lake(spark, new_workspace(spark, "lake").path)
 
 
-def _drop_folder(data: Dataset, wanted: Callable[[FeedFile], bool]) -> DropFolder:
+def _drop_folder(data: Dataset, wanted: Callable[[FeedFile], bool] = lambda file: True) -> DropFolder:
     """Write the inbox's files that belong to a feed and are ``wanted`` into a new drop folder."""
-    files = filter(None, map(identify, data.inbox.file_names()))
+    files = filter(None, map(identify, data.inbox.file_names))
     return data.inbox.export(new_workspace(data.spark, "drop"), [file.name for file in files if wanted(file)])
 
 

@@ -11,6 +11,7 @@ A file is spread over tasks split by split, and only a summary row per split and
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -96,11 +97,13 @@ def _read_lines(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFram
         "file int, part int, path_end string",
     )
     path_end = F.substring_index("_metadata.file_path", "/", -2)
-    lines = spark.read.text([path for _, _, path in parts], lineSep="\n", recursiveFileLookup=True).select(
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for _, _, path in parts]
+    lines = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).select(
         F.when(path_end.contains("%"), F.url_decode(F.replace(path_end, F.lit("+"), F.lit("%2B"))))
         .otherwise(path_end)
         .alias("path_end"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("text"),
     )
@@ -109,7 +112,8 @@ def _read_lines(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFram
     return (
         lines.join(broadcast_if_small(part_numbers, len(parts)), "path_end")
         .drop("path_end")
-        .repartition(math.ceil(tasks), *_SPLIT)
+        # Windows need a shuffle. Keeping each scan task's lines together keeps the scan's even sizes.
+        .repartitionById(math.ceil(tasks), "task")
     )
 
 
@@ -121,7 +125,7 @@ def _trace_lines(lines: DataFrame) -> DataFrame:
     A line keeps the quote state, flips it, or sets it whatever it was. So the state after a line is the last one
     set, or else the split's first, flipped as often as the lines since have flipped it.
     """
-    order = Window.partitionBy(*_SPLIT).orderBy("position")
+    order = Window.partitionBy("task", *_SPLIT).orderBy("position")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     text, opens, stays_open, flipped = map(F.col, ("text", "opens", "stays_open", "flipped"))
     effects = {
@@ -151,7 +155,7 @@ def _actual(name: str) -> Column:
 
 def _settle_splits(lines: DataFrame) -> DataFrame:
     """One row per split: whether it starts inside quotes, and how many records of its file end before it."""
-    summaries = lines.groupBy(*_SPLIT).agg(
+    summaries = lines.groupBy(*_SPLIT, "task").agg(
         *(F.max_by(name, "position").alias(name) for name in ("open_if_outside", "open_if_inside")),
         *(F.max(name).alias(name) for name in ("ended_if_outside", "ended_if_inside")),
     )

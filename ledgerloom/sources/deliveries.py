@@ -7,8 +7,7 @@ from urllib.parse import unquote
 from ledgerloom.sources.folders import Entry, Folder
 
 # How Spark names the folder of a file that was exported with ``partitionBy("file_name")``.
-EXPORT_PREFIX = "file_name="
-_EXPORTED_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_EXPORT_PREFIX = "file_name="
 
 
 @dataclass(frozen=True)
@@ -60,10 +59,7 @@ class DropFolder:
 
 def delivery_name(entry_name: str) -> str:
     """The file name that an entry of a drop folder stands for."""
-    if not entry_name.startswith(EXPORT_PREFIX):
-        return entry_name
-    name = entry_name.removeprefix(EXPORT_PREFIX)
-    return "" if name == _EXPORTED_EMPTY_NAME else unquote(name)
+    return unquote(entry_name.removeprefix(_EXPORT_PREFIX)) if entry_name.startswith(_EXPORT_PREFIX) else entry_name
 
 
 def _is_bookkeeping(entry: Entry) -> bool:

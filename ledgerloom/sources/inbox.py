@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +20,13 @@ class Inbox:
     files: DataFrame
     records: DataFrame
 
+    @cached_property
     def file_names(self) -> list[str]:
         """The waiting files in the order of their delivery."""
         return [name for _, name in sorted(self.files.select(F.unix_micros("delivered_at"), "file_name").collect())]
 
     def export(self, folder: Folder, names: Iterable[str]) -> DropFolder:
-        """Write the named files, of those in :meth:`file_names`, as CSV into a new folder.
+        """Write the named files, of those in ``file_names``, as CSV into a new folder.
 
         Records are range-partitioned, so a large file is written by many tasks as ordered parts.
         """

@@ -4,27 +4,24 @@ Each call replays its input in instalments, restarting the job from its checkpoi
 table that the job has stored by the end.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.dataset import Dataset
-from ledgerloom.feeds import LOAD_DATE, TRANSACTIONS
+from ledgerloom.feeds import LOAD_DATE, TRANSACTIONS, identify
 from ledgerloom.models.gold import DAILY_COLUMNS, with_type_counts_as_text
 from ledgerloom.models.silver import FACT_COLUMNS
-from ledgerloom.session import run_concurrently
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.workspace import materialize, new_workspace
 from ledgerloom.streaming.accounts import AccountChanges, BalanceConfirmations
 from ledgerloom.streaming.layers import BronzeLanding, DailyMart, SilverFacts, WeeklyMart
-from ledgerloom.streaming.replay import Replay, in_instalments
+from ledgerloom.streaming.replay import in_instalments, replay_into, replaying
 from ledgerloom.streaming.transactions import FirstDeliveries, LimitAlerts
 
 
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the inbox's transaction files as they appear in a drop folder in the order of their delivery."""
     inbox, folder = Dataset(spark, data_dir).inbox, new_workspace(spark, "bronze-stream")
-    names = inbox.file_names()
+    names = list(filter(identify, inbox.file_names))
     waiting = inbox.export(folder / "waiting", names)
     job = BronzeLanding(Lake(spark, (folder / "lake").path), folder / "drop", [TRANSACTIONS])
     for instalment in in_instalments(names):
@@ -37,7 +34,7 @@ def stream_silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the facts of the streamed transactions to Silver."""
     data = Dataset(spark, data_dir)
     job = SilverFacts(new_workspace(spark, "silver-stream"), data.codes)
-    _replay(data.transactions).feed(job)
+    replay_into(job, data.transactions)
     return job.table.read().select(*FACT_COLUMNS)
 
 
@@ -45,57 +42,45 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily mart current from the streamed transactions."""
     data = Dataset(spark, data_dir)
     job = DailyMart(new_workspace(spark, "daily-stream"), data.codes)
-    _replay(data.transactions).feed(job)
+    replay_into(job, data.transactions)
     return with_type_counts_as_text(job.table.read()).select(*DAILY_COLUMNS)
 
 
 def stream_weekly_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weekly account mart current from the streamed transactions."""
     data = Dataset(spark, data_dir)
-    replay, history = _replay_with_history(data)
-    job = WeeklyMart(new_workspace(spark, "weekly-stream"), data.codes, history)
-    replay.feed(job)
+    job = WeeklyMart(new_workspace(spark, "weekly-stream"), data.codes, materialize(data.history))
+    replay_into(job, data.transactions)
     return job.summary.read()
 
 
 def stream_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the streamed account files into a feed of new accounts, status changes and limit changes."""
     job = AccountChanges(new_workspace(spark, "account-changes"))
-    _replay(Dataset(spark, data_dir).accounts).feed(job)
+    replay_into(job, Dataset(spark, data_dir).accounts)
     return job.changes.read()
 
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the streamed transactions whose id was delivered within the 30 days of loads before."""
     job = FirstDeliveries(new_workspace(spark, "first-deliveries"))
-    _replay(Dataset(spark, data_dir).transactions).feed(job)
+    replay_into(job, Dataset(spark, data_dir).transactions)
     return job.kept.read()
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when an account's streamed purchases of one day pass a quarter of its credit limit."""
     data = Dataset(spark, data_dir)
-    replay, history = _replay_with_history(data)
-    job = LimitAlerts(new_workspace(spark, "limit-alerts"), data.codes, history)
-    replay.feed(job)
+    job = LimitAlerts(new_workspace(spark, "limit-alerts"), data.codes, materialize(data.history))
+    replay_into(job, data.transactions)
     return job.alerts.read()
 
 
 def stream_balance_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join both streamed feeds to see whether a fresh balance follows each account's activity within three days."""
     data = Dataset(spark, data_dir)
-    feeds = (data.transactions.select("account_id", LOAD_DATE), data.accounts)
-    transactions, accounts = run_concurrently(spark, [partial(_replay, rows) for rows in feeds])
     job = BalanceConfirmations(new_workspace(spark, "balance-confirmations"))
-    while any([transactions.release(), accounts.release()]):
-        job.catch_up(job.both_feeds(transactions.stream, accounts.stream))
+    with replaying(data.transactions.select("account_id", LOAD_DATE)) as activity, replaying(data.accounts) as accounts:
+        while any([activity.release(), accounts.release()]):
+            job.catch_up(job.both_feeds(activity.stream, accounts.stream))
     return job.read()
-
-
-def _replay(rows: DataFrame) -> Replay:
-    return Replay(rows, new_workspace(rows.sparkSession, "replay"))
-
-
-def _replay_with_history(data: Dataset) -> list:
-    """The transactions to replay, and the account history stored once so that no batch derives it again."""
-    return run_concurrently(data.spark, [partial(_replay, data.transactions), partial(materialize, data.history)])

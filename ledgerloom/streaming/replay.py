@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from ledgerloom.feeds import LOAD_DATE
 from ledgerloom.functions.periods import day_literal
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.frames import distinct_dates
+from ledgerloom.sources.workspace import shared_folder
 from ledgerloom.streaming.job import StreamJob
 
 T = TypeVar("T")
@@ -44,10 +46,19 @@ class Replay:
         (self._waiting / name).move_to(self._arrived / name)
         return True
 
-    def feed(self, job: StreamJob) -> None:
-        """Run ``job`` on each remaining instalment. It stops after each and restarts from its saved progress."""
-        while self.release():
-            job.catch_up(self.stream)
+
+@contextmanager
+def replaying(rows: DataFrame) -> Iterator[Replay]:
+    """A replay whose copy of the rows lies in the shared folder for the length of a block."""
+    with shared_folder(rows.sparkSession).scratch() as folder:
+        yield Replay(rows, folder)
+
+
+def replay_into(job: StreamJob, rows: DataFrame) -> None:
+    """Run ``job`` on every instalment of ``rows``. It stops after each and restarts from its saved progress."""
+    with replaying(rows) as replay:
+        while replay.release():
+            job.catch_up(replay.stream)
 
 
 def in_instalments(items: Sequence[T], count: int = INSTALMENTS) -> Iterator[Sequence[T]]:
