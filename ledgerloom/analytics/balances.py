@@ -5,6 +5,7 @@ afterwards even the busiest account has no more rows than the calendar has days.
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ STATEMENT_LINES = {"purchases": PURCHASE, "payments": PAYMENT, "fees": FEE, "int
 AGE_BUCKETS = {"unpaid_0_30": (0, 30), "unpaid_31_60": (31, 60), "unpaid_61_90": (61, 90), "unpaid_over_90": (91, None)}
 
 _LAST_CYCLE_DAY = 31
+_CENT = Decimal("0.01")
 
 
 def daily_ledger(facts: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def weekly_balances(facts: DataFrame, history: DataFrame, until: date | None) ->
     return balances.join(activity, list(WEEKLY_KEY), "left").fillna(0, ["transaction_count"])
 
 
-def reconcile_balances(facts: DataFrame, history: DataFrame, tolerance: str = "0.01") -> DataFrame:
+def reconcile_balances(facts: DataFrame, history: DataFrame, tolerance: Decimal = _CENT) -> DataFrame:
     """For each pair of consecutive snapshots, whether the billable postings between them explain the new balance.
 
     Days and snapshots share one timeline per account. The postings between two snapshots are the difference of
@@ -73,7 +75,7 @@ def reconcile_balances(facts: DataFrame, history: DataFrame, tolerance: str = "0
 
     # Debits are negative and raise what is owed.
     difference = F.col("reported_balance") - F.col("previous_balance") + F.col("net_amount")
-    matched = F.abs(difference) < F.lit(tolerance).cast(MONEY_TOTAL)
+    matched = F.abs(difference) < tolerance
     status = F.when(difference.isNull(), "UNKNOWN").when(matched, "MATCHED").otherwise("BREAK")
     return (
         reports.unionByName(days, allowMissingColumns=True)

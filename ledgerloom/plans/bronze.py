@@ -11,7 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.feeds import ACCOUNTS, AUDIT_COLUMNS, CODES, DAILY_FEEDS, LOAD_DATE, TRANSACTIONS, Feed, identify
+from ledgerloom.feeds import (
+    ACCOUNTS,
+    AUDIT_COLUMNS,
+    CODES,
+    DAILY_FEEDS,
+    LOAD_DATE,
+    TRANSACTIONS,
+    Feed,
+    FeedFile,
+    identify,
+)
 from ledgerloom.functions.casts import file_date
 from ledgerloom.plans.run import Run, Step, now
 from ledgerloom.quality.checks import check_row_counts, require
@@ -158,33 +168,38 @@ def _judge(lake: Lake, profiles: Mapping[str, CsvProfile]) -> dict[str, Outcome]
 
 def _write_files(lake: Lake, scan: CsvScan, names: Sequence[str], run: Run) -> dict[str, int]:
     """Stage the files with one write per distinct header, check the stored counts, then promote each folder."""
-    layouts = defaultdict(list)
-    for name in names:
-        layouts[identify(name).feed, scan.profiles[name].header].append(name)
+    files, layouts = [identify(name) for name in names], defaultdict(list)
+    for file in files:
+        layouts[file.feed, scan.profiles[file.name].header].append(file)
     rows_read = {name: scan.profiles[name].rows for name in names}
 
     with (lake.root / "bronze").scratch() as staging:
-        staged = [(files, staging / f"layout-{index}") for index, files in enumerate(layouts.values())]
-        run_concurrently(lake.spark, [partial(_stage, scan, files, folder, run) for files, folder in staged])
+        writes = [(staging.unique("layout-"), alike) for alike in layouts.values()]
+        run_concurrently(lake.spark, [partial(_stage, scan, alike, folder, run) for folder, alike in writes])
         reader = lake.spark.read.schema("_source_file string").option("recursiveFileLookup", True)
-        require(check_row_counts(reader.parquet(*(folder.path for _, folder in staged)), rows_read))
-        promotions = [partial(_promote, lake, scan, name, folder, run) for files, folder in staged for name in files]
-        run_concurrently(lake.spark, promotions)
+        require(check_row_counts(reader.parquet(*(folder.path for folder, _ in writes)), rows_read))
+        staged = {file: _own_folder(folder, file) for folder, alike in writes for file in alike}
+        # Names ascend, so a stream that follows the table never sees a later date before an earlier one.
+        for file in files:
+            lake.bronze[file.feed].promote(staged[file], file.load_date)
     return rows_read
 
 
-def _stage(scan: CsvScan, names: Sequence[str], folder: Folder, run: Run) -> None:
-    """Write files of one feed and header, with the columns of that header."""
-    rows = scan.rows(names, stored_names(scan.profiles[names[0]].header))
+def _stage(scan: CsvScan, files: Sequence[FeedFile], folder: Folder, run: Run) -> None:
+    """Write files of one feed and header, with the columns of that header and a receipt for each file."""
+    header = scan.profiles[files[0].name].header
+    rows = scan.rows([file.name for file in files], stored_names(header))
     rows = rows.withColumns({"_ingested_at": F.lit(run.started_at), "_run_id": F.lit(run.run_id)})
-    if identify(names[0]).feed.daily:
+    if files[0].feed.daily:
         rows.withColumn(LOAD_DATE, file_date("_source_file")).write.partitionBy(LOAD_DATE).parquet(folder.path)
     else:
         rows.write.parquet(folder.path)
 
+    def write_receipt(file: FeedFile) -> None:
+        Receipt(file.name, list(header), scan.profiles[file.name].rows, run.run_id).write_to(_own_folder(folder, file))
 
-def _promote(lake: Lake, scan: CsvScan, name: str, staged: Folder, run: Run) -> None:
-    """Move one file's folder from its staged write into its Bronze table."""
-    file, profile = identify(name), scan.profiles[name]
-    folder = staged / f"{LOAD_DATE}={file.load_date}" if file.feed.daily else staged
-    lake.bronze[file.feed].promote(folder, file.load_date, Receipt(name, list(profile.header), profile.rows, run.run_id))
+    run_concurrently(folder.spark, [partial(write_receipt, file) for file in files])
+
+
+def _own_folder(write: Folder, file: FeedFile) -> Folder:
+    return write / f"{LOAD_DATE}={file.load_date}" if file.feed.daily else write

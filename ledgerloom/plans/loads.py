@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.feeds import ACCOUNTS, CODES, FEEDS, TRANSACTIONS, identify
+from ledgerloom.feeds import ACCOUNTS, CODES, FEEDS, TRANSACTIONS, Feed, identify
 from ledgerloom.plans import bronze, gold, silver
 from ledgerloom.plans.run import Run, apply_checks
 from ledgerloom.quality.checks import CheckResult
@@ -75,8 +75,14 @@ def replay(lake: Lake, run: Run, codes: DataFrame | None = None) -> list[date]:
 
 def adopt_bronze(lake: Lake, run: Run) -> None:
     """Start a lake on inherited Bronze: build all of Silver unchecked and set the watermark to its last date."""
-    steps = (silver.store_facts, silver.store_accounts, silver.store_codes)
-    run_concurrently(lake.spark, [partial(step, lake, run) for step in steps])
+    run_concurrently(
+        lake.spark,
+        [
+            partial(silver.store_facts, lake, run),
+            partial(silver.store_accounts, lake, run, _bronze_state(lake, ACCOUNTS)),
+            partial(silver.store_codes, lake, run, _bronze_state(lake, CODES)),
+        ],
+    )
     if load_dates := lake.silver_transactions.partitions():
         lake.set_watermark(max(load_dates), run.run_id)
 
@@ -95,21 +101,25 @@ def catch_up_silver(lake: Lake, start: date, end: date, run: Run) -> None:
     """
     _verify_earlier_landings(lake, start, end, run)
     load_dates = lake.bronze[TRANSACTIONS].load_dates(start, end)
-    missing = sorted(set(load_dates) - lake.silver_transactions.partitions())
-    jobs = [partial(silver.store_facts, lake, run, missing)] if missing or not lake.silver_transactions.exists() else []
-    for feed, table, store in (
-        (ACCOUNTS, lake.silver_accounts, silver.store_accounts),
-        (CODES, lake.silver_codes, silver.store_codes),
-    ):
-        # Bronze only grows, so the list of landed dates names its state.
-        state = hashlib.sha256(str(lake.bronze[feed].landed_dates()).encode()).hexdigest()[:16]
-        if not table.has_applied(state):
-            jobs.append(partial(store, lake, run, state))
+    accounts_state, codes_state = _bronze_state(lake, ACCOUNTS), _bronze_state(lake, CODES)
+    stored, new_codes = lake.silver_transactions.partitions(), not lake.silver_codes.has_applied(codes_state)
+    # Facts that were stored before the code list arrived know no code, so they are all built again.
+    due = sorted(stored.union(load_dates) if new_codes else set(load_dates) - stored)
+    jobs = [partial(silver.store_facts, lake, run, due)] if due or new_codes else []
+    if not lake.silver_accounts.has_applied(accounts_state):
+        jobs.append(partial(silver.store_accounts, lake, run, accounts_state))
     run_concurrently(lake.spark, jobs)
+    if new_codes:
+        silver.store_codes(lake, run, codes_state)
     silver.validate_codes(lake, run)
     silver.validate_facts(lake, load_dates, run)
 
 
+def _bronze_state(lake: Lake, feed: Feed) -> str:
+    """A name for what a Bronze table holds. The table only grows, so its landed dates tell."""
+    return hashlib.sha256(",".join(map(str, lake.bronze[feed].landed_dates())).encode()).hexdigest()[:16]
+
+
 def _files_needed(lake: Lake, start: date, end: date) -> list[str]:
     daily = bronze.daily_file_names(start, end)
     return daily if lake.bronze[CODES].inherited is not None else [CODES.file_name(), *daily]

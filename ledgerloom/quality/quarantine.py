@@ -10,6 +10,7 @@ from ledgerloom.functions.arrays import names_where
 from ledgerloom.functions.casts import has_text, to_date, to_number
 from ledgerloom.models.silver import is_invalid_side
 from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.layout import is_clustered_by
 from ledgerloom.operators.ordered import top_rows
 from ledgerloom.quality.checks import CheckResult, require
 from ledgerloom.session import run_concurrently
@@ -32,17 +33,17 @@ def with_reasons(bronze_transactions: DataFrame, codes: DataFrame) -> DataFrame:
 def split_usable(bronze_transactions: DataFrame, codes: DataFrame, usable: Table, quarantine: Table) -> None:
     """Replace the two tables with the usable and the unusable rows, and check that no row was lost or doubled."""
     judged = with_reasons(bronze_transactions, codes)
-    is_usable = F.col("reasons") == ""
+    good, bad = judged.where(F.col("reasons") == "").drop("reasons"), judged.where(F.col("reasons") != "")
 
     def store(table: Table, rows: DataFrame) -> int:
-        table.overwrite(table.clustered(rows))
+        table.overwrite(rows)
         return table.read().count()
 
     kept, set_aside, landed = run_concurrently(
         judged.sparkSession,
         [
-            partial(store, usable, judged.where(is_usable).drop("reasons")),
-            partial(store, quarantine, judged.where(~is_usable)),
+            partial(store, usable, good if is_clustered_by(bronze_transactions, LOAD_DATE) else usable.clustered(good)),
+            partial(store, quarantine, quarantine.clustered(bad)),
             bronze_transactions.count,
         ],
     )

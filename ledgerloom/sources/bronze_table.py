@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.feeds import LOAD_DATE, ROW_NUMBER, Feed
+from ledgerloom.operators.layout import clustered_by, is_clustered_by
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.frames import distinct_dates, local_frame
 
@@ -25,6 +26,9 @@ class Receipt:
     rows: int
     run_id: str
 
+    def write_to(self, folder: Folder) -> None:
+        folder.write_text(_RECEIPT, json.dumps(asdict(self)))
+
 
 class BronzeTable:
     """The landed files of one feed.
@@ -75,9 +79,8 @@ class BronzeTable:
         stored = {name for day in self.landed_dates() for name in stored_names(self.receipt(day).header)}
         return sorted(stored - set(self.feed.columns))
 
-    def promote(self, staged: Folder, load_date: date | None, receipt: Receipt) -> None:
-        """Make a fully written folder part of the table with one rename. Raises FileExistsError on a reload."""
-        staged.write_text(_RECEIPT, json.dumps(asdict(receipt)))
+    def promote(self, staged: Folder, load_date: date | None) -> None:
+        """Make a folder with its receipt part of the table by one rename. Raises FileExistsError on a reload."""
         if self.feed.daily:
             self.folder.create()
         staged.move_to(self.folder_of(load_date))
@@ -88,7 +91,7 @@ class BronzeTable:
         """The feed's columns and any ``extra_columns``, matched by name: null where a file had no such column.
 
         ``clustered`` asks for each date's rows to lie together, ready to be written by date. Landed folders
-        already do, so only inherited rows are shuffled for it.
+        already do, so at most inherited rows are shuffled for it.
         """
         rows = self.read_landed(load_dates, extra_columns)
         if self.inherited is None:
@@ -96,8 +99,8 @@ class BronzeTable:
         inherited = self.inherited
         if load_dates is not None:
             inherited = inherited.where(F.col(LOAD_DATE).isin([day.isoformat() for day in load_dates]))
-        if clustered:
-            inherited = inherited.hint("rebalance", LOAD_DATE)
+        if clustered and not is_clustered_by(inherited, LOAD_DATE):
+            inherited = clustered_by(inherited, LOAD_DATE)
         return rows.unionByName(inherited, allowMissingColumns=True)
 
     def read_landed(self, load_dates: Sequence[date] | None = None, extra_columns: Sequence[str] = ()) -> DataFrame:

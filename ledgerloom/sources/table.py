@@ -17,6 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from ledgerloom.operators.layout import clustered_by
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.frames import local_frame
 from ledgerloom.sources.journal import Journal
@@ -79,8 +80,8 @@ class Table:
         return self._scan(version, [folder for folder in version.folders if folder.startswith(version.write)])
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each date's rows together for writing. Spark splits a heavy date over several tasks."""
-        return rows.hint("rebalance", self.partition_by)
+        """The rows shuffled by this table's date column."""
+        return clustered_by(rows, self.partition_by)
 
     def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace the whole table."""

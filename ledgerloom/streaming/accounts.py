@@ -19,7 +19,8 @@ from ledgerloom.streaming.job import StreamJob, batch_name
 class AccountChanges(StreamJob):
     """Appends new accounts, status changes and limit changes to ``changes``.
 
-    Batches must hold whole file dates, ascending. The job remembers each account's last status and limit.
+    Batches must hold whole file dates. The job remembers each account's last status and limit, and passes over
+    a late snapshot that is older than those, since the changes since then have been published.
     """
 
     def __init__(self, folder: Folder):
@@ -32,15 +33,18 @@ class AccountChanges(StreamJob):
         timeline = snapshots(account_history(rows)).select(*columns, F.lit(True).alias("arrived"))
         if self._known.exists():
             timeline = timeline.unionByName(self._known.read().withColumn("arrived", F.lit(False)))
+        whole_account = in_date_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_news = F.coalesce(F.col("snapshot_date") > F.col("known_on"), F.lit(True))
         timeline = timeline.withColumns(
             {
                 "old": F.lag(F.struct("account_status", "credit_limit")).over(in_date_order()),
+                "known_on": F.max(F.when(~F.col("arrived"), F.col("snapshot_date"))).over(whole_account),
                 "is_last": F.lead("snapshot_date").over(in_date_order()).isNull(),
             }
         )
         with self.folder.scratch() as scratch:
             timeline = materialize(timeline, scratch)
-            self.changes.append(_describe_changes(timeline.where("arrived")), batch_name(number))
+            self.changes.append(_describe_changes(timeline.where(is_news)), batch_name(number))
             self._known.overwrite(timeline.where("is_last").select(*columns), batch_name(number))
 
 

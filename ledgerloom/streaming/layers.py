@@ -35,7 +35,9 @@ class BronzeLanding(StreamJob):
     def arrivals(self) -> DataFrame:
         """The stream to run this job on: the drop folder's entry for each new file. It reads no content."""
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        reader = self.lake.spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
+        # By default Spark passes over a file whose time stamp is a week older than the newest it has seen.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        reader = self.lake.spark.readStream.format("binaryFile").schema(schema).options(**options)
         depth = self.drop_folder.uri().count("/") + 1
         return reader.load(self.drop_folder.path).select(F.get(F.split("path", "/"), depth).alias("entry"))
 

@@ -1,6 +1,7 @@
 """Streams that watch the transaction feed: dropping redeliveries, and alerting on a day's spend."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from ledgerloom.sources.workspace import materialize
 from ledgerloom.streaming.job import StreamJob, batch_name
 
 _ACCOUNT_DAY = ("account_id", "transaction_date")
+_QUARTER = Decimal("0.25")
 
 
 class FirstDeliveries(StreamJob):
@@ -66,7 +68,7 @@ class LimitAlerts(StreamJob):
     memory, and later ones read back only the months that their own purchases are dated in.
     """
 
-    def __init__(self, folder: Folder, codes: DataFrame, history: DataFrame, limit_share: str = "0.25"):
+    def __init__(self, folder: Folder, codes: DataFrame, history: DataFrame, limit_share: Decimal = _QUARTER):
         super().__init__(folder)
         self.codes = codes
         self.history = history
@@ -103,7 +105,7 @@ class LimitAlerts(StreamJob):
             )
         at_risk = (
             with_account_state(totals, self.history, F.col("transaction_date"), ["limit"])
-            .withColumn("threshold", F.col("limit") * F.lit(self.limit_share).cast("decimal(4,2)"))
+            .withColumn("threshold", F.floor(F.col("limit") * self.limit_share, 4))
             .where((F.col("limit") > 0) & (F.col("spent") + F.col("greatest_rise") > F.col("threshold")))
         )
         return at_risk.join(self.alerts.read(), list(_ACCOUNT_DAY), "anti") if self.alerts.exists() else at_risk

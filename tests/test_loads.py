@@ -142,6 +142,14 @@ def test_a_strict_backfill_stops_before_gold_however_often_it_is_run(lake, sourc
     assert not lake.gold_daily.exists() and lake.watermark() is None
 
 
+def test_a_code_list_that_comes_late_reaches_the_facts_stored_without_it(lake, source, folder):
+    daily_files = {name: text for name, text in FILES.items() if name != CODES.file_name()}
+    loads.backfill(lake, made_up.drop_folder(folder / "early", daily_files), SUNDAY, SUNDAY, lenient())
+    assert lake.gold_daily.read().count() == 0
+    loads.load_next_date(lake, source, lenient())
+    assert_marts_as_worked_out(lake)
+
+
 def test_a_half_copied_bronze_folder_never_reaches_silver(lake, source):
     loads.land_range(lake, source, SUNDAY, SUNDAY, lenient("stopped"))
     for part in Path(lake.bronze[TRANSACTIONS].folder_of(SUNDAY).path).glob("*.parquet"):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.as_of import as_of_join
 from ledgerloom.operators.graphs import connected_components, personalized_page_rank
 from ledgerloom.operators.joins import SALT, salt_hot_keys
+from ledgerloom.operators.layout import is_clustered_by
 from ledgerloom.operators.near_matches import one_edit_links
 from ledgerloom.operators.ordered import running_total
 from ledgerloom.sources.frames import local_frame
@@ -41,6 +42,12 @@ def test_a_salted_as_of_join_takes_whole_versions_and_spreads_hot_keys(spark):
     assert max(Counter((row.key, row[SALT]) for row in joined).values()) < 150
 
 
+def test_only_a_table_that_mixes_its_dates_needs_clustering(spark):
+    tasks = max(spark.sparkContext.defaultParallelism, 8)
+    rows = spark.range(0, 100 * tasks, numPartitions=tasks).selectExpr("id div 50 AS in_order", "id % 50 AS mixed")
+    assert is_clustered_by(rows, "in_order") and not is_clustered_by(rows, "mixed")
+
+
 def test_a_running_total_carries_over_its_blocks(spark):
     chance = random.Random(2)
     rows = [(chance.choice(["a", "b", None]), chance.choice(DAYS[:3]), n, chance.randint(-5, 5)) for n in range(-50, 150)]

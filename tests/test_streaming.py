@@ -1,5 +1,6 @@
 """Streams keep their rules across batch boundaries, restarts and crashes. All rows are made up for the tests."""
 
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -7,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom.feeds import ACCOUNTS, TRANSACTIONS
-from ledgerloom.plans.run import run_log
+from ledgerloom.plans.bronze import load_transactions
+from ledgerloom.plans.run import Run, run_log
 from ledgerloom.sources.journal import Journal
 from ledgerloom.streaming.accounts import AccountChanges, BalanceConfirmations
 from ledgerloom.streaming.layers import BronzeLanding, DailyMart, SilverFacts, WeeklyMart
@@ -70,6 +72,7 @@ def test_files_flow_from_the_drop_folder_through_bronze_to_silver_once(spark, la
     crash_and_recover(facts, lake.bronze[TRANSACTIONS].stream())
 
     made_up.drop_folder(landing.drop_folder, {"transactions_2025-01-07.csv": f"{header}2,PAY\n"})
+    os.utime((landing.drop_folder / "transactions_2025-01-07.csv").path, (1e9, 1e9))
     landing.catch_up(landing.arrivals())
     crash_and_recover(facts, lake.bronze[TRANSACTIONS].stream(), after=2)
 
@@ -83,6 +86,18 @@ def test_files_flow_from_the_drop_folder_through_bronze_to_silver_once(spark, la
     assert {("notes.txt", "IGNORED"), ("transactions_2025-01-09.csv", "MALFORMED")} <= reported
 
 
+def test_a_running_stream_that_started_on_an_empty_lake_sees_what_lands(spark, lake, folder):
+    job = SilverFacts(folder / "silver", made_up.codes(spark))
+    query = job.start(lake.bronze[TRANSACTIONS].stream())
+    try:
+        source = made_up.drop_folder(folder / "drop", {"transactions_2025-01-08.csv": "amount\n1\n"})
+        load_transactions(lake, source, date(2025, 1, 8), Run())
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.table.read(), "load_date", "amount") == [(date(2025, 1, 8), 1.0)]
+
+
 def test_the_marts_count_a_repeated_batch_once(spark, folder, transactions, crash_and_recover):
     codes, history = made_up.codes(spark), made_up.history(spark, {"current_balance": "7"})
     daily, weekly = DailyMart(folder / "daily", codes), WeeklyMart(folder / "weekly", codes, history)
@@ -102,6 +117,7 @@ def test_account_changes_compare_with_snapshots_of_earlier_batches(folder, accou
     job = AccountChanges(folder / "job")
     job.catch_up(accounts.add({"dated": "2025-01-01"}))
     later = (
+        {"dated": "2024-12-01", "account_status": "CLOSED"},
         {"dated": "2025-06-01", "credit_limit": "100.00"},
         {"dated": "2025-06-02", "credit_limit": "5"},
         {"dated": "2025-06-02", "account_status": None},
