@@ -39,7 +39,7 @@ def daily_ledger(facts: DataFrame) -> DataFrame:
 
 
 def weekly_balances(facts: DataFrame, history: DataFrame, until: date | None) -> DataFrame:
-    """A closing balance for every account and week from its first listing to ``until``, with or without transactions."""
+    """A closing balance for every account and week from its first listing to ``until``, quiet weeks included."""
     by_week = Window.partitionBy("account_id").orderBy("week_start_date")
     balances = period_end_snapshots(history, until, "week", "week_start_date").select(
         *WEEKLY_KEY,

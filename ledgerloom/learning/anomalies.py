@@ -40,11 +40,8 @@ def anomaly_scores(bronze_transactions: DataFrame, codes: DataFrame, history: Da
     An aspect that cannot be judged, for lack of an account or a readable value, adds nothing.
     """
     shown = (*ARRIVAL_ORDER, "transaction_id", "account_id", "transaction_date", "amount")
-    rows = materialize(
-        with_known_type(typed_transactions(bronze_transactions), codes).select(
-            *shown, "known_type", "merchant_name", log_size(_SIZE_STEPS).alias("size"), channel_number().alias("channel")
-        )
-    )
+    traits = ("known_type", "merchant_name", log_size(_SIZE_STEPS).alias("size"), channel_number().alias("channel"))
+    rows = materialize(with_known_type(typed_transactions(bronze_transactions), codes).select(*shown, *traits))
     owned = rows.where(has_text("account_id"))
     rows = join_group_values(rows, _habits(owned), ["account_id", "known_type", "channel"], "left")
     rows = join_group_values(rows, _days(owned, history), ["account_id", "transaction_date"], "left")
@@ -61,9 +58,9 @@ def anomaly_scores(bronze_transactions: DataFrame, codes: DataFrame, history: Da
         "standing_surprise": sum(F.when(flaw, _STANDING_SURPRISE).otherwise(0.0) for flaw in out_of_standing),
     }
     total = sum(map(F.col, ASPECTS))
-    greatest = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(why).alias("why")) for name, why in ASPECTS.items()))
+    reasons = (F.struct(F.col(name).alias("surprise"), F.lit(why).alias("why")) for name, why in ASPECTS.items())
     return rows.select(*shown, *(F.zeroifnull(value).alias(name) for name, value in surprises.items())).withColumns(
-        {"anomaly_score": total, "main_reason": F.when(total > 0, greatest.why)}
+        {"anomaly_score": total, "main_reason": F.when(total > 0, F.greatest(*reasons).why)}
     )
 
 

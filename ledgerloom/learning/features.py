@@ -20,7 +20,7 @@ def log_size(steps_per_unit: int) -> Column:
 
 
 def is_multiple(unit: int) -> Column:
-    """Whether the amount is a round one."""
+    """Whether the amount is a whole number of units, as fees and cash withdrawals tend to be."""
     return F.col("amount") % unit == 0
 
 

@@ -61,10 +61,11 @@ def spend_histories(facts: DataFrame, monday: date) -> DataFrame:
 def fit(histories: DataFrame) -> DataFrame:
     """The model: for each ``tier``, the ``lookback`` and ``multiple`` that best forecast the latest known weeks."""
     held_out = F.col("held_out")
+    weeks_before = F.slice("weeks", held_out + 1, max(_LOOKBACKS))
     trials = (
         histories.withColumn("held_out", F.explode(F.sequence(F.lit(1), F.lit(_BACKTEST_WEEKS))))
         .where(held_out < F.col("weeks_known"))
-        .select(F.element_at("weeks", held_out).alias("outcome"), F.slice("weeks", held_out + 1, max(_LOOKBACKS)).alias("weeks"))
+        .select(F.element_at("weeks", held_out).alias("outcome"), weeks_before.alias("weeks"))
         .withColumn("tier", _tier())
         .withColumn("lookback", F.explode(F.lit(list(_LOOKBACKS))))
         .withColumn("median", _recent_median())
@@ -90,9 +91,8 @@ def forecast(model: DataFrame, histories: DataFrame) -> DataFrame:
 
 def errors(forecasts: DataFrame) -> DataFrame:
     """One row: the summed absolute error of the forecasts, and that of repeating the previous week."""
-    forecast_error, naive_error = (
-        F.sum(F.abs(F.col(guess) - F.col("actual_spend"))).cast("double") for guess in ("forecast_spend", "previous_spend")
-    )
+    forecast_error = F.sum(F.abs(F.col("forecast_spend") - F.col("actual_spend")))
+    naive_error = F.sum(F.abs(F.col("previous_spend") - F.col("actual_spend"))).cast("double")
     return forecasts.agg(
         F.count("*").alias("accounts"),
         forecast_error.alias("forecast_error"),

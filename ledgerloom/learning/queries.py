@@ -63,8 +63,9 @@ def account_suspension_risk(spark: SparkSession, data_dir: str, output_dir: str
     profiles = materialize(suspensions.account_profiles(data.facts, data.history, days))
     model = suspensions.fit(profiles.where(F.col("as_of") < cut))
     model.save(folder / "model")
-    risks = suspensions.score(model, profiles.where(F.col("as_of") == cut)).select("account_id", "risk", "was_suspended")
-    return _store(folder, risks, partial(ranking_quality, score="risk", outcome="was_suspended"))
+    risks = suspensions.score(model, profiles.where(F.col("as_of") == cut))
+    judge = partial(ranking_quality, score="risk", outcome="was_suspended")
+    return _store(folder, risks.select("account_id", "risk", "was_suspended"), judge)
 
 
 def account_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,13 @@ from ledgerloom.dataset import Dataset
 from ledgerloom.feeds import ACCOUNTS, CODES, DAILY_FEEDS, LOAD_DATE, TRANSACTIONS, Feed, FeedFile, identify
 from ledgerloom.functions.money import money_sum
 from ledgerloom.functions.periods import day_literal
-from ledgerloom.models.gold import DAILY_COLUMNS, PERIOD_COLUMNS, STAMP_COLUMNS, WEEKLY_COLUMNS, with_type_counts_as_text
+from ledgerloom.models.gold import (
+    DAILY_COLUMNS,
+    PERIOD_COLUMNS,
+    STAMP_COLUMNS,
+    WEEKLY_COLUMNS,
+    with_type_counts_as_text,
+)
 from ledgerloom.models.postings import net
 from ledgerloom.models.silver import FACT_COLUMNS, HISTORY_COLUMNS
 from ledgerloom.plans import bronze, gold, loads, merges, silver
@@ -83,7 +89,7 @@ def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_static_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both Silver dimensions and report their row counts and the check of the code sides."""
     reports = silver.rebuild_dimensions(Dataset(spark, data_dir).open_lake(), Run(strict=False))
-    return local_frame(spark, reports, silver.DIMENSION_REPORT_SCHEMA)
+    return local_frame(spark, reports, silver.REPORT_SCHEMA)
 
 
 def silver_partition_rerun(spark: SparkSession, data_dir: str, load_date: date | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerloom.quality.checks import CheckResult, check_code_sides, check_signe
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources.lake import Lake
 
-DIMENSION_REPORT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, invalid_rows bigint, passed boolean"
+REPORT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, invalid_rows bigint, passed boolean"
 
 
 class DimensionReport(NamedTuple):

@@ -50,7 +50,8 @@ class AccountChanges(StreamJob):
 
 def _describe_changes(arrived: DataFrame) -> DataFrame:
     status, limit = (~F.col(name).eqNullSafe(F.col("old")[name]) for name in ("account_status", "credit_limit"))
-    change = F.when(F.col("old").isNull(), "NEW").when(status & limit, "BOTH").when(status, "STATUS").when(limit, "LIMIT")
+    is_first = F.col("old").isNull()
+    change = F.when(is_first, "NEW").when(status & limit, "BOTH").when(status, "STATUS").when(limit, "LIMIT")
     return arrived.select(
         "account_id",
         F.col("snapshot_date").alias("change_date"),

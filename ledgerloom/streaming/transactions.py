@@ -121,6 +121,6 @@ def _first_crossings(at_risk: DataFrame) -> DataFrame:
         .withColumn("spend_so_far", or_zero(F.col("spent") + F.col("in_batch")))
         .where(F.col("spend_so_far") > F.col("threshold"))
     )
-    return top_rows(above, _ACCOUNT_DAY, ARRIVAL_ORDER, 1, "rank").select(
-        *_ACCOUNT_DAY, "transaction_id", LOAD_DATE, "spend_so_far", F.col("limit").cast(MONEY_TOTAL).alias("credit_limit")
-    )
+    credit_limit = F.col("limit").cast(MONEY_TOTAL).alias("credit_limit")
+    first = top_rows(above, _ACCOUNT_DAY, ARRIVAL_ORDER, 1, "rank")
+    return first.select(*_ACCOUNT_DAY, "transaction_id", LOAD_DATE, "spend_so_far", credit_limit)

@@ -132,6 +132,7 @@ _MERCHANTS = ["Corner Shop"] * 8 + [
     *("corner  shop #12", "Corner Shoq", "Corner Sho", "Café Nord", "Café Nord", "😀 Emporium", "～ Emporium"),
     *('Big "Box", Inc', "Two\nLines", "Till \\ 4\\", "Ab", "Ac", "m1", "m2", "NA", " ", "", None),
 ]
+_USED_CODES = ["PUR"] * 14 + ["REF"] * 4 + ["PAY", "FEE", "INT", "TWO", "MIX", "BAD", "NIL", "ANY", "pur", "", None]
 _ODD_CODES = [
     ("TWO", "Listed twice", "DR", "PURCHASE", "true"),
     ("TWO", "Listed twice", "DR", "PURCHASE", "false"),
@@ -160,7 +161,7 @@ def awkward_tables(seed=7):
             pick([*_IDS, "unlisted"]),
             spelled if chance.random() < 0.93 else pick(_BAD_DATES),
             pick(_NUMBERS),
-            pick(["PUR"] * 14 + ["REF"] * 4 + ["PAY", "FEE", "INT", "TWO", "MIX", "BAD", "NIL", "ANY", "pur", "", None]),
+            pick(_USED_CODES),
             pick(_MERCHANTS),
             pick(["ONLINE", "ONLINE", "IN_STORE", "online", "ATM", "", None]),
         )
@@ -187,10 +188,10 @@ def awkward_tables(seed=7):
     for number, fields in ((1, unresolvable_day), (3, untyped_day)):
         landed.append((number, *fields, *_audit("transactions", load_dates[0]), load_dates[0]))
 
-    account_files = [f"accounts_{loaded + timedelta(shift)}.csv" for loaded in load_dates[::2] for shift in (-1, 3)]
-    account_files += ["accounts_2025-02-02_extra.csv", "accounts_2025-02-02.csv", "accounts_2025-02-30.csv", "manual.csv"]
-    listed = [(number, *account(pick(_IDS)), name, LANDED_AT, name) for name in account_files for number in range(1, 14)]
-    listed.append((20, "idle", "Some One", "ACTIVE", "20", "0", "2020-01-15", "1", "31", account_files[0], LANDED_AT, "r"))
+    files = [f"accounts_{loaded + timedelta(shift)}.csv" for loaded in load_dates[::2] for shift in (-1, 3)]
+    files += ["accounts_2025-02-02_extra.csv", "accounts_2025-02-02.csv", "accounts_2025-02-30.csv", "manual.csv"]
+    listed = [(number, *account(pick(_IDS)), name, LANDED_AT, name) for name in files for number in range(1, 14)]
+    listed.append((20, "idle", "Some One", "ACTIVE", "20", "0", "2020-01-15", "1", "31", files[0], LANDED_AT, "r"))
     chance.shuffle(landed)
     chance.shuffle(listed)
 

@@ -31,7 +31,8 @@ def read(request, spark, configure):
 
 def test_numbers(read):
     readable = {"12": 12.0, " -1.50 ": -1.5, "+.5": 0.5, "7.": 7.0, "1.2E+01": 12.0, "1e-400": 0.0}
-    unreadable = [None, "", ".", "1,200", "$5", "5d", "1f", "NaN", "inf", "Infinity", "1e999", "0x1p3", "5\n", "\t5", "٥"]
+    unreadable = [None, "", ".", "1,200", "$5", "5\n", "\t5", "٥"]
+    unreadable += ["5d", "1f", "NaN", "inf", "Infinity", "1e999", "0x1p3"]
     assert read(to_number, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
@@ -43,7 +44,8 @@ def test_every_short_text_is_a_number_exactly_if_it_has_the_form(read):
 
 def test_a_very_long_number_is_judged_whole(read):
     digits = "1" + "0" * 200
-    assert read(to_number, [digits, digits * 50, digits + "x"]) == {digits: 1e200, digits * 50: None, digits + "x": None}
+    expected = {digits: 1e200, digits * 50: None, digits + "x": None}
+    assert read(to_number, expected) == expected
 
 
 def test_integers_go_half_away_from_zero_within_32_bits(read):

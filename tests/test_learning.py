@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -55,7 +56,8 @@ def test_fraud_scores_rank_fraud_first(spark, data, folder):
     typed = typed_transactions(data.transactions)
     newest = fraud.with_inputs(typed.where(F.col("load_date") > data.before_last_load(28)), typed)
     columns = ("load_date", "_source_row_number", "fraud_score")
-    assert_same_rows(rows_of(fraud.score(RiskModel.load(folder / "model"), newest), *columns), rows_of(scores, *columns))
+    again = fraud.score(RiskModel.load(folder / "model"), newest)
+    assert_same_rows(rows_of(again, *columns), rows_of(scores, *columns))
 
 
 def test_suspension_risk_ranks_suspended_accounts_first(spark, data, folder):
@@ -64,11 +66,11 @@ def test_suspension_risk_ranks_suspended_accounts_first(spark, data, folder):
 
     truth = select(
         data.folder,
-        """SELECT account_id, bool_or(snapshot_date > cut AND account_status IS NOT DISTINCT FROM 'SUSPENDED') AS suspended, cut
+        """SELECT account_id, cut, count(*) FILTER (snapshot_date > cut AND account_status = 'SUSPENDED') > 0 AS hit
            FROM (SELECT *, max(snapshot_date) OVER () - 28 AS cut FROM snapshots) GROUP BY account_id, cut
            HAVING arg_max_null(account_status, snapshot_date) FILTER (snapshot_date <= cut) = 'ACTIVE'""",
     )
-    assert rows_of(risks, "account_id", "was_suspended") == sorted((row["account_id"], row["suspended"]) for row in truth)
+    assert rows_of(risks, "account_id", "was_suspended") == sorted((row["account_id"], row["hit"]) for row in truth)
     profiles = suspensions.account_profiles(data.facts, data.history, [truth[0]["cut"]])
     again = suspensions.score(RiskModel.load(folder / "model"), profiles)
     assert_same_rows(rows_of(again, "account_id", "risk"), rows_of(risks, "account_id", "risk"))
@@ -108,13 +110,16 @@ def test_the_forecast_beats_repeating_the_previous_week(spark, data, folder):
 
     truth = select(
         data.folder,
-        """SELECT account_id, monday, sum(if(week_start_date = monday - 7 AND load_date < monday, spend, 0)) AS previous,
+        """SELECT account_id, monday,
+                  sum(if(week_start_date = monday - 7 AND load_date < monday, spend, 0)) AS previous,
                   sum(if(week_start_date = monday, spend, 0)) AS actual
-           FROM (SELECT *, (SELECT date_trunc('week', max(load_date) - 6)::DATE FROM transactions) AS monday FROM purchases)
+           FROM (SELECT *, (SELECT date_trunc('week', max(load_date) - 6)::DATE FROM transactions) AS monday
+                 FROM purchases)
            GROUP BY 1, 2 HAVING bool_or(load_date < monday AND transaction_date < monday)""",
     )
     assert_same_rows(result.drop("forecast_spend").collect(), [row.values() for row in truth])
-    again = forecasts.forecast(Table(folder / "model").read(), forecasts.spend_histories(data.facts, truth[0]["monday"]))
+    histories = forecasts.spend_histories(data.facts, truth[0]["monday"])
+    again = forecasts.forecast(Table(folder / "model").read(), histories)
     assert_same_rows(again.collect(), rows)
 
 
@@ -126,7 +131,8 @@ def known_merchants(data_dir):
     """Per account, the merchants it bought from up to the cut, and those after it."""
     pairs = select(
         data_dir,
-        """SELECT DISTINCT load_date > (SELECT max(load_date) - 28 FROM transactions) AS later, account_id, merchant_name
+        """SELECT DISTINCT load_date > (SELECT max(load_date) - 28 FROM transactions) AS later,
+                  account_id, merchant_name
            FROM purchases WHERE merchant_name <> ''""",
     )
     known, later = defaultdict(set), defaultdict(set)
@@ -175,7 +181,7 @@ def test_anomaly_scores_find_fraud_without_labels(spark, data):
 def test_each_kind_of_anomaly_is_named_as_the_main_reason(spark):
     habit = [{"transaction_date": f"2025-01-{day:02d}", "amount": str(9 + day % 3)} for day in range(1, 29)]
     odd = {"AMOUNT": {"amount": "95"}, "MERCHANT": {"merchant_name": "Elsewhere"}, "CHANNEL": {"channel": "PHONE"}}
-    rows = [{"transaction_id": why, "transaction_date": f"2025-02-0{n}", **how} for n, (why, how) in enumerate(odd.items(), 1)]
+    rows = [{"transaction_id": why, "transaction_date": f"2025-02-0{n}", **odd[why]} for n, why in enumerate(odd, 1)]
     rows += [{"transaction_id": "TIMING", "transaction_date": "2025-02-10"}] * 8
     rows += [{"transaction_id": "STANDING", "transaction_date": "2025-03-01"}]
     history = made_up.history(spark, {}, {"dated": "2025-03-01", "account_status": "CLOSED"})
@@ -196,16 +202,21 @@ BLIND_TO_THE_FUTURE = {
 
 @pytest.mark.parametrize("query", BLIND_TO_THE_FUTURE, ids=lambda query: query.__name__)
 def test_scores_depend_on_neither_later_data_nor_row_order(spark, data_dirs, tmp_path, query):
-    tables, march = made_up.awkward_tables(), date(2025, 3, 1)
+    tables = made_up.awkward_tables()
+
+    def set_in_march(table, dated_by, **values):
+        rows = (dict(zip(made_up.SCHEMAS[table].names, row)) for row in tables[table])
+        return [(row | values if "2025-03" in str(row[dated_by]) else row).values() for row in rows]
+
     changed = {
         **tables,
-        "bronze_transactions": [(*r[:5], "FEE", *r[6:]) if r[-1] > march else r for r in tables["bronze_transactions"]],
-        "bronze_accounts": [(*r[:3], "SUSPENDED", *r[4:]) if "2025-03" in r[9] else r for r in tables["bronze_accounts"]],
-        "fraud_reviews": [(*r[:3], not r[3]) if r[2].date() > march else r for r in tables["fraud_reviews"]],
+        "bronze_transactions": set_in_march("bronze_transactions", "load_date", transaction_code="FEE"),
+        "bronze_accounts": set_in_march("bronze_accounts", "_source_file", account_status="SUSPENDED"),
+        "fraud_reviews": set_in_march("fraud_reviews", "reviewed_at", is_fraud=True),
     }
     other_future = made_up.write_tables(tmp_path, {name: rows[::-1] for name, rows in changed.items()})
-    jobs = [lambda at=at: rows_of(query(spark, at), *BLIND_TO_THE_FUTURE[query]) for at in (data_dirs["awkward"], other_future)]
-    before, after = run_concurrently(spark, jobs)
+    results = run_concurrently(spark, [partial(query, spark, at) for at in (data_dirs["awkward"], other_future)])
+    before, after = (rows_of(result, *BLIND_TO_THE_FUTURE[query]) for result in results)
     assert before and before == after
     assert None not in {value for row in before for value in row}
 

@@ -119,7 +119,8 @@ def test_nightly_loads_give_the_same_marts_and_survive_a_failure(lake, source, m
     assert loads.load_next_date(lake, source, lenient("retry")) == MONDAY
     assert loads.load_next_date(lake, source, lenient()) is None
     assert_marts_as_worked_out(lake)
-    assert set(rows_of(lake.silver_transactions.read(), "load_date", "_run_id")) == {(SUNDAY, "sunday"), (MONDAY, "failing")}
+    landed_by = set(rows_of(lake.silver_transactions.read(), "load_date", "_run_id"))
+    assert landed_by == {(SUNDAY, "sunday"), (MONDAY, "failing")}
 
 
 def test_a_stopped_backfill_is_finished_once_and_then_changes_nothing(lake, source):
@@ -217,9 +218,8 @@ def test_the_command_line_backfills_and_replays_with_a_corrected_code_list(lake,
 
     bronze_files = table_files(lake, "bronze")
     corrected = {CODES.file_name(): FILES[CODES.file_name()] + "ZZZ,New,DR,PURCHASE,true\n"}
-    assert "watermark at 2024-01-08" in run("replay", "--codes-from", made_up.drop_folder(folder / "fix", corrected).folder.path)
-    assert rows_of(lake.silver_transactions.read().where("transaction_code = 'ZZZ'"), "load_date", "_signed_amount") == [
-        (SUNDAY, None),
-        (MONDAY, -1.0),
-    ]
+    made_up.drop_folder(folder / "fix", corrected)
+    assert "watermark at 2024-01-08" in run("replay", "--codes-from", (folder / "fix").path)
+    newly_known = lake.silver_transactions.read().where("transaction_code = 'ZZZ'")
+    assert rows_of(newly_known, "load_date", "_signed_amount") == [(SUNDAY, None), (MONDAY, -1.0)]
     assert table_files(lake, "bronze") == bronze_files

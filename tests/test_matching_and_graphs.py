@@ -3,7 +3,7 @@
 import itertools
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -19,8 +19,9 @@ TABLES = ["awkward", "small", "empty"]
 def test_refund_matching(spark, data_dirs, tables):
     events = select(
         data_dirs[tables],
-        """SELECT account_id, merchant_name, abs(net) AS size, transaction_id AS id, transaction_date AS day, net > 0 AS refund
-           FROM postings WHERE merchant_name <> '' AND if(net > 0, transaction_type = 'REFUND', net < 0 AND transaction_type = 'PURCHASE')
+        """SELECT account_id, merchant_name, abs(net) AS size, transaction_id AS id, transaction_date AS day,
+                  net > 0 AS refund
+           FROM postings WHERE merchant_name <> '' AND net <> 0 AND transaction_type = if(net > 0, 'REFUND', 'PURCHASE')
            ORDER BY transaction_date, load_date, _source_row_number""",
     )
     unmatched, expected = defaultdict(list), []
@@ -31,7 +32,8 @@ def test_refund_matching(spark, data_dirs, tables):
         candidates = unmatched[account, merchant, size]
         eligible = [index for index, (_, bought_on) in enumerate(candidates) if bought_on <= day]
         purchase_id, bought_on = candidates.pop(eligible[-1]) if eligible else (None, None)
-        expected.append((account, merchant, refund_id, day, size, purchase_id, bought_on, bought_on and (day - bought_on).days))
+        days_between = bought_on and (day - bought_on).days
+        expected.append((account, merchant, refund_id, day, size, purchase_id, bought_on, days_between))
     assert_same_rows(queries.refund_matching(spark, data_dirs[tables]).collect(), expected)
 
 
@@ -52,8 +54,8 @@ def test_refunds_unwind_one_large_pile_of_equal_charges(spark):
 
 @pytest.mark.parametrize("tables", TABLES)
 def test_merchant_name_clusters(spark, data_dirs, tables):
-    counts = select(data_dirs[tables], "SELECT merchant_name, count(*) FROM transactions WHERE merchant_name <> '' GROUP BY 1")
-    uses = dict(row.values() for row in counts)
+    rows = select(data_dirs[tables], "SELECT merchant_name FROM transactions WHERE merchant_name <> ''")
+    uses = Counter(row["merchant_name"] for row in rows)
     plain = {
         name: re.sub(r" #[0-9]+\Z", "", re.sub(" +", " ", name.encode().lower().decode()).strip(" ")) for name in uses
     }

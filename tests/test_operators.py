@@ -15,7 +15,7 @@ from ledgerloom.operators.near_matches import one_edit_links
 from ledgerloom.operators.ordered import running_total
 from ledgerloom.sources.frames import local_frame
 from tests import brute_force
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 DAYS = [date(2025, 1, 1) + timedelta(offset) for offset in range(12)]
 
@@ -27,8 +27,8 @@ def test_a_salted_as_of_join_takes_whole_versions_and_spreads_hot_keys(spark):
     versions = [(key, day, chance.choice([1, 2, None])) for key in ("hot", "a", None) for day in [*DAYS[2::3], None]]
 
     def expected(key, day):
-        known = [(since, value) for owner, since, value in versions if key and day and since and owner == key and since <= day]
-        return max(known, default=(None, None))
+        own = [(since, value) for owner, since, value in versions if key and owner == key and since]
+        return max((version for version in own if day and version[0] <= day), default=(None, None))
 
     rows, lookup = salt_hot_keys(
         local_frame(spark, events, "id int, key string, day date"),
@@ -50,8 +50,12 @@ def test_only_a_table_that_mixes_its_dates_needs_clustering(spark):
 
 def test_a_running_total_carries_over_its_blocks(spark):
     chance = random.Random(2)
-    rows = [(chance.choice(["a", "b", None]), chance.choice(DAYS[:3]), n, chance.randint(-5, 5)) for n in range(-50, 150)]
-    expected = [(*row, sum(other[3] for other in rows if other[0] == row[0] and other[1:3] <= row[1:3])) for row in rows]
+    keys = ["a", "b", None]
+    rows = [(chance.choice(keys), chance.choice(DAYS[:3]), n, chance.randint(-5, 5)) for n in range(-50, 150)]
+    totals, expected = Counter(), []
+    for key, day, number, value in sorted(rows, key=lambda row: row[1:3]):
+        totals[key] += value
+        expected.append((key, day, number, value, totals[key]))
     frame = local_frame(spark, rows, "key string, day date, number int, value int")
     assert_same_rows(running_total(frame, ["key"], ["day", "number"], "value", "total", 7).collect(), expected)
 
@@ -74,7 +78,7 @@ def test_one_edit_links_connect_exactly_the_near_texts(spark):
     texts = {"".join(chance.choices("ab😀", k=chance.randint(6, 10))) for _ in range(400)}
     long = "".join(chance.choices("abc", k=3000))
     texts = sorted(texts | {long, long[:1500] + long[1501:], long[:-1] + "z", "z" + long, "zz" + long[2:], "a", "b"})
-    links = [tuple(link) for link in one_edit_links(local_frame(spark, enumerate(texts), "id long, text string")).collect()]
+    links = rows_of(one_edit_links(local_frame(spark, enumerate(texts), "id long, text string")))
     near = [(a, b) for a in range(len(texts)) for b in range(a) if brute_force.one_edit_apart(texts[a], texts[b])]
     assert len(near) > 50 and set(links) <= set(near)
     assert brute_force.groups([], links) == brute_force.groups([], near)
@@ -85,7 +89,8 @@ def test_page_rank_is_the_same_when_a_hub_is_sliced(spark):
     edges = {(0, leaf) for leaf in range(1, 40)} | {(leaf, chance.randrange(40, 50)) for leaf in range(1, 40)}
     arcs = [arc for a, b in edges for arc in ((a, b), (b, a))]
     degrees = Counter(source for source, _ in arcs)
-    nodes = local_frame(spark, [(n, 0.5 * (n in (0, 3)), d) for n, d in degrees.items()], "id long, base double, degree long")
+    bases = [(node, 0.5 * (node in (0, 3)), degree) for node, degree in degrees.items()]
+    nodes = local_frame(spark, bases, "id long, base double, degree long")
     graph = local_frame(spark, [(a, degrees[a], b) for a, b in arcs], "id long, degree long, target long")
     scores = personalized_page_rank(nodes, graph, steps=3, damping=0.85, arcs_per_slice=5)
     assert_same_rows(scores.collect(), brute_force.page_rank(edges, {0, 3}, steps=3).items())

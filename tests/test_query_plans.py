@@ -93,6 +93,7 @@ def test_a_hot_group_is_split_when_its_values_are_joined_back(spark, data, confi
         }
     )
     rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(55_000)))
-    joined = join_group_values(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
+    joined = join_group_values(rows, rows.groupBy("key").count(), ["key"])
+    joined = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
     joined.collect()
     assert "skew=true" in plan_of(joined)

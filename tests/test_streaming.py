@@ -2,7 +2,6 @@
 
 import os
 from datetime import date
-from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -110,7 +109,8 @@ def test_the_marts_count_a_repeated_batch_once(spark, folder, transactions, cras
     for job in (daily, weekly):
         crash_and_recover(job, transactions.stream)
     assert rows_of(daily.table.read(), "total_signed_amount", "unresolvable_count") == [(-30, 1), (-10, 0)]
-    assert rows_of(weekly.summary.read(), "total_purchases", "avg_purchase_amount", "closing_balance") == [(2, -20.0, 7.0)]
+    figures = ("total_purchases", "avg_purchase_amount", "closing_balance")
+    assert rows_of(weekly.summary.read(), *figures) == [(2, -20.0, 7.0)]
 
 
 def test_account_changes_compare_with_snapshots_of_earlier_batches(folder, accounts, crash_and_recover):
@@ -152,10 +152,11 @@ def test_one_alert_is_raised_in_the_batch_that_passes_the_threshold(spark, folde
     crash_and_recover(job, transactions.add({"amount": "25"}), after=2)
     assert job.alerts.read().count() == 0
 
-    late = ({"transaction_id": name, "amount": amount, "loaded": "2025-03-01"} for name, amount in (("over", "1"), ("back", "-20")))
+    amounts = {"over": "1", "back": "-20"}
+    late = ({"transaction_id": name, "amount": amount, "loaded": "2025-03-01"} for name, amount in amounts.items())
     crash_and_recover(job, transactions.add(*late))
     job.catch_up(transactions.add({"amount": "500", "loaded": "2025-03-02"}))
-    assert rows_of(job.alerts.read()) == [("a", day("2025-01-06"), "over", day("2025-03-01"), Decimal(26), Decimal(100))]
+    assert rows_of(job.alerts.read()) == [("a", day("2025-01-06"), "over", day("2025-03-01"), 26, 100)]
 
 
 @pytest.mark.parametrize("ahead", ["transactions", "accounts"])
@@ -177,4 +178,5 @@ def test_confirmations_wait_only_while_a_match_is_possible(folder, transactions,
     settled = [("a", day("2025-01-10"), 2, day("2025-01-12"), 12.0), ("a", day("2025-01-14"), 1, None, None)]
     assert rows_of(job.settled.read()) == settled
     assert rows_of(job.read()) == [*settled, ("a", day("2025-01-19"), 1, None, None)]
-    assert rows_of(job.waiting.read(), "account_id", "load_date") == [("a", day("2025-01-19")), ("other", day("2025-01-20"))]
+    still_held = rows_of(job.waiting.read(), "account_id", "load_date")
+    assert still_held == [("a", day("2025-01-19")), ("other", day("2025-01-20"))]
