@@ -36,7 +36,8 @@ def closes_quotes_cleanly(record: Column) -> Column:
 
 def field_count(record: Column) -> Column:
     """How many fields a record has."""
-    return F.size(F.when(record.contains('"'), _raw_fields(record)).otherwise(F.split(record, ",")))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_raw_fields(record))).otherwise(commas + 1)
 
 
 def fields(record: Column) -> Column:

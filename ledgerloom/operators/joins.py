@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ledgerloom.sources.frames import local_frame
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 SALT = "_salt"
 ROWS_PER_SLICE = 20_000
@@ -21,13 +22,16 @@ _SLICES_PER_PARTITION = 4
 
 
 def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a narrow table for broadcast if it has few enough rows; a larger one is left to a shuffle join.
+    """Mark a table for broadcast if it has few enough rows and bytes of text; else it is left to a shuffle join.
 
-    ``rows`` spares the check its job where the count is known.
+    ``rows`` spares the check its job where the count is known and the values are short.
     """
+    text_bytes = 0
     if rows is None:
-        rows = len(lookup.select().take(MAX_BROADCAST_ROWS + 1))
-    return F.broadcast(lookup) if rows <= MAX_BROADCAST_ROWS else lookup
+        texts = [name for name, kind in lookup.dtypes if kind == "string"]
+        sizes = lookup.select(F.octet_length(F.concat_ws("", *texts))).take(MAX_BROADCAST_ROWS + 1)
+        rows, text_bytes = len(sizes), sum(size for (size,) in sizes)
+    return F.broadcast(lookup) if rows <= MAX_BROADCAST_ROWS and text_bytes <= MAX_BROADCAST_BYTES else lookup
 
 
 def join_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

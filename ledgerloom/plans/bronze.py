@@ -58,7 +58,7 @@ class Outcome(StrEnum):
 REFUSALS = {
     Outcome.MISSING: (FileNotFoundError, "is not in the drop folder"),
     Outcome.IGNORED: (ValueError, "is not named like the file of any feed"),
-    Outcome.MALFORMED: (ValueError, "has no header, a record wider than its header, or a quote left open"),
+    Outcome.MALFORMED: (ValueError, "lacks a header, is not UTF-8, or has an open quote or too wide a record"),
     Outcome.AUDIT_COLUMN: (ValueError, "names an audit column in its header"),
     Outcome.ALREADY_LANDED: (FileExistsError, "was landed before, and Bronze is write-once"),
     Outcome.HELD_BACK: (ValueError, "belongs with a file that was refused"),

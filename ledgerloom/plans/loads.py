@@ -5,6 +5,7 @@ anywhere is finished by running it again.
 """
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -19,11 +20,13 @@ from ledgerloom.session import run_concurrently
 from ledgerloom.sources.deliveries import DropFolder
 from ledgerloom.sources.lake import Lake
 
+_BYTES_PER_LANDING = 1 << 40
+
 
 def backfill(lake: Lake, source: DropFolder, start: date, end: date, run: Run) -> list[bronze.Landing]:
     """Take the files dated from ``start`` to ``end``, inclusive, through all three layers.
 
-    The whole range is one scan and one write per table, with the same result as loading day by day.
+    Each layer takes many dates per scan and write, with the same result as loading day by day.
     """
     landings = land_range(lake, source, start, end, run)
     catch_up_silver(lake, start, end, run)
@@ -88,10 +91,18 @@ def adopt_bronze(lake: Lake, run: Run) -> None:
 
 
 def land_range(lake: Lake, source: DropFolder, start: date, end: date, run: Run) -> list[bronze.Landing]:
-    """Land the code list and the daily files of a date range, as far as Bronze lacks them."""
+    """Land the code list and the daily files of a date range, as far as Bronze lacks them.
+
+    A long range is landed about ``_BYTES_PER_LANDING`` at a time. That bounds what the executors hold meanwhile,
+    and what a stop can cost.
+    """
     if start > end:
         raise ValueError(f"the range starts on {start}, after its end on {end}")
-    return _land_new(lake, source, _files_needed(lake, start, end), run)
+    groups, size = defaultdict(list), 0
+    for name in _files_needed(lake, start, end):
+        groups[size // _BYTES_PER_LANDING].append(name)
+        size += source.delivery(name).size if name in source else 0
+    return sorted(landing for names in groups.values() for landing in _land_new(lake, source, names, run))
 
 
 def catch_up_silver(lake: Lake, start: date, end: date, run: Run) -> None:

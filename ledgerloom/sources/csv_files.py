@@ -12,6 +12,7 @@ A file is spread over tasks split by split, and only a summary row per split and
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -33,7 +34,7 @@ _MIN_BYTES_PER_TASK = 256 << 10
 
 @dataclass(frozen=True)
 class CsvProfile:
-    """What a file holds. It is malformed if it has no header, a record wider than that, or a quote left open."""
+    """What a file holds. Malformed means: no header, a record wider than it, a quote left open, or not UTF-8."""
 
     header: tuple[str, ...] = ()
     rows: int = 0
@@ -59,14 +60,18 @@ class CsvScan:
         )
 
     def _profile(self) -> dict[str, CsvProfile]:
-        profiles = {}
-        for file in _measure_files(self._lines).collect():
-            if file.quotes_closed:
-                header = file.header or self._header_of_several_lines(file.file)
-                profiles[self._names[file.file]] = CsvProfile(tuple(header), file.rows, file.width > len(header))
+        measures, profiles = defaultdict(list), {}
+        for measure in _measure_files(self._lines).collect():
+            measures[measure.file].append(measure)
+        for file, parts in measures.items():
+            if all(part.intact for part in parts):
+                header = next((part.header for part in parts if part.header), None) or self._long_header(file)
+                too_wide = any(part.width > len(header) for part in parts)
+                profiles[self._names[file]] = CsvProfile(tuple(header), max(part.rows for part in parts), too_wide)
         return profiles
 
-    def _header_of_several_lines(self, file: int) -> list[str]:
+    def _long_header(self, file: int) -> list[str]:
+        """The names in a header that spans several lines."""
         header = _records(self._lines.where((F.col("file") == file) & (F.col("record") == 0)))
         return header.select(csv_text.fields(F.col("text"))).first()[0]
 
@@ -199,7 +204,7 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _measure_files(lines: DataFrame) -> DataFrame:
-    """One row per file: header, record count, greatest field count, and whether all its quotes close.
+    """Per file, a row for its header and one for the rest: last record, greatest field count, and soundness.
 
     A lost quote turns everything up to the next quote into one record, possibly most of the file, so records of
     several lines are measured line by line rather than put together. They must also close their quotes cleanly:
@@ -210,25 +215,22 @@ def _measure_files(lines: DataFrame) -> DataFrame:
         "file",
         "record",
         csv_text.field_count(text).alias("width"),
-        F.lit(True).alias("quotes_closed"),
+        F.is_valid_utf8(text).alias("intact"),
         F.when(F.col("record") == 0, text).alias("header"),
     )
     completed = F.concat_ws("", F.when(F.col("continues"), '"'), text, F.when(F.col("is_open"), '"'))
+    is_clean = F.is_valid_utf8(text) & csv_text.closes_quotes_cleanly(completed)
     several = (
         lines.where(_is_fragment())
         .groupBy("file", "record")
         .agg(
             (F.sum(csv_text.field_count(completed) - 1) + 1).alias("width"),
-            (F.bool_and(csv_text.closes_quotes_cleanly(completed)) & ~F.bool_and("is_open")).alias("quotes_closed"),
+            (F.bool_and(is_clean) & ~F.bool_and("is_open")).alias("intact"),
         )
     )
     return (
         single.unionByName(several, allowMissingColumns=True)
-        .groupBy("file")
-        .agg(
-            csv_text.fields(F.get(F.collect_list("header"), 0)).alias("header"),
-            F.max("record").alias("rows"),
-            F.max("width").alias("width"),
-            F.bool_and("quotes_closed").alias("quotes_closed"),
-        )
+        .groupBy("file", "header")
+        .agg(F.max("record").alias("rows"), F.max("width").alias("width"), F.bool_and("intact").alias("intact"))
+        .withColumn("header", csv_text.fields(F.col("header")))
     )

@@ -23,7 +23,10 @@ class Delivery:
 
 
 class DropFolder:
-    """The files that were waiting in a folder when it was opened."""
+    """The files that were waiting in a folder when it was opened.
+
+    A file must appear whole. Senders write under a name that starts with a dot or underscore, then rename.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder

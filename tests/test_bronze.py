@@ -43,7 +43,7 @@ def test_a_file_lands_once_as_stamped_text(spark, lake, folder):
     [
         (None, FileNotFoundError, "not in the drop folder"),
         ("account_id,_run_id\n1,2\n", ValueError, "audit column"),
-        ("account_id\n1,2\n", ValueError, "wider than its header"),
+        ("account_id\n1,2\n", ValueError, "too wide a record"),
     ],
 )
 def test_a_refused_file_raises_and_leaves_nothing(lake, folder, text, error, reason):

@@ -53,6 +53,7 @@ def test_malformed_files_are_told_from_sound_ones(folder):
         "open_then_swallowing.csv": 'a,b,c\n1,"2\n3,"4,5"\n',
         "sound.csv": 'a,b\n1,"2,\n,3"\n',
     }
+    Path(folder.path, "latin_1.csv").write_bytes("a\ncafé\n".encode("latin-1"))
     _, records = read_all(made_up.drop_folder(folder, files))
     assert records == {"sound.csv": [(1, "1", "2,\n,3", "")]}
 
@@ -83,3 +84,8 @@ def test_a_folder_of_parts_reads_as_one_file(folder):
     Path(folder.path, ".uploading.csv").write_text("a\n")
     _, records = read_all(DropFolder(folder))
     assert records == {"parts.csv": [(1, "1", "2\n3", "4"), (2, "5", "", "")]}
+
+
+def test_a_folder_without_parts_is_malformed(folder):
+    (folder / "parts.csv").create()
+    assert read_all(DropFolder(folder)) == ({"parts.csv": CsvProfile(malformed=True)}, {})

@@ -123,6 +123,14 @@ def test_nightly_loads_give_the_same_marts_and_survive_a_failure(lake, source, m
     assert landed_by == {(SUNDAY, "sunday"), (MONDAY, "failing")}
 
 
+def test_a_long_range_keeps_the_files_landed_before_a_failure(lake, source, monkeypatch):
+    monkeypatch.setattr(loads, "_BYTES_PER_LANDING", 1)
+    monkeypatch.setattr(lake.bronze[ACCOUNTS], "already_landed", lambda names: {1 / 0 for _ in names})
+    with pytest.raises(ZeroDivisionError):
+        loads.land_range(lake, source, SUNDAY, MONDAY, lenient())
+    assert lake.bronze[TRANSACTIONS].landed_dates() == [SUNDAY]
+
+
 def test_a_stopped_backfill_is_finished_once_and_then_changes_nothing(lake, source):
     loads.land_range(lake, source, SUNDAY, SUNDAY, lenient("stopped"))
     landed = table_files(lake, "bronze")

@@ -79,10 +79,12 @@ def test_the_date_of_a_rerun_reaches_the_bronze_scan(data, plan_of):
 
 
 def test_a_lookup_beyond_the_bound_is_shuffled_instead_of_broadcast(spark, data, plan_of):
-    def joined(size):
-        return plan_of(spark.range(10).join(broadcast_if_small(spark.range(size)), "id"))
+    def joined(rows, width=1):
+        lookup = spark.range(rows).withColumn("text", F.repeat(F.lit("x"), width))
+        return plan_of(spark.range(10).join(broadcast_if_small(lookup), "id"))
 
     assert "Broadcast" in joined(MAX_BROADCAST_ROWS) and "Broadcast" not in joined(MAX_BROADCAST_ROWS + 1)
+    assert "Broadcast" not in joined(40_000, width=1_000)
 
 
 def test_a_hot_group_is_split_when_its_values_are_joined_back(spark, data, configure, plan_of):
