@@ -49,8 +49,11 @@ def subscriptions(
     gap = F.datediff("transaction_date", F.lag("transaction_date").over(by_date))
     return (
         _charges(facts)
-        .select(*_SAME_CHARGE, "transaction_date")
-        .distinct()
+        .groupBy(*_SAME_CHARGE)
+        # The calendar bounds each set. Most charges occur once and end here, and the rest need no further shuffle.
+        .agg(F.collect_set("transaction_date").alias("dates"))
+        .where(F.size("dates") >= min_charges)
+        .select(*_SAME_CHARGE, F.explode("dates").alias("transaction_date"))
         .withColumn("breaks_series", ~gap.between(*gap_days))
         .withColumn("series", F.count_if("breaks_series").over(by_date))
         .groupBy(*_SAME_CHARGE, "series")

@@ -40,13 +40,15 @@ def anomaly_scores(bronze_transactions: DataFrame, codes: DataFrame, history: Da
     An aspect that cannot be judged, for lack of an account or a readable value, adds nothing.
     """
     shown = (*ARRIVAL_ORDER, "transaction_id", "account_id", "transaction_date", "amount")
-    traits = ("known_type", "merchant_name", log_size(_SIZE_STEPS).alias("size"), channel_number().alias("channel"))
+    # Merchants are only told apart within an account, for which a hash serves as well as a long name.
+    merchant = F.when(has_text("merchant_name"), F.xxhash64("merchant_name")).alias("merchant")
+    traits = ("known_type", merchant, log_size(_SIZE_STEPS).alias("size"), channel_number().alias("channel"))
     rows = materialize(with_known_type(typed_transactions(bronze_transactions), codes).select(*shown, *traits))
     owned = rows.where(has_text("account_id"))
     rows = join_group_values(rows, _habits(owned), ["account_id", "known_type", "channel"], "left")
     rows = join_group_values(rows, _days(owned, history), ["account_id", "transaction_date"], "left")
-    visits = owned.where(has_text("merchant_name")).groupBy("account_id", "merchant_name").count()
-    rows = join_group_values(rows, visits.withColumnRenamed("count", "visits"), ["account_id", "merchant_name"], "left")
+    visits = owned.where(F.col("merchant").isNotNull()).groupBy("account_id", "merchant").count()
+    rows = join_group_values(rows, visits.withColumnRenamed("count", "visits"), ["account_id", "merchant"], "left")
 
     out_of_standing = (F.col("account_status") != ACTIVE, F.abs("amount") > F.col("credit_limit"))
     surprises = {

@@ -30,6 +30,12 @@ def snapshots(history: DataFrame) -> DataFrame:
     )
 
 
+def amounts_only(history: DataFrame) -> DataFrame:
+    """The history cut down to what a lookup of balances or limits needs, for storing it between many lookups."""
+    amounts = ("credit_limit", "current_balance", "_limit_money", "_balance_money")
+    return history.select("account_id", "_record_valid_from", *amounts)
+
+
 def in_date_order() -> WindowSpec:
     """An account's snapshots from the earliest to the latest."""
     return Window.partitionBy("account_id").orderBy("snapshot_date")

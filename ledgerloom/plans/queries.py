@@ -23,6 +23,7 @@ from ledgerloom.models.gold import (
 )
 from ledgerloom.models.postings import net
 from ledgerloom.models.silver import FACT_COLUMNS, HISTORY_COLUMNS
+from ledgerloom.models.snapshots import amounts_only
 from ledgerloom.plans import bronze, gold, loads, merges, silver
 from ledgerloom.plans.run import Run, run_log
 from ledgerloom.quality.feed_audits import column_drift
@@ -30,7 +31,7 @@ from ledgerloom.session import run_concurrently
 from ledgerloom.sources.deliveries import DropFolder
 from ledgerloom.sources.frames import local_frame
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.workspace import new_workspace
+from ledgerloom.sources.workspace import materialize, new_workspace
 
 
 def bronze_transactions_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,9 +216,9 @@ def gold_weekly_late_merge(spark: SparkSession, data_dir: str, late_days: int =
     """Publish the weekly mart as it stood ``late_days`` ago, merge the rest as one batch, and mark what changed."""
     data, summary = Dataset(spark, data_dir), merges.WeeklySummary(new_workspace(spark, "weekly-summary"))
     cut = data.before_last_load(late_days)
-    known = _up_to(LOAD_DATE, cut)
-    summary.merge(data.facts.where(known), data.history.where(_up_to("_record_valid_from", cut)), "start")
-    summary.merge(data.facts.where(~known), data.history, "late", new_snapshots_from=cut and cut + timedelta(1))
+    known, history = _up_to(LOAD_DATE, cut), materialize(amounts_only(data.history))
+    summary.merge(data.facts.where(known), history.where(_up_to("_record_valid_from", cut)), "start")
+    summary.merge(data.facts.where(~known), history, "late", new_snapshots_from=cut and cut + timedelta(1))
     return summary.read_changes()
 
 

@@ -10,6 +10,7 @@ from ledgerloom.dataset import Dataset
 from ledgerloom.feeds import LOAD_DATE, TRANSACTIONS, identify
 from ledgerloom.models.gold import DAILY_COLUMNS, with_type_counts_as_text
 from ledgerloom.models.silver import FACT_COLUMNS
+from ledgerloom.models.snapshots import amounts_only
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.workspace import materialize, new_workspace
 from ledgerloom.streaming.accounts import AccountChanges, BalanceConfirmations
@@ -49,7 +50,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weekly account mart current from the streamed transactions."""
     data = Dataset(spark, data_dir)
-    job = WeeklyMart(new_workspace(spark, "weekly-stream"), data.codes, materialize(data.history))
+    job = WeeklyMart(new_workspace(spark, "weekly-stream"), data.codes, materialize(amounts_only(data.history)))
     replay_into(job, data.transactions)
     return job.summary.read()
 
@@ -71,7 +72,7 @@ def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when an account's streamed purchases of one day pass a quarter of its credit limit."""
     data = Dataset(spark, data_dir)
-    job = LimitAlerts(new_workspace(spark, "limit-alerts"), data.codes, materialize(data.history))
+    job = LimitAlerts(new_workspace(spark, "limit-alerts"), data.codes, materialize(amounts_only(data.history)))
     replay_into(job, data.transactions)
     return job.alerts.read()
 

@@ -43,22 +43,33 @@ class FirstDeliveries(StreamJob):
         return stream.select(*ARRIVAL_ORDER, *TRANSACTIONS.columns)
 
     def process(self, rows: DataFrame, number: int) -> None:
-        identified = rows.where(has_text("transaction_id"))
-        sightings = top_rows(identified, ["transaction_id", LOAD_DATE], [ROW_NUMBER], 1, "rank")
+        with self.folder.scratch() as scratch:
+            sightings = materialize(self._sightings(rows), scratch)
+            # Redeliveries are few. Stored apart they are known to be, so the batch itself is seldom shuffled.
+            repeated = materialize(sightings.where(F.col("remembered") | (F.col("deliveries") > 1)), scratch)
+            judged = join_group_values(rows, repeated, ["transaction_id", LOAD_DATE], "left")
+            dropped = F.coalesce(F.col("remembered") | (F.col(ROW_NUMBER) > F.col("first_row")), F.lit(False))
+            self.kept.append(judged.where(~dropped).select(*rows.columns), batch_name(number))
+            self._remember(sightings, batch_name(number))
+
+    def _sightings(self, rows: DataFrame) -> DataFrame:
+        """Per id and load date of the batch: its deliveries, the first of them, and whether it was still remembered."""
+        sightings = (
+            rows.where(has_text("transaction_id"))
+            .groupBy("transaction_id", LOAD_DATE)
+            .agg(F.count("*").alias("deliveries"), F.min(ROW_NUMBER).alias("first_row"))
+        )
         if self.seen.exists():
             sightings = sightings.unionByName(self.seen.read(), allowMissingColumns=True)
         silence = F.datediff(LOAD_DATE, F.lag(LOAD_DATE).over(Window.partitionBy("transaction_id").orderBy(LOAD_DATE)))
-        first = (
-            sightings.withColumn("is_first", F.coalesce(silence > self.memory_days, F.lit(True)))
-            .where(F.col("is_first") & F.col(ROW_NUMBER).isNotNull())
-            .select(*rows.columns)
-        )
-        self.kept.append(first.unionByName(rows.where(~has_text("transaction_id"))), batch_name(number))
+        remembered = F.coalesce(silence <= self.memory_days, F.lit(False))
+        return sightings.withColumn("remembered", remembered).where(F.col("deliveries").isNotNull())
 
-        if newest := rows.select(F.max(LOAD_DATE)).first()[0]:
+    def _remember(self, sightings: DataFrame, batch: str) -> None:
+        if newest := sightings.select(F.max(LOAD_DATE)).first()[0]:
             oldest = newest - timedelta(self.memory_days)
-            recent = identified.where(F.col(LOAD_DATE) >= day_literal(oldest)).select("transaction_id", LOAD_DATE)
-            self.seen.append(self.seen.clustered(recent.distinct()), batch_name(number), expire_before=oldest)
+            recent = sightings.where(F.col(LOAD_DATE) >= day_literal(oldest)).select("transaction_id", LOAD_DATE)
+            self.seen.append(self.seen.clustered(recent), batch, expire_before=oldest)
 
 
 class LimitAlerts(StreamJob):
