@@ -12,7 +12,7 @@ from ledgerloom.functions.periods import day_literal
 from ledgerloom.models.postings import REFUND, is_type, merchant_purchases, postings
 from ledgerloom.operators.joins import join_group_values
 from ledgerloom.operators.ordered import running_total
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.runtime.workspace import materialize
 
 _SAME_CHARGE = ("account_id", "merchant_name", "spend")
 

@@ -7,7 +7,7 @@ from ledgerloom.models.postings import merchant_purchases
 from ledgerloom.models.verdicts import verdicts
 from ledgerloom.operators.graphs import personalized_page_rank
 from ledgerloom.operators.joins import join_group_values
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.runtime.workspace import materialize
 
 ACCOUNT, MERCHANT = "ACCOUNT", "MERCHANT"
 

@@ -13,7 +13,7 @@ from ledgerloom.operators.graphs import connected_components
 from ledgerloom.operators.joins import broadcast_if_small, join_group_values
 from ledgerloom.operators.near_matches import one_edit_links
 from ledgerloom.operators.ordered import top_rows
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.runtime.workspace import materialize
 
 
 def weekly_leaders(facts: DataFrame, places: int = 10) -> DataFrame:

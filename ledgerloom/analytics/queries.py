@@ -7,8 +7,8 @@ from ledgerloom.dataset import Dataset
 from ledgerloom.feeds import ARRIVAL_ORDER
 from ledgerloom.models.silver import typed_transactions
 from ledgerloom.models.snapshots import transactions_with_state
+from ledgerloom.runtime.workspace import new_workspace
 from ledgerloom.sources.table import Table
-from ledgerloom.sources.workspace import new_workspace
 
 
 def account_history_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from datetime import date
 from ledgerloom.plans import loads
 from ledgerloom.plans.bronze import read_code_list
 from ledgerloom.plans.run import Run
-from ledgerloom.session import build_session
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.session import build_session
 from ledgerloom.sources.deliveries import DropFolder
-from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.lake import Lake
 
 

@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 from ledgerloom.feeds import ACCOUNTS, CODES, LOAD_DATE, TRANSACTIONS
 from ledgerloom.functions.casts import file_date
 from ledgerloom.models.silver import account_history, transaction_facts
-from ledgerloom.sources.frames import distinct_dates
+from ledgerloom.runtime.frames import distinct_dates
+from ledgerloom.runtime.workspace import new_workspace
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.workspace import new_workspace
 
 
 class Dataset:
@@ -57,10 +57,12 @@ class Dataset:
 
     @cached_property
     def facts(self) -> DataFrame:
+        """The Silver facts, derived on the fly."""
         return transaction_facts(self.transactions, self.codes)
 
     @cached_property
     def history(self) -> DataFrame:
+        """The Silver account history, derived on the fly."""
         return account_history(self.accounts)
 
     @cached_property

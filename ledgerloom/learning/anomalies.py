@@ -14,7 +14,7 @@ from ledgerloom.learning.features import CHANNELS, channel_number, log_size, wit
 from ledgerloom.models.silver import typed_transactions
 from ledgerloom.models.snapshots import ACTIVE, with_account_state
 from ledgerloom.operators.joins import join_group_values
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.runtime.workspace import materialize
 
 # Each aspect's column, and its name as a main reason.
 ASPECTS = {

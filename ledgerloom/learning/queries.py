@@ -20,9 +20,9 @@ from ledgerloom.models.postings import merchant_purchases
 from ledgerloom.models.silver import typed_transactions
 from ledgerloom.models.verdicts import verdicts
 from ledgerloom.operators.joins import join_group_values
-from ledgerloom.sources.folders import Folder
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.workspace import materialize, new_workspace
 from ledgerloom.sources.table import Table
-from ledgerloom.sources.workspace import materialize, new_workspace
 
 HELD_OUT_DAYS = 28
 # Empty tables have no last date, and any day gives the same empty result for them.

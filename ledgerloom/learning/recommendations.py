@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_group_values
 from ledgerloom.operators.ordered import running_total, top_rows
-from ledgerloom.sources.folders import Folder
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.workspace import materialize
 from ledgerloom.sources.table import Table
-from ledgerloom.sources.workspace import materialize
 
 _PAIR = ("account_id", "merchant_name")
 _PASSES = 2

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.models.postings import ONLINE, purchases
-from ledgerloom.sources.folders import Folder
+from ledgerloom.runtime.folders import Folder
 
 _DESCRIPTION = "segments.json"
 # A spread this small is rounding noise in a constant trait.

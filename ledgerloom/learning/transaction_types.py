@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.casts import has_text
 from ledgerloom.learning.features import channel_number, is_multiple, log_size
 from ledgerloom.learning.trees import LabelModel
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.runtime.workspace import materialize
 
 
 def fit(transactions: DataFrame) -> LabelModel:

@@ -15,7 +15,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.folders import Folder
+from ledgerloom.runtime.folders import Folder
 
 _DESCRIPTION = "model.json"
 _EXAMPLES_PER_TASK = 50_000

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import ROWS_PER_SLICE, join_group_values
-from ledgerloom.sources.workspace import materialize, shared_folder
+from ledgerloom.runtime.workspace import materialize, shared_folder
 
 _STEPS_PER_CHECKPOINT = 5
 

@@ -25,20 +25,20 @@ from ledgerloom.feeds import (
 from ledgerloom.functions.casts import file_date
 from ledgerloom.plans.run import Run, Step, now
 from ledgerloom.quality.checks import check_row_counts, require
-from ledgerloom.session import run_concurrently
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.session import run_concurrently
+from ledgerloom.runtime.workspace import new_workspace
 from ledgerloom.sources.bronze_table import Receipt, stored_names
 from ledgerloom.sources.csv_files import CsvProfile, CsvScan, scan_csv
 from ledgerloom.sources.deliveries import DropFolder
-from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.workspace import new_workspace
 
 
 class Outcome(StrEnum):
     """What became of a file. The first that applies is reported."""
 
-    MISSING = "MISSING"
     IGNORED = "IGNORED"
+    MISSING = "MISSING"
     MALFORMED = "MALFORMED"
     AUDIT_COLUMN = "AUDIT_COLUMN"
     ALREADY_LANDED = "ALREADY_LANDED"
@@ -68,6 +68,8 @@ LANDING_SCHEMA = "file_name string, outcome string, rows_written bigint"
 
 
 class Landing(NamedTuple):
+    """The result of offering one file to the lake."""
+
     file_name: str
     outcome: Outcome
     rows_written: int = 0
@@ -120,7 +122,9 @@ def land_files(
             if only_with and not outcomes[only_with].in_bronze:
                 outcomes |= dict.fromkeys(accepted, Outcome.HELD_BACK)
             elif accepted:
-                rows_written = _write_files(lake, scan, accepted, run)
+                with logged_step(lake, run, "bronze_write", "BRONZE") as step:
+                    rows_written = _write_files(lake, scan, accepted, run)
+                    step.records_written = sum(rows_written.values())
 
     landings = [Landing(name, outcomes[name], rows_written.get(name, 0)) for name in names]
     steps = (

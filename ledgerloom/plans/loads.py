@@ -16,7 +16,7 @@ from ledgerloom.feeds import ACCOUNTS, CODES, FEEDS, TRANSACTIONS, Feed, identif
 from ledgerloom.plans import bronze, gold, silver
 from ledgerloom.plans.run import Run, apply_checks
 from ledgerloom.quality.checks import CheckResult
-from ledgerloom.session import run_concurrently
+from ledgerloom.runtime.session import run_concurrently
 from ledgerloom.sources.deliveries import DropFolder
 from ledgerloom.sources.lake import Lake
 
@@ -65,12 +65,14 @@ def reset_watermark(lake: Lake, load_date: date, run: Run, confirm: bool = False
 def replay(lake: Lake, run: Run, codes: DataFrame | None = None) -> list[date]:
     """Rebuild from Bronze the facts of every load date after the watermark, then both marts; returns those dates.
 
-    ``codes`` is a corrected code list for them. Earlier dates keep the facts they have.
+    ``codes`` is a corrected code list for them, which stays in force for later loads. Earlier dates keep their facts.
     """
+    if codes is not None:
+        lake.corrected_codes.overwrite(codes)
     watermark = lake.watermark() or date.min
     load_dates = [day for day in lake.bronze[TRANSACTIONS].load_dates() if day > watermark]
     if load_dates:
-        silver.rebuild_facts(lake, load_dates, run, codes)
+        silver.rebuild_facts(lake, load_dates, run)
         gold.rebuild_marts(lake, run, only_if_stale=True)
         lake.set_watermark(load_dates[-1], run.run_id)
     return load_dates

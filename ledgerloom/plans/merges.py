@@ -15,10 +15,10 @@ from ledgerloom.functions.periods import week_start
 from ledgerloom.models import gold
 from ledgerloom.models.silver import typed_transactions
 from ledgerloom.models.snapshots import snapshots
-from ledgerloom.sources.folders import Folder
-from ledgerloom.sources.frames import distinct_dates
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.frames import distinct_dates
+from ledgerloom.runtime.workspace import materialize, shared_folder
 from ledgerloom.sources.table import Table
-from ledgerloom.sources.workspace import materialize, shared_folder
 
 
 class DailySummary:

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.dataset import Dataset
-from ledgerloom.feeds import ACCOUNTS, CODES, DAILY_FEEDS, LOAD_DATE, TRANSACTIONS, Feed, FeedFile, identify
-from ledgerloom.functions.money import money_sum
+from ledgerloom.feeds import ACCOUNTS, CODES, LOAD_DATE, TRANSACTIONS, Feed, FeedFile, identify
 from ledgerloom.functions.periods import day_literal
 from ledgerloom.models.gold import (
     DAILY_COLUMNS,
@@ -21,17 +20,17 @@ from ledgerloom.models.gold import (
     WEEKLY_COLUMNS,
     with_type_counts_as_text,
 )
-from ledgerloom.models.postings import net
 from ledgerloom.models.silver import FACT_COLUMNS, HISTORY_COLUMNS
 from ledgerloom.models.snapshots import amounts_only
 from ledgerloom.plans import bronze, gold, loads, merges, silver
 from ledgerloom.plans.run import Run, run_log
 from ledgerloom.quality.feed_audits import column_drift
-from ledgerloom.session import run_concurrently
+from ledgerloom.quality.inventory import fact_inventory, lake_inventory
+from ledgerloom.runtime.frames import local_frame
+from ledgerloom.runtime.session import run_concurrently
+from ledgerloom.runtime.workspace import materialize, new_workspace
 from ledgerloom.sources.deliveries import DropFolder
-from ledgerloom.sources.frames import local_frame
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.workspace import materialize, new_workspace
 
 
 def bronze_transactions_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,17 +100,8 @@ def silver_partition_rerun(spark: SparkSession, data_dir: str, load_date: date |
     load_date = load_date or max(lake.silver_transactions.partitions(), default=None)
     failures = silver.rebuild_facts(lake, [load_date], run, codes) if load_date else []
     rerun = F.col(LOAD_DATE) == day_literal(load_date)
-    return (
-        lake.silver_transactions.read()
-        .groupBy(LOAD_DATE)
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_if(~F.col("_is_resolvable")).alias("unresolvable_rows"),
-            F.count_if(F.col("_signed_amount").isNull()).alias("null_signed_rows"),
-            money_sum(net()).alias("total_signed_amount"),
-        )
-        .withColumns({"rerun": rerun, "passed": F.when(rerun, not failures)})
-    )
+    outcome = {"rerun": rerun, "passed": F.when(rerun, not failures)}
+    return fact_inventory(lake.silver_transactions.read()).withColumns(outcome)
 
 
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,35 +137,23 @@ def historical_backfill(
 
 
 def backfill_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: date = date(2025, 3, 18)) -> DataFrame:
-    """Stop a backfill when ``stop_at`` is in Bronze but not in Silver, finish it, and count each stored date."""
+    """Stop a backfill when ``stop_at`` is in Bronze but not in Silver, run it twice more, and count each date.
+
+    The second attempt finishes the work, and the third finds nothing left to do.
+    """
     lake, source = _empty_lake(spark), _drop_folder(Dataset(spark, data_dir))
     days = [stop_at, *_daily_dates(source)]
     start, end = min(days), max(days)
-    first, second = Run(strict=False), Run(strict=False)
-    loads.land_range(lake, source, start, stop_at, first)
-    loads.catch_up_silver(lake, start, stop_at - timedelta(1), first)
-
-    loads.land_range(lake, source, start, end, second)
-    loads.catch_up_silver(lake, start, end, second)
-
-    attempts = [
-        (day, 1 if lake.bronze[feed].receipt(day).run_id == first.run_id else 2)
-        for feed in DAILY_FEEDS
-        for day in lake.bronze[feed].landed_dates()
-    ]
-    stored = local_frame(spark, attempts, "load_date date, attempt int")
-    tables = {
-        "transaction_rows": lake.bronze[TRANSACTIONS].read().select(LOAD_DATE),
-        "account_rows": lake.bronze[ACCOUNTS].read().select(LOAD_DATE),
-        "fact_rows": lake.silver_transactions.read().select(LOAD_DATE, net().alias("net")),
-    }
-    for name, rows in tables.items():
-        stored = stored.unionByName(rows.withColumn("counts_as", F.lit(name)), allowMissingColumns=True)
-    return stored.groupBy(LOAD_DATE).agg(
-        *(F.count_if(F.col("counts_as") == name).alias(name) for name in tables),
-        money_sum("net").alias("total_signed_amount"),
-        F.max("attempt").alias("landed_in_attempt"),
-    )
+    stopped = Run(strict=False)
+    loads.land_range(lake, source, start, stop_at, stopped)
+    loads.catch_up_silver(lake, start, stop_at - timedelta(1), stopped)
+    for attempt in (Run(strict=False), Run(strict=False)):
+        loads.land_range(lake, source, start, end, attempt)
+        loads.catch_up_silver(lake, start, end, attempt)
+
+    counts = ("transaction_rows", "account_rows", "fact_rows", "total_signed_amount")
+    landed_in = F.when(F.array_contains("landed_by", stopped.run_id), 1).otherwise(2)
+    return lake_inventory(lake).select(LOAD_DATE, *counts, landed_in.alias("landed_in_attempt"))
 
 
 def incremental_next_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,15 @@ from ledgerloom.feeds import ACCOUNTS, CODES, TRANSACTIONS
 from ledgerloom.models.silver import account_history, code_lookup, transaction_facts
 from ledgerloom.plans.run import Run, apply_checks, logged_step
 from ledgerloom.quality.checks import CheckResult, check_code_sides, check_signed_amounts
-from ledgerloom.session import run_concurrently
+from ledgerloom.runtime.session import run_concurrently
 from ledgerloom.sources.lake import Lake
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, invalid_rows bigint, passed boolean"
 
 
 class DimensionReport(NamedTuple):
+    """The result of rebuilding one dimension. A table without a check always passes."""
+
     table_name: str
     rows_read: int
     rows_written: int
@@ -41,17 +43,15 @@ def store_codes(lake: Lake, run: Run, batch: str | None = None) -> int:
     return step.records_written
 
 
-def store_facts(
-    lake: Lake, run: Run, load_dates: Sequence[date] | None = None, codes: DataFrame | None = None
-) -> int:
+def store_facts(lake: Lake, run: Run, load_dates: Sequence[date] | None = None, codes: DataFrame | None = None) -> int:
     """Replace the facts of the given load dates, or of all, in one write, and return their number.
 
-    Only those dates of Bronze are read, and the files of other dates are left untouched. ``codes`` is a corrected
-    code list to use instead of the landed one, which cannot be replaced.
+    Only those dates of Bronze are read, and the files of other dates are left untouched. ``codes`` is a list to
+    use for this write alone, instead of the one in force.
     """
     with logged_step(lake, run, "silver_transactions", "SILVER") as step:
         transactions = lake.bronze[TRANSACTIONS].read(load_dates, clustered=True)
-        facts = transaction_facts(transactions, lake.bronze[CODES].read() if codes is None else codes)
+        facts = transaction_facts(transactions, lake.codes_in_force() if codes is None else codes)
         if load_dates is None:
             lake.silver_transactions.overwrite(facts)
         else:

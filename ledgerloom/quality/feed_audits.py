@@ -9,8 +9,8 @@ from ledgerloom.functions.casts import file_date, to_date, to_integer, to_number
 from ledgerloom.functions.periods import each_period
 from ledgerloom.models.silver import ACCOUNT_ROW_ORDER
 from ledgerloom.operators.joins import join_group_values
+from ledgerloom.runtime.frames import local_frame
 from ledgerloom.sources.bronze_table import BronzeTable, stored_names
-from ledgerloom.sources.frames import local_frame
 
 # The columns that Silver types, and how.
 TYPED_COLUMNS = {

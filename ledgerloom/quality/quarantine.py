@@ -13,7 +13,7 @@ from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.layout import is_clustered_by
 from ledgerloom.operators.ordered import top_rows
 from ledgerloom.quality.checks import CheckResult, require
-from ledgerloom.session import run_concurrently
+from ledgerloom.runtime.session import run_concurrently
 from ledgerloom.sources.table import Table
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.dataset import Dataset
 from ledgerloom.feeds import ACCOUNTS, ARRIVAL_ORDER, LOAD_DATE, TRANSACTIONS
 from ledgerloom.quality import checks, code_audits, feed_audits, quarantine, tracing
+from ledgerloom.runtime.workspace import new_workspace
 from ledgerloom.sources.table import Table
-from ledgerloom.sources.workspace import new_workspace
 
 
 def signed_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.folders import Folder
+from ledgerloom.runtime.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

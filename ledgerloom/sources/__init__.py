@@ -1 +1 @@
-"""Reading and writing: CSV deliveries, the lake's Parquet tables and the shared scratch folder."""
+"""Reading and writing: CSV deliveries, and the lake's Parquet tables and journals."""

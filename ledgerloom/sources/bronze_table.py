@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.feeds import LOAD_DATE, ROW_NUMBER, Feed
 from ledgerloom.operators.layout import clustered_by, is_clustered_by
-from ledgerloom.sources.folders import Folder
-from ledgerloom.sources.frames import distinct_dates, local_frame
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.frames import distinct_dates, local_frame
 
 _RECEIPT = "_receipt.json"
 

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ledgerloom.feeds import ROW_NUMBER
 from ledgerloom.functions import csv_text
 from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.runtime.frames import local_frame
 from ledgerloom.sources.deliveries import Delivery
-from ledgerloom.sources.frames import local_frame
 
 _SPLIT = ["file", "part", "block"]
 _BYTES_PER_TASK = 64 << 20

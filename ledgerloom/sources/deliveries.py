@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from ledgerloom.sources.folders import Entry, Folder
+from ledgerloom.runtime.folders import Entry, Folder
 
 # How Spark names the folder of a file that was exported with ``partitionBy("file_name")``.
 _EXPORT_PREFIX = "file_name="

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.feeds import AUDIT_COLUMNS, CODES
 from ledgerloom.functions import csv_text
+from ledgerloom.runtime.folders import Folder
 from ledgerloom.sources.deliveries import DropFolder
-from ledgerloom.sources.folders import Folder
 
 
 @dataclass(frozen=True)

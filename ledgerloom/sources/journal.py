@@ -8,8 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.sources.folders import Folder
-from ledgerloom.sources.frames import local_frame
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.frames import local_frame
 
 
 class Journal:

@@ -5,9 +5,9 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.feeds import FEEDS, LOAD_DATE, Feed
+from ledgerloom.feeds import CODES, FEEDS, LOAD_DATE, Feed
+from ledgerloom.runtime.folders import Folder
 from ledgerloom.sources.bronze_table import BronzeTable
-from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.journal import Journal
 from ledgerloom.sources.table import Table
 
@@ -27,12 +27,17 @@ class Lake:
         self.silver_transactions = Table(self.root / "silver/transactions", partition_by=LOAD_DATE)
         self.silver_accounts = Table(self.root / "silver/accounts")
         self.silver_codes = Table(self.root / "silver/transaction_codes")
+        self.corrected_codes = Table(self.root / "silver/corrected_codes")
         self.gold_daily = Table(self.root / "gold/daily_summary")
         self.gold_weekly = Table(self.root / "gold/weekly_account_summary")
         self.run_log = Journal(self.root / "control/run_log")
         self.check_log = Journal(self.root / "control/failed_checks")
         self._watermarks = Journal(self.root / "control/watermark")
 
+    def codes_in_force(self) -> DataFrame:
+        """The code list that new facts are made with: the latest correction, or else the write-once landed one."""
+        return self.corrected_codes.read() if self.corrected_codes.exists() else self.bronze[CODES].read()
+
     def watermark(self) -> date | None:
         """The load date up to which Silver and Gold are complete; None in a new lake."""
         record = self._watermarks.latest()

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.layout import clustered_by
-from ledgerloom.sources.folders import Folder
-from ledgerloom.sources.frames import local_frame
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.frames import local_frame
 from ledgerloom.sources.journal import Journal
 
 Partition = date | None
@@ -101,7 +101,7 @@ class Table:
         self._publish(rows, batch, keep=lambda folder: _partition_of(folder) not in replaced, cover=replaced)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the published version does not use, for the storage's retention job to clear."""
+        """Data folders that the published version does not use, for a retention job to clear between runs."""
         writes = [name for name in self.folder.names() if name.startswith(f"{_WRITE}=")]
         stored = {folder for write in writes for folder in self._data_folders(self.folder / write)}
         return [(self.folder / folder).path for folder in sorted(stored - set(self.version().folders))]

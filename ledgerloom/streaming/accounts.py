@@ -9,10 +9,10 @@ from ledgerloom.feeds import LOAD_DATE
 from ledgerloom.functions.periods import day_literal
 from ledgerloom.models.silver import account_history
 from ledgerloom.models.snapshots import in_date_order, snapshots
-from ledgerloom.sources.folders import Folder
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.workspace import materialize
 from ledgerloom.sources.journal import Journal
 from ledgerloom.sources.table import Table
-from ledgerloom.sources.workspace import materialize
 from ledgerloom.streaming.job import StreamJob, batch_name
 
 

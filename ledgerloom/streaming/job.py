@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.sources.folders import Folder
+from ledgerloom.runtime.folders import Folder
 
 
 class StreamJob(ABC):

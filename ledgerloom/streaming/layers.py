@@ -12,8 +12,8 @@ from ledgerloom.models.silver import transaction_facts
 from ledgerloom.plans.bronze import land_files
 from ledgerloom.plans.merges import WeeklySummary
 from ledgerloom.plans.run import Run
+from ledgerloom.runtime.folders import Folder
 from ledgerloom.sources.deliveries import DropFolder, delivery_name
-from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.journal import Journal
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.table import Table
@@ -67,6 +67,7 @@ class SilverFacts(StreamJob):
             self._log.append({"batch": number, **counts.asDict()})
 
     def batch_log(self) -> DataFrame:
+        """Per batch, its facts and how many of them have no signed amount."""
         return self._log.read("batch bigint, fact_rows bigint, null_signed_rows bigint")
 
 

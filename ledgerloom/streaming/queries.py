@@ -11,8 +11,8 @@ from ledgerloom.feeds import LOAD_DATE, TRANSACTIONS, identify
 from ledgerloom.models.gold import DAILY_COLUMNS, with_type_counts_as_text
 from ledgerloom.models.silver import FACT_COLUMNS
 from ledgerloom.models.snapshots import amounts_only
+from ledgerloom.runtime.workspace import materialize, new_workspace
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.workspace import materialize, new_workspace
 from ledgerloom.streaming.accounts import AccountChanges, BalanceConfirmations
 from ledgerloom.streaming.layers import BronzeLanding, DailyMart, SilverFacts, WeeklyMart
 from ledgerloom.streaming.replay import in_instalments, replay_into, replaying

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.feeds import LOAD_DATE
 from ledgerloom.functions.periods import day_literal
-from ledgerloom.sources.folders import Folder
-from ledgerloom.sources.frames import distinct_dates
-from ledgerloom.sources.workspace import shared_folder
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.frames import distinct_dates
+from ledgerloom.runtime.workspace import shared_folder
 from ledgerloom.streaming.job import StreamJob
 
 T = TypeVar("T")

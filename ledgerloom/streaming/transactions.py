@@ -15,10 +15,10 @@ from ledgerloom.models.silver import transaction_facts
 from ledgerloom.models.snapshots import with_account_state
 from ledgerloom.operators.joins import join_group_values
 from ledgerloom.operators.ordered import running_total, top_rows
-from ledgerloom.sources.folders import Folder
-from ledgerloom.sources.frames import distinct_dates
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.frames import distinct_dates
+from ledgerloom.runtime.workspace import materialize
 from ledgerloom.sources.table import Table
-from ledgerloom.sources.workspace import materialize
 from ledgerloom.streaming.job import StreamJob, batch_name
 
 _ACCOUNT_DAY = ("account_id", "transaction_date")

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from ledgerloom.session import build_session
-from ledgerloom.sources.folders import Folder
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.session import build_session
 from ledgerloom.sources.lake import Lake
 from tests import made_up
 

@@ -12,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerloom.feeds import ACCOUNTS, CODES, TRANSACTIONS
 from ledgerloom.models.silver import account_history, transaction_facts
+from ledgerloom.runtime.frames import local_frame
 from ledgerloom.sources.deliveries import DropFolder
-from ledgerloom.sources.frames import local_frame
 
 LANDED_AT = datetime(2025, 1, 1, tzinfo=UTC)
 

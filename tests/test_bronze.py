@@ -32,6 +32,7 @@ def test_a_file_lands_once_as_stamped_text(spark, lake, folder):
     ]
     assert rows_of(run_log(lake), "run_id", "status", "records_written") == [
         ("first", "LANDED", 2),
+        ("first", "SUCCESS", 2),
         ("second", "ALREADY_LANDED", 0),
     ]
     assert spark.read.parquet(lake.bronze[TRANSACTIONS].folder.path).count() == 2
@@ -66,6 +67,7 @@ def test_a_write_that_loses_rows_is_not_promoted(lake, folder, monkeypatch):
     source = made_up.drop_folder(folder / "drop", {FILE: "amount\n1\n2\n"})
     with pytest.raises(CheckFailed, match="1 stored, 2 read"):
         bronze.load_transactions(lake, source, DAY, Run())
+    assert rows_of(run_log(lake), "model", "status") == [("bronze_write", "FAILED")]
     assert (lake.root / "bronze").names() == []
 
 

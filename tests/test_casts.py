@@ -13,7 +13,7 @@ from ledgerloom.functions.casts import file_date, to_boolean, to_date, to_intege
 from ledgerloom.functions.money import to_money
 from ledgerloom.functions.periods import next_closing
 from ledgerloom.models.gold import daily_summary
-from ledgerloom.sources.frames import local_frame
+from ledgerloom.runtime.frames import local_frame
 from tests import made_up
 
 

@@ -78,6 +78,20 @@ def test_records_survive_any_split_of_their_file(folder, configure, split_bytes)
     assert records["large.csv"] == [(number, *row) for number, row in enumerate(rows, 1)]
 
 
+def test_a_scan_outlives_the_loss_of_everything_an_executor_held(spark, folder, configure):
+    rows = [(str(number), "two\nlines") for number in range(1, 501)]
+    source = made_up.drop_folder(folder, {"file.csv": "\n".join(["a,b", *map(made_up.csv_record, rows)])})
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    with scan_csv(spark, [source.delivery("file.csv")]) as scan:
+        environment = spark._jsc.sc().env()
+        for held in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(held, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        # A smaller cluster would choose other splits for a new scan.
+        configure({"spark.sql.files.maxPartitionBytes": "3000"})
+        assert rows_of(scan.rows(["file.csv"], ["a", "b"])) == [(int(a), a, b, "file.csv") for a, b in rows]
+
+
 def test_a_folder_of_parts_reads_as_one_file(folder):
     parts = {"part-99999": 'a,b,c\n1,"2\n', "part-100000": '3",4\n5\n', "_SUCCESS": "not data"}
     made_up.drop_folder(folder / "parts.csv", parts)

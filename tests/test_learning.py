@@ -15,8 +15,8 @@ from ledgerloom.learning.recommendations import Recommender
 from ledgerloom.learning.segments import Segments
 from ledgerloom.learning.trees import LabelModel, RiskModel
 from ledgerloom.models.silver import typed_transactions
-from ledgerloom.session import run_concurrently
-from ledgerloom.sources.frames import local_frame
+from ledgerloom.runtime.frames import local_frame
+from ledgerloom.runtime.session import run_concurrently
 from ledgerloom.sources.table import Table
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of, select

@@ -231,3 +231,4 @@ def test_the_command_line_backfills_and_replays_with_a_corrected_code_list(lake,
     newly_known = lake.silver_transactions.read().where("transaction_code = 'ZZZ'")
     assert rows_of(newly_known, "load_date", "_signed_amount") == [(SUNDAY, None), (MONDAY, -1.0)]
     assert table_files(lake, "bronze") == bronze_files
+    assert ("ZZZ",) in rows_of(lake.codes_in_force(), "transaction_code")

@@ -13,7 +13,7 @@ from ledgerloom.operators.joins import SALT, salt_hot_keys
 from ledgerloom.operators.layout import is_clustered_by
 from ledgerloom.operators.near_matches import one_edit_links
 from ledgerloom.operators.ordered import running_total
-from ledgerloom.sources.frames import local_frame
+from ledgerloom.runtime.frames import local_frame
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 

@@ -13,8 +13,8 @@ from ledgerloom.feeds import TRANSACTIONS
 from ledgerloom.models.gold import daily_summary, weekly_account_summary
 from ledgerloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_group_values
 from ledgerloom.quality import queries as quality
-from ledgerloom.session import run_concurrently
-from ledgerloom.sources.workspace import materialize
+from ledgerloom.runtime.session import run_concurrently
+from ledgerloom.runtime.workspace import materialize
 
 
 @pytest.fixture

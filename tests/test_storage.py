@@ -8,11 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.session import run_concurrently
-from ledgerloom.sources.frames import local_frame
+from ledgerloom.runtime.frames import local_frame
+from ledgerloom.runtime.session import run_concurrently
+from ledgerloom.runtime.workspace import materialize, shared_folder
 from ledgerloom.sources.journal import Journal
 from ledgerloom.sources.table import Table
-from ledgerloom.sources.workspace import materialize, shared_folder
 from tests.compare import rows_of
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
