@@ -42,8 +42,8 @@ def to_date(text: str) -> Column:
 
 def to_boolean(text: str) -> Column:
     """``true`` or ``false`` in any case, untrimmed; null for anything else."""
-    word = F.lower(text)
-    return F.when(word.isin("true", "false"), word == "true")
+    word = F.col(text)
+    return F.when(word.rlike(r"(?i)\Atrue\z"), True).when(word.rlike(r"(?i)\Afalse\z"), False)
 
 
 def file_date(name: str) -> Column:

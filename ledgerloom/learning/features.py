@@ -10,8 +10,8 @@ CHANNELS = (ONLINE, IN_STORE, "PHONE", "ATM")
 
 
 def channel_number() -> Column:
-    """The channel's place in ``CHANNELS`` from 1, forgiving case and spaces; 0 for any other channel or none."""
-    return F.zeroifnull(F.array_position(F.lit(list(CHANNELS)), F.upper(F.trim("channel")))).cast("int")
+    """The channel's place in ``CHANNELS`` from 1; 0 for any other channel or none."""
+    return F.zeroifnull(F.array_position(F.lit(list(CHANNELS)), F.col("channel"))).cast("int")
 
 
 def log_size(steps_per_unit: int) -> Column:

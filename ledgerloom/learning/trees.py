@@ -53,8 +53,8 @@ class RiskModel(_TreeModel):
 
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Sequence[str], outcome: str, trees: int, depth: int) -> RiskModel:
-        """Learn from the rows whose boolean ``outcome`` is known."""
-        examples = rows.where(F.col(outcome).isNotNull()).select(*inputs, F.col(outcome).cast("double").alias("label"))
+        """Learn from the rows whose boolean ``outcome`` is known. Rows should keep their key, to spread evenly."""
+        examples = rows.where(F.col(outcome).isNotNull()).withColumn("label", F.col(outcome).cast("double"))
         forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=0)
         size = examples.count()
         return cls(list(inputs), forest.fit(_training_set(examples, inputs, size)) if size else None)

@@ -23,7 +23,7 @@ from ledgerloom.feeds import (
     identify,
 )
 from ledgerloom.functions.casts import file_date
-from ledgerloom.plans.run import Run, Step, now
+from ledgerloom.plans.run import Run, Step, logged_step, now
 from ledgerloom.quality.checks import check_row_counts, require
 from ledgerloom.runtime.folders import Folder
 from ledgerloom.runtime.session import run_concurrently
