@@ -1,6 +1,7 @@
 WITH {{landed}},
 days AS (
-    SELECT account_id, transaction_date, count(*) AS posting_count, sum(least(net, 0)) AS debits, sum(greatest(net, 0)) AS credits
+    SELECT account_id, transaction_date, count(*) AS posting_count, sum(least(net, 0)) AS debits,
+           sum(greatest(net, 0)) AS credits
     FROM postings WHERE billable GROUP BY ALL
 )
 SELECT d.*, sum(e.debits + e.credits) AS running_net,

@@ -9,7 +9,8 @@ statements AS (
            list_min([d::DATE FOR d IN generate_series(transaction_date, transaction_date + 31, INTERVAL 1 DAY)
                      IF day(d) = least(cycle_day, day(last_day(d)))]) AS statement_date,
            count(*) AS posting_count, sum(net) AS net_amount,
-           sum(if(transaction_type = 'PURCHASE', net, 0)) AS purchases, sum(if(transaction_type = 'PAYMENT', net, 0)) AS payments,
+           sum(if(transaction_type = 'PURCHASE', net, 0)) AS purchases,
+           sum(if(transaction_type = 'PAYMENT', net, 0)) AS payments,
            sum(if(transaction_type = 'FEE', net, 0)) AS fees, sum(if(transaction_type = 'INTEREST', net, 0)) AS interest
     FROM cycled GROUP BY 1, 2
 )

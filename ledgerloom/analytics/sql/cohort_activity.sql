@@ -5,7 +5,9 @@ members AS (
           FROM snapshots GROUP BY account_id)
 ),
 bought AS (SELECT account_id, spend, date_trunc('month', transaction_date)::DATE AS activity_month FROM purchases)
-SELECT cohort_month, activity_month, date_diff('month', cohort_month, activity_month)::INTEGER AS months_on_book, cohort_accounts,
-       count(DISTINCT account_id) AS active_accounts, active_accounts / cohort_accounts AS active_share, sum(spend) AS total_spend
+SELECT cohort_month, activity_month, date_diff('month', cohort_month, activity_month)::INTEGER AS months_on_book,
+       cohort_accounts,
+       count(DISTINCT account_id) AS active_accounts, active_accounts / cohort_accounts AS active_share,
+       sum(spend) AS total_spend
 FROM members JOIN bought USING (account_id) WHERE activity_month >= cohort_month
 GROUP BY cohort_month, activity_month, cohort_accounts

@@ -1,7 +1,9 @@
 WITH {{landed}},
 days AS (
-    SELECT *, transaction_date - lag(transaction_date) OVER (PARTITION BY account_id, merchant_name, spend ORDER BY transaction_date) AS gap
-    FROM (SELECT DISTINCT account_id, merchant_name, spend, transaction_date FROM purchases WHERE spend > 0 AND merchant_name <> '')
+    SELECT *, transaction_date - lag(transaction_date)
+              OVER (PARTITION BY account_id, merchant_name, spend ORDER BY transaction_date) AS gap
+    FROM (SELECT DISTINCT account_id, merchant_name, spend, transaction_date
+          FROM purchases WHERE spend > 0 AND merchant_name <> '')
 ),
 series AS (
     SELECT *, max(if(gap BETWEEN 26 AND 35, NULL, transaction_date))

@@ -1,7 +1,8 @@
 WITH {{landed}},
 ranked AS (
     SELECT week_start_date,
-           (row_number() OVER (PARTITION BY week_start_date ORDER BY sum(spend) DESC, merchant_name))::INTEGER AS spend_rank,
+           (row_number() OVER (PARTITION BY week_start_date ORDER BY sum(spend) DESC, merchant_name))::INTEGER
+               AS spend_rank,
            merchant_name, sum(spend) AS total_spend, count(*) AS purchase_count, count(DISTINCT account_id) AS accounts,
            sum(spend)::DOUBLE / nullif(sum(sum(spend)) OVER (PARTITION BY week_start_date), 0)::DOUBLE AS spend_share
     FROM purchases WHERE merchant_name <> '' GROUP BY week_start_date, merchant_name

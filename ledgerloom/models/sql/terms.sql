@@ -6,12 +6,14 @@ readings AS (
            CASE WHEN number IS NOT NULL AND text NOT ILIKE '%e%' THEN TRY_CAST(text AS DECIMAL(18, 4))
                 ELSE TRY_CAST(printf('%.9f', number) AS DECIMAL(18, 4)) END AS money,
            TRY_CAST(round(number) AS INTEGER) AS whole,
-           CASE WHEN regexp_full_match(text, ' *[0-9]{4}(-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}([ T][0-9]{1,2}:[0-9][0-9].*)? *')
+           CASE WHEN regexp_full_match(text,
+                ' *[0-9]{4}(-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}([ T][0-9]{1,2}:[0-9][0-9].*)? *')
                  AND NOT starts_with(ltrim(text, ' '), '0000')
                 THEN TRY_CAST(replace(regexp_extract(text, '[0-9/-]+'), '/', '-') AS DATE) END AS day
     FROM (SELECT unnest([transaction_date, amount]) AS text FROM transactions
           UNION
-          SELECT unnest([credit_limit, current_balance, open_date, billing_cycle_start, billing_cycle_end]) FROM accounts)
+          SELECT unnest([credit_limit, current_balance, open_date, billing_cycle_start, billing_cycle_end])
+          FROM accounts)
 ),
 typed AS (
     SELECT t.* REPLACE (d.day AS transaction_date, a.number AS amount), a.money, t.amount AS amount_text
@@ -34,8 +36,10 @@ postings AS (
 ),
 purchases AS (FROM postings WHERE transaction_type = 'PURCHASE'),
 ranked_accounts AS (
-    SELECT *, row_number() OVER (PARTITION BY account_id, file_date ORDER BY _source_row_number DESC, _source_file DESC) AS place
-    FROM (SELECT *, TRY_CAST(regexp_extract(_source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) AS file_date FROM accounts)
+    SELECT *, row_number() OVER (PARTITION BY account_id, file_date
+                                 ORDER BY _source_row_number DESC, _source_file DESC) AS place
+    FROM (SELECT *, TRY_CAST(regexp_extract(_source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) AS file_date
+          FROM accounts)
 ),
 history AS (
     SELECT a.account_id, a.customer_name, a.account_status, l.number AS credit_limit, b.number AS current_balance,
@@ -51,11 +55,13 @@ history AS (
     WHERE a.place = 1
 ),
 snapshots AS (
-    SELECT *, _record_valid_from AS snapshot_date FROM history WHERE account_id IS NOT NULL AND _record_valid_from IS NOT NULL
+    SELECT *, _record_valid_from AS snapshot_date
+    FROM history WHERE account_id IS NOT NULL AND _record_valid_from IS NOT NULL
 ),
 daily_states AS (
     SELECT d.day, s.*
-    FROM (SELECT account_id, unnest(generate_series(first_day, (SELECT max(snapshot_date) FROM snapshots), INTERVAL 1 DAY))::DATE AS day
+    FROM (SELECT account_id,
+                 unnest(generate_series(first_day, (SELECT max(snapshot_date) FROM snapshots), INTERVAL 1 DAY))::DATE AS day
           FROM (SELECT account_id, min(snapshot_date) AS first_day FROM snapshots GROUP BY ALL)) d
     ASOF JOIN snapshots s ON s.account_id = d.account_id AND d.day >= s.snapshot_date
 ),
@@ -64,7 +70,8 @@ daily_mart AS (
            count(side) AS total_transactions,
            sum(net) AS total_signed_amount,
            if(transaction_date IS NULL, NULL, coalesce(array_to_string(
-               [e.key || '=' || e.value FOR e IN list_sort(map_entries(histogram(transaction_type) FILTER (_is_resolvable)))], ','), '')
+               [e.key || '=' || e.value
+                FOR e IN list_sort(map_entries(histogram(transaction_type) FILTER (_is_resolvable)))], ','), '')
            ) AS transactions_by_type,
            count(side) FILTER (channel = 'ONLINE') AS online_transactions,
            count(side) FILTER (channel = 'IN_STORE') AS instore_transactions,

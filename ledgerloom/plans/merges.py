@@ -30,6 +30,8 @@ class DailySummary:
 
     def merge(self, facts: DataFrame, batch: str) -> None:
         """Add new facts. No earlier fact is read again."""
+        if self.mart.has_applied(batch):
+            return
         totals = gold.daily_totals(facts)
         if self.totals.exists():
             totals = gold.add_daily_totals(self.totals.read().unionByName(totals))

@@ -12,4 +12,5 @@ SELECT m.*,
             ) THEN 'UPDATED'
             ELSE 'KEPT' END AS change
 FROM weekly_mart m
-JOIN loads l ON l.account_id IS NOT DISTINCT FROM m.account_id AND l.week_start_date IS NOT DISTINCT FROM m.week_start_date
+JOIN loads l ON l.account_id IS NOT DISTINCT FROM m.account_id
+            AND l.week_start_date IS NOT DISTINCT FROM m.week_start_date

@@ -4,5 +4,6 @@ FROM (SELECT 'silver_accounts' AS table_name, count(*) AS rows_read, count(*) FI
              0::BIGINT AS invalid_rows
       FROM ranked_accounts
       UNION ALL
-      SELECT 'silver_transaction_codes', count(*), count(*), count(*) FILTER (debit_credit_indicator NOT IN ('DR', 'CR'))
+      SELECT 'silver_transaction_codes', count(*), count(*),
+             count(*) FILTER (debit_credit_indicator NOT IN ('DR', 'CR'))
       FROM codes)

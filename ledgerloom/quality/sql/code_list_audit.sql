@@ -8,7 +8,8 @@ used AS (
     FROM bronze_transactions GROUP BY ALL
 )
 SELECT coalesce(l.transaction_code, u.transaction_code) AS transaction_code, coalesce(l.n, 0) AS list_rows,
-       coalesce(l.invalid, 0) AS invalid_side_rows, coalesce(u.n, 0) AS transaction_rows, first_load_date, last_load_date,
+       coalesce(l.invalid, 0) AS invalid_side_rows, coalesce(u.n, 0) AS transaction_rows,
+       first_load_date, last_load_date,
        CASE WHEN l.transaction_code IS NULL THEN 'UNKNOWN' WHEN l.invalid > 0 THEN 'INVALID_SIDE'
             WHEN l.sided < l.n THEN 'NO_SIDE' WHEN l.n > 1 THEN 'REPEATED' WHEN u.n IS NULL THEN 'UNUSED'
             ELSE 'OK' END AS finding

@@ -10,5 +10,6 @@ SELECT l._source_file, l._source_row_number, l.account_id, l.file_date,
            if(l.billing_cycle_start IS DISTINCT FROM w.billing_cycle_start, 'billing_cycle_start', NULL),
            if(l.billing_cycle_end IS DISTINCT FROM w.billing_cycle_end, 'billing_cycle_end', NULL)) AS changed_fields
 FROM ranked_accounts l
-JOIN ranked_accounts w ON w.account_id IS NOT DISTINCT FROM l.account_id AND w.file_date IS NOT DISTINCT FROM l.file_date
+JOIN ranked_accounts w ON w.account_id IS NOT DISTINCT FROM l.account_id
+                      AND w.file_date IS NOT DISTINCT FROM l.file_date
 WHERE l.place > 1 AND w.place = 1

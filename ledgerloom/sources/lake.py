@@ -34,6 +34,20 @@ class Lake:
         self.check_log = Journal(self.root / "control/failed_checks")
         self._watermarks = Journal(self.root / "control/watermark")
 
+    def create_views(self) -> None:
+        """Name the tables for ``spark.sql``. Each view shows its table as it is now, until this is called again."""
+        published = {
+            "silver_transactions": self.silver_transactions,
+            "silver_accounts": self.silver_accounts,
+            "silver_transaction_codes": self.silver_codes,
+            "gold_daily_summary": self.gold_daily,
+            "gold_weekly_account_summary": self.gold_weekly,
+        }
+        tables = {name: table for name, table in published.items() if table.exists()}
+        tables |= {f"bronze_{feed.name}": table for feed, table in self.bronze.items()}
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(name)
+
     def codes_in_force(self) -> DataFrame:
         """The code list that new facts are made with: the latest correction, or else the write-once landed one."""
         return self.corrected_codes.read() if self.corrected_codes.exists() else self.bronze[CODES].read()

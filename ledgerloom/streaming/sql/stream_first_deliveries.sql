@@ -1,4 +1,5 @@
-SELECT load_date, _source_row_number, transaction_id, account_id, transaction_date, amount, transaction_code, merchant_name, channel
+SELECT load_date, _source_row_number,
+       transaction_id, account_id, transaction_date, amount, transaction_code, merchant_name, channel
 FROM bronze_transactions t
 WHERE NOT EXISTS (
     FROM bronze_transactions e

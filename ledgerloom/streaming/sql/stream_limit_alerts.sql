@@ -1,6 +1,7 @@
 WITH {{landed}},
 running AS (
-    SELECT *, sum(spend) OVER (PARTITION BY account_id, transaction_date ORDER BY load_date, _source_row_number) AS spend_so_far
+    SELECT *, sum(spend) OVER (PARTITION BY account_id, transaction_date ORDER BY load_date, _source_row_number)
+              AS spend_so_far
     FROM purchases
 )
 SELECT r.account_id, r.transaction_date, r.transaction_id, r.load_date, r.spend_so_far, s.credit AS credit_limit

@@ -175,6 +175,12 @@ def test_a_strict_nightly_load_does_not_pass_over_a_malformed_file(lake, folder)
     assert lake.bronze[ACCOUNTS].landed_dates() == []
 
 
+def test_the_stored_tables_can_be_queried_by_name(spark, adopted):
+    adopted.create_views()
+    counts = "SELECT (SELECT count(*) FROM bronze_transactions), count_if(_is_resolvable) FROM silver_transactions"
+    assert rows_of(spark.sql(counts)) == [(3, 1)]
+
+
 def test_invalid_sides_fail_a_strict_run_after_the_tables_are_written(adopted):
     with pytest.raises(CheckFailed, match="2 row.s. with an invalid side"):
         silver.rebuild_dimensions(adopted, Run())
