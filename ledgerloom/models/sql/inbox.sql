@@ -10,8 +10,8 @@ inbox_lines AS (
 ),
 judged_files AS (
     SELECT h.file_name, h.fields AS header,
-           TRY_CAST(regexp_extract(h.file_name, '^(?:transactions|accounts)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$', 1) AS DATE)
-               AS load_date,
+           TRY_CAST(regexp_extract(h.file_name,
+               '^(?:transactions|accounts)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$', 1) AS DATE) AS load_date,
            CASE WHEN h.file_name = 'transaction_codes.csv' THEN 'codes'
                 WHEN load_date IS NOT NULL THEN split_part(h.file_name, '_', 1) END AS feed,
            EXISTS (FROM inbox_lines r

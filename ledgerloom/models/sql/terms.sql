@@ -61,7 +61,8 @@ snapshots AS (
 daily_states AS (
     SELECT d.day, s.*
     FROM (SELECT account_id,
-                 unnest(generate_series(first_day, (SELECT max(snapshot_date) FROM snapshots), INTERVAL 1 DAY))::DATE AS day
+                 unnest(generate_series(first_day, (SELECT max(snapshot_date) FROM snapshots),
+                                        INTERVAL 1 DAY))::DATE AS day
           FROM (SELECT account_id, min(snapshot_date) AS first_day FROM snapshots GROUP BY ALL)) d
     ASOF JOIN snapshots s ON s.account_id = d.account_id AND d.day >= s.snapshot_date
 ),
