@@ -1,4 +1,4 @@
-"""Lenient typing and exact money."""
+"""Lenient typing and exact money. The damaged texts are made up for the tests."""
 
 import itertools
 import math
