@@ -116,16 +116,21 @@ def weekly_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def weekly_mart(totals: DataFrame, history: DataFrame) -> DataFrame:
-    """Add to weekly totals the week's Sunday, the mean purchase and the balance reported as of that Sunday."""
-    weeks = totals.withColumns(
-        {
-            "week_end_date": week_end("week_start_date"),
-            "avg_purchase_amount": F.try_divide("_purchase_amount", "_priced_purchases"),
-        }
-    )
+def with_closing_balance(weeks: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to account-weeks their Sunday and the balance reported as of that day."""
+    ended = weeks.withColumn("week_end_date", week_end("week_start_date"))
     closing_balance = F.col("current_balance").alias("closing_balance")
-    return with_account_state(weeks, history, F.col("week_end_date"), [closing_balance])
+    return with_account_state(ended, history, F.col("week_end_date"), [closing_balance])
+
+
+def with_mean_purchase(totals: DataFrame) -> DataFrame:
+    """Add to weekly totals the mean signed amount of their purchases; null if none has an amount."""
+    return totals.withColumn("avg_purchase_amount", F.try_divide("_purchase_amount", "_priced_purchases"))
+
+
+def weekly_mart(totals: DataFrame, history: DataFrame) -> DataFrame:
+    """Weekly totals with the rest of ``WEEKLY_COLUMNS``."""
+    return with_mean_purchase(with_closing_balance(totals, history))
 
 
 def weekly_account_summary(facts: DataFrame, history: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ def clustered_by(rows: DataFrame, column: str) -> DataFrame:
 def is_clustered_by(stored: DataFrame, column: str) -> bool:
     """Whether a stored table can be written by date as it lies. Reading this one column can save shuffling all.
 
-    It can if its scan keeps every core busy and would make at most about twice the fewest possible files.
+    It can if its scan keeps most cores busy and would make at most about twice the fewest possible files.
     """
-    files = stored.select(F.spark_partition_id().alias("task"), column).distinct()
-    count, tasks, dates = files.agg(F.count("*"), F.count_distinct("task"), F.count_distinct(column)).first()
-    return tasks >= stored.sparkSession.sparkContext.defaultParallelism and count <= 2 * (tasks + dates)
+    tagged = stored.select(F.spark_partition_id().alias("task"), column)
+    counts = map(F.approx_count_distinct, (F.xxhash64("task", column), "task", column))
+    files, tasks, dates = tagged.agg(*counts).first()
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return 2 * tasks > cores and files <= 2 * (tasks + dates)

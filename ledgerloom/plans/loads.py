@@ -6,7 +6,7 @@ anywhere is finished by running it again.
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -112,14 +112,18 @@ def catch_up_silver(lake: Lake, start: date, end: date, run: Run) -> None:
 
     The whole range is validated, so a date that failed a strict run does not slip through when it is run again.
     """
-    _verify_earlier_landings(lake, start, end, run)
     load_dates = lake.bronze[TRANSACTIONS].load_dates(start, end)
     accounts_state, codes_state = _bronze_state(lake, ACCOUNTS), _bronze_state(lake, CODES)
     stored, new_codes = lake.silver_transactions.partitions(), not lake.silver_codes.has_applied(codes_state)
     # Facts that were stored before the code list arrived know no code, so they are all built again.
     due = sorted(stored.union(load_dates) if new_codes else set(load_dates) - stored)
-    jobs = [partial(silver.store_facts, lake, run, due)] if due or new_codes else []
+    jobs = []
+    if due or new_codes:
+        _recount_earlier_landings(lake, CODES, run, lambda day: True)
+        _recount_earlier_landings(lake, TRANSACTIONS, run, lambda day: day in due)
+        jobs.append(partial(silver.store_facts, lake, run, due))
     if not lake.silver_accounts.has_applied(accounts_state):
+        _recount_earlier_landings(lake, ACCOUNTS, run, lambda day: start <= day <= end)
         jobs.append(partial(silver.store_accounts, lake, run, accounts_state))
     run_concurrently(lake.spark, jobs)
     if new_codes:
@@ -149,8 +153,8 @@ def _land_new(
     return sorted([*landings, *(bronze.Landing(name, bronze.Outcome.ALREADY_LANDED) for name in done)])
 
 
-def _verify_earlier_landings(lake: Lake, start: date, end: date, run: Run) -> None:
-    """Recount what other runs landed in the range: one may have stopped while a store was still copying a folder."""
-    for feed, table in lake.bronze.items():
-        in_range = (day for day in table.landed_dates() if day is None or start <= day <= end)
-        bronze.verify_landed(lake, feed, [day for day in in_range if table.receipt(day).run_id != run.run_id])
+def _recount_earlier_landings(lake: Lake, feed: Feed, run: Run, needed: Callable[[date | None], bool]) -> None:
+    """Recount what other runs landed before using it: one may have stopped while a store was copying a folder."""
+    table = lake.bronze[feed]
+    earlier = [day for day in filter(needed, table.landed_dates()) if table.receipt(day).run_id != run.run_id]
+    bronze.verify_landed(lake, feed, earlier)

@@ -78,23 +78,21 @@ class WeeklySummary:
 
 def _merge_weeks(stored: DataFrame, totals: DataFrame, history: DataFrame, batch: str) -> DataFrame:
     """Stored account-weeks plus new totals, with fresh closing balances and the changed rows marked."""
+    both = stored.withColumnRenamed("closing_balance", "old_balance").unionByName(totals, allowMissingColumns=True)
+    # The balance lookup comes first because it leaves the rows partitioned by account, which the grouping reuses.
     combined = (
-        stored.unionByName(totals, allowMissingColumns=True)
-        # Both sides have one row per account and week, so one shuffle by account also serves the as-of join.
-        .repartition("account_id")
-        .groupBy(*gold.WEEKLY_KEY)
+        gold.with_closing_balance(both, history)
+        .groupBy(*gold.WEEKLY_KEY, "week_end_date")
         .agg(
             *(F.sum(name).alias(name) for name in gold.WEEKLY_TOTALS),
-            F.max("_change").alias("_change"),
-            F.max("_batch").alias("_batch"),
-            F.max("closing_balance").alias("old_balance"),
+            *(F.max(name).alias(name) for name in ("_change", "_batch", "old_balance", "closing_balance")),
             F.count("*").alias("sides"),
         )
     )
     rebalanced = ~F.col("closing_balance").eqNullSafe(F.col("old_balance"))
     change = F.when(F.col("_batch").isNull(), "INSERTED").when((F.col("sides") > 1) | rebalanced, "UPDATED")
     marks = {"_change": F.coalesce(change, "_change"), "_batch": F.nvl2(change, F.lit(batch), "_batch")}
-    return gold.weekly_mart(combined, history).withColumns(marks).drop("old_balance", "sides")
+    return gold.with_mean_purchase(combined).withColumns(marks).drop("old_balance", "sides")
 
 
 class CurrentAccounts:

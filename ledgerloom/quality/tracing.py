@@ -46,28 +46,28 @@ def layer_counts(bronze_transactions: DataFrame, facts: DataFrame) -> DataFrame:
 
 def weekly_lineage(facts: DataFrame, history: DataFrame) -> DataFrame:
     """For each row of the weekly mart, the files and runs behind its transactions and its closing balance."""
-    weeks = (
+    contributions = (
         resolvable(facts)
         .groupBy("account_id", week_start("transaction_date").alias("week_start_date"), "_source_file", "_run_id")
         .agg(F.count("*").alias("rows"), F.max("_ingested_at").alias("ingested_at"))
-        # An account now has at most a row per week and file; its partition serves this step and the as-of join.
-        .repartition("account_id")
-        .groupBy(*WEEKLY_KEY)
-        .agg(
-            F.sum("rows").alias("fact_rows"),
-            F.size(F.collect_set("_source_file")).cast("bigint").alias("source_files"),
-            F.size(F.collect_set("_run_id")).cast("bigint").alias("source_runs"),
-            F.min("_source_file").alias("first_source_file"),
-            F.max("_source_file").alias("last_source_file"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
     )
-    balance_origin = [
-        F.col("snapshot_date").alias("balance_date"),
-        F.col("_source_file").alias("balance_source_file"),
-        F.col("_run_id").alias("balance_run_id"),
-    ]
-    return with_account_state(weeks, history, week_end("week_start_date"), balance_origin)
+    origin = {"balance_date": "snapshot_date", "balance_source_file": "_source_file", "balance_run_id": "_run_id"}
+    values = [F.col(column).alias(name) for name, column in origin.items()]
+    figures = {
+        "fact_rows": F.sum("rows"),
+        "source_files": F.size(F.collect_set("_source_file")).cast("bigint"),
+        "source_runs": F.size(F.collect_set("_run_id")).cast("bigint"),
+        "first_source_file": F.min("_source_file"),
+        "last_source_file": F.max("_source_file"),
+        "last_ingested_at": F.max("ingested_at"),
+    }
+    # An account now has a row per week and file at most. The lookup partitions by account, which the grouping reuses.
+    return (
+        with_account_state(contributions, history, week_end("week_start_date"), values)
+        .groupBy(*WEEKLY_KEY, *origin)
+        .agg(*(value.alias(name) for name, value in figures.items()))
+        .select(*WEEKLY_KEY, *figures, *origin)
+    )
 
 
 def orphans(bronze_transactions: DataFrame, bronze_accounts: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from ledgerloom.feeds import TRANSACTIONS
 from ledgerloom.models.gold import daily_summary, weekly_account_summary
 from ledgerloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_group_values
 from ledgerloom.quality import queries as quality
+from ledgerloom.quality.tracing import weekly_lineage
 from ledgerloom.runtime.session import run_concurrently
 from ledgerloom.runtime.workspace import materialize
 
@@ -58,6 +59,10 @@ def test_the_weekly_mart_from_stored_silver_has_two_shuffles_and_no_join(data, p
     assert "EqualTo(_is_resolvable,true)" in plan and "customer_name" not in plan
 
 
+def test_lineage_groups_on_the_partitioning_of_its_balance_lookup(data, plan_of):
+    assert plan_of(weekly_lineage(materialize(data.facts), materialize(data.history))).count("Exchange") == 2
+
+
 def test_repeated_account_rows_are_dropped_before_the_shuffle(data, plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(data.history))
 
