@@ -72,10 +72,11 @@ def test_postings_read_each_date_once(spark, data, plan_of):
     assert plan.count("RLIKE(transaction_date") == 1
 
 
-def test_statements_read_the_history_once_for_both_lookups(spark, data, plan_of):
-    statements = analytics.billing_cycle_statements(spark, data.folder)
-    statements.collect()
-    assert plan_of(statements).count("bronze_accounts.parquet") == 1
+@pytest.mark.parametrize("query", [analytics.billing_cycle_statements, analytics.cohort_activity])
+def test_a_report_that_uses_the_history_twice_reads_it_once(spark, data, plan_of, query):
+    report = query(spark, data.folder)
+    report.collect()
+    assert plan_of(report).count("bronze_accounts.parquet") == 1
 
 
 def test_the_date_of_a_rerun_reaches_the_bronze_scan(data, plan_of):
