@@ -78,9 +78,12 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new file; fails if it exists."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._file_system.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
