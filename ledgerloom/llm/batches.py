@@ -50,19 +50,8 @@ def map_groups(
 
     Unlike ``applyInArrow``, this sends many small groups to Python in one batch.
     """
-
-    def pieces(batches):
-        for batch in batches:
-            columns = [batch[key].to_numpy() for key in keys]
-            offsets = run_offsets(*columns)
-            for start, end in zip(offsets[:-1], offsets[1:], strict=True):
-                yield [column[start] for column in columns], batch[start:end]
-
-    def apply(batches):
-        for _, group in groupby(pieces(batches), itemgetter(0)):
-            yield function(pa.concat_batches([piece for _, piece in group]))
-
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), apply, schema)
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys)
+    return map_batches(ordered, lambda batches: map(function, in_groups(batches, keys)), schema)
 
 
 def with_derived(
@@ -95,6 +84,20 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield batch[start:end]
 
 
+def in_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The same rows, which are sorted by their integer ``keys``, in one batch per value of those."""
+
+    def pieces():
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            offsets = run_offsets(*columns)
+            for start, end in zip(offsets[:-1], offsets[1:], strict=True):
+                yield [column[start] for column in columns], batch[start:end]
+
+    for _, group in groupby(pieces(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in group])
+
+
 def _to_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([columns[name] for name in fields.names], schema=fields)
 

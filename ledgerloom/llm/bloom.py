@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import Columns
 from ledgerloom.llm.kernels.ragged import ranges, run_offsets, to_lists
-from ledgerloom.llm.records import reduce_records
+from ledgerloom.llm.records import Records
 
 _HASHES_PER_CELL = 4
 _BITS_PER_HASH = 4
@@ -39,7 +39,7 @@ class SeenTwice:
         groups = max(cells // (_CELLS_PER_BLOCK * _BLOCKS_PER_GROUP), least_groups)
         marks = rows.select(_cell(hashed, cells).alias("cell"), _mask(hashed).alias("mask"))
         produce = partial(map, partial(_seen_once, groups=groups))
-        return cls(reduce_records(marks, _CELL, produce, _merged, _blocks, "block long, bits array<long>"), cells)
+        return cls(Records.of(marks, _CELL, produce, _merged).to_rows(_blocks, "block long, bits array<long>"), cells)
 
     @property
     def size_in_bytes(self) -> int:

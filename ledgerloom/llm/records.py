@@ -1,44 +1,63 @@
 """Shuffling small fixed-size records, of which there may be one per word, in packed blocks instead of rows."""
 
+from __future__ import annotations
+
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ledgerloom.llm.batches import Columns, map_batches, map_groups
+from ledgerloom.llm.batches import Columns, in_groups, map_batches
 from ledgerloom.llm.kernels.ragged import run_offsets
 
+Step = Callable[[np.ndarray], np.ndarray]
+
 _RECORDS_PER_FLUSH = 1 << 19
 
 
-def reduce_records(
-    rows: DataFrame,
-    layout: np.dtype,
-    produce: Callable[[Iterator], Iterable[np.ndarray]],
-    combine: Callable[[np.ndarray], np.ndarray],
-    reduce: Callable[[np.ndarray], Columns],
-    schema: str,
-) -> DataFrame:
-    """``reduce`` the records of each value of their field ``group`` to the columns of ``schema``.
-
-    ``produce`` makes arrays of ``layout`` from the batches of a partition. ``combine`` sees half a million of
-    them at a time before the shuffle, and must thin out or spread whatever would crowd one group.
-    """
-
-    def pack(batches):
-        for records in map(combine, _gathered(produce(batches))):
-            records = records.take(np.argsort(records["group"], kind="stable"))
-            starts = run_offsets(records["group"])[:-1]
-            # Byte by byte instead of record by record, the high bytes of small numbers compress to nothing.
-            table = records.view(np.uint8).reshape(-1, layout.itemsize)
-            blocks = [block.T.tobytes() for block in np.split(table, starts[1:])]
-            yield {"group": records["group"][starts], "block": blocks}
-
-    def unpack(group):
-        blocks = [np.frombuffer(block, np.uint8).reshape(layout.itemsize, -1) for block in group["block"].to_pylist()]
-        return reduce(np.hstack(blocks).T.ravel().view(layout))
+@dataclass(frozen=True)
+class Records:
+    """NumPy records of one ``layout``, brought together by their field ``group``. A group must fit in a task."""
+
+    blocks: DataFrame
+    layout: np.dtype
+
+    @classmethod
+    def of(cls, rows: DataFrame, layout: np.dtype, produce: Callable[[Iterator], Iterable], combine: Step) -> Records:
+        """``produce`` makes arrays of records from the batches of a partition.
+
+        ``combine`` sees half a million at a time before the shuffle, and must thin out or spread whatever would crowd
+        one group.
+        """
+        blocks = map_batches(rows, lambda batches: _packed(produce(batches), combine), "group int, block binary")
+        return cls(blocks.repartition("group").sortWithinPartitions("group"), layout)
 
-    return map_groups(map_batches(rows, pack, "group int, block binary"), ["group"], unpack, schema)
+    def regroup(self, reduce: Step, layout: np.dtype, combine: Step) -> Records:
+        """Turn the records of each group into other records, which are brought together in their turn."""
+        groups = partial(_unpacked, self.layout)
+        return Records.of(self.blocks, layout, lambda batches: map(reduce, groups(batches)), combine)
+
+    def to_rows(self, reduce: Callable[[np.ndarray], Columns], schema: str) -> DataFrame:
+        """Turn the records of each group into the columns of ``schema``."""
+        groups = partial(_unpacked, self.layout)
+        return map_batches(self.blocks, lambda batches: map(reduce, groups(batches)), schema)
+
+
+def _packed(arrays: Iterable[np.ndarray], combine: Step) -> Iterator[Columns]:
+    for records in map(combine, _gathered(arrays)):
+        records = records.take(np.argsort(records["group"], kind="stable"))
+        starts = run_offsets(records["group"])[:-1]
+        # Byte by byte instead of record by record, the high bytes of small numbers compress to nothing.
+        table = records.view(np.uint8).reshape(-1, records.itemsize)
+        yield {"group": records["group"][starts], "block": [block.T.tobytes() for block in np.split(table, starts[1:])]}
+
+
+def _unpacked(layout: np.dtype, batches: Iterator) -> Iterator[np.ndarray]:
+    for group in in_groups(batches, ["group"]):
+        blocks = [np.frombuffer(block, np.uint8).reshape(layout.itemsize, -1) for block in group["block"].to_pylist()]
+        yield np.hstack(blocks).T.ravel().view(layout)
 
 
 def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

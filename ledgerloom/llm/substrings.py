@@ -27,15 +27,16 @@ from ledgerloom.llm.batches import Columns, map_texts, text_slices, with_derived
 from ledgerloom.llm.documents import KEY, identified, keyed, with_finding
 from ledgerloom.llm.kernels.ragged import offsets_of, owners, ranges, run_offsets, sums, to_binary, to_lists
 from ledgerloom.llm.kernels.words import fold_windows, mix, split_words, window_hashes
-from ledgerloom.llm.records import reduce_records
+from ledgerloom.llm.records import Records, Step
 from ledgerloom.runtime.workspace import materialize, shared_folder
 
-# ``settled`` marks a record that its own task has already seen to repeat.
-_PLACE = [("group", "i4"), ("settled", "?"), ("doc_id", "i8"), ("variant", "i4"), ("start", "i4")]
-_ANCHOR = np.dtype([*_PLACE, ("suffixes", "i4"), ("anchor", "u8")])
-_FOUND = "doc_id long, variant int, starts array<int>"
+# So many consecutive ``suffixes`` from a ``start``. They are ``settled`` if their own task has seen them repeat.
+_RUN = np.dtype(
+    [("group", "i4"), ("settled", "?"), ("doc_id", "i8"), ("variant", "i4"), ("start", "i4"), ("suffixes", "i4")]
+)
+_ANCHOR = np.dtype([*_RUN.descr, ("anchor", "u8")])
 
-_PROBES_PER_GROUP = 256
+_PROBES_PER_GROUP = 1024
 _SUBTREES_PER_GROUP = 4
 _GROUPS_PER_PARTITION = 4
 
@@ -76,20 +77,23 @@ class RepeatedPassages:
         under one id are ordered by their hash.
         """
         partition = self.partition(docs)
-        unpruned = self._unpruned(identified(docs), partition.groups)
-        shared = docs.sparkSession.sparkContext.broadcast(partition)
+        groups, shared = partition.groups, docs.sparkSession.sparkContext.broadcast(partition)
+        anchors = Records.of(
+            identified(docs),
+            _ANCHOR,
+            lambda batches: (self._anchors(rows, groups) for rows in text_slices(batches)),
+            partial(_settle_anchors, groups=groups),
+        )
         # Both joins are outer joins of the same texts, which lets Spark shuffle them only once.
-        repeats = reduce_records(
-            keyed(with_finding(docs, _per_document(unpruned, "starts"), "starts"), "starts"),
+        leaves = Records.of(
+            keyed(with_finding(docs, _per_document(anchors, _shared_anchors, groups, "runs"), "runs"), "runs"),
             self._leaf,
-            lambda batches: (self._leaves(rows, shared) for rows in text_slices(map(_with_starts, batches))),
-            partial(_settle_leaves, groups=partition.groups),
-            _repeats,
-            _FOUND,
+            lambda batches: (self._leaves(rows, shared) for rows in text_slices(map(_with_runs, batches))),
+            partial(_settle_leaves, groups=groups),
         )
-        marked = with_finding(docs, _per_document(repeats, "removed_spans"), "removed_spans")
+        marked = with_finding(docs, _per_document(leaves, _repeats, groups, "removed_spans"), "removed_spans")
         schema = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
-        return with_derived(marked, ["text", F.col("removed_spans").alias("starts")], self._cut, schema)
+        return with_derived(marked, ["text", F.col("removed_spans").alias("runs")], self._cut, schema)
 
     def partition(self, docs: DataFrame) -> Partition:
         """Size the subtrees from evenly spaced suffixes of all documents, as a range partitioner does for keys.
@@ -97,21 +101,19 @@ class RepeatedPassages:
         If more than ``max_prefixes`` are crowded, all prefixes start at the next greater length instead.
         """
         spark = docs.sparkSession
+        least_groups = _GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         with shared_folder(spark).scratch() as scratch:
             probes = map_texts(identified(docs), self._probes, "depth int, prefix long")
             counts = materialize(probes.groupBy("depth", "prefix").count(), scratch)
-            is_crowded = F.col("count") * self._probe_step > self.group_suffixes / _SUBTREES_PER_GROUP
-            levels = counts.groupBy("depth").agg(F.sum("count").alias("probes"), F.count_if(is_crowded).alias("crowded"))
-            levels = sorted(levels.collect())
-            suffixes = levels[0].probes * self._probe_step if levels else 0
-            while sum(level.crowded for level in levels) > self.max_prefixes:
-                levels.pop(0)
-            depths = [level.depth for level in levels]
-            table = counts.where(is_crowded & F.col("depth").isin(depths)).toArrow()
-        prefixes, depth_of = table["prefix"].to_numpy().view(np.uint64), table["depth"].to_numpy()
-        least_groups = _GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        groups = max(suffixes // self.group_suffixes + 1, least_groups)
-        return Partition(groups, {depth: np.sort(prefixes[depth_of == depth]) for depth in depths})
+            total = counts.where("depth = 1").select(F.sum("count")).first()[0] or 0
+            groups = max(total * self._probe_step // self.group_suffixes + 1, least_groups)
+            crowded = counts.where(F.col("count") > total / groups / _SUBTREES_PER_GROUP)
+            levels = dict(sorted(crowded.groupBy("depth").count().collect()))
+            while sum(levels.values()) > self.max_prefixes:
+                del levels[min(levels)]
+            table = crowded.where(F.col("depth").isin(list(levels))).toArrow()
+        prefixes, depths = table["prefix"].to_numpy().view(np.uint64), table["depth"].to_numpy()
+        return Partition(groups, {depth: np.sort(prefixes[depths == depth]) for depth in levels})
 
     @property
     def _upper_depths(self) -> list[int]:
@@ -120,7 +122,7 @@ class RepeatedPassages:
 
     @property
     def _leaf(self) -> np.dtype:
-        return np.dtype([*_PLACE, ("upper_edges", "u4", (len(self._upper_depths),)), ("deep_edge", "u8")])
+        return np.dtype([*_RUN.descr, ("upper_edges", "u2", (len(self._upper_depths),)), ("deep_edge", "u8")])
 
     @property
     def _probe_step(self) -> int:
@@ -135,17 +137,6 @@ class RepeatedPassages:
         prefixes = [window_hashes(hashes, depth)[:: self.window] for depth in self._upper_depths]
         return {"depth": np.repeat(self._upper_depths, len(starts)), "prefix": np.concatenate(prefixes).view(np.int64)}
 
-    def _unpruned(self, texts: DataFrame, groups: int) -> DataFrame:
-        """The starts of the suffixes whose anchor occurs more than once."""
-        return reduce_records(
-            texts,
-            _ANCHOR,
-            lambda batches: (self._anchors(rows, groups) for rows in text_slices(batches)),
-            partial(_settle_anchors, groups=groups),
-            _shared_anchors,
-            _FOUND,
-        )
-
     def _anchors(self, batch: pa.RecordBatch, groups: int) -> np.ndarray:
         """A record per run of suffixes with one anchor: the first of the phrases of least hash within their window."""
         words, phrase_words = split_words(batch["text"]), max(self.window * 2 // 5, 1)
@@ -165,7 +156,7 @@ class RepeatedPassages:
         hashes, at = words.hashes(), words.offsets[rows] + starts
         prefixes = {depth: window_hashes(hashes, depth)[at] for depth in [*self._upper_depths, self.window]}
         leaves = _placed(self._leaf, batch, rows, starts)
-        leaves["upper_edges"] = np.column_stack([prefixes[depth] >> 32 for depth in self._upper_depths])
+        leaves["upper_edges"] = np.column_stack([prefixes[depth] >> 48 for depth in self._upper_depths])
         leaves["deep_edge"], leaves["group"] = prefixes[self.window], partition.value.group_of(prefixes)
         return leaves
 
@@ -206,15 +197,16 @@ def _has_earlier_sibling(leaves: np.ndarray) -> np.ndarray:
 
 def _settle_leaves(leaves: np.ndarray, groups: int) -> np.ndarray:
     """Build the tree of one task's leaves, so that only the earliest of each deep node goes on to its subtree."""
-    later = _has_earlier_sibling(leaves)
-    leaves["settled"], leaves["upper_edges"][later], leaves["deep_edge"][later] = later, 0, 0
-    return _spread(leaves, later, groups)
+    is_later = _has_earlier_sibling(leaves)
+    later = _by_document(_joined(leaves[is_later]), groups)
+    later["settled"], later["upper_edges"], later["deep_edge"] = True, 0, 0
+    return np.concatenate([leaves[~is_later], later])
 
 
-def _repeats(leaves: np.ndarray) -> Columns:
+def _repeats(leaves: np.ndarray) -> np.ndarray:
     repeats = leaves["settled"].copy()
     repeats[~repeats] = _has_earlier_sibling(leaves[~repeats])
-    return _found(leaves[repeats], np.ones(repeats.sum(), np.int64))
+    return leaves[repeats]
 
 
 def _anchor_uses(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,47 +216,59 @@ def _anchor_uses(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _settle_anchors(records: np.ndarray, groups: int) -> np.ndarray:
-    records["settled"], later = _anchor_uses(records)
-    return _spread(records, later, groups)
-
+    records["settled"], is_later = _anchor_uses(records)
+    return np.concatenate([records[~is_later], _by_document(_joined(records[is_later]), groups)])
 
-def _shared_anchors(records: np.ndarray) -> Columns:
-    shared = records[records["settled"] | _anchor_uses(records)[0]]
-    return _found(shared, shared["suffixes"])
 
-
-def _spread(records: np.ndarray, chosen: np.ndarray, groups: int) -> np.ndarray:
-    """Send the ``chosen`` records, which need to meet no other, to the group of their document."""
-    records["group"][chosen] = mix(records["doc_id"][chosen].view(np.uint64)) % groups
-    return records
+def _shared_anchors(records: np.ndarray) -> np.ndarray:
+    return records[records["settled"] | _anchor_uses(records)[0]]
 
 
 def _placed(layout: np.dtype, batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
     records = np.zeros(len(rows), layout)
-    records["start"] = starts
+    records["start"], records["suffixes"] = starts, 1
     for name in KEY:
         records[name] = batch[name].to_numpy()[rows]
     return records
 
 
-def _found(records: np.ndarray, counts: np.ndarray) -> Columns:
-    """A row per document with ``counts`` consecutive starts for each of its records."""
-    order = np.lexsort([records[name] for name in KEY])
-    records, counts = records.take(order), counts[order]
-    documents = run_offsets(*(records[name] for name in KEY))
-    starts = to_lists(ranges(records["start"], counts), offsets_of(counts)[documents])
-    return {name: records[name][documents[:-1]] for name in KEY} | {"starts": starts}
+def _joined(runs: np.ndarray) -> np.ndarray:
+    """The runs in document order, with those that overlap or follow on from each other as one."""
+    runs = runs.take(np.lexsort([runs["start"], runs["variant"], runs["doc_id"]]))
+    starts = owners(np.diff(run_offsets(runs["doc_id"], runs["variant"]))) << 32 | runs["start"]
+    reached = np.maximum.accumulate(starts + runs["suffixes"])
+    chains = run_offsets(np.cumsum(starts > np.roll(reached, 1)))
+    joined = runs.take(chains[:-1])
+    joined["suffixes"] = reached[chains[1:] - 1] - starts[chains[:-1]]
+    return joined
+
+
+def _by_document(runs: np.ndarray, groups: int) -> np.ndarray:
+    runs["group"] = mix((runs["doc_id"] ^ runs["variant"]).view(np.uint64)) % groups
+    return runs
+
+
+def _per_document(records: Records, choose: Step, groups: int, name: str) -> DataFrame:
+    """The runs that ``choose`` picks from each group, listed in the column ``name`` of a row per document."""
 
+    def listed(runs: np.ndarray) -> Columns:
+        runs = _joined(runs)
+        documents = run_offsets(*(runs[key] for key in KEY))
+        entries = pa.StructArray.from_arrays([runs["start"], runs["suffixes"]], ["start", "suffixes"])
+        return {key: runs[key][documents[:-1]] for key in KEY} | {name: to_lists(entries, documents)}
 
-def _per_document(found: DataFrame, name: str) -> DataFrame:
-    return found.groupBy(*KEY).agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("starts")))).alias(name))
+    chosen = records.regroup(
+        lambda group: choose(group)[list(_RUN.names)].astype(_RUN), _RUN, lambda runs: _by_document(_joined(runs), groups)
+    )
+    return chosen.to_rows(listed, f"doc_id long, variant int, {name} array<struct<start: int, suffixes: int>>")
 
 
-def _with_starts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    return batch.filter(batch["starts"].is_valid())
+def _with_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.filter(batch["runs"].is_valid())
 
 
 def _listed_starts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the value of each element of the column ``starts``."""
-    counts = batch["starts"].value_lengths().fill_null(0).to_numpy()
-    return owners(counts), batch["starts"].flatten().to_numpy().astype(np.int64)
+    """The row and the start of each suffix in the column ``runs``."""
+    starts, counts = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+    rows = owners(batch["runs"].value_lengths().fill_null(0).to_numpy())
+    return np.repeat(rows, counts), ranges(starts, counts)
