@@ -28,7 +28,7 @@ _COSINES_PER_STEP = 1 << 22
 
 
 class _Index(NamedTuple):
-    """A block of the benchmark. A projected passage times ``targets`` estimates its cosine with each of its passages."""
+    """A block of the benchmark. A projected passage times ``targets`` estimates its cosines with the items."""
 
     item_ids: list[int | None]
     items: Terms
@@ -84,7 +84,8 @@ class BenchmarkLeaks:
 
     def _blocks(self, benchmark: DataFrame) -> Iterator[pa.RecordBatch]:
         answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-        items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).distinct()
+        items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
+        items = items.distinct()
         size = items.select(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0
         count = size // self.block_bytes + 1
         for number in range(count):
@@ -102,7 +103,8 @@ class BenchmarkLeaks:
         # The space keeps only part of each passage; dividing by that part gives a copy of it a cosine of 1 again.
         projected = vectors.times(basis)
         targets = projected / np.maximum(np.square(projected).sum(axis=1, keepdims=True), 1e-9)
-        return _Index(block["item_id"].to_pylist(), items, Terms.of(block["answer"]), passages, tf_idf, basis, targets.T)
+        item_ids, answers = block["item_id"].to_pylist(), Terms.of(block["answer"])
+        return _Index(item_ids, items, answers, passages, tf_idf, basis, targets.T)
 
     def _passages(self, terms: Terms) -> Passages:
         return terms.passages(self.passage_terms, self.passage_terms // 2)

@@ -69,7 +69,8 @@ class SpotSignatures:
 
     def fingerprint(self, docs: DataFrame) -> DataFrame:
         """Add the ``signatures`` of ``text``, and the same as a ``fingerprint`` string. Each row stands alone."""
-        return docs.withColumn("signatures", self.of(F.col("text"))).withColumn("fingerprint", as_text(F.col("signatures")))
+        signed = docs.withColumn("signatures", self.of(F.col("text")))
+        return signed.withColumn("fingerprint", as_text(F.col("signatures")))
 
     def length_class(self, size: Column) -> Column:
         """The partition of a set of ``size``. Sets that match lie in the same partition or in neighbouring ones."""
@@ -117,10 +118,11 @@ class SpotSignatures:
         uses = sets.select("id", F.size("set").alias("size"), F.explode("set").alias("signature"))
         shared = uses.groupBy("signature").count().where(F.col("count") > 1)
         commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "signature")
-        entries = join_group_values(uses, shared, ["signature"]).withColumn("rest", F.row_number().over(commonest_first))
         own_class = self.length_class(F.col("size"))
         entries = (
-            entries.where(F.col("rest") * 100.0 >= F.col("size") * float(self.percent))
+            join_group_values(uses, shared, ["signature"])
+            .withColumn("rest", F.row_number().over(commonest_first))
+            .where(F.col("rest") * 100.0 >= F.col("size") * float(self.percent))
             .withColumn("class", F.explode(F.array(own_class, own_class + 1)))
             .select("id", "size", "rest", F.xxhash64("signature", "class").alias("bucket"))
         )
@@ -137,7 +139,8 @@ class SpotSignatures:
         members = entries.withColumn("slice", F.pmod(F.xxhash64("id"), slices)).alias("member")
         possible = self._reaches(F.least("outsider.rest", "member.rest"), F.col("outsider.size"), F.col("member.size"))
         pairs = outsiders.join(members, ["bucket", "slice"]).where("outsider.group != member.group").where(possible)
-        return pairs.select(F.greatest("outsider.id", "member.id"), F.least("outsider.id", "member.id")).toDF("id", "other")
+        ids = "outsider.id", "member.id"
+        return pairs.select(F.greatest(*ids).alias("id"), F.least(*ids).alias("other"))
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         both = pairs.distinct().join(sets, "id").join(sets.toDF("other", "other_set"), "other")

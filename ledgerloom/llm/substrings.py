@@ -257,9 +257,10 @@ def _per_document(records: Records, choose: Step, groups: int, name: str) -> Dat
         entries = pa.StructArray.from_arrays([runs["start"], runs["suffixes"]], ["start", "suffixes"])
         return {key: runs[key][documents[:-1]] for key in KEY} | {name: to_lists(entries, documents)}
 
-    chosen = records.regroup(
-        lambda group: choose(group)[list(_RUN.names)].astype(_RUN), _RUN, lambda runs: _by_document(_joined(runs), groups)
-    )
+    def picked(group: np.ndarray) -> np.ndarray:
+        return choose(group)[list(_RUN.names)].astype(_RUN)
+
+    chosen = records.regroup(picked, _RUN, lambda runs: _by_document(_joined(runs), groups))
     return chosen.to_rows(listed, f"doc_id long, variant int, {name} array<struct<start: int, suffixes: int>>")
 
 

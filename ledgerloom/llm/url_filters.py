@@ -13,16 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import ascii_lower, spare_name
-from ledgerloom.operators.joins import broadcast_if_small, join_group_values
+from ledgerloom.operators.joins import among, broadcast_if_small, join_group_values
 from ledgerloom.runtime.frames import local_frame
 from ledgerloom.runtime.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 # Words that, as a whole token of a host name, mark gambling, adult, pill, spam and tracking sites.
-UNWANTED_HOST_WORDS = (
-    "casino", "bets", "betting", "poker", "adult", "porn", "xxx", "pills", "viagra", "spam", "ads", "adserver",
-)
+UNWANTED_HOST_WORDS = tuple("casino bets betting poker adult porn xxx pills viagra spam ads adserver".split())
 
 _TOKEN = "[A-Za-z0-9]"
 _TOKEN_EDGE = f"(?:(?<!{_TOKEN})|(?!{_TOKEN}))"
@@ -60,14 +58,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     fitting = fitting.where(F.regexp_like(F.concat("host", "path"), "regex"))
     rank = F.struct("priority", F.length("pattern"), F.col("action") == BLOCK, "pattern", "action")
     name = spare_name()
-    judged = join_group_values(located, fitting.groupBy("host", "path").agg(F.max(rank).alias(name)), ["host", "path"], "left")
-    rule = F.col(name)
+    winners = fitting.groupBy("host", "path").agg(F.max(rank).alias(name))
+    judged, rule = join_group_values(located, winners, ["host", "path"], "left"), F.col(name)
     verdict = F.coalesce(rule["action"], F.lit(default))
     return judged.withColumns({"pattern": rule["pattern"], "priority": rule["priority"], "verdict": verdict}).drop(name)
 
 
 def index_rules(rules: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Each distinct rule with its ``regex`` and its ``token`` that is rarest in ``lookups``, the longest among equals."""
+    """Each distinct rule with its ``regex`` and its ``token`` that is rarest in ``lookups``, then longest."""
     rule = ["pattern", "action", "priority"]
     host, path = ascii_lower(F.regexp_extract("pattern", "^[^/]*", 0)), F.regexp_replace("pattern", "^[^/]*", "")
     tokens = F.array_append(F.regexp_extract_all(F.concat(host, path), F.lit(_WHOLE_TOKEN), 0), _ANY_URL)
@@ -75,7 +73,7 @@ def index_rules(rules: DataFrame, lookups: DataFrame) -> DataFrame:
     options = rules.dropna(subset=["pattern", "action"])
     options = options.select(*rule, regex.alias("regex"), F.explode(tokens).alias("token"))
 
-    uses = lookups.join(broadcast_if_small(options.select("token").distinct()), "token", "semi").groupBy("token").count()
+    uses = among(lookups, options.select("token").distinct()).groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     rarest = F.min_by("token", rarity).alias("token")
     return materialize(options.join(uses, "token", "left").groupBy(*rule, "regex").agg(rarest))

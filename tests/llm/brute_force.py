@@ -71,8 +71,8 @@ def host_and_path(url):
 
 def site_rule(url, patterns):
     host, path = host_and_path(url)
-    parts = {pattern: host_and_path(f"://{pattern}") for pattern in patterns}
-    fitting = [rule for rule, (site, start) in parts.items() if f".{host}".endswith(f".{site}") and path.startswith(start)]
+    parts = (host_and_path(f"://{pattern}") for pattern in patterns)
+    fitting = [site + start for site, start in parts if f".{host}".endswith(f".{site}") and path.startswith(start)]
     return max(fitting, key=len, default=None)
 
 

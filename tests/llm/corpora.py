@@ -53,14 +53,17 @@ URLS = [
 
 def awkward_texts():
     """Clean texts, copies near and exact, shared lines and passages, leaks, secrets, junk, and odd or huge texts."""
-    base, passage, footer = prose("base", 200), prose("passage", 55), "All rights reserved by Nobody"
+    base, passage = prose("base", 200), prose("passage", 55)
+    footers = ["All rights reserved by Nobody", " ALL RIGHTS RESERVED BY NOBODY\r"]
     texts = [
-        *(None, "", " \t\r\n", "one", "One", "one two three", "a\0b c\u00a0d\u2003e", "😀 İ ß ǅ J\u030c ▁x <s> <|endoftext|>"),
+        *(None, "", " \t\r\n", "one", "One", "one two three"),
+        *("a\0b c\u00a0d\u2003e", "😀 İ ß ǅ J\u030c ▁x <s> <|endoftext|>"),
         *(base, base, base.upper(), base.replace(" ", "\v"), f"  {base}\n"),
         *(reworded(base, changes, changes) for changes in range(1, 12)),
         *(f"{prose(seed, seed)} {passage} {prose(-seed, 40)}" for seed in range(8)),
-        *(f"{prose(seed, 30)}\n{line}\nshort\n{line}" for seed, line in enumerate([footer, f" {footer.upper()}\r"] * 2, 20)),
-        *("ééééééééé\néééééééééé\n", "ééééééééé\nÉÉÉÉÉÉÉÉÉÉ\néééééééééé\n\n", "la " * 70, "tick tock " * 30, "x" * 70_000),
+        *(f"{prose(seed, 30)}\n{line}\nshort\n{line}" for seed, line in enumerate(footers * 2, 20)),
+        *("ééééééééé\néééééééééé\n", "ééééééééé\nÉÉÉÉÉÉÉÉÉÉ\néééééééééé\n\n"),
+        *("la " * 70, "tick tock " * 30, "x" * 70_000),
         *(f"{prose(seed, 80)} {BENCHMARK[seed % 20]} {prose(-seed, 50)}" for seed in range(100, 104)),
         f'{prose(1, 9)} 😀 Token = "{"0123abcd" * 4}" AKIA{"TEST" * 4} password=abc token: token: abcdefgh',
         prose("long", 40_000) + " " + prose("long", 300),

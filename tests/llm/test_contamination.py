@@ -37,7 +37,8 @@ def test_common_subsequences_and_runs_equal_their_definitions(first, second):
 def test_the_distributed_basis_spans_the_leading_singular_vectors(spark):
     topics = [prose(seed, 25) for seed in range(12)]
     corpus = [topic for topic, copies in zip(topics, (90, 60, 40, 1, 1)) for _ in range(copies)]
-    texts, items, everything = documents(spark, enumerate(corpus)).repartition(3), *map(Terms.of, map(pa.array, (topics, corpus + topics)))
+    texts = documents(spark, enumerate(corpus)).repartition(3)
+    items, everything = Terms.of(pa.array(topics)), Terms.of(pa.array(corpus + topics))
     frequencies = passage_frequencies(texts, 32)
     assert frequencies[-1] == len(corpus) and frequencies[items.buckets[0]] >= 90
 
@@ -49,7 +50,7 @@ def test_the_distributed_basis_spans_the_leading_singular_vectors(spark):
 
 
 def test_exactly_the_documents_that_hold_an_item_are_marked(spark, corpus_dir, texts):
-    held = {key: [item for item, passage in BENCHMARK.items() if passage in (text or "")] for key, text in texts.items()}
+    held = {key: [item for item in BENCHMARK if BENCHMARK[item] in (text or "")] for key, text in texts.items()}
     expected = {key: (bool(items), len(items), min(items, default=None)) for key, items in held.items()}
     assert by_id(benchmark_contamination(spark, corpus_dir), "contaminated", "n_items", "item_id") == expected
 
@@ -68,9 +69,10 @@ def test_each_kind_of_evidence_is_told_from_a_near_miss(spark):
         (f"{answer} too short", None),
     ]
     docs = documents(spark, [(at, f"{prose(at, 77)} {text} {prose(-at, 30)}") for at, (text, _) in enumerate(cases)])
-    items = [(1, question, answer), (1, question, answer), (None, long_item, None), (3, "too short", None), (4, None, None)]
+    items = [*[(1, question, answer)] * 2, (None, long_item, None), (3, "too short", None), (4, None, None)]
     found = by_id(BenchmarkLeaks().mark(docs, benchmark(spark, items)), "leaks")
-    assert [[leak.evidence for leak in found[at][0]] for at in range(len(cases))] == [[why] * bool(why) for _, why in cases]
+    for at, (_, evidence) in enumerate(cases):
+        assert [leak.evidence for leak in found[at][0]] == ([evidence] if evidence else [])
 
 
 def test_a_space_of_far_fewer_dimensions_than_items_recalls_reworded_items_block_by_block(spark):

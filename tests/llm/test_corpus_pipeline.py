@@ -10,7 +10,8 @@ from tests.llm.corpora import BENCHMARK, by_id, junk, prose, reworded, write_tab
 
 def test_each_stage_takes_effect_and_clean_documents_come_through_unchanged(spark, tmp_path):
     footer = "All rights reserved by Nobody"
-    clean = {key: prose(key, 100 + key) for key in range(100)} | {100: f"{prose(100, 90)}\n{footer}", 101: prose(101, 60_000)}
+    clean = {key: prose(key, 100 + key) for key in range(100)}
+    clean |= {100: f"{prose(100, 90)}\n{footer}", 101: prose(101, 60_000)}
     unwanted = [clean[1], reworded(clean[99], 0, 2), f"{prose(200, 90)} {BENCHMARK[5]}", *map(junk, range(2000, 2040))]
     texts = clean | {102: f"{prose(102, 90)}\n{footer}"} | dict(enumerate(unwanted, 200))
 

@@ -20,7 +20,8 @@ def random_elements(seed, *shape):
 def test_stopping_early_gives_the_signature_of_complete_shuffles():
     offsets, size = offsets_of([0, 1, 3, 40, 0, 70_000, 2]), 16
     elements = random_elements(0, offsets[-1])
-    shuffles, offers, rows = np.tile(np.arange(size), (len(elements), 1)), np.zeros((len(elements), size), "u8"), np.arange(len(elements))
+    shuffles = np.tile(np.arange(size), (len(elements), 1))
+    offers, rows = np.zeros(shuffles.shape, np.uint64), np.arange(len(elements))
     for rank in range(size):
         places, values = draw(elements, rank, size)
         shuffles[rows, rank], shuffles[rows, places] = shuffles[rows, places], shuffles[rows, rank]
@@ -31,8 +32,8 @@ def test_stopping_early_gives_the_signature_of_complete_shuffles():
 
 def test_the_estimate_is_unbiased_and_varies_less_than_with_independent_hashes():
     trials, size = 1500, 128
-    unions = random_elements(1, trials, 20)
-    first, second = (signatures(part.ravel(), np.arange(trials + 1) * 15, size) for part in (unions[:, :15], unions[:, 5:]))
+    unions, offsets = random_elements(1, trials, 20), np.arange(trials + 1) * 15
+    first, second = (signatures(part.ravel(), offsets, size) for part in (unions[:, :15], unions[:, 5:]))
     estimates = (first == second).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.65 * 0.25 / size

@@ -13,7 +13,7 @@ from ledgerloom.llm.quality import Features, QualityModel
 from ledgerloom.llm.queries import is_held_out, quality_scores, read_table, with_quality_score
 from ledgerloom.runtime.frames import local_frame
 from tests.compare import rows_of
-from tests.llm.corpora import by_id, documents
+from tests.llm.corpora import documents
 
 
 def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
@@ -27,7 +27,8 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
 
 
 def test_a_rule_that_only_word_and_metadata_together_explain_is_learned(spark):
-    rows = [(number, *[("yes", "a", 1), ("no", None, 1), ("yes", None, 0), ("no", "a", 0)][number % 4]) for number in range(40)]
+    cases = [("yes", "a", 1), ("no", None, 1), ("yes", None, 0), ("no", "a", 0)]
+    rows = [(number, *case) for number, case in enumerate(cases * 10)]
     docs = local_frame(spark, rows, "doc_id long, text string, source string, label int")
     model = QualityModel.fit(docs, docs, Features(categories=["source"]), Training(steps=1500, factor_rate=0.3))
     assert all(abs(score - label) < 0.2 for score, label in rows_of(model.score(docs), "score", "label"))
@@ -46,7 +47,8 @@ def test_scores_ignore_held_out_labels_language_source_and_row_order(spark, corp
     docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     flipped = labels.withColumn("quality", F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
     moved = docs.withColumns({"lang": F.lit("xx"), "source": F.col("text")}).repartition(3)
-    before, after = (dict(rows_of(with_quality_score(*pair), "doc_id", "score")) for pair in ((docs, labels), (moved, flipped)))
+    before = dict(rows_of(with_quality_score(docs, labels), "doc_id", "score"))
+    after = dict(rows_of(with_quality_score(moved, flipped), "doc_id", "score"))
     assert after == pytest.approx(before, abs=1e-6) and all(0 <= score <= 1 for score in before.values())
 
 

@@ -14,7 +14,8 @@ from tests.llm.corpora import documents, prose, reworded
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, chain, distance):
     spots, text = SpotSignatures(chain=chain, distance=distance), prose(0, 200)
     pairs = [(text, reworded(text, changes, changes)) for changes in (0, 1, 5, 9, 20, 200)]
-    pairs += [(text, prose(0, 100)), (text, None), ("no anchors here", "anchors here"), ("plain words", "Words, plain!")]
+    pairs += [(text, prose(0, 100)), (text, None)]
+    pairs += [("no anchors here", "anchors here"), ("plain words", "Words, plain!")]
     first, second = (spots.of(F.col(name)) for name in "ab")
     rows = local_frame(spark, pairs, "a string, b string").select(first.alias("a"), second.alias("b"))
     found = rows.select(likeness(rows.a, rows.b), spots.match(rows.a, rows.b)).collect()
@@ -25,7 +26,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, chain, distance
 
 def test_a_menu_around_the_prose_does_not_change_the_fingerprint(spark):
     text = f"{prose(0, 80)} closing words"
-    docs = documents(spark, enumerate([text, f"Home | Shop | Login\nthe end\n{text}\nHelp | Jobs".replace("the end\n", ""), None, "?!"]))
+    docs = documents(spark, enumerate([text, f"Home | Shop | Login\n{text}\nHelp | Jobs", None, "?!"]))
     bare, framed, *wordless = (row[1] for row in rows_of(SpotSignatures().fingerprint(docs), "doc_id", "fingerprint"))
     assert bare == framed != "" and wordless == ["", ""]
 
@@ -34,6 +35,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, texts):
     template = prose("template", 150)
     strangers = [reworded(template, seed, 8) for seed in range(25)]
     texts = texts | dict(enumerate([*strangers, *(reworded(text, -1, 2) for text in strangers)], 10_000))
-    expected = brute_force.components({key: brute_force.spot_signatures(text, ANCHORS) for key, text in texts.items()}, 80)
+    sets = {key: brute_force.spot_signatures(text, ANCHORS) for key, text in texts.items()}
+    expected = brute_force.components(sets, 80)
     docs = documents(spark, [*texts.items(), (10_000, strangers[0]), (None, template)])
     assert rows_of(SpotSignatures().groups(docs)) == sorted(expected.items())

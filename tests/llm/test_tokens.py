@@ -71,10 +71,10 @@ def test_stored_tokens_equal_those_of_the_tokenizer_in_id_order(spark, corpus_di
 
 def test_a_tokenizer_that_keeps_spaces_fills_many_files_with_every_row(spark, folder):
     file, folder = tokenizer_file("byte_bpe_50k.json"), folder / "tokens 100%"
-    rows = [(1, "same  row\n"), (1, "same  row\n"), (2, None), *((at, prose(at, 50)) for at in range(3, 20)), (None, "x")]
+    rows = [*[(1, "same  row\n")] * 2, (2, None), *((at, prose(at, 50)) for at in range(3, 20)), (None, "x")]
     write_tokens(documents(spark, rows[::-1]), folder, file, None, text_bytes_per_file=2000)
     folder.write_text("left-by-a-lost-task.dac", "never read")
-    expected = [Tokenizer.from_file(file).encode_batch([text or "" for _, text in rows])][0]
+    expected = Tokenizer.from_file(file).encode_batch([text or "" for _, text in rows])
     stored = rows_of(read_tokens(folder), "start", "doc_id", "ids")
     assert [row[1:] for row in stored] == [(key, packed(found.ids)) for (key, _), found in zip(rows, expected)]
 
