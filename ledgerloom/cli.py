@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from ledgerloom.plans import loads
-from ledgerloom.plans.bronze import read_code_list
+from ledgerloom.plans.bronze import Landing, read_code_list
 from ledgerloom.plans.run import Run
+from ledgerloom.quality.receipts import audit_lake
 from ledgerloom.runtime.folders import Folder
 from ledgerloom.runtime.session import build_session
 from ledgerloom.sources.deliveries import DropFolder
@@ -19,19 +20,34 @@ def main(argv: Sequence[str] | None = None) -> None:
     lake, run = Lake(spark, options.lake), Run(strict=not options.report_only)
     source = DropFolder(Folder(spark, options.source)) if options.source else None
 
-    if options.command == "backfill":
-        for name, outcome, rows in loads.backfill(lake, source, options.start, options.end, run):
-            print(f"{name}: {outcome}, {rows} rows")
-    elif options.command == "next-date":
-        print(f"processed {loads.load_next_date(lake, source, run) or 'nothing'}")
-    elif options.command == "reset-watermark":
-        loads.reset_watermark(lake, options.to, run, options.confirm)
-    else:
-        replayed = loads.replay(lake, run, read_code_list(source) if source else None)
-        print(f"replayed {len(replayed)} load date(s)")
+    match options.command:
+        case "backfill":
+            _print_landings(loads.backfill(lake, source, options.start, options.end, run))
+        case "next-date":
+            print(f"processed {loads.load_next_date(lake, source, run) or 'nothing'}")
+        case "catch-up":
+            _print_landings(loads.catch_up_late_files(lake, source, run))
+        case "reset-watermark":
+            loads.reset_watermark(lake, options.to, run, options.confirm)
+        case "replay":
+            print(f"replayed {len(loads.replay(lake, run, read_code_list(source) if source else None))} load date(s)")
+        case "withdraw":
+            print(f"withdrew facts of {len(loads.withdraw_runs(lake, options.run_ids, run))} load date(s)")
+        case "audit":
+            audit_lake(lake, run.strict).groupBy("feed", "status").count().show()
+        case "compact":
+            lake.silver_transactions.compact()
+        case "superseded":
+            print(*(path for table in lake.tables() for path in table.superseded_folders()), sep="\n")
+            return
     print(f"run {run.run_id}: watermark at {lake.watermark()}")
 
 
+def _print_landings(landings: Sequence[Landing]) -> None:
+    for name, outcome, rows in landings:
+        print(f"{name}: {outcome}, {rows} rows")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     parser.set_defaults(source=None)
@@ -51,10 +67,20 @@ def _parser() -> argparse.ArgumentParser:
     next_date = command("next-date", "process the earliest load date after the watermark")
     next_date.add_argument("--source", required=True, help="drop folder with the CSV files")
 
+    catch_up = command("catch-up", "load the daily files that arrived after the watermark had passed their date")
+    catch_up.add_argument("--source", required=True, help="drop folder with the CSV files")
+
     reset = command("reset-watermark", "set the watermark back before a replay")
     reset.add_argument("--to", required=True, type=date.fromisoformat, help="last load date to keep as it is")
     reset.add_argument("--confirm", required=True, action="store_true", help="say that the reset is intended")
 
     replay = command("replay", "rebuild Silver and Gold from Bronze for the dates after the watermark")
     replay.add_argument("--codes-from", dest="source", help="drop folder with a corrected transaction_codes.csv")
+
+    withdraw = command("withdraw", "take what some runs landed out of Silver and Gold")
+    withdraw.add_argument("run_ids", nargs="+", metavar="RUN_ID", help="the _run_id of the bad Bronze rows")
+
+    command("audit", "recount every landed file against its receipt")
+    command("compact", "merge the small files of the Silver facts")
+    command("superseded", "list the data folders that no table uses any more")
     return parser

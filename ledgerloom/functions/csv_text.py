@@ -15,8 +15,8 @@ _CLEAN_FIELD = rf'(?>"{_QUOTED_TEXT}"|{_UNQUOTED})'
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line is empty or all spaces, apart from the carriage return of a Windows line end."""
-    return F.ltrim(line).isin("", "\r")
+    """Whether a line is empty or all spaces."""
+    return F.ltrim(line) == ""
 
 
 def without_carriage_return(record: Column) -> Column:

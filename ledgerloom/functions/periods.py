@@ -1,5 +1,6 @@
 """Calendar arithmetic. Weeks run from Monday to Sunday."""
 
+from calendar import Calendar
 from datetime import date
 
 from pyspark.sql import Column
@@ -26,6 +27,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def mondays_of(month: date) -> list[date]:
+    """The Mondays in the month of a day."""
+    return [month.replace(day=week[0]) for week in Calendar().monthdayscalendar(month.year, month.month) if week[0]]
+
+
 def next_closing(day: Column, cycle_day: Column) -> Column:
     """The first ``cycle_day`` of a month on or after ``day``; a shorter month closes on its last day."""
 

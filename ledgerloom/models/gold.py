@@ -38,6 +38,8 @@ WEEKLY_COLUMNS = (
     *WEEKLY_SUMS,
     "closing_balance",
 )
+# What a stored mart needs so that more facts can be added to it.
+WEEKLY_STATE = (*WEEKLY_COLUMNS, "_priced_purchases", "_purchase_amount")
 
 _DAILY_KEY = ("transaction_date", "transaction_type", "_is_resolvable")
 

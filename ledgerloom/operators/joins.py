@@ -45,6 +45,11 @@ def join_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]
     return rows.join(per_group.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns, nulls included. Few keys cost no shuffle."""
+    return join_group_values(rows, broadcast_if_small(keys), keys.columns, "semi")
+
+
 def salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ from ledgerloom.feeds import (
     AUDIT_COLUMNS,
     CODES,
     DAILY_FEEDS,
+    FEEDS,
     LOAD_DATE,
     TRANSACTIONS,
     Feed,
@@ -30,7 +31,7 @@ from ledgerloom.runtime.session import run_concurrently
 from ledgerloom.runtime.workspace import new_workspace
 from ledgerloom.sources.bronze_table import Receipt, stored_names
 from ledgerloom.sources.csv_files import CsvProfile, CsvScan, scan_csv
-from ledgerloom.sources.deliveries import DropFolder
+from ledgerloom.sources.deliveries import Delivery, DropFolder
 from ledgerloom.sources.lake import Lake
 
 
@@ -58,7 +59,10 @@ class Outcome(StrEnum):
 REFUSALS = {
     Outcome.MISSING: (FileNotFoundError, "is not in the drop folder"),
     Outcome.IGNORED: (ValueError, "is not named like the file of any feed"),
-    Outcome.MALFORMED: (ValueError, "lacks a header, is not UTF-8, or has an open quote or too wide a record"),
+    Outcome.MALFORMED: (
+        ValueError,
+        "lacks a header, is not UTF-8, misses its control count, or has an open quote or too wide a record",
+    ),
     Outcome.AUDIT_COLUMN: (ValueError, "names an audit column in its header"),
     Outcome.ALREADY_LANDED: (FileExistsError, "was landed before, and Bronze is write-once"),
     Outcome.HELD_BACK: (ValueError, "belongs with a file that was refused"),
@@ -66,6 +70,8 @@ REFUSALS = {
 
 LANDING_SCHEMA = "file_name string, outcome string, rows_written bigint"
 
+_BYTES_PER_LANDING = 1 << 40
+
 
 class Landing(NamedTuple):
     """The result of offering one file to the lake."""
@@ -110,21 +116,24 @@ def land_files(
     """Land the named files together, and log and return what became of each.
 
     A refused file leaves nothing behind and does not affect the others, unless it is the file named by
-    ``only_with``: the others are then held back.
+    ``only_with``: the others are then held back. A file whose earlier landing did not finish is landed again.
+
+    Files are read about ``_BYTES_PER_LANDING`` at a time, earliest first. That bounds what the cluster holds
+    meanwhile and what a stop can cost, and has no bearing on any outcome.
     """
     started_at, names = now(), sorted(set(names))
     outcomes = {name: Outcome.MISSING if identify(name) else Outcome.IGNORED for name in names}
     rows_written = {}
-    if candidates := [name for name in names if name in source and identify(name)]:
-        with scan_csv(lake.spark, [source.delivery(name) for name in candidates]) as scan:
+    for deliveries in _in_groups(source, [name for name in names if name in source and identify(name)], only_with):
+        with scan_csv(lake.spark, deliveries) as scan:
             outcomes |= _judge(lake, scan.profiles)
-            accepted = [name for name in candidates if outcomes[name] is Outcome.LANDED]
+            accepted = [name for name in sorted(scan.profiles) if outcomes[name] is Outcome.LANDED]
             if only_with and not outcomes[only_with].in_bronze:
                 outcomes |= dict.fromkeys(accepted, Outcome.HELD_BACK)
             elif accepted:
                 with logged_step(lake, run, "bronze_write", "BRONZE") as step:
-                    rows_written = _write_files(lake, scan, accepted, run)
-                    step.records_written = sum(rows_written.values())
+                    rows_written |= _write_files(lake, scan, accepted, run)
+                    step.records_written = sum(rows_written[name] for name in accepted)
 
     landings = [Landing(name, outcomes[name], rows_written.get(name, 0)) for name in names]
     steps = (
@@ -143,6 +152,17 @@ def verify_landed(lake: Lake, feed: Feed, load_dates: Sequence[date | None]) ->
         require(check_row_counts(table.read_landed(load_dates), expected))
 
 
+def _in_groups(source: DropFolder, names: Iterable[str], first: str | None) -> Iterable[list[Delivery]]:
+    def order(file: FeedFile) -> tuple:
+        return file.name != first, file.load_date or date.min, FEEDS.index(file.feed)
+
+    groups, size = defaultdict(list), 0
+    for delivery in (source.delivery(file.name) for file in sorted(map(identify, names), key=order)):
+        groups[size // _BYTES_PER_LANDING].append(delivery)
+        size += delivery.size
+    return groups.values()
+
+
 def _load_file(lake: Lake, source: DropFolder, name: str, run: Run) -> int:
     (landing,) = land_files(lake, source, [name], run)
     if landing.outcome in REFUSALS:
@@ -185,7 +205,7 @@ def _write_files(lake: Lake, scan: CsvScan, names: Sequence[str], run: Run) -> d
         staged = {file: _own_folder(folder, file) for folder, alike in writes for file in alike}
         # Names ascend, so a stream that follows the table never sees a later date before an earlier one.
         for file in files:
-            lake.bronze[file.feed].promote(staged[file], file.load_date)
+            lake.bronze[file.feed].promote(staged[file], file.load_date, lake.unfinished_landings)
     return rows_read
 
 

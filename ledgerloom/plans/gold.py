@@ -1,10 +1,19 @@
-"""Publishing the two Gold marts."""
+"""Publishing the two Gold marts: from all of Silver, or by adding what Silver has gained since they were published."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.models.gold import daily_summary, weekly_account_summary
+from ledgerloom.functions.periods import mondays_of, month_start
+from ledgerloom.models import gold
+from ledgerloom.operators.joins import among, broadcast_if_small, join_group_values
+from ledgerloom.plans.merges import changed_weeks
 from ledgerloom.plans.run import Run, logged_step
+from ledgerloom.runtime.frames import distinct_dates
+from ledgerloom.runtime.workspace import materialize, shared_folder
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.table import Table
 
@@ -18,12 +27,17 @@ class PublishFailed(RuntimeError):
 
 def publish_daily(lake: Lake, facts: DataFrame, run: Run, batch: str | None = None) -> None:
     """Replace the daily mart with that of ``facts``."""
-    _publish(lake, DAILY_MODEL, lake.gold_daily, daily_summary(facts), run, batch)
+    with _publishing(lake, DAILY_MODEL, lake.gold_daily, run) as stamped:
+        lake.gold_daily.overwrite(stamped(gold.daily_summary(facts)), batch)
 
 
-def publish_weekly(lake: Lake, facts: DataFrame, history: DataFrame, run: Run, batch: str | None = None) -> None:
-    """Replace the weekly mart with that of ``facts`` and ``history``."""
-    _publish(lake, WEEKLY_MODEL, lake.gold_weekly, weekly_account_summary(facts, history), run, batch)
+def publish_weekly(
+    lake: Lake, facts: DataFrame, history: DataFrame, run: Run, batch: str | None = None, made_from: dict | None = None
+) -> None:
+    """Replace the weekly mart with that of ``facts`` and ``history``. It keeps the totals behind its means."""
+    with _publishing(lake, WEEKLY_MODEL, lake.gold_weekly, run) as stamped:
+        mart = _with_month(gold.weekly_mart(gold.weekly_totals(facts), history))
+        lake.gold_weekly.overwrite(stamped(lake.gold_weekly.clustered(mart)), batch, made_from)
 
 
 def publish_marts(lake: Lake, facts: DataFrame, history: DataFrame, run: Run, batch: str | None = None) -> None:
@@ -32,23 +46,87 @@ def publish_marts(lake: Lake, facts: DataFrame, history: DataFrame, run: Run, ba
     publish_weekly(lake, facts, history, run, batch)
 
 
-def rebuild_marts(lake: Lake, run: Run, only_if_stale: bool = False) -> None:
-    """Publish both marts from all of the stored Silver, since a late row can change any past day or week.
+def rebuild_marts(lake: Lake, run: Run) -> None:
+    """Publish both marts from all of the stored Silver, whatever they hold."""
+    facts = lake.silver_transactions.read()
+    publish_daily(lake, facts, run)
+    publish_weekly(lake, facts, lake.silver_accounts.read(), run, made_from=_silver_state(lake))
+
+
+def refresh_marts(lake: Lake, run: Run) -> None:
+    """Bring the daily mart, then the weekly one, up to the stored Silver. One that is current is left as it is.
 
-    With ``only_if_stale``, a mart that was built this way from the same Silver versions is left as it is.
+    Where Silver has only gained load dates and account files, no older fact is read: their totals are added to the
+    stored ones, however far back late rows reach. After any other change, such as a replay, the mart is rebuilt.
     """
-    facts, history = lake.silver_transactions, lake.silver_accounts
-    batch = f"facts-{facts.version().number}-accounts-{history.version().number}" if only_if_stale else None
-    publish_marts(lake, facts.read(), history.read(), run, batch)
+    _refresh_daily(lake, run)
+    _refresh_weekly(lake, run)
+
+
+def published_load_dates(lake: Lake) -> set[date]:
+    """The load dates whose facts have reached the second of the marts."""
+    made_from = lake.gold_weekly.version().made_from
+    return lake.silver_transactions.version(made_from["facts"]).partitions if made_from else set()
+
+
+def _silver_state(lake: Lake) -> dict[str, int]:
+    return {"facts": lake.silver_transactions.version().number, "accounts": lake.silver_accounts.version().number}
+
+
+def _new_facts(lake: Lake, table: Table) -> DataFrame | None:
+    """The facts that ``table`` lacks; None unless adding them is enough."""
+    made_from = table.version().made_from
+    return made_from and lake.silver_transactions.read_added_since(made_from["facts"])
 
 
-def _publish(lake: Lake, model: str, table: Table, mart: DataFrame, run: Run, batch: str | None) -> None:
-    if batch and table.has_applied(batch):
+def _refresh_daily(lake: Lake, run: Run) -> None:
+    state, totals = {"facts": lake.silver_transactions.version().number}, lake.gold_daily_totals
+    if lake.gold_daily.version().made_from == state:
         return
+    with _publishing(lake, DAILY_MODEL, lake.gold_daily, run) as stamped:
+        if (facts := _new_facts(lake, totals)) is None:
+            summed = gold.daily_totals(lake.silver_transactions.read())
+        else:
+            summed = gold.add_daily_totals(totals.read().unionByName(gold.daily_totals(facts)))
+        totals.overwrite(summed, made_from=state)
+        mart = gold.daily_mart(totals.read()).select(*gold.DAILY_COLUMNS, *gold.PERIOD_COLUMNS)
+        lake.gold_daily.overwrite(stamped(mart), made_from=state)
+
+
+def _refresh_weekly(lake: Lake, run: Run) -> None:
+    mart, history, state = lake.gold_weekly, lake.silver_accounts, _silver_state(lake)
+    made_from = mart.version().made_from
+    if made_from == state:
+        return
+    facts = _new_facts(lake, mart)
+    before, now = made_from and history.version(made_from["accounts"]).made_from, history.version().made_from
+    if facts is None or not before or not now or before["withdrawn"] != now["withdrawn"]:
+        publish_weekly(lake, lake.silver_transactions.read(), history.read(), run, made_from=state)
+        return
+
+    def look_up(weeks: set[date | None], keys: DataFrame) -> DataFrame:
+        return among(mart.read({week and week.replace(day=1) for week in weeks}), keys)
+
+    stored_weeks = [monday for month in mart.partitions() - {None} for monday in mondays_of(month)]
+    new_snapshots_from = min(map(date.fromisoformat, set(now["landed"]) - set(before["landed"])), default=None)
+    with _publishing(lake, WEEKLY_MODEL, mart, run) as stamped, shared_folder(lake.spark).scratch() as scratch:
+        changed = changed_weeks(look_up, stored_weeks, facts, history.read(), new_snapshots_from, scratch)
+        changed = materialize(stamped(_with_month(changed)), scratch)
+        months, keys = distinct_dates(changed, mart.partition_by), broadcast_if_small(changed.select(*gold.WEEKLY_KEY))
+        unchanged = join_group_values(mart.read(months), keys, gold.WEEKLY_KEY, "anti")
+        mart.overwrite_partitions(unchanged.unionByName(mart.clustered(changed)), months, made_from=state)
+
+
+def _with_month(weeks: DataFrame) -> DataFrame:
+    return weeks.select(*gold.WEEKLY_STATE, month_start("week_start_date").alias("month"))
+
+
+@contextmanager
+def _publishing(lake: Lake, model: str, table: Table, run: Run) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Log a block that publishes ``table``. It is given a function that stamps rows with this run and its time."""
     with logged_step(lake, run, model, "GOLD") as step:
-        stamped = mart.withColumns({"_computed_at": F.lit(step.started_at), "_run_id": F.lit(run.run_id)})
         try:
-            table.overwrite(stamped, batch)
+            yield lambda rows: rows.withColumns({"_computed_at": F.lit(step.started_at), "_run_id": F.lit(run.run_id)})
         except Exception as error:
             raise PublishFailed(f"{model} was not published: {error}") from error
         step.records_written = table.read().count()

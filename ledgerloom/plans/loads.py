@@ -1,27 +1,25 @@
-"""End-to-end loads: a backfill of a date range, the nightly load, and a replay after a watermark reset.
+"""End-to-end loads: backfills, the nightly load, late files, replays, and the withdrawal of a bad landing.
 
 Each works out what is left to do from what the lake holds and moves the watermark last, so a load that stopped
 anywhere is finished by running it again.
 """
 
-import hashlib
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.feeds import ACCOUNTS, CODES, FEEDS, TRANSACTIONS, Feed, identify
+from ledgerloom.feeds import ACCOUNTS, CODES, FEEDS, LOAD_DATE, TRANSACTIONS, Feed, FeedFile, identify
 from ledgerloom.plans import bronze, gold, silver
-from ledgerloom.plans.run import Run, apply_checks
+from ledgerloom.plans.run import Run, apply_checks, logged_step
 from ledgerloom.quality.checks import CheckResult
+from ledgerloom.runtime.frames import distinct_dates
 from ledgerloom.runtime.session import run_concurrently
 from ledgerloom.sources.deliveries import DropFolder
 from ledgerloom.sources.lake import Lake
 
-_BYTES_PER_LANDING = 1 << 40
-
 
 def backfill(lake: Lake, source: DropFolder, start: date, end: date, run: Run) -> list[bronze.Landing]:
     """Take the files dated from ``start`` to ``end``, inclusive, through all three layers.
@@ -30,7 +28,7 @@ def backfill(lake: Lake, source: DropFolder, start: date, end: date, run: Run) -
     """
     landings = land_range(lake, source, start, end, run)
     catch_up_silver(lake, start, end, run)
-    gold.rebuild_marts(lake, run, only_if_stale=True)
+    gold.refresh_marts(lake, run)
     lake.set_watermark(max(end, lake.watermark() or end), run.run_id)
     return landings
 
@@ -39,72 +37,101 @@ def load_next_date(lake: Lake, source: DropFolder, run: Run) -> date | None:
     """Process the earliest date after the watermark that has a sound transactions file, and return it.
 
     That date's accounts file is landed with it if it is sound, and so is the code list if the lake has none yet.
+    After a reset, the dates that were processed before come up again and are rebuilt from Bronze.
     """
-    watermark = lake.watermark() or date.min
-    files = filter(None, map(identify, source.names()))
-    for day in sorted(file.load_date for file in files if file.feed is TRANSACTIONS and file.load_date > watermark):
+
+    def lands(day: date) -> bool:
         lead = TRANSACTIONS.file_name(day)
         landings = _land_new(lake, source, _files_needed(lake, day, day), run, only_with=lead)
-        if any(name == lead and outcome.in_bronze for name, outcome, _ in landings):
+        return any(name == lead and outcome.in_bronze for name, outcome, _ in landings)
+
+    watermark, to_redo = lake.watermark() or date.min, lake.dates_to_redo()
+    delivered = {file.load_date for file in _daily_files(source) if file.feed is TRANSACTIONS}
+    for day in sorted(day for day in delivered | to_redo if day > watermark):
+        if day in to_redo or lands(day):
             catch_up_silver(lake, day, day, run)
-            gold.rebuild_marts(lake, run, only_if_stale=True)
+            gold.refresh_marts(lake, run)
             lake.set_watermark(day, run.run_id)
             return day
     return None
 
 
+def load_waiting_files(lake: Lake, source: DropFolder, run: Run) -> list[bronze.Landing]:
+    """Take every daily file of the drop folder through all layers, and the watermark to the last transactions."""
+    landings = _load_files(lake, source, date.max, run)
+    if load_dates := lake.silver_transactions.partitions():
+        lake.set_watermark(max(*load_dates, lake.watermark() or date.min), run.run_id)
+    return landings
+
+
+def catch_up_late_files(lake: Lake, source: DropFolder, run: Run) -> list[bronze.Landing]:
+    """Take the daily files that the watermark has passed through all layers. The watermark stays where it is."""
+    return _load_files(lake, source, lake.watermark(), run) if lake.watermark() else []
+
+
+def withdraw_runs(lake: Lake, run_ids: Iterable[str], run: Run) -> list[date]:
+    """Take the transactions and account rows that those runs landed out of Silver and Gold, for good.
+
+    Bronze keeps them, and so does the code list. Returns the load dates that lost facts.
+    """
+    lake.withdraw(run_ids, run.run_id)
+    facts, is_withdrawn = lake.silver_transactions, F.col("_run_id").isin(lake.withdrawn_runs())
+    if load_dates := sorted(distinct_dates(facts.read().where(is_withdrawn), LOAD_DATE)):
+        # Filtering Silver instead of rebuilding it leaves each date with the code list that it was made with.
+        with logged_step(lake, run, "silver_transactions", "SILVER") as step:
+            facts.overwrite_partitions(facts.read(load_dates).where(~is_withdrawn), load_dates)
+            step.records_written = facts.read_last_write().count()
+    if silver.accounts_are_stale(lake):
+        silver.store_accounts(lake, run)
+    gold.refresh_marts(lake, run)
+    return load_dates
+
+
 def reset_watermark(lake: Lake, load_date: date, run: Run, confirm: bool = False) -> None:
-    """Set the watermark back, so that :func:`replay` rebuilds every later load date. Changes no table."""
+    """Set the watermark back, so that whichever load next passes a later date rebuilds it. Changes no table."""
     if not confirm:
         raise ValueError("resetting the watermark must be confirmed")
     if load_date > (lake.watermark() or date.min):
         raise ValueError(f"cannot reset the watermark forward to {load_date}: unprocessed dates would be skipped")
-    lake.set_watermark(load_date, run.run_id)
+    lake.set_watermark(load_date, run.run_id, redo_until=max(lake.silver_transactions.partitions(), default=None))
 
 
 def replay(lake: Lake, run: Run, codes: DataFrame | None = None) -> list[date]:
     """Rebuild from Bronze the facts of every load date after the watermark, then both marts; returns those dates.
 
-    ``codes`` is a corrected code list for them, which stays in force for later loads. Earlier dates keep their facts.
+    ``codes`` is a corrected code list for them. It replaces the Silver lookup and stays in force for later loads.
+    Earlier dates keep their facts.
     """
     if codes is not None:
-        lake.corrected_codes.overwrite(codes)
+        audit = {"_source_file": CODES.file_name(), "_ingested_at": run.started_at, "_run_id": run.run_id}
+        lake.corrected_codes.overwrite(codes.select(*CODES.columns, *(F.lit(v).alias(k) for k, v in audit.items())))
+    if silver.codes_are_stale(lake):
+        silver.store_codes(lake, run)
+    silver.validate_codes(lake, run)
     watermark = lake.watermark() or date.min
     load_dates = [day for day in lake.bronze[TRANSACTIONS].load_dates() if day > watermark]
     if load_dates:
         silver.rebuild_facts(lake, load_dates, run)
-        gold.rebuild_marts(lake, run, only_if_stale=True)
+        if silver.accounts_are_stale(lake):
+            silver.store_accounts(lake, run)
+        gold.refresh_marts(lake, run)
         lake.set_watermark(load_dates[-1], run.run_id)
     return load_dates
 
 
 def adopt_bronze(lake: Lake, run: Run) -> None:
     """Start a lake on inherited Bronze: build all of Silver unchecked and set the watermark to its last date."""
-    run_concurrently(
-        lake.spark,
-        [
-            partial(silver.store_facts, lake, run),
-            partial(silver.store_accounts, lake, run, _bronze_state(lake, ACCOUNTS)),
-            partial(silver.store_codes, lake, run, _bronze_state(lake, CODES)),
-        ],
-    )
+    stores = (silver.store_facts, silver.store_accounts, silver.store_codes)
+    run_concurrently(lake.spark, [partial(store, lake, run) for store in stores])
     if load_dates := lake.silver_transactions.partitions():
         lake.set_watermark(max(load_dates), run.run_id)
 
 
 def land_range(lake: Lake, source: DropFolder, start: date, end: date, run: Run) -> list[bronze.Landing]:
-    """Land the code list and the daily files of a date range, as far as Bronze lacks them.
-
-    A long range is landed about ``_BYTES_PER_LANDING`` at a time. That bounds what the executors hold meanwhile,
-    and what a stop can cost.
-    """
+    """Land the code list and the daily files of a date range, as far as Bronze lacks them."""
     if start > end:
         raise ValueError(f"the range starts on {start}, after its end on {end}")
-    groups, size = defaultdict(list), 0
-    for name in _files_needed(lake, start, end):
-        groups[size // _BYTES_PER_LANDING].append(name)
-        size += source.delivery(name).size if name in source else 0
-    return sorted(landing for names in groups.values() for landing in _land_new(lake, source, names, run))
+    return _land_new(lake, source, _files_needed(lake, start, end), run)
 
 
 def catch_up_silver(lake: Lake, start: date, end: date, run: Run) -> None:
@@ -112,29 +139,45 @@ def catch_up_silver(lake: Lake, start: date, end: date, run: Run) -> None:
 
     The whole range is validated, so a date that failed a strict run does not slip through when it is run again.
     """
-    load_dates = lake.bronze[TRANSACTIONS].load_dates(start, end)
-    accounts_state, codes_state = _bronze_state(lake, ACCOUNTS), _bronze_state(lake, CODES)
-    stored, new_codes = lake.silver_transactions.partitions(), not lake.silver_codes.has_applied(codes_state)
-    # Facts that were stored before the code list arrived know no code, so they are all built again.
-    due = sorted(stored.union(load_dates) if new_codes else set(load_dates) - stored)
+    to_redo = {day for day in lake.dates_to_redo() if day <= end}
+    _update_silver(lake, lake.bronze[TRANSACTIONS].load_dates(start, end), to_redo, run)
+
+
+def _load_files(lake: Lake, source: DropFolder, until: date, run: Run) -> list[bronze.Landing]:
+    """Load the daily files dated up to ``until``, and finish any such date that an earlier attempt left midway."""
+    landings = _land_new(lake, source, [file.name for file in _daily_files(source) if file.load_date <= until], run)
+    files = [identify(name) for name, outcome, _ in landings if outcome is bronze.Outcome.LANDED]
+    renewed = {file.load_date for file in files if file.feed is TRANSACTIONS} | lake.dates_to_redo()
+    unfinished = set(lake.bronze[TRANSACTIONS].landed_dates()) - gold.published_load_dates(lake)
+    _update_silver(lake, *({day for day in days if day <= until} for days in (unfinished, renewed)), run)
+    gold.refresh_marts(lake, run)
+    return landings
+
+
+def _update_silver(lake: Lake, wanted: Collection[date], renewed: set[date], run: Run) -> None:
+    """Store the ``wanted`` dates that Silver lacks, the ``renewed`` ones and stale dimensions, then validate them."""
+    facts = lake.silver_transactions
+    due = renewed | set(wanted) - facts.partitions()
+    if silver.codes_are_new(lake):
+        # Facts that were stored before any code list arrived know no code, so they are all built again.
+        due |= facts.partitions()
     jobs = []
-    if due or new_codes:
-        _recount_earlier_landings(lake, CODES, run, lambda day: True)
-        _recount_earlier_landings(lake, TRANSACTIONS, run, lambda day: day in due)
-        jobs.append(partial(silver.store_facts, lake, run, due))
-    if not lake.silver_accounts.has_applied(accounts_state):
-        _recount_earlier_landings(lake, ACCOUNTS, run, lambda day: start <= day <= end)
-        jobs.append(partial(silver.store_accounts, lake, run, accounts_state))
+    if due or not facts.exists():
+        _recount_earlier_landings(lake, CODES, run, [None])
+        _recount_earlier_landings(lake, TRANSACTIONS, run, due)
+        jobs.append(partial(silver.store_facts, lake, run, sorted(due)))
+    if silver.accounts_are_stale(lake):
+        _recount_earlier_landings(lake, ACCOUNTS, run, silver.unused_account_dates(lake))
+        jobs.append(partial(silver.store_accounts, lake, run))
     run_concurrently(lake.spark, jobs)
-    if new_codes:
-        silver.store_codes(lake, run, codes_state)
+    if silver.codes_are_stale(lake):
+        silver.store_codes(lake, run)
     silver.validate_codes(lake, run)
-    silver.validate_facts(lake, load_dates, run)
+    silver.validate_facts(lake, sorted(renewed.union(wanted)), run)
 
 
-def _bronze_state(lake: Lake, feed: Feed) -> str:
-    """A name for what a Bronze table holds. The table only grows, so its landed dates tell."""
-    return hashlib.sha256(",".join(map(str, lake.bronze[feed].landed_dates())).encode()).hexdigest()[:16]
+def _daily_files(source: DropFolder) -> list[FeedFile]:
+    return [file for file in map(identify, source.names()) if file and file.feed.daily]
 
 
 def _files_needed(lake: Lake, start: date, end: date) -> list[str]:
@@ -153,8 +196,8 @@ def _land_new(
     return sorted([*landings, *(bronze.Landing(name, bronze.Outcome.ALREADY_LANDED) for name in done)])
 
 
-def _recount_earlier_landings(lake: Lake, feed: Feed, run: Run, needed: Callable[[date | None], bool]) -> None:
-    """Recount what other runs landed before using it: one may have stopped while a store was copying a folder."""
+def _recount_earlier_landings(lake: Lake, feed: Feed, run: Run, needed: Collection[date | None]) -> None:
+    """Recount what other runs landed before using it, in case it has been damaged since."""
     table = lake.bronze[feed]
-    earlier = [day for day in filter(needed, table.landed_dates()) if table.receipt(day).run_id != run.run_id]
+    earlier = [day for day in table.landed_dates() if day in needed and table.receipt(day).run_id != run.run_id]
     bronze.verify_landed(lake, feed, earlier)

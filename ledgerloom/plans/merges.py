@@ -4,20 +4,23 @@ A merge combines a stored row with the batch's row of the same key by an associa
 depend on where batches are cut or on their order. Each batch has a name, and a name is applied only once.
 """
 
-from datetime import date, timedelta
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.feeds import ARRIVAL_ORDER, LOAD_DATE
 from ledgerloom.functions.casts import has_text
-from ledgerloom.functions.periods import week_start
+from ledgerloom.functions.periods import day_literal, week_end, week_start
 from ledgerloom.models import gold
 from ledgerloom.models.silver import typed_transactions
 from ledgerloom.models.snapshots import snapshots
+from ledgerloom.operators.joins import among
 from ledgerloom.runtime.folders import Folder
 from ledgerloom.runtime.frames import distinct_dates
 from ledgerloom.runtime.workspace import materialize, shared_folder
+from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.table import Table
 
 
@@ -40,59 +43,82 @@ class DailySummary:
 
 
 class WeeklySummary:
-    """The weekly mart with a folder per week. A merge rewrites only the weeks that its batch can affect."""
+    """The weekly mart, stored by week. A merge writes only the account-weeks that its batch changes."""
 
     def __init__(self, folder: Folder):
-        self.mart = Table(folder, partition_by="week_start_date")
+        self.mart = KeyedTable(folder, gold.WEEKLY_KEY, "week_start_date")
 
     def merge(self, facts: DataFrame, history: DataFrame, batch: str, new_snapshots_from: date | None = None) -> None:
         """Add new facts, and take closing balances from ``history``, the whole account history as it now is.
 
         ``new_snapshots_from`` is the earliest date of any snapshot that the history gained since the last merge.
         """
-        if self.mart.has_applied(batch):
-            return
-        totals = gold.weekly_totals(facts)
-        if not self.mart.exists():
-            inserted = totals.withColumns({"_change": F.lit("INSERTED"), "_batch": F.lit(batch)})
-            self.mart.overwrite(self.mart.clustered(gold.weekly_mart(inserted, history)), batch)
+        if self.mart.stored.has_applied(batch):
             return
         with shared_folder(facts.sparkSession).scratch() as scratch:
-            totals = materialize(totals, scratch)
-            weeks = distinct_dates(totals, "week_start_date")
-            if new_snapshots_from:
-                first_week = new_snapshots_from - timedelta(new_snapshots_from.weekday())
-                weeks |= {week for week in self.mart.partitions() if week and week >= first_week}
-            merged = _merge_weeks(self.mart.read(weeks), totals, history, batch)
-            self.mart.overwrite_partitions(self.mart.clustered(merged), weeks, batch)
+            if self.mart.stored.exists():
+                weeks = self.mart.stored.partitions() - {None}
+                changed = changed_weeks(self.mart.read, weeks, facts, history, new_snapshots_from, scratch)
+            else:
+                changed = gold.weekly_mart(gold.weekly_totals(facts), history).withColumn("_change", F.lit("INSERTED"))
+            self.mart.upsert(changed.withColumn("_batch", F.lit(batch)), batch)
 
     def read(self) -> DataFrame:
         return self.mart.read().select(*gold.WEEKLY_COLUMNS)
 
-    def read_changes(self) -> DataFrame:
-        """The mart with what the latest batch did to each row: INSERTED, UPDATED or KEPT."""
-        in_latest_batch = F.col("_batch") == self.mart.version().batches[-1]
-        change = F.when(in_latest_batch, F.col("_change")).otherwise("KEPT")
+    def read_changes(self, batch: str) -> DataFrame:
+        """The mart with what ``batch``, the latest one, did to each row: INSERTED, UPDATED or KEPT."""
+        change = F.when(F.col("_batch") == batch, F.col("_change")).otherwise("KEPT")
         return self.mart.read().select(*gold.WEEKLY_COLUMNS, change.alias("change"))
 
 
-def _merge_weeks(stored: DataFrame, totals: DataFrame, history: DataFrame, batch: str) -> DataFrame:
-    """Stored account-weeks plus new totals, with fresh closing balances and the changed rows marked."""
-    both = stored.withColumnRenamed("closing_balance", "old_balance").unionByName(totals, allowMissingColumns=True)
-    # The balance lookup comes first because it leaves the rows partitioned by account, which the grouping reuses.
+def changed_weeks(
+    look_up: Callable[[set[date | None], DataFrame], DataFrame],
+    stored_weeks: Iterable[date],
+    facts: DataFrame,
+    history: DataFrame,
+    new_snapshots_from: date | None,
+    scratch: Folder,
+) -> DataFrame:
+    """The rows of a weekly mart that new facts and snapshots make different, with ``_change`` INSERTED or UPDATED.
+
+    ``look_up`` gives the stored rows of some weeks that have certain keys. A stored balance stands unless its account
+    has a new snapshot, so the history is read only for such accounts and for those that start a new week.
+    """
+    updates = gold.weekly_totals(facts).withColumns({"has_facts": F.lit(True), "restated": F.lit(False)})
+    if new_snapshots_from:
+        weeks = [str(week) for week in stored_weeks if (new_snapshots_from - week).days < 7]
+        restated = (
+            snapshots(history)
+            .where(F.col("snapshot_date") >= day_literal(new_snapshots_from))
+            .groupBy("account_id")
+            .agg(week_start(F.min("snapshot_date")).alias("first_week"))
+            .withColumn("week_start_date", F.explode(F.lit(weeks).cast("array<date>")))
+            .where("week_start_date >= first_week")
+            .select(*gold.WEEKLY_KEY, F.lit(True).alias("restated"))
+        )
+        updates = updates.unionByName(restated, allowMissingColumns=True)
+    updates = materialize(updates, scratch)
+    stored = look_up(distinct_dates(updates, "week_start_date"), updates.select(*gold.WEEKLY_KEY))
+    stored = stored.select(*gold.WEEKLY_KEY, *gold.WEEKLY_TOTALS, "closing_balance", F.lit(True).alias("is_stored"))
     combined = (
-        gold.with_closing_balance(both, history)
-        .groupBy(*gold.WEEKLY_KEY, "week_end_date")
+        stored.unionByName(updates, allowMissingColumns=True)
+        .groupBy(*gold.WEEKLY_KEY)
         .agg(
             *(F.sum(name).alias(name) for name in gold.WEEKLY_TOTALS),
-            *(F.max(name).alias(name) for name in ("_change", "_batch", "old_balance", "closing_balance")),
-            F.count("*").alias("sides"),
+            *((F.count_if(flag) > 0).alias(flag) for flag in ("is_stored", "has_facts", "restated")),
+            F.max("closing_balance").alias("old_balance"),
         )
     )
-    rebalanced = ~F.col("closing_balance").eqNullSafe(F.col("old_balance"))
-    change = F.when(F.col("_batch").isNull(), "INSERTED").when((F.col("sides") > 1) | rebalanced, "UPDATED")
-    marks = {"_change": F.coalesce(change, "_change"), "_batch": F.nvl2(change, F.lit(batch), "_batch")}
-    return gold.with_mean_purchase(combined).withColumns(marks).drop("old_balance", "sides")
+    combined = materialize(combined.where("is_stored OR has_facts"), scratch)
+
+    stands = F.col("is_stored") & ~F.col("restated")
+    standing = {"week_end_date": week_end("week_start_date"), "closing_balance": F.col("old_balance")}
+    needed = among(history, combined.where(~stands).select("account_id"))
+    rows = gold.with_closing_balance(combined.where(~stands), needed)
+    rows = gold.with_mean_purchase(rows.unionByName(combined.where(stands).withColumns(standing)))
+    change = F.when(F.col("is_stored"), "UPDATED").otherwise("INSERTED").alias("_change")
+    return rows.where("has_facts OR closing_balance IS DISTINCT FROM old_balance").select(*gold.WEEKLY_STATE, change)
 
 
 class CurrentAccounts:
@@ -121,20 +147,20 @@ class CurrentAccounts:
 class LatestTransactions:
     """One row per transaction id, from its last delivery. Rows without an id go to the ``unidentified`` table.
 
-    Rows are stored by the week of their first delivery. A merge scans the stored ids but rewrites only the
-    batch's own weeks and those that hold an id which was delivered again.
+    Rows are stored by the week in which their id was first merged. A merge scans the stored ids, reads the rest of
+    only those rows that were delivered again, and writes one row per id of its batch.
     """
 
     _PAYLOAD = ("account_id", "transaction_date", "amount", "_amount_text", "transaction_code", *ARRIVAL_ORDER)
 
     def __init__(self, folder: Folder):
-        self.table = Table(folder / "latest", partition_by="first_load_week")
+        self.table = KeyedTable(folder / "latest", ["transaction_id"], "home_week")
         self.unidentified = Table(folder / "unidentified")
 
     def merge(self, bronze_transactions: DataFrame, batch: str) -> None:
         """Add landed rows of any load dates."""
         self.unidentified.append(bronze_transactions.where(~has_text("transaction_id")).hint("rebalance"), batch)
-        if self.table.has_applied(batch):
+        if self.table.stored.has_applied(batch):
             return
         deliveries = typed_transactions(bronze_transactions.where(has_text("transaction_id"))).select(
             "transaction_id",
@@ -142,17 +168,18 @@ class LatestTransactions:
             F.col(LOAD_DATE).alias("first_load_date"),
             F.lit(1).cast("bigint").alias("deliveries"),
             F.lit(False).alias("amount_changed"),
-            week_start(LOAD_DATE).alias("first_load_week"),
+            day_literal(None).alias("home_week"),
         )
-        if not self.table.exists():
-            self.table.overwrite(self._combine(deliveries), batch)
-            return
-        redelivered = self.table.read().join(deliveries.select("transaction_id").distinct(), "transaction_id", "semi")
-        weeks = distinct_dates(deliveries.unionByName(redelivered), "first_load_week")
-        self.table.overwrite_partitions(self._combine(deliveries.unionByName(self.table.read(weeks))), weeks, batch)
+        with shared_folder(deliveries.sparkSession).scratch() as scratch:
+            if self.table.stored.exists():
+                homes = self.table.stored.read().select("transaction_id", "home_week")
+                again = materialize(among(homes, deliveries.select("transaction_id")), scratch)
+                earlier = self.table.read(distinct_dates(again, "home_week"), again.select("transaction_id"))
+                deliveries = deliveries.unionByName(earlier)
+            self.table.upsert(self._combine(deliveries), batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("_amount_text", "_source_row_number", "first_load_week")
+        return self.table.read().drop("_amount_text", "_source_row_number", "home_week")
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         # In a struct, a null text takes part in min and max instead of being skipped.
@@ -162,6 +189,6 @@ class LatestTransactions:
             F.min("first_load_date").alias("first_load_date"),
             F.sum("deliveries").alias("deliveries"),
             (F.bool_or("amount_changed") | (F.min(amount) != F.max(amount))).alias("amount_changed"),
+            F.coalesce(F.min("home_week"), week_start(F.min("first_load_date"))).alias("home_week"),
         )
-        flat = combined.select("transaction_id", "last.*", "first_load_date", "deliveries", "amount_changed")
-        return self.table.clustered(flat.withColumn("first_load_week", week_start("first_load_date")))
+        return combined.select("transaction_id", "last.*", *combined.columns[2:])

@@ -115,7 +115,7 @@ def gold_weekly_account_summary(spark: SparkSession, data_dir: str) -> DataFrame
     """Publish the weekly account mart."""
     data, lake = Dataset(spark, data_dir), _empty_lake(spark)
     gold.publish_weekly(lake, data.facts, data.history, Run())
-    return lake.gold_weekly.read()
+    return lake.gold_weekly.read().select(*WEEKLY_COLUMNS, *STAMP_COLUMNS)
 
 
 def gold_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def gold_weekly_late_merge(spark: SparkSession, data_dir: str, late_days: int =
     known, history = _up_to(LOAD_DATE, cut), materialize(amounts_only(data.history))
     summary.merge(data.facts.where(known), history.where(_up_to("_record_valid_from", cut)), "start")
     summary.merge(data.facts.where(~known), history, "late", new_snapshots_from=cut and cut + timedelta(1))
-    return summary.read_changes()
+    return summary.read_changes("late")
 
 
 def accounts_current_upsert(

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame
 
 from ledgerloom.quality.checks import CheckResult, require
@@ -17,8 +18,6 @@ RUN_LOG_SCHEMA = (
 )
 CHECK_LOG_SCHEMA = "run_id string, subject string, count bigint, fault string"
 
-_ERROR_LENGTH = 500
-
 
 def now() -> datetime:
     return datetime.now(UTC)
@@ -49,12 +48,12 @@ class Step:
 
 @contextmanager
 def logged_step(lake: Lake, run: Run, model: str, layer: str) -> Iterator[Step]:
-    """Write a row to the run log when the block ends, as FAILED with the error's text if it raises."""
+    """Write a row to the run log when the block ends, as FAILED with the error's whole text if it raises."""
     step = Step(run.run_id, model, layer)
     try:
         yield step
     except BaseException as error:
-        step.status, step.error_message = "FAILED", (str(error).strip() or repr(error))[:_ERROR_LENGTH]
+        step.status, step.error_message = "FAILED", _error_text(error)
         raise
     finally:
         step.completed_at = now()
@@ -76,3 +75,13 @@ def run_log(lake: Lake) -> DataFrame:
 def failed_checks(lake: Lake) -> DataFrame:
     """Every check that failed in any run, strict or not."""
     return lake.check_log.read(CHECK_LOG_SCHEMA)
+
+
+def _error_text(error: BaseException) -> str:
+    """An error's message. Spark leaves the causes of some JVM errors out of theirs, so those are added."""
+    text, cause = str(error).strip() or repr(error), error
+    while cause:
+        trace = cause._stackTrace if isinstance(cause, CapturedException) else None
+        text += "".join(f"\n{line}" for line in (trace or "").splitlines() if "Caused by" in line and line not in text)
+        cause = cause.__cause__
+    return text

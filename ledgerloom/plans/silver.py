@@ -6,8 +6,10 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.feeds import ACCOUNTS, CODES, TRANSACTIONS
+from ledgerloom.feeds import ACCOUNTS, CODES, LOAD_DATE, TRANSACTIONS
+from ledgerloom.functions.periods import day_literal
 from ledgerloom.models.silver import account_history, code_lookup, transaction_facts
 from ledgerloom.plans.run import Run, apply_checks, logged_step
 from ledgerloom.quality.checks import CheckResult, check_code_sides, check_signed_amounts
@@ -27,30 +29,58 @@ class DimensionReport(NamedTuple):
     passed: bool = True
 
 
-def store_accounts(lake: Lake, run: Run, batch: str | None = None) -> int:
-    """Replace the account history and return its number of rows."""
+def store_accounts(lake: Lake, run: Run, until: date | None = None) -> int:
+    """Replace the account history, without any files dated after ``until``, and return its number of rows."""
     with logged_step(lake, run, "silver_accounts", "SILVER") as step:
-        lake.silver_accounts.overwrite(account_history(lake.bronze[ACCOUNTS].read()), batch)
+        history = account_history(_counted(lake, lake.bronze[ACCOUNTS].read(), until))
+        lake.silver_accounts.overwrite(history, made_from=None if until else _account_sources(lake))
         step.records_written = lake.silver_accounts.read().count()
     return step.records_written
 
 
-def store_codes(lake: Lake, run: Run, batch: str | None = None) -> int:
-    """Replace the code lookup and return its number of rows."""
+def store_codes(lake: Lake, run: Run) -> int:
+    """Replace the code lookup with the list in force and return its number of rows."""
     with logged_step(lake, run, "silver_transaction_codes", "SILVER") as step:
-        lake.silver_codes.overwrite(code_lookup(lake.bronze[CODES].read()), batch)
+        lake.silver_codes.overwrite(code_lookup(lake.codes_in_force()), made_from=_code_sources(lake))
         step.records_written = lake.silver_codes.read().count()
     return step.records_written
 
 
-def store_facts(lake: Lake, run: Run, load_dates: Sequence[date] | None = None, codes: DataFrame | None = None) -> int:
-    """Replace the facts of the given load dates, or of all, in one write, and return their number.
+def accounts_are_stale(lake: Lake) -> bool:
+    """Whether an account file has been landed, or a run withdrawn, since the history was stored."""
+    return lake.silver_accounts.version().made_from != _account_sources(lake)
+
+
+def unused_account_dates(lake: Lake) -> list[date]:
+    """The dates of the landed account files that the stored history was made without."""
+    used = (lake.silver_accounts.version().made_from or {}).get("landed", [])
+    return [day for day in lake.bronze[ACCOUNTS].landed_dates() if str(day) not in used]
+
+
+def codes_are_stale(lake: Lake) -> bool:
+    """Whether the code list has been landed or corrected since the lookup was stored."""
+    return lake.silver_codes.version().made_from != _code_sources(lake)
+
+
+def codes_are_new(lake: Lake) -> bool:
+    """Whether the lake has a code list now and had none when the lookup was stored."""
+    return any(_code_sources(lake).values()) and not any((lake.silver_codes.version().made_from or {}).values())
+
+
+def store_facts(
+    lake: Lake,
+    run: Run,
+    load_dates: Sequence[date] | None = None,
+    codes: DataFrame | None = None,
+    until: date | None = None,
+) -> int:
+    """Replace the facts of the given load dates, or all by those up to ``until``, and return their number.
 
     Only those dates of Bronze are read, and the files of other dates are left untouched. ``codes`` is a list to
     use for this write alone, instead of the one in force.
     """
     with logged_step(lake, run, "silver_transactions", "SILVER") as step:
-        transactions = lake.bronze[TRANSACTIONS].read(load_dates, clustered=True)
+        transactions = _counted(lake, lake.bronze[TRANSACTIONS].read(load_dates, clustered=True), until)
         facts = transaction_facts(transactions, lake.codes_in_force() if codes is None else codes)
         if load_dates is None:
             lake.silver_transactions.overwrite(facts)
@@ -98,3 +128,20 @@ def rebuild_facts(
     """Replace the facts of the given load dates, then validate them; returns the failing dates."""
     store_facts(lake, run, load_dates, codes)
     return validate_facts(lake, load_dates, run)
+
+
+def _counted(lake: Lake, bronze_rows: DataFrame, until: date | None) -> DataFrame:
+    """The rows that were neither withdrawn nor dated after ``until``."""
+    if withdrawn := lake.withdrawn_runs():
+        bronze_rows = bronze_rows.where(~F.col("_run_id").isin(withdrawn))
+    day = F.col(LOAD_DATE)
+    return bronze_rows.where(day.isNull() | (day <= day_literal(until))) if until else bronze_rows
+
+
+def _account_sources(lake: Lake) -> dict:
+    return {"landed": list(map(str, lake.bronze[ACCOUNTS].landed_dates())), "withdrawn": lake.withdrawn_runs()}
+
+
+def _code_sources(lake: Lake) -> dict:
+    landed = lake.bronze[CODES].inherited is not None or bool(lake.bronze[CODES].landed_dates())
+    return {"landed": landed, "correction": lake.corrected_codes.version().number}

@@ -37,14 +37,11 @@ def require(results: Iterable[CheckResult]) -> None:
 def check_row_counts(stored: DataFrame, expected: Mapping[str, int]) -> list[CheckResult]:
     """Compare the stored Bronze rows of each source file with the number of records that were read from it."""
     found = dict(stored.groupBy("_source_file").count().collect())
-    return [
-        CheckResult(
-            f"row(s) of difference ({found.get(name, 0)} stored, {expected.get(name, 0)} read)",
-            name,
-            abs(found.get(name, 0) - expected.get(name, 0)),
-        )
-        for name in sorted({*found, *expected})
-    ]
+    return [row_count_result(name, found.get(name, 0), expected.get(name, 0)) for name in sorted({*found, *expected})]
+
+
+def row_count_result(file_name: str, stored: int, read: int) -> CheckResult:
+    return CheckResult(f"row(s) of difference ({stored} stored, {read} read)", file_name, abs(stored - read))
 
 
 def check_code_sides(codes: DataFrame) -> CheckResult:

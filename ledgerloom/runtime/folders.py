@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# File systems on which a folder is renamed in one step. Object stores copy its files one by one.
+_ATOMIC_SCHEMES = ("file", "hdfs", "viewfs")
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -23,8 +27,7 @@ class Entry:
 class Folder:
     """Names, renames and small text files in one folder. Table data is always read and written by Spark.
 
-    Nothing here deletes a path that a caller names: only :meth:`scratch` and :meth:`attempt` remove anything,
-    and only the uniquely named folder that they themselves handed out.
+    A path that a caller names cannot be deleted: only the :class:`OwnFolder` that :meth:`unique` hands out can.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -41,6 +44,14 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
+    @property
+    def renames_atomically(self) -> bool:
+        return self.uri().partition(":")[0] in _ATOMIC_SCHEMES
+
     def uri(self) -> str:
         """The absolute path with its scheme, as Spark reports it."""
         return self._file_system.makeQualified(self._location).toString()
@@ -62,6 +73,13 @@ class Folder:
         """What the folder holds, with kinds and sizes."""
         return [Entry(item.getPath().getName(), item.isDirectory(), item.getLen()) for item in self._listing()]
 
+    def matching(self, pattern: str) -> list[Entry]:
+        """The files whose path from here fits a glob pattern, named by that path."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._file_system.globStatus(Folder(self.spark, f"{literal}/{pattern}")._location) or []
+        depth = pattern.count("/") + 1
+        return [Entry("/".join(item.getPath().toString().split("/")[-depth:]), False, item.getLen()) for item in found]
+
     def move_to(self, target: Folder) -> None:
         """Rename to ``target``, whose parent must exist. Never replaces anything."""
         if target.exists():
@@ -81,15 +99,31 @@ class Folder:
         self.write_bytes(name, text.encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        stream = self._file_system.create((self / name)._location, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-
-    def unique(self, prefix: str) -> Folder:
+        _write(self._file_system.create((self / name)._location, False), content)
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Give a file new content. A reader finds the old or the new text, never a part of either."""
+        target, draft = (self / name)._location, self.unique(".draft-")._location
+        if not self.renames_atomically:
+            # An object store shows an upload only once it is complete.
+            _write(self._file_system.create(target, True), text.encode())
+        elif self.uri().startswith("file:"):
+            # Without Hadoop's side file of checksums, which would be renamed in a second step.
+            disk = self._file_system.getRawFileSystem()
+            _write(disk.create(draft, False), text.encode())
+            if not disk.rename(draft, target):
+                raise OSError(f"could not replace {name} in {self.path}")
+        else:
+            _write(self._file_system.create(draft, False), text.encode())
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+            context.rename(draft, target, options)
+
+    def unique(self, prefix: str) -> OwnFolder:
         """A sub-folder name that no one else uses."""
-        return self / f"{prefix}{uuid.uuid4().hex}"
+        return OwnFolder(self, prefix)
 
     @contextmanager
     def scratch(self) -> Iterator[Folder]:
@@ -98,17 +132,7 @@ class Folder:
         try:
             yield folder
         finally:
-            self._file_system.delete(folder._location, True)
-
-    @contextmanager
-    def attempt(self, prefix: str) -> Iterator[Folder]:
-        """A new sub-folder that is kept if the block succeeds and removed if it fails."""
-        folder = self.unique(prefix)
-        try:
-            yield folder
-        except BaseException:
-            self._file_system.delete(folder._location, True)
-            raise
+            folder.remove()
 
     def _listing(self) -> list:
         listed = self._file_system.listStatus(self._location) if self.exists() else []
@@ -121,3 +145,25 @@ class Folder:
     @cached_property
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Folder):
+    """A folder with a new random name. Whatever it holds was put there by this process, which may thus remove it."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_parts(self, names: Iterable[str]) -> None:
+        """Remove those of its own entries that have one of the ``names``."""
+        for name in set(names).intersection(self.names()):
+            self._file_system.delete((self / name)._location, True)
+
+
+def _write(stream, content: bytes) -> None:
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

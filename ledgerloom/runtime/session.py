@@ -16,8 +16,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Writing a folder per date costs by the file, so even a small table is worth several tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A load runs hundreds of small stages, many of them alike; the default keeps the code of only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Sketches are grouped by day or month; the default of 128 groups would sort the rows under them.

@@ -35,12 +35,18 @@ class BronzeTable:
 
     ``inherited`` are Bronze rows that were landed elsewhere before this lake existed. They count as part of the
     table and are read where they lie, so taking over a large history copies nothing.
+
+    A date is landed once its folder has a receipt. Unless the storage has ``atomic_renames``, the data files are put
+    in place one by one and the receipt last, so a landing that dies midway leaves a folder that does not count.
     """
 
-    def __init__(self, feed: Feed, folder: Folder, inherited: DataFrame | None = None):
+    def __init__(
+        self, feed: Feed, folder: Folder, inherited: DataFrame | None = None, atomic_renames: bool | None = None
+    ):
         self.feed = feed
         self.folder = folder
         self.inherited = inherited
+        self._atomic_renames = atomic_renames
 
     def folder_of(self, load_date: date | None) -> Folder:
         """Where the file of a load date is landed."""
@@ -49,10 +55,13 @@ class BronzeTable:
     def landed_dates(self) -> list[date | None]:
         """The load dates landed in this lake; None stands for the file of an undated feed."""
         if not self.feed.daily:
-            return [None] if self.folder.exists() else []
-        prefix = f"{LOAD_DATE}="
-        names = self.folder.names()
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+            return [None] if (self.folder / _RECEIPT).exists() else []
+        return _dates_of(receipt.name for receipt in self.folder.matching(f"{LOAD_DATE}=*/{_RECEIPT}"))
+
+    def unfinished_dates(self) -> list[date | None]:
+        """The dates that have a folder but no receipt, because their landing stopped midway."""
+        begun = _dates_of(self.folder.names()) if self.feed.daily else [None] * self.folder.exists()
+        return sorted(set(begun) - set(self.landed_dates()))
 
     def load_dates(self, start: date = date.min, end: date = date.max) -> list[date]:
         """The load dates of a daily feed within a range, inherited ones included."""
@@ -79,11 +88,26 @@ class BronzeTable:
         stored = {name for day in self.landed_dates() for name in stored_names(self.receipt(day).header)}
         return sorted(stored - set(self.feed.columns))
 
-    def promote(self, staged: Folder, load_date: date | None) -> None:
-        """Make a folder with its receipt part of the table by one rename. Raises FileExistsError on a reload."""
-        if self.feed.daily:
-            self.folder.create()
-        staged.move_to(self.folder_of(load_date))
+    def promote(self, staged: Folder, load_date: date | None, leftovers: Folder) -> None:
+        """Make a folder with its receipt part of the table. Raises FileExistsError on a reload.
+
+        What an unfinished landing of that date left is set aside under ``leftovers``, where it stays for inspection.
+        """
+        target = self.folder_of(load_date)
+        if (target / _RECEIPT).exists():
+            raise FileExistsError(f"{target.path} has been landed already")
+        if target.exists():
+            target.move_to(leftovers.create().unique(f"{self.feed.file_name(load_date)}-"))
+        if staged.renames_atomically if self._atomic_renames is None else self._atomic_renames:
+            target.parent.create()
+            staged.move_to(target)
+        else:
+            target.create()
+            for name in sorted(staged.names(), key=_RECEIPT.__eq__):
+                self.put_in_place(staged / name, target / name)
+
+    def put_in_place(self, staged_file: Folder, target: Folder) -> None:
+        staged_file.move_to(target)
 
     def read(
         self, load_dates: Sequence[date] | None = None, extra_columns: Sequence[str] = (), clustered: bool = False
@@ -112,7 +136,7 @@ class BronzeTable:
         return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
     def stream(self) -> DataFrame:
-        """A daily feed's landed rows as a stream. Dates appear whole, so every batch holds whole load dates."""
+        """A daily feed's rows as a stream of whole load dates. It follows data files, so it needs atomic renames."""
         return self.folder.spark.readStream.schema(self.feed.bronze_schema()).parquet(self.folder.create().path)
 
 
@@ -132,3 +156,8 @@ def stored_names(header: Sequence[str]) -> list[str]:
         taken.add(stored)
         names.append(stored)
     return names
+
+
+def _dates_of(paths: Iterable[str]) -> list[date]:
+    folders = (re.match(rf"{LOAD_DATE}=([^/]+)", path) for path in paths)
+    return sorted(date.fromisoformat(folder[1]) for folder in folders if folder)

@@ -3,14 +3,13 @@
 Spark's CSV reader cannot do that: quoted line breaks need ``multiLine``, which gives a whole file to one task,
 and it reports neither record numbers nor a quote left open. So files are read as splittable lines instead:
 
-1. A split cannot know whether it starts inside a quoted field. A window over its lines works out both cases.
+1. A split cannot know whether it starts inside a quoted field. One pass over its lines works out both cases.
 2. One summary row per split, in file order, settles which case applies and how many records come before it.
-3. Records of one line are then complete; only the lines of longer records are shuffled again, to be joined.
+3. Records of one line are then complete; only the lines of longer records are shuffled, to be joined.
 
 A file is spread over tasks split by split, and only a summary row per split and per file is collected.
 """
 
-import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -18,7 +17,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.feeds import ROW_NUMBER
@@ -28,13 +29,17 @@ from ledgerloom.runtime.frames import local_frame
 from ledgerloom.sources.deliveries import Delivery
 
 _SPLIT = ["file", "part", "block"]
-_BYTES_PER_TASK = 64 << 20
-_MIN_BYTES_PER_TASK = 256 << 10
+_STARTS = ("outside", "inside")
+_TRACED = {"open": "boolean", "continues": "boolean", "ended": "bigint", "returns": "bigint"}
 
 
 @dataclass(frozen=True)
 class CsvProfile:
-    """What a file holds. Malformed means: no header, a record wider than it, a quote left open, or not UTF-8."""
+    """What a file holds.
+
+    Malformed means: no header, a record wider than it, a quote left open, not UTF-8, or another number of records
+    than the sender counted.
+    """
 
     header: tuple[str, ...] = ()
     rows: int = 0
@@ -44,10 +49,10 @@ class CsvProfile:
 class CsvScan:
     """Files that :func:`scan_csv` has opened: a profile of each by name, and their records on request."""
 
-    def __init__(self, names: Sequence[str], lines: DataFrame):
-        self._names = list(names)
+    def __init__(self, deliveries: Sequence[Delivery], lines: DataFrame):
+        self._names = [delivery.name for delivery in deliveries]
         self._lines = lines
-        self.profiles = dict.fromkeys(names, CsvProfile()) | self._profile()
+        self.profiles = dict.fromkeys(self._names, CsvProfile()) | self._profile(deliveries)
 
     def rows(self, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """The records of well-formed files that share a layout: row number, fields as ``columns``, file name."""
@@ -59,15 +64,17 @@ class CsvScan:
             F.get(F.lit(self._names), "file").alias("_source_file"),
         )
 
-    def _profile(self) -> dict[str, CsvProfile]:
+    def _profile(self, deliveries: Sequence[Delivery]) -> dict[str, CsvProfile]:
         measures, profiles = defaultdict(list), {}
         for measure in _measure_files(self._lines).collect():
             measures[measure.file].append(measure)
         for file, parts in measures.items():
-            if all(part.intact for part in parts):
+            rows, counted = max(part.rows for part in parts), deliveries[file].records
+            lost_no_quote = all(part.closed_cleanly for part in parts) if counted is None else rows == counted
+            if lost_no_quote and all(part.intact for part in parts):
                 header = next((part.header for part in parts if part.header), None) or self._long_header(file)
                 too_wide = any(part.width > len(header) for part in parts)
-                profiles[self._names[file]] = CsvProfile(tuple(header), max(part.rows for part in parts), too_wide)
+                profiles[self._names[file]] = CsvProfile(tuple(header), rows, too_wide)
         return profiles
 
     def _long_header(self, file: int) -> list[str]:
@@ -83,15 +90,15 @@ def scan_csv(spark: SparkSession, deliveries: Sequence[Delivery]) -> Iterator[Cs
     The lines stay persisted meanwhile. That also fixes the splits: a lost executor's share is read again at
     the same offsets, even if the cluster has changed size.
     """
-    lines = _trace_lines(_read_lines(spark, deliveries)).persist()
+    lines = _read_lines(spark, deliveries).persist()
     try:
-        yield CsvScan([delivery.name for delivery in deliveries], _number_lines(lines, _settle_splits(lines)))
+        yield CsvScan(deliveries, _number_lines(lines, _settle_splits(lines)))
     finally:
         lines.unpersist()
 
 
 def _read_lines(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Every line with its split (file, part, block) and a position that rises within the split."""
+    """Every line with its split (file, part, block), a position that rises within the split, and its trace."""
     parts = [
         (file, part, path) for file, delivery in enumerate(deliveries) for part, path in enumerate(delivery.parts)
     ]
@@ -108,49 +115,57 @@ def _read_lines(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFram
         .otherwise(path_end)
         .alias("path_end"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("text"),
     )
-    size = sum(delivery.size for delivery in deliveries)
-    tasks = max(size / _BYTES_PER_TASK, min(spark.sparkContext.defaultParallelism, size / _MIN_BYTES_PER_TASK), 1)
-    return (
-        lines.join(broadcast_if_small(part_numbers, len(parts)), "path_end")
-        .drop("path_end")
-        # Windows need a shuffle. Keeping each scan task's lines together keeps the scan's even sizes.
-        .repartitionById(math.ceil(tasks), "task")
-    )
+    return _trace_lines(lines).join(broadcast_if_small(part_numbers, len(parts)), "path_end").drop("path_end")
 
 
 def _trace_lines(lines: DataFrame) -> DataFrame:
-    """For a split that starts outside quotes, and for one that starts inside, say three things of each line.
+    """For a split that starts outside quotes, and for one that starts inside, say four things of each line.
 
     ``open``: it ends inside quotes. ``continues``: it starts inside them. ``ended``: the records ended so far.
+    ``returns``: how many of those are blank but for a carriage return, and so no records in a Windows file.
 
     A line keeps the quote state, flips it, or sets it whatever it was. So the state after a line is the last one
-    set, or else the split's first, flipped as often as the lines since have flipped it.
+    set, or else the split's first, flipped as often as the lines since have flipped it. A window could carry that
+    state only after shuffling and sorting every line. An Arrow function carries it in the order of the scan, and is
+    given a few flags per line, never the text.
     """
-    order = Window.partitionBy("task", *_SPLIT).orderBy("position")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    text, opens, stays_open, flipped = map(F.col, ("text", "opens", "stays_open", "flipped"))
-    effects = {
-        "opens": csv_text.leaves_quote_open(text),
-        "stays_open": ~text.contains('"') | csv_text.leaves_quote_open(F.concat(F.lit('"'), text)),
-    }
-    states, counts = {}, {}
-    for start, inside in (("outside", False), ("inside", True)):
-        is_open = F.col(f"open_if_{start}")
-        states[f"open_if_{start}"] = F.coalesce("set_to", F.lit(inside)) != flipped
-        counts[f"continues_if_{start}"] = F.lag(is_open, default=inside).over(order)
-        counts[f"ended_if_{start}"] = F.count_if(~is_open & ~csv_text.is_blank(text)).over(so_far)
-    return (
-        lines.withColumns(effects)
-        .withColumn("flipped", F.bit_xor((opens & ~stays_open).cast("int")).over(so_far) == 1)
-        .withColumn("set_to", F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(so_far))
-        .withColumns(states)
-        .withColumns(counts)
-        .select(*lines.columns, *states, *counts)
-    )
+    columns = {f"{name}_if_{start}": kind for start in _STARTS for name, kind in _TRACED.items()}
+
+    def advance(state, opens, stays_open, blank, bare_return):
+        inside, _, ended, returns = state
+        flipped = np.logical_xor.accumulate(opens & ~stays_open)
+        last_set = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), -1))
+        is_open = np.append(opens ^ flipped, inside)[last_set] ^ flipped
+        ended, returns = ended + np.cumsum(~is_open & ~blank), returns + np.cumsum(~is_open & bare_return)
+        return is_open, np.append(inside, is_open[:-1]), ended, returns
+
+    def trace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        states = {}
+        for batch in batches:
+            fields = [field.to_numpy(zero_copy_only=False) for field in batch.flatten()]
+            splits, flags, pieces = np.column_stack(fields[:2]), fields[2:], []
+            for run in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(splits, axis=0).any(axis=1)) + 1):
+                split = tuple(splits[run[0]])
+                before = states.get(split, [(False, False, 0, 0), (True, True, 0, 0)])
+                traced = [advance(state, *(flag[run] for flag in flags)) for state in before]
+                states = {split: [[values[-1] for values in case] for case in traced]}
+                pieces.append([*traced[0], *traced[1]])
+            yield pa.StructArray.from_arrays([np.concatenate(column) for column in zip(*pieces)], list(columns))
+
+    text = F.col("text")
+    stays_open = ~text.contains('"') | csv_text.leaves_quote_open(F.concat(F.lit('"'), text))
+    split = (F.xxhash64("path_end"), "block")
+    effects = F.struct(*split, csv_text.leaves_quote_open(text), stays_open, csv_text.is_blank(text), _is_bare_return())
+    # As its result depends on the lines before, no filter may be moved ahead of it.
+    in_order = F.arrow_udf(trace, ", ".join(map(" ".join, columns.items()))).asNondeterministic()
+    return lines.withColumn("traced", in_order(effects)).select(*lines.columns, "traced.*")
+
+
+def _is_bare_return() -> Column:
+    return F.ltrim("text") == "\r"
 
 
 def _actual(name: str) -> Column:
@@ -159,35 +174,42 @@ def _actual(name: str) -> Column:
 
 
 def _settle_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it starts inside quotes, and how many records of its file end before it."""
-    summaries = lines.groupBy(*_SPLIT, "task").agg(
-        *(F.max_by(name, "position").alias(name) for name in ("open_if_outside", "open_if_inside")),
-        *(F.max(name).alias(name) for name in ("ended_if_outside", "ended_if_inside")),
-    )
-    starts = []
+    """One row per split: whether it starts inside quotes, and how many records of its file end before it.
+
+    ``windows`` says that the file's header ends in a carriage return. Only then does one belong to a line's end.
+    """
+
+    def summary(start: str) -> Column:
+        is_open, ended, returns = (F.col(f"{name}_if_{start}") for name in ("open", "ended", "returns"))
+        first_end = F.min_by(F.col("text").endswith("\r"), F.when(ended > 0, F.col("position")))
+        return F.struct(F.max_by(is_open, "position"), F.max(ended), F.max(returns), first_end).alias(start)
+
+    summaries, starts = lines.groupBy(*_SPLIT).agg(*map(summary, _STARTS)), []
     for _, splits in groupby(sorted(summaries.collect()), key=lambda split: split.file):
-        inside, ended = False, 0
+        inside, ended_before, windows = False, 0, None
         for split in splits:
-            starts.append((split.file, split.part, split.block, inside, ended))
-            start = "inside" if inside else "outside"
-            inside, ended = split[f"open_if_{start}"], ended + split[f"ended_if_{start}"]
-    schema = "file int, part int, block bigint, starts_inside boolean, ended_before bigint"
+            ends_inside, ended, returns, first_end_is_windows = split.inside if inside else split.outside
+            windows = first_end_is_windows if windows is None else windows
+            starts.append((split.file, split.part, split.block, inside, ended_before, bool(windows)))
+            inside, ended_before = ends_inside, ended_before + ended - (returns if windows else 0)
+    schema = "file int, part int, block bigint, starts_inside boolean, ended_before bigint, windows boolean"
     return broadcast_if_small(local_frame(lines.sparkSession, starts, schema), len(starts))
 
 
 def _number_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """The lines that belong to a record, with its number; the header is record 0."""
-    text, is_open = F.col("text"), _actual("open")
+    text, is_open, windows = F.col("text"), _actual("open"), F.col("windows")
+    ended = F.col("ended_before") + _actual("ended") - F.when(windows, _actual("returns")).otherwise(0)
     return (
         lines.join(splits, _SPLIT)
-        .where(is_open | ~csv_text.is_blank(text))
+        .where(is_open | ~(csv_text.is_blank(text) | (windows & _is_bare_return())))
         .select(
             *_SPLIT,
             "position",
-            (F.col("ended_before") + _actual("ended") - (~is_open).cast("int")).alias("record"),
+            (ended - (~is_open).cast("int")).alias("record"),
             _actual("continues").alias("continues"),
             is_open.alias("is_open"),
-            F.when(is_open, text).otherwise(csv_text.without_carriage_return(text)).alias("text"),
+            F.when(windows & ~is_open, csv_text.without_carriage_return(text)).otherwise(text).alias("text"),
         )
     )
 
@@ -207,8 +229,8 @@ def _measure_files(lines: DataFrame) -> DataFrame:
     """Per file, a row for its header and one for the rest: last record, greatest field count, and soundness.
 
     A lost quote turns everything up to the next quote into one record, possibly most of the file, so records of
-    several lines are measured line by line rather than put together. They must also close their quotes cleanly:
-    text right after the closing quote shows that it really was the opening quote of some later record.
+    several lines are measured line by line rather than put together. ``closed_cleanly`` is the only sign of that in
+    a file without a control count: text right after a closing quote suggests that it opened some later field.
     """
     text = F.col("text")
     single = lines.where(~_is_fragment()).select(
@@ -219,18 +241,23 @@ def _measure_files(lines: DataFrame) -> DataFrame:
         F.when(F.col("record") == 0, text).alias("header"),
     )
     completed = F.concat_ws("", F.when(F.col("continues"), '"'), text, F.when(F.col("is_open"), '"'))
-    is_clean = F.is_valid_utf8(text) & csv_text.closes_quotes_cleanly(completed)
     several = (
         lines.where(_is_fragment())
         .groupBy("file", "record")
         .agg(
             (F.sum(csv_text.field_count(completed) - 1) + 1).alias("width"),
-            (F.bool_and(is_clean) & ~F.bool_and("is_open")).alias("intact"),
+            (F.bool_and(F.is_valid_utf8(text)) & ~F.bool_and("is_open")).alias("intact"),
+            F.bool_and(csv_text.closes_quotes_cleanly(completed)).alias("closed_cleanly"),
         )
     )
     return (
         single.unionByName(several, allowMissingColumns=True)
         .groupBy("file", "header")
-        .agg(F.max("record").alias("rows"), F.max("width").alias("width"), F.bool_and("intact").alias("intact"))
+        .agg(
+            F.max("record").alias("rows"),
+            F.max("width").alias("width"),
+            F.bool_and("intact").alias("intact"),
+            (F.count_if(~F.col("closed_cleanly")) == 0).alias("closed_cleanly"),
+        )
         .withColumn("header", csv_text.fields(F.col("header")))
     )

@@ -8,6 +8,7 @@ from ledgerloom.runtime.folders import Entry, Folder
 
 # How Spark names the folder of a file that was exported with ``partitionBy("file_name")``.
 _EXPORT_PREFIX = "file_name="
+_CONTROL_COUNT = "_count"
 
 
 @dataclass(frozen=True)
@@ -15,17 +16,20 @@ class Delivery:
     """One source file: a plain file, or a folder of parts that read as one file in the order of their names.
 
     Parts let a sender write a large file in parallel. Each ends at a line end, and only the first has the header.
+    ``records`` is the sender's control count of the non-blank records after the header, if there is one.
     """
 
     name: str
     parts: tuple[str, ...]
     size: int
+    records: int | None = None
 
 
 class DropFolder:
     """The files that were waiting in a folder when it was opened.
 
     A file must appear whole. Senders write under a name that starts with a dot or underscore, then rename.
+    A control count goes first, into ``_<file name>.count`` beside a plain file or ``_count`` among the parts.
     """
 
     def __init__(self, folder: Folder):
@@ -47,11 +51,16 @@ class DropFolder:
         entry = self._entries[name]
         location = self.folder / entry.name
         if not entry.is_folder:
-            return Delivery(name, (location.path,), entry.size)
+            return Delivery(name, (location.path,), entry.size, _control_count(self.folder, f"_{name}.count"))
         parts = [part for part in location.entries() if not _is_bookkeeping(part)]
         # Shorter names first, so that part-100000 follows part-99999.
         parts.sort(key=lambda part: (len(part.name), part.name))
-        return Delivery(name, tuple((location / part.name).path for part in parts), sum(part.size for part in parts))
+        paths = tuple((location / part.name).path for part in parts)
+        return Delivery(name, paths, sum(part.size for part in parts), _control_count(location, _CONTROL_COUNT))
+
+    def write_control_count(self, name: str, records: int) -> None:
+        """Say how many records a file in parts has."""
+        (self.folder / self._entries[name].name).write_text(_CONTROL_COUNT, f"{records}\n")
 
     def hand_over(self, names: Iterable[str], target: Folder) -> None:
         """Move the named files, each with one rename, into another drop folder."""
@@ -65,5 +74,13 @@ def delivery_name(entry_name: str) -> str:
     return unquote(entry_name.removeprefix(_EXPORT_PREFIX)) if entry_name.startswith(_EXPORT_PREFIX) else entry_name
 
 
+def _control_count(folder: Folder, name: str) -> int | None:
+    """None without a control file. One that holds no number gives -1, which no file can match."""
+    if not (folder / name).exists():
+        return None
+    text = folder.read_text(name).strip()
+    return int(text) if text.isdecimal() else -1
+
+
 def _is_bookkeeping(entry: Entry) -> bool:
     return entry.name.startswith(("_", "."))

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from datetime import UTC, datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.feeds import AUDIT_COLUMNS, CODES
+from ledgerloom.feeds import AUDIT_COLUMNS, CODES, identify
 from ledgerloom.functions import csv_text
 from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.session import run_concurrently
 from ledgerloom.sources.deliveries import DropFolder
 
 
@@ -25,28 +27,41 @@ class Inbox:
         """The waiting files in the order of their delivery."""
         return [name for _, name in sorted(self.files.select(F.unix_micros("delivered_at"), "file_name").collect())]
 
+    def days_late(self) -> dict[str, int]:
+        """For each daily file, the calendar days (UTC) from its date to its delivery."""
+        delivered = self.files.select("file_name", F.unix_seconds("delivered_at")).collect()
+        files = ((identify(name), datetime.fromtimestamp(seconds, UTC).date()) for name, seconds in delivered)
+        return {file.name: (day - file.load_date).days for file, day in files if file and file.feed.daily}
+
     def export(self, folder: Folder, names: Iterable[str]) -> DropFolder:
         """Write the named files, of those in ``file_names``, as CSV into a new folder.
 
-        Records are range-partitioned, so a large file is written by many tasks as ordered parts.
+        Records are range-partitioned, so a large file is written by many tasks as ordered parts. Each file gets a
+        control count: from its bytes alone, a quote left open cannot be told from a field that spans several lines.
         """
+        is_named = F.col("file_name").isin(list(names))
         headers = self.files.select("file_name", F.col("header_line").alias("record_text"))
-        lines = headers.unionByName(self.records, allowMissingColumns=True).where(F.col("file_name").isin(list(names)))
+        lines = headers.unionByName(self.records, allowMissingColumns=True).where(is_named)
         order = ("file_name", F.col("record_id").asc_nulls_first())
-        in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-        in_order.select("file_name", "record_text").write.partitionBy("file_name").text(folder.path, lineSep="\n")
-        return DropFolder(folder)
+        in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("file_name", "record_text")
+        write = partial(in_order.write.partitionBy("file_name").text, folder.path, lineSep="\n")
+        counted = self.records.where(is_named & ~csv_text.is_blank(F.col("record_text"))).groupBy("file_name").count()
+        counts = dict(run_concurrently(folder.spark, [write, counted.collect])[1])
+        drop = DropFolder(folder)
+        controls = [partial(drop.write_control_count, name, counts.get(name, 0)) for name in drop.names()]
+        run_concurrently(folder.spark, controls)
+        return drop
 
     def code_list(self) -> DataFrame | None:
         """The source columns of the waiting code list, without landing it; None if it is missing or unsound."""
-        is_code_list = F.col("file_name") == CODES.file_name()
+        is_code_list, windows = F.col("file_name") == CODES.file_name(), F.col("header_line").endswith("\r")
         header_line = csv_text.without_carriage_return(F.col("header_line"))
         listed = self.files.where(is_code_list & ~csv_text.leaves_quote_open(header_line))
-        found = listed.select(csv_text.fields(header_line).alias("names")).first()
+        found = listed.select(csv_text.fields(header_line).alias("names"), windows.alias("windows")).first()
         if found is None or set(found.names) & set(AUDIT_COLUMNS):
             return None
 
-        text = csv_text.without_carriage_return(F.col("record_text"))
+        text = csv_text.without_carriage_return(F.col("record_text")) if found.windows else F.col("record_text")
         records = self.records.where(is_code_list & ~csv_text.is_blank(text))
         records = records.withColumn("fields", csv_text.fields(text))
         if not records.where(csv_text.leaves_quote_open(text) | (F.size("fields") > len(found.names))).isEmpty():

@@ -1,6 +1,6 @@
 """The layout of a lake under one root folder."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,39 +15,69 @@ from ledgerloom.sources.table import Table
 class Lake:
     """Bronze, Silver and Gold tables with their control records. One run writes to a lake at a time.
 
-    ``inherited`` gives, per feed, Bronze rows landed before the lake existed; see :class:`BronzeTable`.
+    ``inherited`` gives, per feed, Bronze rows landed before the lake existed, and ``atomic_renames`` says whether
+    the storage moves a folder in one step, if its scheme does not tell; see :class:`BronzeTable`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inherited: Mapping[Feed, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        inherited: Mapping[Feed, DataFrame] | None = None,
+        atomic_renames: bool | None = None,
+    ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.bronze = {
-            feed: BronzeTable(feed, self.root / "bronze" / feed.name, (inherited or {}).get(feed)) for feed in FEEDS
+            feed: BronzeTable(feed, self.root / "bronze" / feed.name, (inherited or {}).get(feed), atomic_renames)
+            for feed in FEEDS
         }
-        self.silver_transactions = Table(self.root / "silver/transactions", partition_by=LOAD_DATE)
-        self.silver_accounts = Table(self.root / "silver/accounts")
-        self.silver_codes = Table(self.root / "silver/transaction_codes")
+        self.silver_transactions = Table(self.root / "silver/transactions", LOAD_DATE, listed=True)
+        self.silver_accounts = Table(self.root / "silver/accounts", listed=True)
+        self.silver_codes = Table(self.root / "silver/transaction_codes", listed=True)
         self.corrected_codes = Table(self.root / "silver/corrected_codes")
-        self.gold_daily = Table(self.root / "gold/daily_summary")
-        self.gold_weekly = Table(self.root / "gold/weekly_account_summary")
-        self.run_log = Journal(self.root / "control/run_log")
-        self.check_log = Journal(self.root / "control/failed_checks")
-        self._watermarks = Journal(self.root / "control/watermark")
-
-    def create_views(self) -> None:
-        """Name the tables for ``spark.sql``. Each view shows its table as it is now, until this is called again."""
-        published = {
+        self.gold_daily_totals = Table(self.root / "gold/daily_totals")
+        self.gold_daily = Table(self.root / "gold/daily_summary", listed=True)
+        self.gold_weekly = Table(self.root / "gold/weekly_account_summary", "month", listed=True)
+        self.published = {
             "silver_transactions": self.silver_transactions,
             "silver_accounts": self.silver_accounts,
             "silver_transaction_codes": self.silver_codes,
             "gold_daily_summary": self.gold_daily,
             "gold_weekly_account_summary": self.gold_weekly,
         }
-        tables = {name: table for name, table in published.items() if table.exists()}
+        self.unfinished_landings = self.root / "control/unfinished_landings"
+        self.run_log = Journal(self.root / "control/run_log")
+        self.check_log = Journal(self.root / "control/failed_checks")
+        self._watermarks = Journal(self.root / "control/watermark")
+        self._withdrawals = Journal(self.root / "control/withdrawals")
+
+    def create_views(self) -> None:
+        """Name the tables for ``spark.sql``. Each view shows its table as it is now, until this is called again."""
+        tables = {name: table for name, table in self.published.items() if table.exists()}
         tables |= {f"bronze_{feed.name}": table for feed, table in self.bronze.items()}
         for name, table in tables.items():
             table.read().createOrReplaceTempView(name)
 
+    def tables(self) -> list[Table]:
+        """All Silver and Gold tables, the lake's own working ones included."""
+        return [*self.published.values(), self.corrected_codes, self.gold_daily_totals]
+
+    def free_replaced(self) -> None:
+        """Delete the Silver and Gold data that was written through this object and has been replaced since."""
+        for table in self.tables():
+            table.free_replaced()
+
+    def withdrawn_runs(self) -> list[str]:
+        """The landing runs whose transactions and account rows no longer count."""
+        return (self._withdrawals.latest() or {}).get("withdrawn", [])
+
+    def withdraw(self, run_ids: Iterable[str], by_run: str) -> None:
+        """Put landing runs on record as withdrawn. Changes no table."""
+        before = self.withdrawn_runs()
+        if (withdrawn := sorted({*before, *run_ids})) != before:
+            self._withdrawals.append({"withdrawn": withdrawn, "run_id": by_run, "set_at": datetime.now(UTC)})
+
     def codes_in_force(self) -> DataFrame:
         """The code list that new facts are made with: the latest correction, or else the write-once landed one."""
         return self.corrected_codes.read() if self.corrected_codes.exists() else self.bronze[CODES].read()
@@ -57,7 +87,17 @@ class Lake:
         record = self._watermarks.latest()
         return record and date.fromisoformat(record["watermark"])
 
-    def set_watermark(self, load_date: date, run_id: str) -> None:
-        """Move the watermark, keeping its earlier values on record."""
-        if load_date != self.watermark():
-            self._watermarks.append({"watermark": load_date, "run_id": run_id, "set_at": datetime.now(UTC)})
+    def set_watermark(self, load_date: date, run_id: str, redo_until: date | None = None) -> None:
+        """Move the watermark, keeping its earlier values on record. Later dates up to ``redo_until`` fall due again."""
+        if load_date != self.watermark() or redo_until:
+            record = {"watermark": load_date, "redo_until": redo_until or self._redo_until(), "run_id": run_id}
+            self._watermarks.append(record | {"set_at": datetime.now(UTC)})
+
+    def dates_to_redo(self) -> set[date]:
+        """The stored load dates that a reset has made due again and that the watermark has not passed since."""
+        after, until = self.watermark(), self._redo_until()
+        return {day for day in self.silver_transactions.partitions() if after < day <= until} if until else set()
+
+    def _redo_until(self) -> date | None:
+        text = (self._watermarks.latest() or {}).get("redo_until")
+        return text and date.fromisoformat(text)

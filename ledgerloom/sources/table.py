@@ -4,67 +4,98 @@
 
     <table>/_write=<id>/load_date=2025-03-12/part-*.parquet    what one write produced
     <table>/_versions/0000000007.json                          the folders that make up version 7
+    <table>/_batches/<digest>                                  a mark for each batch of an earlier version
+    <table>/manifest.txt                                       the current files, for other engines
 
 A write goes to a new folder that no version names, so readers cannot see it. Adding the next pointer file
 publishes it in one step, together with the name of the batch it came from. A failed write removes its own
-folder. Published files are never changed or deleted, so a reader keeps the version it started on.
+folder. Published files are never changed, so a reader keeps the version it started on until that is freed.
 """
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.operators.joins import broadcast_if_small, join_group_values
 from ledgerloom.operators.layout import clustered_by
-from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.folders import Entry, Folder, OwnFolder
 from ledgerloom.runtime.frames import local_frame
 from ledgerloom.sources.journal import Journal
 
 Partition = date | None
 
+MANIFEST = "manifest.txt"
+SMALL_FILE_BYTES = 32 << 20
+
 _WRITE = "_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_FILES_PER_TARGET = 4
+_APPENDS_PER_COMPACTION = 64
 
 
 @dataclass(frozen=True)
 class Version:
-    """The content of a pointer file. ``write`` names the folder it added, ``folders`` all that it is made of."""
+    """The content of a pointer file. ``write`` names the folder it added, ``folders`` all that it is made of.
+
+    ``batches`` are those that have no mark yet, and ``made_from`` is the writer's note of the state of its inputs.
+    """
 
     number: int = 0
     write: str = ""
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
+    made_from: dict | None = None
+
+    @property
+    def partitions(self) -> set[Partition]:
+        return set(map(_partition_of, self.folders))
 
 
 class Table:
-    """A Parquet table, optionally with one folder per value of a date column.
+    """A Parquet table, optionally with one folder per value of a date column, and with a manifest if ``listed``.
 
     Every write takes an optional ``batch`` name and does nothing if a batch of that name was published before,
     which makes retries and stream restarts safe. Writes add no shuffle: rows that are not yet clustered by the
     date column should pass through :meth:`clustered` first.
     """
 
-    def __init__(self, folder: Folder, partition_by: str | None = None):
+    def __init__(self, folder: Folder, partition_by: str | None = None, listed: bool = False):
         self.folder = folder
         self.partition_by = partition_by
+        self.listed = listed
         self._versions = Journal(folder / "_versions")
+        self._marks = folder / "_batches"
+        self._own_writes: dict[OwnFolder, set[str]] = {}
 
-    def version(self) -> Version:
-        """The published version; number 0 before the first write."""
-        return Version(**(self._versions.latest() or {}))
+    def version(self, number: int | None = None) -> Version:
+        """The published version, or an earlier one; number 0 before the first write."""
+        number = self._versions.last_number() if number is None else number
+        return Version(**self._versions.record(number)) if number else Version()
 
     def exists(self) -> bool:
         return self._versions.last_number() > 0
 
     def has_applied(self, batch: str) -> bool:
-        return batch in self.version().batches
+        return batch in self.version().batches or (self._marks / _mark_of(batch)).exists()
 
     def partitions(self) -> set[Partition]:
         """The dates that have a folder, even an empty one."""
-        return {_partition_of(folder) for folder in self.version().folders}
+        return self.version().partitions
+
+    def folders_by_partition(self) -> dict[Partition, list[str]]:
+        """Each date's folders, oldest first. A table without a date column has them all under None."""
+        folders = defaultdict(list)
+        for folder in self.version().folders:
+            folders[_partition_of(folder)].append(folder)
+        return dict(folders)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The published rows. With ``partitions``, the folders of other dates are not even listed."""
@@ -79,32 +110,88 @@ class Table:
         version = self.version()
         return self._scan(version, [folder for folder in version.folders if folder.startswith(version.write)])
 
+    def read_added_since(self, number: int) -> DataFrame | None:
+        """The rows that the table has gained since that version; None if it has also lost or replaced any."""
+        earlier, version = set(self.version(number).folders), self.version()
+        return self._scan(version, sorted(set(version.folders) - earlier)) if earlier <= set(version.folders) else None
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """The rows shuffled by this table's date column."""
         return clustered_by(rows, self.partition_by)
 
-    def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
+    def overwrite(self, rows: DataFrame, batch: str | None = None, made_from: dict | None = None) -> None:
         """Replace the whole table."""
-        self._publish(rows, batch, keep=lambda folder: False)
+        self._publish(rows, batch, made_from, keep=lambda folder: False)
+
+    def overwrite_partitions(
+        self, rows: DataFrame, partitions: Iterable[Partition], batch: str | None = None, made_from: dict | None = None
+    ) -> None:
+        """Replace the given dates, also those for which ``rows`` has nothing, and leave all others untouched."""
+        replaced = set(partitions)
+        cover = partial(self._cover_exactly, replaced)
+        self._publish(rows, batch, made_from, lambda folder: _partition_of(folder) not in replaced, cover)
 
     def append(self, rows: DataFrame, batch: str | None = None, expire_before: date | None = None) -> None:
-        """Add rows. Stored dates earlier than ``expire_before`` leave the table in the same step."""
+        """Add rows. Stored dates earlier than ``expire_before`` leave the table in the same step.
+
+        Every so often the table is compacted first, so that small batches do not pile up in it or its pointer.
+        """
 
         def keep(folder: str) -> bool:
             return expire_before is None or (_partition_of(folder) or date.max) >= expire_before
 
-        self._publish(rows, batch, keep)
-
-    def overwrite_partitions(self, rows: DataFrame, partitions: Iterable[Partition], batch: str | None = None) -> None:
-        """Replace the given dates, also those for which ``rows`` has nothing, and leave all others untouched."""
-        replaced = set(partitions)
-        self._publish(rows, batch, keep=lambda folder: _partition_of(folder) not in replaced, cover=replaced)
+        if self._versions.last_number() % _APPENDS_PER_COMPACTION == 0:
+            self.compact()
+        self._publish(rows, batch, None, keep)
+
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge small files until no date has more than one file, plus one per ``small_bytes`` of its size.
+
+        Rows are copied as they are and counted per date before the new files replace the old, in one step.
+        Folders of large files are left alone.
+        """
+        day = F.col(self.partition_by) if self.partition_by else F.lit(None).cast("date")
+        while crowded := self._small_folders(small_bytes):
+            version, merged = self.version(), {folder for sizes in crowded.values() for folder in sizes}
+            target = small_bytes * _SMALL_FILES_PER_TARGET
+            plan = [(partition, max(sum(sizes.values()) // target, 1)) for partition, sizes in crowded.items()]
+            files = broadcast_if_small(local_frame(self.folder.spark, plan, "_day date, _files bigint"), len(plan))
+            old = self._scan(version, sorted(merged))
+            origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+            rows = join_group_values(old.withColumns({"_day": day, "_origin": origin}), files, ["_day"])
+            rows = rows.repartition(sum(count for _, count in plan), "_day", F.pmod("_origin", "_files"))
+            recount = partial(self._require_counts, dict(old.groupBy(day).count().collect()), day)
+            self._publish(rows.select(*old.columns), None, version.made_from, lambda kept: kept not in merged, recount)
+
+    def free_replaced(self) -> None:
+        """Delete what was written through this object and has since been replaced. Readers of it must be done.
+
+        Nothing else is ever deleted; see :meth:`superseded_folders` for what earlier processes wrote.
+        """
+        if not self.exists():
+            return
+        version = self.version()
+        self._list_files(version)
+        for write, folders in list(self._own_writes.items()):
+            replaced = folders - set(version.folders)
+            folders -= replaced
+            if folders:
+                write.remove_parts(folder.partition("/")[2] for folder in replaced)
+            else:
+                write.remove()
+                del self._own_writes[write]
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the published version does not use, for a retention job to clear between runs."""
-        writes = [name for name in self.folder.names() if name.startswith(f"{_WRITE}=")]
-        stored = {folder for write in writes for folder in self._data_folders(self.folder / write)}
-        return [(self.folder / folder).path for folder in sorted(stored - set(self.version().folders))]
+        return [(self.folder / folder).path for folder in sorted(self._stored_folders() - set(self.version().folders))]
+
+    def stored_files(self) -> list[tuple[Partition, str, int]]:
+        """The date, path and size of every data file in storage, published or not."""
+        return [
+            (_partition_of(folder), (self.folder / folder / file.name).path, file.size)
+            for folder in sorted(self._stored_folders())
+            for file in self._files_in(folder)
+        ]
 
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         if not version.number:
@@ -117,38 +204,92 @@ class Table:
         return reader.parquet(*((self.folder / folder).path for folder in folders)).select(*columns)
 
     def _publish(
-        self, rows: DataFrame, batch: str | None, keep: Callable[[str], bool], cover: set[Partition] | None = None
+        self,
+        rows: DataFrame,
+        batch: str | None,
+        made_from: dict | None,
+        keep: Callable[[str], bool],
+        inspect: Callable[[Folder], None] = lambda staging: None,
     ) -> None:
         current = self.version()
-        if batch in current.batches:
+        if batch and self.has_applied(batch):
             return
-        with self.folder.attempt(f"{_WRITE}=") as staging:
+        for mark in map(_mark_of, current.batches):
+            if not (self._marks / mark).exists():
+                self._marks.write_text(mark, "")
+        staging = self.folder.unique(f"{_WRITE}=")
+        try:
             rows.write.parquet(staging.path, partitionBy=self.partition_by)
-            if cover is not None:
-                self._cover_exactly(staging, cover)
-            written = self._data_folders(staging)
-        version = Version(
-            number=current.number + 1,
-            write=staging.name,
-            schema=rows.schema.toNullable().jsonValue(),
-            folders=[*filter(keep, current.folders), *written],
-            batches=[*current.batches, batch] if batch else current.batches,
-        )
-        self._versions.append(asdict(version), number=version.number)
-
-    def _cover_exactly(self, staging: Folder, partitions: set[Partition]) -> None:
+            inspect(staging)
+            written, schema = self._data_folders(staging), rows.schema.toNullable().jsonValue()
+            folders = [*filter(keep, current.folders), *written]
+            version = Version(current.number + 1, staging.name, schema, folders, [batch] if batch else [], made_from)
+            self._versions.append(asdict(version), number=version.number)
+        except BaseException:
+            # A store may report a failure for a pointer that it did write.
+            if self.version().write != staging.name:
+                staging.remove()
+            raise
+        self._own_writes[staging] = set(written)
+        self._list_files(version)
+
+    def _list_files(self, version: Version) -> None:
+        """Bring the manifest up to ``version``. Only folders that it does not name yet are listed."""
+        if not self.listed:
+            return
+        old = self.folder.read_text(MANIFEST) if (self.folder / MANIFEST).exists() else None
+        known = defaultdict(list)
+        for folder, _, name in (line.rpartition("/") for line in (old or "").splitlines()):
+            known[folder].append(name)
+        names = {folder: known[folder] or [file.name for file in self._files_in(folder)] for folder in version.folders}
+        new = "".join(f"{folder}/{name}\n" for folder in version.folders for name in sorted(names[folder]))
+        if new != old:
+            self.folder.replace_text(MANIFEST, new)
+
+    def _small_folders(self, small_bytes: int) -> dict[Partition, dict[str, int]]:
+        """For each date with several files in folders of mostly small ones: those folders and their sizes."""
+        crowded = {}
+        for partition, folders in self.folders_by_partition().items():
+            sizes = {folder: [file.size for file in self._files_in(folder)] for folder in folders}
+            small = {folder: files for folder, files in sizes.items() if sum(files) < small_bytes * len(files)}
+            if sum(map(len, small.values())) > 1:
+                crowded[partition] = {folder: sum(files) for folder, files in small.items()}
+        return crowded
+
+    def _require_counts(self, expected: dict[Partition, int], day: Column, staging: Folder) -> None:
+        found = dict(self._scan(self.version(), self._data_folders(staging)).groupBy(day).count().collect())
+        if differing := {str(partition) for partition, _ in found.items() ^ expected.items()}:
+            raise OSError(f"compaction would change the number of rows of {sorted(differing)}")
+
+    def _cover_exactly(self, partitions: set[Partition], staging: Folder) -> None:
         written = {_partition_of(folder) for folder in self._data_folders(staging)}
         if strays := written - partitions:
             raise ValueError(f"rows fall outside the dates being replaced: {sorted(map(str, strays))}")
         for partition in partitions - written:
             (staging / f"{self.partition_by}={partition or _NULL_PARTITION}").create()
 
+    def _stored_folders(self) -> set[str]:
+        writes = [name for name in self.folder.names() if name.startswith(f"{_WRITE}=")]
+        return {folder for write in writes for folder in self._data_folders(self.folder / write)}
+
     def _data_folders(self, write: Folder) -> list[str]:
         if not self.partition_by:
             return [write.name]
         return [f"{write.name}/{name}" for name in write.names() if name.startswith(f"{self.partition_by}=")]
 
+    def _files_in(self, folder: str) -> list[Entry]:
+        return (self.folder / folder).matching("part-*.parquet")
+
+
+def listed_files(manifest: Folder) -> list[str]:
+    """The paths of a table's current Parquet files, from its manifest alone. Its lines are relative to its folder."""
+    return [(manifest.parent / line).path for line in manifest.parent.read_text(manifest.name).splitlines()]
+
 
 def _partition_of(folder: str) -> Partition:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+    value = folder.partition("/")[2].rpartition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
+
+
+def _mark_of(batch: str) -> str:
+    return hashlib.sha256(batch.encode()).hexdigest()

@@ -19,13 +19,14 @@ from ledgerloom.streaming.job import StreamJob, batch_name
 class AccountChanges(StreamJob):
     """Appends new accounts, status changes and limit changes to ``changes``.
 
-    Batches must hold whole file dates. The job remembers each account's last status and limit, and passes over
-    a late snapshot that is older than those, since the changes since then have been published.
+    Batches must hold whole file dates. The job remembers each account's last status and limit. A late snapshot
+    that is not newer than those goes to ``passed_over``, since the changes since then have been published.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.changes = Table(folder / "changes")
+        self.passed_over = Table(folder / "passed_over")
         self._known = Table(folder / "known")
 
     def process(self, rows: DataFrame, number: int) -> None:
@@ -45,6 +46,7 @@ class AccountChanges(StreamJob):
         with self.folder.scratch() as scratch:
             timeline = materialize(timeline, scratch)
             self.changes.append(_describe_changes(timeline.where(is_news)), batch_name(number))
+            self.passed_over.append(timeline.where(F.col("arrived") & ~is_news).select(*columns), batch_name(number))
             self._known.overwrite(timeline.where("is_last").select(*columns), batch_name(number))
 
 

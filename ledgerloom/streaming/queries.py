@@ -7,7 +7,7 @@ table that the job has stored by the end.
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.dataset import Dataset
-from ledgerloom.feeds import LOAD_DATE, TRANSACTIONS, identify
+from ledgerloom.feeds import LOAD_DATE, TRANSACTIONS
 from ledgerloom.models.gold import DAILY_COLUMNS, with_type_counts_as_text
 from ledgerloom.models.silver import FACT_COLUMNS
 from ledgerloom.models.snapshots import amounts_only
@@ -19,13 +19,15 @@ from ledgerloom.streaming.replay import in_instalments, replay_into, replaying
 from ledgerloom.streaming.transactions import FirstDeliveries, LimitAlerts
 
 
-def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the inbox's transaction files as they appear in a drop folder in the order of their delivery."""
+def stream_bronze_landing(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Land the inbox's transaction files as they appear in a drop folder in the order of their delivery.
+
+    Refused files and stray names are reported in the run log of the lake, by default a new one in the shared folder.
+    """
     inbox, folder = Dataset(spark, data_dir).inbox, new_workspace(spark, "bronze-stream")
-    names = list(filter(identify, inbox.file_names))
-    waiting = inbox.export(folder / "waiting", names)
-    job = BronzeLanding(Lake(spark, (folder / "lake").path), folder / "drop", [TRANSACTIONS])
-    for instalment in in_instalments(names):
+    waiting = inbox.export(folder / "waiting", inbox.file_names)
+    job = BronzeLanding(Lake(spark, lake_dir or (folder / "lake").path), folder / "drop", [TRANSACTIONS])
+    for instalment in in_instalments([name for name in inbox.file_names if name in waiting]):
         waiting.hand_over(instalment, job.drop_folder)
         job.catch_up(job.arrivals())
     return job.lake.bronze[TRANSACTIONS].read().drop("_ingested_at", "_run_id")
@@ -74,7 +76,7 @@ def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job = LimitAlerts(new_workspace(spark, "limit-alerts"), data.codes, materialize(amounts_only(data.history)))
     replay_into(job, data.transactions)
-    return job.alerts.read()
+    return job.read()
 
 
 def stream_balance_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:

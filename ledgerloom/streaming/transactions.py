@@ -13,7 +13,7 @@ from ledgerloom.functions.periods import day_literal, month_start
 from ledgerloom.models.postings import purchases
 from ledgerloom.models.silver import transaction_facts
 from ledgerloom.models.snapshots import with_account_state
-from ledgerloom.operators.joins import join_group_values
+from ledgerloom.operators.joins import among, join_group_values
 from ledgerloom.operators.ordered import running_total, top_rows
 from ledgerloom.runtime.folders import Folder
 from ledgerloom.runtime.frames import distinct_dates
@@ -76,7 +76,8 @@ class LimitAlerts(StreamJob):
     """Appends one row to ``alerts`` when an account's purchases of a day first pass ``limit_share`` of its limit.
 
     Batches must hold whole load dates, ascending. Each batch appends its spend per account and day to the job's
-    memory, and later ones read back only the months that their own purchases are dated in.
+    memory. Later ones read back only the months that their own purchases are dated in, and keep of those, and of the
+    history, only their own accounts.
     """
 
     def __init__(self, folder: Folder, codes: DataFrame, history: DataFrame, limit_share: Decimal = _QUARTER):
@@ -84,7 +85,7 @@ class LimitAlerts(StreamJob):
         self.codes = codes
         self.history = history
         self.limit_share = limit_share
-        self.alerts = Table(folder / "alerts")
+        self.alerts = Table(folder / "alerts", partition_by="month")
         self._spent = Table(folder / "spent", partition_by="month")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -98,9 +99,14 @@ class LimitAlerts(StreamJob):
             )
             days = materialize(days, scratch)
             at_risk = materialize(join_group_values(rows, self._days_at_risk(days), _ACCOUNT_DAY), scratch)
-            self.alerts.append(_first_crossings(at_risk), batch_name(number))
+            alerts = _first_crossings(at_risk).withColumn("month", month_start("transaction_date"))
+            self.alerts.append(self.alerts.clustered(alerts), batch_name(number))
             self._spent.append(self._spent.clustered(days.drop("greatest_rise")), batch_name(number))
 
+    def read(self) -> DataFrame:
+        """All alerts so far."""
+        return self.alerts.read().drop("month")
+
     def _days_at_risk(self, days: DataFrame) -> DataFrame:
         """The batch's account-days without an alert on which some order of its purchases would raise one.
 
@@ -108,18 +114,21 @@ class LimitAlerts(StreamJob):
         """
         totals = days.select(*_ACCOUNT_DAY, "greatest_rise", F.lit(0).alias("spent"))
         if self._spent.exists():
+            months = distinct_dates(days, "month")
+            alerted = self.alerts.read(months).select(*_ACCOUNT_DAY, F.lit(True).alias("alerted"))
+            earlier = self._spent.read(months).unionByName(alerted, allowMissingColumns=True)
             totals = (
-                totals.unionByName(self._spent.read(distinct_dates(days, "month")), allowMissingColumns=True)
+                totals.unionByName(among(earlier, days.select(*_ACCOUNT_DAY)), allowMissingColumns=True)
                 .groupBy(*_ACCOUNT_DAY)
-                .agg(F.max("greatest_rise").alias("greatest_rise"), F.sum("spent").alias("spent"))
-                .where(F.col("greatest_rise").isNotNull())
+                .agg(F.sum("spent").alias("spent"), *(F.max(name).alias(name) for name in ("greatest_rise", "alerted")))
+                .where(F.col("alerted").isNull())
             )
-        at_risk = (
-            with_account_state(totals, self.history, F.col("transaction_date"), ["limit"])
+        history = among(self.history, days.select("account_id"))
+        return (
+            with_account_state(totals, history, F.col("transaction_date"), ["limit"])
             .withColumn("threshold", F.floor(F.col("limit") * self.limit_share, 4))
             .where((F.col("limit") > 0) & (F.col("spent") + F.col("greatest_rise") > F.col("threshold")))
         )
-        return at_risk.join(self.alerts.read(), list(_ACCOUNT_DAY), "anti") if self.alerts.exists() else at_risk
 
 
 def _first_crossings(at_risk: DataFrame) -> DataFrame:

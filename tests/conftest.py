@@ -1,6 +1,8 @@
 """A shared Spark session, and the folders of tables that the queries are tested on."""
 
 import os
+import uuid
+from types import SimpleNamespace
 
 import pytest
 
@@ -48,6 +50,30 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def records_moved(spark):
+    """Runs an action and returns how many records its tasks read from files, and how many they shuffled."""
+    context = spark.sparkContext
+
+    def measure(action):
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+        return SimpleNamespace(
+            read=sum(stage.inputRecords() for stage in stages),
+            shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+        )
+
+    return measure
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -27,6 +27,9 @@ SCHEMAS = {
     "fraud_reviews": pa.schema(
         {"review_id": pa.int64(), "transaction_id": pa.string(), "reviewed_at": _MOMENT, "is_fraud": pa.bool_()}
     ),
+    "bronze_receipts": pa.schema(
+        {"receipt_id": pa.int64(), "feed": pa.string(), "source_file": pa.string(), "rows_written": pa.int64()}
+    ),
 }
 
 CODE_LIST = [
@@ -211,7 +214,8 @@ def awkward_tables(seed=7):
             daily(TRANSACTIONS, 13, 'open,"quote', 'next,"quoted, field"'),
             daily(ACCOUNTS, 13),
             daily(TRANSACTIONS, 19, columns=("Extra.Column", *reversed(TRANSACTIONS.columns), "extra.column")),
-            daily(TRANSACTIONS, 15, 'inch,a,2025-03-15,1,PUR,12" pizza,'),
+            daily(TRANSACTIONS, 15, 'inch,a,2025-03-15,1,PUR,12" pizza,', 'ltd,a,,1,PUR,"two\nlines" Ltd,ATM\r', "\r"),
+            daily(TRANSACTIONS, 16, 'open,a,,1,PUR,"Shop', "swallowed,a,,1,PUR,,", 'closing,a,,1,PUR,Pizza 12"'),
             daily(ACCOUNTS, 15, columns=ACCOUNTS.columns[:5]),
             daily(TRANSACTIONS, 18),
             daily(ACCOUNTS, 20, columns=(*ACCOUNTS.columns, "_run_id")),
@@ -226,12 +230,18 @@ def awkward_tables(seed=7):
     texts = [(name, text) for name, lines in inbox.items() for text in lines[1:]] + [("accounts_2025-03-14.csv", "x")]
     records = [(3 * number, name, text) for number, (name, text) in enumerate(texts)]
     chance.shuffle(records)
+    late = ("transactions_2025-03-18.csv", "accounts_2025-03-15.csv", "transactions_2025-03-25.csv")
+    delivered = {name: LANDED_AT + timedelta(number + 100 * (name in late)) for number, name in enumerate(inbox)}
+    pieces = {files[1]: [13], files[2]: [6, 6, 1], files[3]: [7, 7], files[4]: [12], files[5]: [13, None]}
+    pieces |= {"gone.csv": [5], "header_only.csv": [0, 0], files[6].upper(): [13]}
+    receipts = [("accounts", name, rows) for name, counts in pieces.items() for rows in counts]
     moments = [LANDED_AT + timedelta(days) for days in (0, 20, 80)]
     return {
         "bronze_transactions": landed,
         "bronze_accounts": listed,
         "bronze_transaction_codes": _code_rows([*CODE_LIST, *_ODD_CODES]),
-        "inbox_files": [(name, lines[0], LANDED_AT + timedelta(n)) for n, (name, lines) in enumerate(inbox.items())],
+        "inbox_files": [(name, lines[0], delivered[name]) for name, lines in inbox.items()],
+        "bronze_receipts": [(n, *receipt) for n, receipt in enumerate([*receipts, ("transactions", files[1], 13)])],
         "inbox_records": records,
         "fraud_reviews": [
             (number, pick([f"t{chance.randrange(12)}"] * 5 + ["", None]), pick(moments), pick([True, False, None]))

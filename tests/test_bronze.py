@@ -11,6 +11,7 @@ from ledgerloom.plans.run import Run, run_log
 from ledgerloom.quality.checks import CheckFailed
 from ledgerloom.sources.bronze_table import stored_names
 from ledgerloom.sources.csv_files import CsvScan
+from ledgerloom.sources.lake import Lake
 from tests import made_up
 from tests.compare import rows_of
 
@@ -85,3 +86,27 @@ def test_awkward_header_names_are_all_kept_apart(lake, folder):
 )
 def test_only_exact_names_with_a_real_day_belong_to_a_feed(name):
     assert identify(name) is None
+
+
+def test_a_half_copied_date_is_invisible_and_is_landed_again(spark, folder, monkeypatch):
+    lake = Lake(spark, (folder / "lake").path, atomic_renames=False)
+    table, complete = lake.bronze[TRANSACTIONS], TRANSACTIONS.file_name(date(2025, 1, 5))
+    source = made_up.drop_folder(folder / "drop", {complete: "amount\n1\n", FILE: "amount\n2\n3\n"})
+
+    def die_before_the_receipt(file, target):
+        if target.path.endswith(f"{DAY}/_receipt.json"):
+            raise OSError("power cut")
+        file.move_to(target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(table, "put_in_place", die_before_the_receipt)
+        bronze.land_files(lake, source, source.names(), Run("first"))
+    assert table.folder_of(DAY).matching("*.parquet") and table.unfinished_dates() == [DAY]
+    assert rows_of(table.read(), "amount") == [("1",)] and not table.already_landed([FILE])
+
+    for run_id, outcome in (("second", "LANDED"), ("third", "ALREADY_LANDED")):
+        landings = bronze.land_files(lake, source, source.names(), Run(run_id))
+        assert [landing.outcome for landing in landings] == ["ALREADY_LANDED", outcome]
+    everything_in_place = spark.read.parquet(table.folder.path)
+    assert rows_of(everything_in_place, "amount", "_run_id") == [("1", "first"), ("2", "second"), ("3", "second")]
+    assert table.unfinished_dates() == [] and lake.unfinished_landings.matching("*/*.parquet")

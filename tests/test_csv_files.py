@@ -103,3 +103,25 @@ def test_a_folder_of_parts_reads_as_one_file(folder):
 def test_a_folder_without_parts_is_malformed(folder):
     (folder / "parts.csv").create()
     assert read_all(DropFolder(folder)) == ({"parts.csv": CsvProfile(malformed=True)}, {})
+
+
+def test_a_control_count_settles_what_the_bytes_cannot(folder):
+    texts = {"swallowing": '1,"Shop\n2,x\n3,Pizza 12"\n', "suffixed": '1,"two\nlines" Ltd\n2\n3\n', "garbled": "1\n"}
+    files = {f"{name}.csv": f"a,b\n{text}" for name, text in texts.items()}
+    counts = {"_swallowing.csv.count": "3\n", "_suffixed.csv.count": "3", "_garbled.csv.count": "one"}
+    _, records = read_all(made_up.drop_folder(folder, files | counts))
+    assert records == {"suffixed.csv": [(1, "1", "two\nlines Ltd", ""), (2, "2", "", ""), (3, "3", "", "")]}
+
+
+def test_a_carriage_return_is_text_unless_the_header_ends_in_one(folder, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "9", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    body = "1,x\r\n\r\n2,y\r\n"
+    files = {"unix.csv": f"a,b\n{body}", "windows.csv": f"\r\na,b\r\n{body}"}
+    _, records = read_all(made_up.drop_folder(folder, files))
+    assert records["unix.csv"] == [(1, "1", "x\r", ""), (2, "\r", "", ""), (3, "2", "y\r", "")]
+    assert records["windows.csv"] == [(1, "1", "x", ""), (2, "2", "y", "")]
+
+
+def test_records_of_one_line_are_never_shuffled(folder, records_moved):
+    source = made_up.drop_folder(folder, {"file.csv": 'a,b\n1,"two\nlines"\n' + '2,"quoted, once"\n3,plain\n' * 15_000})
+    assert records_moved(lambda: read_all(source)).shuffled < 50

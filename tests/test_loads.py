@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from ledgerloom import cli
 from ledgerloom.feeds import ACCOUNTS, CODES, TRANSACTIONS
 from ledgerloom.models.gold import DAILY_COLUMNS, PERIOD_COLUMNS, WEEKLY_COLUMNS
-from ledgerloom.plans import gold, loads, silver
+from ledgerloom.plans import bronze, gold, loads, silver
 from ledgerloom.plans.run import Run, failed_checks, run_log
 from ledgerloom.quality.checks import CheckFailed, signed_amount_report
+from ledgerloom.quality.receipts import audit_lake
+from ledgerloom.runtime.frames import local_frame
 from ledgerloom.sources.lake import Lake
 from tests import made_up
 from tests.compare import rows_of
@@ -111,7 +113,7 @@ def test_a_backfill_fills_every_layer_and_reports_what_it_missed(lake, source):
 def test_nightly_loads_give_the_same_marts_and_survive_a_failure(lake, source, monkeypatch):
     assert loads.load_next_date(lake, source, lenient("sunday")) == SUNDAY
     with monkeypatch.context() as patch:
-        patch.setattr(lake.gold_weekly, "overwrite", lambda *_: 1 / 0)
+        patch.setattr(lake.gold_weekly, "overwrite_partitions", lambda *_, **__: 1 / 0)
         with pytest.raises(gold.PublishFailed):
             loads.load_next_date(lake, source, lenient("failing"))
     assert lake.watermark() == SUNDAY
@@ -124,7 +126,7 @@ def test_nightly_loads_give_the_same_marts_and_survive_a_failure(lake, source, m
 
 
 def test_a_long_range_keeps_the_files_landed_before_a_failure(lake, source, monkeypatch):
-    monkeypatch.setattr(loads, "_BYTES_PER_LANDING", 1)
+    monkeypatch.setattr(bronze, "_BYTES_PER_LANDING", 1)
     monkeypatch.setattr(lake.bronze[ACCOUNTS], "already_landed", lambda names: {1 / 0 for _ in names})
     with pytest.raises(ZeroDivisionError):
         loads.land_range(lake, source, SUNDAY, MONDAY, lenient())
@@ -159,13 +161,16 @@ def test_a_code_list_that_comes_late_reaches_the_facts_stored_without_it(lake, s
     assert_marts_as_worked_out(lake)
 
 
-def test_a_half_copied_bronze_folder_never_reaches_silver(lake, source):
+def test_a_damaged_bronze_folder_never_reaches_silver(lake, source):
     loads.land_range(lake, source, SUNDAY, SUNDAY, lenient("stopped"))
     for part in Path(lake.bronze[TRANSACTIONS].folder_of(SUNDAY).path).glob("*.parquet"):
         part.unlink()
     with pytest.raises(CheckFailed, match="0 stored, 5 read"):
         loads.catch_up_silver(lake, SUNDAY, SUNDAY, lenient())
     assert not lake.silver_transactions.exists()
+    assert rows_of(audit_lake(lake), "status") == [("LOST",), ("OK",), ("OK",)]
+    with pytest.raises(CheckFailed, match="^transactions_2024-01-07.csv.*0 stored, 5 read"):
+        cli.main(["audit", "--lake", lake.root.path])
 
 
 def test_a_strict_nightly_load_does_not_pass_over_a_malformed_file(lake, folder):
@@ -238,3 +243,85 @@ def test_the_command_line_backfills_and_replays_with_a_corrected_code_list(lake,
     assert rows_of(newly_known, "load_date", "_signed_amount") == [(SUNDAY, None), (MONDAY, -1.0)]
     assert table_files(lake, "bronze") == bronze_files
     assert ("ZZZ",) in rows_of(lake.codes_in_force(), "transaction_code")
+
+
+def test_a_nightly_load_reads_no_older_facts_and_rewrites_no_other_month(lake, folder):
+    old_row = "old,acc1,2023-11-15,1,PUR,Shop,\n"
+    late_rows = feed_text(TRANSACTIONS, "late,acc1,2024-01-03,20,PUR,Shop,")
+    files = FILES | {TRANSACTIONS.file_name(SUNDAY): FILES[TRANSACTIONS.file_name(SUNDAY)] + old_row}
+    source = made_up.drop_folder(folder / "drop", files | {TRANSACTIONS.file_name(MONDAY): late_rows})
+    loads.load_next_date(lake, source, lenient())
+    november = lake.gold_weekly.read([date(2023, 11, 1)]).inputFiles()
+    for _, path, _ in lake.silver_transactions.stored_files():
+        Path(path).write_text("overwritten so that any read of it fails")
+
+    assert loads.load_next_date(lake, source, lenient()) == MONDAY
+    assert rows_of(lake.gold_daily.read(), "total_transactions") == [(1,), (1,), (4,)]
+    assert ("acc1", *FIRST_WEEK, 3, -20.0, 25.0, 0.0, 0.0, 150.0) in rows_of(lake.gold_weekly.read(), *WEEKLY_COLUMNS)
+    assert lake.gold_weekly.read([date(2023, 11, 1)]).inputFiles() == november
+
+    with pytest.raises(gold.PublishFailed):
+        gold.rebuild_marts(lake, lenient())
+    (failure,) = run_log(lake).where("status = 'FAILED'").collect()
+    assert "Caused by" in failure.error_message
+
+
+@pytest.mark.parametrize("group_bytes", [1, 1 << 40])
+def test_a_strict_backfill_lands_the_same_files_at_any_group_size(lake, folder, monkeypatch, group_bytes):
+    monkeypatch.setattr(bronze, "_BYTES_PER_LANDING", group_bytes)
+    files = {TRANSACTIONS.file_name(SUNDAY): 'amount\n"1\n', TRANSACTIONS.file_name(MONDAY): "amount\n1\n"}
+    with pytest.raises(CheckFailed, match="MALFORMED"):
+        loads.backfill(lake, made_up.drop_folder(folder / "drop", files), SUNDAY, MONDAY, Run())
+    assert lake.bronze[TRANSACTIONS].landed_dates() == [MONDAY]
+
+
+def test_a_corrected_side_reaches_the_lookup_and_unblocks_strict_loads(spark, lake, folder):
+    def code_list(side):
+        return local_frame(spark, [("PUR", "", side, "PURCHASE", "true")], " string, ".join(CODES.columns) + " string")
+
+    files = {TRANSACTIONS.file_name(day): feed_text(TRANSACTIONS, f"t,a,{day},1,PUR,,") for day in (SUNDAY, MONDAY)}
+    files[CODES.file_name()] = feed_text(CODES, "PUR,,dr,PURCHASE,true")
+    source = made_up.drop_folder(folder / "drop", files)
+    with pytest.raises(CheckFailed, match="invalid side"):
+        loads.load_next_date(lake, source, Run())
+    assert loads.replay(lake, Run("fix"), code_list("DR")) == [SUNDAY]
+    assert rows_of(lake.silver_codes.read(), "debit_credit_indicator", "_run_id") == [("DR", "fix")]
+    assert loads.load_next_date(lake, source, Run()) == MONDAY
+
+    assert loads.replay(lake, Run(), code_list("CR")) == []
+    loads.reset_watermark(lake, SUNDAY, Run(), confirm=True)
+    assert loads.load_next_date(lake, made_up.drop_folder(folder / "emptied", {}), Run()) == MONDAY
+    assert rows_of(lake.gold_daily.read(), "transaction_date", "total_signed_amount") == [(SUNDAY, -1), (MONDAY, 1)]
+
+
+def test_late_files_are_caught_up_once_and_leave_the_watermark(lake, source, folder):
+    punctual = {name: text for name, text in FILES.items() if str(SUNDAY) not in name}
+    loads.load_next_date(lake, made_up.drop_folder(folder / "punctual", punctual), lenient())
+    monday_files = lake.silver_transactions.read([MONDAY]).inputFiles()
+    source = made_up.drop_folder(source.folder, {"transactions_2024-01-09.csv": "amount\n1\n"})
+    for _ in range(2):
+        with pytest.raises(CheckFailed, match="^2024-01-07: 1 row[^;]*$"):
+            loads.catch_up_late_files(lake, source, Run())
+
+    landings = loads.catch_up_late_files(lake, source, lenient())
+    assert [outcome for _, outcome, _ in landings] == ["ALREADY_LANDED"] * 4
+    assert_marts_as_worked_out(lake)
+    assert lake.silver_transactions.read([MONDAY]).inputFiles() == monday_files
+    finished = table_files(lake, "bronze", "silver", "gold")
+    cli.main(["catch-up", "--lake", lake.root.path, "--source", source.folder.path])
+    assert table_files(lake, "bronze", "silver", "gold") == finished
+
+
+def test_a_withdrawn_run_stays_out_of_later_rebuilds(lake, source):
+    for run_id in ("good", "bad"):
+        loads.load_next_date(lake, source, lenient(run_id))
+    bronze_files, sunday_files = table_files(lake, "bronze"), lake.silver_transactions.read([SUNDAY]).inputFiles()
+    assert loads.withdraw_runs(lake, ["bad", "GOOD"], lenient()) == [MONDAY]
+    assert rows_of(lake.gold_weekly.read(), *WEEKLY_COLUMNS) == [WEEKLY[0], WEEKLY[3]]
+    assert lake.silver_transactions.read([SUNDAY]).inputFiles() == sunday_files
+
+    finished = table_files(lake, "silver", "gold", "control")
+    cli.main(["withdraw", "--lake", lake.root.path, "bad"])
+    assert table_files(lake, "silver", "gold", "control") == finished
+    assert (silver.store_facts(lake, Run()), silver.store_accounts(lake, Run())) == (5, 1)
+    assert table_files(lake, "bronze") == bronze_files

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerloom.plans.merges import CurrentAccounts, DailySummary, LatestTransactions, WeeklySummary
+from ledgerloom.runtime.workspace import materialize
 from tests import made_up
 from tests.compare import rows_of
 from tests.made_up import day
@@ -29,7 +30,8 @@ def test_the_weekly_merge_rewrites_only_the_weeks_it_can_affect(spark, folder):
     for _ in range(2):
         summary.merge(facts("2025-01-20", "bad"), history, "late", new_snapshots_from=day("2025-01-19"))
 
-    assert rows_of(summary.read_changes(), "week_start_date", "total_purchases", "closing_balance", "change") == [
+    changes = summary.read_changes("late")
+    assert rows_of(changes, "week_start_date", "total_purchases", "closing_balance", "change") == [
         (None, 2, None, "UPDATED"),
         (day("2025-01-06"), 1, 1.0, "KEPT"),
         (day("2025-01-13"), 1, None, "UPDATED"),
@@ -64,4 +66,21 @@ def test_the_last_delivery_wins_in_any_order(spark, folder, order):
         ("y", 10.0, day("2025-02-03"), 1, False),
     ]
     assert latest.unidentified.read().count() == 2
-    assert not any("2025-02-03" in path for path in latest.table.superseded_folders())
+    assert latest.table.stored.superseded_folders() == []
+
+
+def test_a_batch_of_one_account_shuffles_and_writes_nothing_of_the_others(spark, folder, records_moved):
+    everyone = [{"account_id": f"account {number}", "current_balance": "1"} for number in range(500)]
+    summary, history = WeeklySummary(folder), materialize(made_up.history(spark, *everyone))
+    summary.merge(made_up.facts(spark, *everyone), history, "start")
+    batch = made_up.facts(spark, everyone[0], everyone[0] | {"transaction_date": "2025-01-13"})
+    assert records_moved(lambda: summary.merge(batch, history, "small")).shuffled < 30
+    assert summary.mart.stored.read_last_write().count() == 2 and summary.read().count() == 501
+
+
+def test_a_redelivery_shuffles_and_writes_only_its_own_id(spark, folder, records_moved):
+    latest = LatestTransactions(folder)
+    latest.merge(made_up.transactions(spark, *[{}] * 500), "start")
+    again = made_up.transactions(spark, {"amount": "11", "loaded": "2025-01-07"})
+    assert records_moved(lambda: latest.merge(again, "small")).shuffled < 30
+    assert rows_of(latest.table.stored.read_last_write(), "transaction_id", "amount", "deliveries") == [("t1", 11.0, 2)]

@@ -5,14 +5,17 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.runtime.frames import local_frame
 from ledgerloom.runtime.session import run_concurrently
 from ledgerloom.runtime.workspace import materialize, shared_folder
+from ledgerloom.sources import table as tables
 from ledgerloom.sources.journal import Journal
-from ledgerloom.sources.table import Table
+from ledgerloom.sources.keyed_table import KeyedTable
+from ledgerloom.sources.table import MANIFEST, Table, listed_files
 from tests.compare import rows_of
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -105,3 +108,90 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("pointer_written", [False, True])
+def test_a_failed_pointer_write_leaves_no_staging_and_loses_no_version(table, frame, monkeypatch, pointer_written):
+    append = Journal.append
+
+    def fail(*arguments, **options):
+        if pointer_written:
+            append(*arguments, **options)
+        raise OSError("store unreachable")
+
+    monkeypatch.setattr(Journal, "append", fail)
+    with pytest.raises(OSError, match="unreachable"):
+        table.append(frame((MONDAY, 9)))
+    assert table.superseded_folders() == [] and table.read().count() == 3 + pointer_written
+
+
+def test_another_engine_finds_the_current_files_in_the_manifest(folder, frame):
+    def values():
+        return sorted(duckdb.read_parquet(listed_files(folder / MANIFEST)).select("value").fetchall())
+
+    table = Table(folder, "day", listed=True)
+    table.overwrite(frame((MONDAY, 1), (TUESDAY, 2)))
+    assert values() == [(1,), (2,)]
+    table.overwrite_partitions(frame((MONDAY, 9)), [MONDAY])
+    assert values() == [(2,), (9,)]
+
+
+def test_freeing_deletes_only_replaced_data_that_the_same_object_wrote(table, frame):
+    frame((MONDAY, 0)).write.partitionBy("day").parquet((table.folder / "_write=foreign").path)
+    later_process = Table(table.folder, "day")
+    later_process.overwrite_partitions(frame((MONDAY, 7), (None, 8)), [MONDAY, None])
+    later_process.overwrite_partitions(frame((MONDAY, 9)), [MONDAY])
+    assert len(table.superseded_folders()) == 4
+
+    for owner, left in ((later_process, 3), (later_process, 3), (table, 1)):
+        owner.free_replaced()
+        assert len(table.superseded_folders()) == left
+    assert "foreign" in table.superseded_folders()[0]
+    assert rows_of(table.read(), "value") == [(2,), (8,), (9,)]
+
+
+def test_compaction_keeps_every_row_and_batch_and_then_rests(table, frame):
+    table.append(frame((MONDAY, 1), (MONDAY, 1), (None, 4)), "repeats")
+    rows, tuesday_files = rows_of(table.read()), table.read([TUESDAY]).inputFiles()
+    for _ in range(2):
+        table.compact()
+        table.append(frame((MONDAY, 1)), "repeats")
+    table.free_replaced()
+    assert rows_of(table.read()) == rows and table.version().number == 3
+    assert len(table.stored_files()) == 3 and table.read([TUESDAY]).inputFiles() == tuesday_files
+
+
+def test_a_large_date_is_compacted_into_several_files(spark, folder):
+    table = Table(folder)
+    table.append(spark.range(0, 40_000, numPartitions=40).select(F.xxhash64("id").alias("value")))
+    table.compact(small_bytes=16_000)
+    sizes = [Path(path.removeprefix("file:")).stat().st_size for path in table.read().inputFiles()]
+    assert 1 < len(sizes) <= 1 + sum(sizes) // 16_000 and table.read().distinct().count() == 40_000
+
+
+def test_a_compaction_that_loses_rows_is_not_published(table, frame, monkeypatch):
+    table.append(frame((MONDAY, 5)))
+    join = tables.join_group_values
+    monkeypatch.setattr(tables, "join_group_values", lambda *arguments: join(*arguments).where("value <> 5"))
+    with pytest.raises(OSError, match="2025-01-06"):
+        table.compact()
+    assert table.read().count() == 4 and table.superseded_folders() == []
+
+
+def test_the_pointer_does_not_grow_with_the_number_of_batches(folder, frame, monkeypatch):
+    monkeypatch.setattr(tables, "_APPENDS_PER_COMPACTION", 4)
+    table = Table(folder)
+    for number in range(14):
+        table.append(frame((MONDAY, number)), f"batch-{number}")
+        assert len(table.version().folders) <= 4 and len(table.version().batches) == 1
+    assert all(table.has_applied(f"batch-{number}") for number in range(14)) and table.read().count() == 14
+
+
+def test_a_keyed_table_shows_the_latest_row_before_and_after_folding(folder, spark):
+    table = KeyedTable(folder, ["key"], "day")
+    for batch, rows in enumerate(([(None, MONDAY, 1), ("a", MONDAY, 2), ("b", None, 3)], [(None, MONDAY, 9)])):
+        table.upsert(local_frame(spark, rows, "key string, day date, value int"), str(batch))
+    for stored_rows in (4, 3):
+        assert rows_of(table.read(), "key", "value") == [(None, 9), ("a", 2), ("b", 3)]
+        assert table.stored.read().count() == stored_rows
+        table.fold()

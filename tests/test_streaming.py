@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.feeds import ACCOUNTS, TRANSACTIONS
 from ledgerloom.plans.bronze import load_transactions
 from ledgerloom.plans.run import Run, run_log
+from ledgerloom.runtime.workspace import materialize
 from ledgerloom.sources.journal import Journal
 from ledgerloom.streaming.accounts import AccountChanges, BalanceConfirmations
 from ledgerloom.streaming.layers import BronzeLanding, DailyMart, SilverFacts, WeeklyMart
+from ledgerloom.streaming.queries import stream_bronze_landing
 from ledgerloom.streaming.transactions import FirstDeliveries, LimitAlerts
 from tests import made_up
 from tests.compare import rows_of
@@ -129,6 +131,7 @@ def test_account_changes_compare_with_snapshots_of_earlier_batches(folder, accou
         (day("2025-06-02"), "STATUS", 100.0),
         (day("2025-06-03"), "BOTH", 100.0),
     ]
+    assert rows_of(job.passed_over.read(), "snapshot_date", "account_status") == [(day("2024-12-01"), "CLOSED")]
 
 
 def test_an_id_is_remembered_for_thirty_days_after_its_last_delivery(folder, transactions, crash_and_recover):
@@ -156,7 +159,7 @@ def test_one_alert_is_raised_in_the_batch_that_passes_the_threshold(spark, folde
     late = ({"transaction_id": name, "amount": amount, "loaded": "2025-03-01"} for name, amount in amounts.items())
     crash_and_recover(job, transactions.add(*late))
     job.catch_up(transactions.add({"amount": "500", "loaded": "2025-03-02"}))
-    assert rows_of(job.alerts.read()) == [("a", day("2025-01-06"), "over", day("2025-03-01"), 26, 100)]
+    assert rows_of(job.read()) == [("a", day("2025-01-06"), "over", day("2025-03-01"), 26, 100)]
 
 
 @pytest.mark.parametrize("ahead", ["transactions", "accounts"])
@@ -180,3 +183,19 @@ def test_confirmations_wait_only_while_a_match_is_possible(folder, transactions,
     assert rows_of(job.read()) == [*settled, ("a", day("2025-01-19"), 1, None, None)]
     still_held = rows_of(job.waiting.read(), "account_id", "load_date")
     assert still_held == [("a", day("2025-01-19")), ("other", day("2025-01-20"))]
+
+
+def test_an_alert_batch_shuffles_nothing_of_other_accounts(spark, folder, records_moved):
+    everyone = [{"account_id": f"account {number}", "amount": str(20 + number)} for number in range(500)]
+    job = LimitAlerts(folder, made_up.codes(spark), materialize(made_up.history(spark, *everyone)))
+    job.process(job.prepare(made_up.transactions(spark, *everyone)), 0)
+    batch = job.prepare(made_up.transactions(spark, everyone[0] | {"loaded": "2025-01-07"}))
+    assert records_moved(lambda: job.process(batch, 1)).shuffled < 30
+    assert rows_of(job.alerts.read_last_write(), "account_id", "spend_so_far") == [("account 0", 40)]
+
+
+def test_the_landing_stream_reports_stray_names(spark, lake, tmp_path):
+    stray = "transactions_2025-01-06.csv.bak"
+    tables = made_up.write_tables(tmp_path / "tables", {"inbox_files": [(stray, "amount", made_up.LANDED_AT)]})
+    assert stream_bronze_landing(spark, tables, lake.root.path).count() == 0
+    assert rows_of(run_log(lake), "model", "status") == [(stray, "IGNORED")]
