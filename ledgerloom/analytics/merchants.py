@@ -34,16 +34,15 @@ def weekly_leaders(facts: DataFrame, places: int = 10) -> DataFrame:
     )
     key = ["week_start_date", "merchant_name"]
     week_totals = totals.groupBy("week_start_date").agg(F.sum(spend).alias("week_spend"))
-    most_leaders = places * week_totals.count()
     leaders = top_rows(totals, ["week_start_date"], [spend.desc(), name], places, "spend_rank")
 
     sought = leaders.select(F.date_sub(week, 7).alias("week_start_date"), name)
-    earlier = totals.join(broadcast_if_small(sought, most_leaders), key).select(
+    earlier = totals.join(broadcast_if_small(sought), key).select(
         week, name.alias("leader"), spend.alias("leader_spend")
     )
     no_worse = (spend > F.col("leader_spend")) | ((spend == F.col("leader_spend")) & (name <= F.col("leader")))
     earlier_ranks = (
-        totals.join(broadcast_if_small(earlier, most_leaders), "week_start_date")
+        totals.join(broadcast_if_small(earlier), "week_start_date")
         .where(no_worse)
         .groupBy(F.date_add(week, 7).alias("week_start_date"), F.col("leader").alias("merchant_name"))
         .agg(F.count("*").cast("int").alias("previous_rank"))

@@ -13,6 +13,7 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 # With this many counters, a frequent item's count is off by less than 0.05% of all rows.
 _COUNTERS = 6_000
+_SKETCHES_PER_MERGE = 512
 
 
 def daily_sketches(facts: DataFrame) -> DataFrame:
@@ -63,18 +64,28 @@ def size_quantiles(facts: DataFrame) -> DataFrame:
 def heavy_hitters(transactions: DataFrame, dimensions: tuple[str, ...] = ("account_id", "merchant_name")) -> DataFrame:
     """Per dimension, every value that holds 0.5% of the rows and none below 0.4%, from a single pass.
 
-    Each task keeps a frequent-items sketch, and only the sketches are shuffled.
+    Each task keeps a frequent-items sketch, and only the sketches are shuffled. They are merged in two levels, first
+    those of every few hundred tasks and then the results, so no task receives one from each of the others.
     """
     threshold = 0.0045
     most_items = int(1 / 0.004)
 
-    def summary(dimension: str) -> Column:
+    def bundled(dimension: str) -> Column:
         value = _text_or_null(dimension)
-        top = F.call_function("approx_top_k", value, F.lit(most_items), F.lit(_COUNTERS))
-        return F.struct(F.lit(dimension).alias("dimension"), top.alias("top"), F.count(value).alias("total_rows"))
+        sketch = F.call_function("approx_top_k_accumulate", value, F.lit(_COUNTERS))
+        return F.struct(sketch.alias("sketch"), F.count(value).alias("rows")).alias(dimension)
+
+    def summary(dimension: str) -> Column:
+        sketch = F.call_function("approx_top_k_combine", F.col(dimension)["sketch"], F.lit(_COUNTERS))
+        top, rows = F.call_function("approx_top_k_estimate", sketch, F.lit(most_items)), F.sum(F.col(dimension)["rows"])
+        return F.struct(F.lit(dimension).alias("dimension"), top.alias("top"), rows.alias("total_rows"))
 
     return (
-        transactions.agg(F.array(*map(summary, dimensions)).alias("summaries"))
+        transactions.withColumn("bundle", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("bundle")
+        .agg(*map(bundled, dimensions))
+        .groupBy(F.lit("all"))
+        .agg(F.array(*map(summary, dimensions)).alias("summaries"))
         .select(F.inline("summaries"))
         .select("dimension", F.inline("top").alias("item", "approx_rows"), "total_rows")
         .where(F.col("item").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * threshold))

@@ -105,3 +105,8 @@ def test_a_hot_group_is_split_when_its_values_are_joined_back(spark, data, confi
     joined = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_frequent_item_sketches_are_merged_in_two_levels(spark, data, plan_of):
+    above, below = plan_of(analytics.approx_heavy_hitters(spark, data.folder)).split("Exchange hashpartitioning(bundle")
+    assert "partial_approx_top_k_combine" in above and "partial_approx_top_k_accumulate" in below
