@@ -14,6 +14,7 @@ from ledgerloom.learning.features import CHANNELS, channel_number, log_size, wit
 from ledgerloom.models.silver import typed_transactions
 from ledgerloom.models.snapshots import ACTIVE, with_account_state
 from ledgerloom.operators.joins import join_group_values
+from ledgerloom.runtime.folders import Folder
 from ledgerloom.runtime.workspace import materialize
 
 # Each aspect's column, and its name as a main reason.
@@ -26,36 +27,42 @@ ASPECTS = {
 }
 
 # The prior weighs as much as this many of an account's own transactions.
-_PRIOR_ROWS = 5
-_SIZE_STEPS = 100
+PRIOR_ROWS = 5
+SIZE_STEPS = 100
 # Amounts within about a quarter of each other are never far apart, even for an account that always pays the same.
-_LEAST_VARIANCE = (0.25 * _SIZE_STEPS) ** 2
+_LEAST_VARIANCE = (0.25 * SIZE_STEPS) ** 2
 # What it adds if the account was not active that day, and again if the amount alone exceeds its limit.
 _STANDING_SURPRISE = 2.0
 
 
-def anomaly_scores(bronze_transactions: DataFrame, codes: DataFrame, history: DataFrame) -> DataFrame:
+def anomaly_scores(bronze_transactions: DataFrame, codes: DataFrame, history: DataFrame, scratch: Folder) -> DataFrame:
     """Each landed transaction once, with a surprise per aspect, their sum as ``anomaly_score``, and the greatest.
 
-    An aspect that cannot be judged, for lack of an account or a readable value, adds nothing.
+    An aspect that cannot be judged, for lack of an account or a readable value, adds nothing. The result reads from
+    ``scratch``, so store it before that is removed.
     """
     shown = (*ARRIVAL_ORDER, "transaction_id", "account_id", "transaction_date", "amount")
     # Merchants are only told apart within an account, for which a hash serves as well as a long name.
     merchant = F.when(has_text("merchant_name"), F.xxhash64("merchant_name")).alias("merchant")
-    traits = ("known_type", merchant, log_size(_SIZE_STEPS).alias("size"), channel_number().alias("channel"))
-    rows = materialize(with_known_type(typed_transactions(bronze_transactions), codes).select(*shown, *traits))
+    traits = ("known_type", merchant, log_size(SIZE_STEPS).alias("size"), channel_number().alias("channel"))
+    rows = materialize(with_known_type(typed_transactions(bronze_transactions), codes).select(*shown, *traits), scratch)
     owned = rows.where(has_text("account_id"))
     rows = join_group_values(rows, _habits(owned), ["account_id", "known_type", "channel"], "left")
     rows = join_group_values(rows, _days(owned, history), ["account_id", "transaction_date"], "left")
     visits = owned.where(F.col("merchant").isNotNull()).groupBy("account_id", "merchant").count()
     rows = join_group_values(rows, visits.withColumnRenamed("count", "visits"), ["account_id", "merchant"], "left")
+    variety = visits.groupBy("account_id").agg(F.count("*").alias("merchants"))
+    rows = join_group_values(rows, variety, ["account_id"], "left")
 
     out_of_standing = (F.col("account_status") != ACTIVE, F.abs("amount") > F.col("credit_limit"))
+    size, others, merchants = F.col("size"), F.col("account_rows") - 1, F.col("merchants")
+    other_amounts = F.col("priced") - 1, F.col("sizes") - size, F.col("squares") - size * size
+    # The merchant's smoothed share of the account's rows, against an even share for each of its merchants.
+    rare_merchant = choice_surprise(F.col("visits") - 1, others, merchants) - F.log(merchants)
     surprises = {
-        "amount_surprise": _amount_surprise(),
-        # A first visit is the more surprising the longer the account's record; repeat visits soon are not.
-        "merchant_surprise": F.log1p((F.least("account_rows", F.lit(100)) - 1) / _PRIOR_ROWS) / F.col("visits"),
-        "channel_surprise": _choice_surprise(F.col("channel_rows"), F.col("account_rows"), len(CHANNELS) + 1),
+        "amount_surprise": amount_surprise(*other_amounts, F.col("type_mean"), F.col("type_mean_square")),
+        "merchant_surprise": F.greatest(rare_merchant, F.lit(0.0)),
+        "channel_surprise": choice_surprise(F.col("channel_rows") - 1, others, len(CHANNELS) + 1),
         "timing_surprise": F.col("timing_surprise"),
         "standing_surprise": sum(F.when(flaw, _STANDING_SURPRISE).otherwise(0.0) for flaw in out_of_standing),
     }
@@ -66,13 +73,28 @@ def anomaly_scores(bronze_transactions: DataFrame, codes: DataFrame, history: Da
     )
 
 
+def choice_surprise(same: Column, total: Column, options: Column | int) -> Column:
+    """The surprise of a choice among ``options`` that ``same`` of ``total`` other transactions made too."""
+    return -F.log((same + PRIOR_ROWS / options) / (total + PRIOR_ROWS))
+
+
+def amount_surprise(count: Column, sizes: Column, squares: Column, prior_mean: Column, prior_square: Column) -> Column:
+    """How far ``size`` is from ``count`` others with those sums, on a heavy-tailed curve."""
+    mean = (sizes + PRIOR_ROWS * prior_mean) / (count + PRIOR_ROWS)
+    mean_square = (squares + PRIOR_ROWS * prior_square) / (count + PRIOR_ROWS)
+    variance = F.greatest(mean_square - mean**2, F.lit(_LEAST_VARIANCE))
+    degrees = 8
+    return (degrees + 1) / 2 * F.log1p((F.col("size") - mean) ** 2 / variance / degrees)
+
+
 def _habits(rows: DataFrame) -> DataFrame:
     """Per account, type and channel: the counts and amount moments of the account, and those of the type overall."""
     moments = {"priced": F.count("size"), "sizes": F.sum("size"), "squares": F.sum(F.col("size") * F.col("size"))}
     cells = rows.groupBy("account_id", "known_type", "channel").agg(
         F.count("*").alias("rows"), *(value.alias(name) for name, value in moments.items())
     )
-    types = rows.groupBy("known_type").agg(F.avg("size").alias("type_mean"), F.var_pop("size").alias("type_variance"))
+    mean_square = F.avg(F.col("size") * F.col("size")).alias("type_mean_square")
+    types = rows.groupBy("known_type").agg(F.avg("size").alias("type_mean"), mean_square)
     # An account has one cell per type and channel, so these windows stay small.
     habits = cells.repartition("account_id").withColumns(
         {
@@ -91,23 +113,8 @@ def _days(rows: DataFrame, history: DataFrame) -> DataFrame:
     days = with_account_state(days, history, day, ["account_status", "credit_limit"])
     active_days, count = F.count("*").over(account), F.col("count")
     same_weekday = F.count("*").over(Window.partitionBy("account_id", F.weekday(day)))
-    rare_weekday = _choice_surprise(same_weekday, active_days, 7) - F.log(F.lit(7))
-    usual_count = (F.sum(count).over(account) - count + _PRIOR_ROWS) / (active_days - 1 + _PRIOR_ROWS)
+    rare_weekday = choice_surprise(same_weekday - 1, active_days - 1, 7) - F.log(F.lit(7))
+    usual_count = (F.sum(count).over(account) - count + PRIOR_ROWS) / (active_days - 1 + PRIOR_ROWS)
     burst = 2 * F.log(count / usual_count)
     surprise = F.greatest(rare_weekday, F.lit(0.0)) + F.greatest(burst, F.lit(0.0))
     return days.withColumn("timing_surprise", surprise).drop("count")
-
-
-def _choice_surprise(same: Column, total: Column, options: int) -> Column:
-    """The surprise of a choice made ``same`` times out of ``total``, this one included in both."""
-    return -F.log((same - 1 + _PRIOR_ROWS / options) / (total - 1 + _PRIOR_ROWS))
-
-
-def _amount_surprise() -> Column:
-    """How far the amount's logarithm is from the account's other amounts of that type, on a heavy-tailed curve."""
-    size, prior_mean, weight = F.col("size"), F.col("type_mean"), F.col("priced") - 1 + _PRIOR_ROWS
-    mean = (F.col("sizes") - size + _PRIOR_ROWS * prior_mean) / weight
-    mean_square = (F.col("squares") - size * size + _PRIOR_ROWS * (F.col("type_variance") + prior_mean**2)) / weight
-    variance = F.greatest(mean_square - mean**2, F.lit(_LEAST_VARIANCE))
-    degrees = 8
-    return (degrees + 1) / 2 * F.log1p((size - mean) ** 2 / variance / degrees)

@@ -1,20 +1,27 @@
 """Judging scores against what later turned out to be true."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.ordered import running_total
+
+# Scores within about a thousandth of their size from each other are ranked in one task.
+_BANDS_PER_LOG = 1024
+
 
 def ranking_quality(scored: DataFrame, score: str, outcome: str) -> DataFrame:
     """One row: the numbers of true and false outcomes, and the area under the ROC curve with ties counting half.
 
-    Scores lie between 0 and 1 and are compared to four places, so the window sees at most 10,001 rows.
+    Scores are not negative and are compared exactly, however small they are.
     """
     levels = (
         scored.where(F.col(outcome).isNotNull())
-        .groupBy(F.round(score, 4).alias("level"))
+        .groupBy(F.col(score).alias("level"))
         .agg(F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"))
+        .withColumn("band", F.floor(F.log("level") * _BANDS_PER_LOG))
     )
-    beaten = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
+    levels = running_total(levels, [], ["band", "level"], "negatives", "negatives_so_far")
+    beaten = F.col("negatives_so_far") - F.col("negatives") / 2
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
     return levels.withColumn("wins", F.col("positives") * beaten).agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("positives", "negatives")),

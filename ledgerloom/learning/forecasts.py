@@ -1,8 +1,8 @@
 """Forecasting each account's purchase spend for a week.
 
 Absolute error is least at a median, and weekly spend is too spiky for a mean. So the forecast is a multiple of
-the median of the account's latest weeks. How many weeks and which multiple is learned by back-testing, separately
-for accounts that bought in none, one, and up to all of the last four weeks.
+the median of the account's latest weeks. How many weeks and which multiple is learned by back-testing over all
+known weeks, separately for accounts that bought in none, one, and up to all of the last four weeks.
 """
 
 from datetime import date, timedelta
@@ -19,7 +19,6 @@ from ledgerloom.operators.joins import broadcast_if_small
 
 _LOOKBACKS = (4, 6, 8, 12)
 _MULTIPLES = (0.8, 0.9, 1.0, 1.1)
-_BACKTEST_WEEKS = 4
 _TIER_WEEKS = 4
 # For a tier that no back-test has seen.
 _DEFAULT_RULE = {"lookback": 8, "multiple": 1.0}
@@ -33,8 +32,8 @@ def last_full_week(day: date) -> date:
 def spend_histories(facts: DataFrame, monday: date) -> DataFrame:
     """Per account with a purchase loaded and dated before ``monday``: what was known then, and what followed.
 
-    ``weeks`` is the known spend of the preceding weeks, the latest first, and ``weeks_known`` says how far back
-    the first purchase lies. ``actual_spend`` is that of the week of ``monday``, whenever it was loaded.
+    ``spends`` has the known spend of every week with a purchase, by how many weeks ago that was. ``actual_spend`` is
+    that of the week of ``monday``, whenever it was loaded.
     """
     start, weeks_ago, known = day_literal(monday), F.col("weeks_ago"), F.col("known")
     weekly = (
@@ -45,27 +44,28 @@ def spend_histories(facts: DataFrame, monday: date) -> DataFrame:
         .agg(F.sum("spend").alias("spend"))
     )
     spend = F.col("spend").cast("double")
-    depth = range(1, max(_LOOKBACKS) + _BACKTEST_WEEKS + 1)
     return (
         weekly.groupBy("account_id", start.alias("week_start_date"))
         .agg(
-            F.array(*(F.zeroifnull(F.max(F.when(known & (weeks_ago == ago), spend))) for ago in depth)).alias("weeks"),
-            F.max(F.when(known, weeks_ago)).alias("weeks_known"),
+            F.map_from_entries(F.collect_list(F.when(known, F.struct(weeks_ago, spend)))).alias("spends"),
             money_sum_if(known & (weeks_ago == 1), "spend").alias("previous_spend"),
             money_sum_if(weeks_ago == 0, "spend").alias("actual_spend"),
         )
-        .where(F.col("weeks_known").isNotNull())
+        .where(F.size("spends") > 0)
     )
 
 
 def fit(histories: DataFrame) -> DataFrame:
-    """The model: for each ``tier``, the ``lookback`` and ``multiple`` that best forecast the latest known weeks."""
+    """The model: for each ``tier``, the ``lookback`` and ``multiple`` that would have forecast all known weeks best.
+
+    A week that follows no purchase within the longest lookback is forecast as zero by every rule, so it needs no trial.
+    """
+    following = F.transform(F.map_keys("spends"), lambda ago: F.sequence(ago - max(_LOOKBACKS), ago - 1))
     held_out = F.col("held_out")
-    weeks_before = F.slice("weeks", held_out + 1, max(_LOOKBACKS))
     trials = (
-        histories.withColumn("held_out", F.explode(F.sequence(F.lit(1), F.lit(_BACKTEST_WEEKS))))
-        .where(held_out < F.col("weeks_known"))
-        .select(F.element_at("weeks", held_out).alias("outcome"), weeks_before.alias("weeks"))
+        histories.withColumn("held_out", F.explode(F.array_distinct(F.flatten(following))))
+        .where(held_out > 0)
+        .select(F.zeroifnull(F.col("spends")[held_out]).alias("outcome"), _weeks_before(held_out).alias("weeks"))
         .withColumn("tier", _tier())
         .withColumn("lookback", F.explode(F.lit(list(_LOOKBACKS))))
         .withColumn("median", _recent_median())
@@ -84,7 +84,8 @@ def fit(histories: DataFrame) -> DataFrame:
 
 def forecast(model: DataFrame, histories: DataFrame) -> DataFrame:
     """Each account's ``forecast_spend``, beside its previous and actual spend."""
-    ruled = histories.withColumn("tier", _tier()).join(broadcast_if_small(model, _TIER_WEEKS + 1), "tier", "left")
+    ruled = histories.withColumn("weeks", _weeks_before(F.lit(0))).withColumn("tier", _tier())
+    ruled = ruled.join(broadcast_if_small(model, _TIER_WEEKS + 1), "tier", "left")
     spend = (_recent_median() * F.col("multiple")).alias("forecast_spend")
     return ruled.fillna(_DEFAULT_RULE).select("account_id", "week_start_date", spend, "previous_spend", "actual_spend")
 
@@ -101,6 +102,11 @@ def errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _weeks_before(weeks_ago: Column) -> Column:
+    """The spend of the weeks before that one, the latest first, as far back as any rule looks."""
+    return F.array(*(F.zeroifnull(F.col("spends")[weeks_ago + more]) for more in range(1, max(_LOOKBACKS) + 1)))
+
+
 def _tier() -> Column:
     return sum((F.col("weeks")[index] != 0).cast("int") for index in range(_TIER_WEEKS))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.dataset import Dataset
 from ledgerloom.feeds import ARRIVAL_ORDER, LOAD_DATE
 from ledgerloom.learning import anomalies, forecasts, fraud, recommendations, segments, suspensions, transaction_types
+from ledgerloom.learning.account_profiles import AccountProfiles
 from ledgerloom.learning.evaluation import ranking_quality
 from ledgerloom.learning.features import with_known_type
 from ledgerloom.models.postings import merchant_purchases
@@ -47,25 +48,26 @@ def fraud_score_model(spark: SparkSession, data_dir: str, output_dir: str | None
     transactions, cut = typed_transactions(data.transactions), _cut(data.last_load_date)
     held_out, key = F.col(LOAD_DATE) > cut, (*ARRIVAL_ORDER, "transaction_id", "account_id")
     needed = fraud.with_labels(transactions, data.reviews, cut).where(held_out | F.col("known_fraud").isNotNull())
-    rows = materialize(fraud.with_inputs(needed, transactions).select(*key, *fraud.INPUTS, "known_fraud"))
-    model = fraud.fit(rows)
-    model.save(folder / "model")
-    scores = fraud.score(model, rows.where(held_out)).select(*key, "fraud_score")
-    judged = join_group_values(scores, verdicts(data.reviews), ["transaction_id"], "left")
-    return _store(folder, judged, partial(ranking_quality, score="fraud_score", outcome="verdict"))
+    with folder.scratch() as scratch:
+        rows = materialize(fraud.with_inputs(needed, transactions).select(*key, *fraud.INPUTS, "known_fraud"), scratch)
+        model = fraud.fit(rows)
+        model.save(folder / "model")
+        scores = _with_verdict(fraud.score(model, rows.where(held_out)).select(*key, "fraud_score"), data)
+        return _store(folder, scores, partial(ranking_quality, score="fraud_score", outcome="verdict"))
 
 
 def account_suspension_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each account active four weeks before the last snapshot: its risk of suspension, and what happened."""
     data, folder = Dataset(spark, data_dir), _output(spark, output_dir)
     cut = _cut(data.last_snapshot_date)
-    days = [cut, *suspensions.training_days(cut)]
-    profiles = materialize(suspensions.account_profiles(data.facts, data.history, days))
-    model = suspensions.fit(profiles.where(F.col("as_of") < cut))
-    model.save(folder / "model")
-    risks = suspensions.score(model, profiles.where(F.col("as_of") == cut))
-    judge = partial(ranking_quality, score="risk", outcome="was_suspended")
-    return _store(folder, risks.select("account_id", "risk", "was_suspended"), judge)
+    days = [cut, *suspensions.training_days(data.accounts.select(F.min(LOAD_DATE)).first()[0] or cut, cut)]
+    with folder.scratch() as scratch:
+        profiles = materialize(suspensions.account_profiles(data.facts, data.history, days), scratch)
+        model = suspensions.fit(profiles.where(F.col("as_of") < cut))
+        model.save(folder / "model")
+        risks = suspensions.score(model, profiles.where(F.col("as_of") == cut))
+        judge = partial(ranking_quality, score="risk", outcome="was_suspended")
+        return _store(folder, risks.select("account_id", "risk", "was_suspended"), judge)
 
 
 def account_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,9 +82,10 @@ def weekly_spend_forecast(spark: SparkSession, data_dir: str, output_dir: str |
     """Each account's forecast for the last full week, beside the week before and what it really spent."""
     data, folder = Dataset(spark, data_dir), _output(spark, output_dir)
     monday = forecasts.last_full_week(data.last_load_date or _ANY_DAY)
-    histories, model = materialize(forecasts.spend_histories(data.facts, monday)), Table(folder / "model")
-    model.overwrite(forecasts.fit(histories))
-    return _store(folder, forecasts.forecast(model.read(), histories), forecasts.errors)
+    with folder.scratch() as scratch:
+        histories, model = materialize(forecasts.spend_histories(data.facts, monday), scratch), Table(folder / "model")
+        model.overwrite(forecasts.fit(histories))
+        return _store(folder, forecasts.forecast(model.read(), histories), forecasts.errors)
 
 
 def merchant_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,10 +96,30 @@ def merchant_recommendations(spark: SparkSession, data_dir: str, output_dir: str
     return _store(folder, recommendations.with_outcomes(model.offers(), bought.where(held_out)), recommendations.hits)
 
 
-def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each transaction is for its account. The profiles come from the same rows and are not stored."""
+def transaction_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How unusual each transaction is among all others of its account, in hindsight. Only the scores are stored."""
+    data, folder = Dataset(spark, data_dir), _output(spark, output_dir)
+    scores = Table(folder / "scores")
+    with folder.scratch() as scratch:
+        scores.overwrite(anomalies.anomaly_scores(data.transactions, data.codes, data.history, scratch))
+    return scores.read()
+
+
+def new_load_anomaly_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, new_dates: int = 3
+) -> DataFrame:
+    """Save account profiles without the latest load dates, then score and learn those one by one, as if nightly."""
     data = Dataset(spark, data_dir)
-    return anomalies.anomaly_scores(data.transactions, data.codes, data.history)
+    profiles = AccountProfiles(_output(spark, output_dir), data.codes)
+    load_dates = data.load_dates[-new_dates:] or [_ANY_DAY]
+    profiles.start(data.transactions, load_dates[0] - timedelta(1))
+    for load_date in load_dates:
+        profiles.add_load(data.transactions, load_date)
+    return _with_verdict(profiles.scores.read(), data)
+
+
+def _with_verdict(scores: DataFrame, data: Dataset) -> DataFrame:
+    return join_group_values(scores, verdicts(data.reviews), ["transaction_id"], "left")
 
 
 def _cut(last_day: date | None) -> date:

@@ -10,21 +10,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_group_values
-from ledgerloom.operators.ordered import running_total, top_rows
+from ledgerloom.operators.ordered import ROWS_PER_BLOCK, running_total, top_rows
 from ledgerloom.runtime.folders import Folder
 from ledgerloom.runtime.workspace import materialize
 from ledgerloom.sources.table import Table
 
 _PAIR = ("account_id", "merchant_name")
-_PASSES = 2
+# Label propagation has settled when a pass moves no more than this share of the accounts.
+_SETTLED_SHARE = 0.02
 # All accounts together weigh as much as this many members of a community.
 _PRIOR_ACCOUNTS = 20
-# Merchants of equal strength are ranked by a 64-bit hash, in 16 blocks.
-_HASHES_PER_BLOCK = 1 << 60
+_PLACES_PER_BLOCK = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -46,13 +46,15 @@ class Recommender:
         merchants = bought.read().groupBy("merchant_name").agg(F.count("*").alias("buyers"))
         with folder.scratch() as scratch:
             pairs = materialize(join_group_values(bought.read(), merchants, ["merchant_name"]), scratch)
-            labels = _favourites(pairs, accounts)
-            for _ in range(_PASSES):
-                labels = _follow_neighbours(pairs, materialize(labels, scratch), accounts)
-            members.overwrite(labels)
+            labels, moves = _communities(pairs, accounts, scratch)
+            members.overwrite(labels, made_from={"moves": moves})
             charts.overwrite(_ranked(materialize(_strengths(pairs, members.read(), accounts), scratch)))
         return cls(folder)
 
+    def moves(self) -> list[int]:
+        """For each pass of label propagation that the fit ran, how many accounts changed their community."""
+        return Table(self.folder / "members").version().made_from["moves"]
+
     def offers(self, count: int = 10) -> DataFrame:
         """Each account's ``count`` best new merchants, fewer only if fewer exist.
 
@@ -61,11 +63,9 @@ class Recommender:
         """
         bought, members, charts = (Table(self.folder / name).read() for name in ("bought", "members", "charts"))
         sizes = members.groupBy("community").agg(F.count("*").alias("size"))
-        places = (
-            join_group_values(members, sizes, ["community"])
-            .withColumn("community", F.explode(F.array("community", F.lit(None))))
-            .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
-        )
+        readers = join_group_values(members, sizes, ["community"])
+        readers = readers.withColumn("community", F.explode(F.array("community", F.lit(None))))
+        places = chart_places(readers, F.col("known") + count)
         score = F.col("strength") / (F.col("size") + _PRIOR_ACCOUNTS)
         candidates = join_group_values(places, charts, ["community", "place"]).select(*_PAIR, score.alias("score"))
         unseen = (
@@ -78,6 +78,16 @@ class Recommender:
         return best.select("account_id", "offer_rank", "merchant_name", "score")
 
 
+def chart_places(readers: DataFrame, depth: Column) -> DataFrame:
+    """Each row once per ``place`` from 1 to ``depth``. Blocks of places are dealt to tasks before being listed."""
+    first = F.col("first_place")
+    blocks = readers.withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))))
+    places = F.explode(F.sequence(first, F.least(first + _PLACES_PER_BLOCK - 1, depth)))
+    # A block is one small row that becomes thousands, so adaptive execution must not pack the blocks together again.
+    tasks = int(readers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(tasks, "account_id", first).withColumn("place", places).drop("first_place")
+
+
 def with_outcomes(offers: DataFrame, later_purchases: DataFrame) -> DataFrame:
     """Add ``bought_later``: whether the account went on to buy from the merchant."""
     taken = later_purchases.select(*_PAIR).distinct().withColumn("bought_later", F.lit(True))
@@ -89,6 +99,15 @@ def hits(offers: DataFrame) -> DataFrame:
     return offers.groupBy("offer_rank").agg(F.count("*").alias("offers"), F.count_if("bought_later").alias("hits"))
 
 
+def _communities(pairs: DataFrame, accounts: int, scratch: Folder) -> tuple[DataFrame, list[int]]:
+    """Propagate labels until they settle, or until a pass no longer cuts the moves by a tenth and they only swing."""
+    labels, moves = materialize(_favourites(pairs, accounts), scratch), []
+    while not moves or _SETTLED_SHARE * accounts < moves[-1] and (len(moves) < 2 or moves[-1] < 0.9 * moves[-2]):
+        before, labels = labels, materialize(_follow_neighbours(pairs, labels, accounts), scratch)
+        moves.append(labels.join(before, ["account_id", "community"], "anti").count())
+    return labels, moves
+
+
 def _favourites(pairs: DataFrame, accounts: int) -> DataFrame:
     """Start each account in the community of a merchant that it uses often and that is neither tiny nor a chain."""
     merchant = F.xxhash64("merchant_name")
@@ -132,5 +151,7 @@ def _strengths(pairs: DataFrame, members: DataFrame, accounts: int) -> DataFrame
 def _ranked(strengths: DataFrame) -> DataFrame:
     """Number each chart's merchants from the strongest, without sorting a whole chart in one task."""
     keyed = strengths.withColumns({"weakness": -F.col("strength"), "tie": F.xxhash64("merchant_name"), "one": F.lit(1)})
-    ranked = running_total(keyed, ["community"], ["weakness", "tie"], "one", "place", _HASHES_PER_BLOCK)
+    # Merchants of equal strength are ranked by a 64-bit hash, in as many blocks as the table could fill.
+    hashes_per_block = (1 << 62) // (strengths.count() // ROWS_PER_BLOCK + 1)
+    ranked = running_total(keyed, ["community"], ["weakness", "tie"], "one", "place", hashes_per_block)
     return ranked.select(*strengths.columns, "place")

@@ -16,6 +16,7 @@ from ledgerloom.runtime.folders import Folder
 _DESCRIPTION = "segments.json"
 # A spread this small is rounding noise in a constant trait.
 _NOISE = 1e-12
+_MAX_ITERATIONS = 50
 
 
 def buying_profiles(facts: DataFrame) -> DataFrame:
@@ -34,11 +35,15 @@ def buying_profiles(facts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Segments:
-    """The mean and spread that scale each trait of a profile, and the centres of the segments in that scale."""
+    """The mean and spread that scale each trait of a profile, and the centres of the segments in that scale.
+
+    ``converged`` is false if k-means was stopped while its centres were still moving.
+    """
 
     means: list[float]
     spreads: list[float]
     centres: list[list[float]]
+    converged: bool = True
 
     @classmethod
     def fit(cls, profiles: DataFrame, count: int = 5) -> Segments:
@@ -48,8 +53,9 @@ class Segments:
         if max(scaling.spreads) <= _NOISE:
             return scaling
         points = profiles.select(array_to_vector(F.array(*scaling._point())).alias("features"))
-        model = KMeans(k=count, seed=0, initSteps=4, maxIter=50, tol=5e-3).fit(points)
-        return replace(scaling, centres=sorted(centre.tolist() for centre in model.clusterCenters()))
+        model = KMeans(k=count, seed=0, initSteps=4, maxIter=_MAX_ITERATIONS, tol=5e-3).fit(points)
+        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        return replace(scaling, centres=centres, converged=model.summary.numIter < _MAX_ITERATIONS)
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add ``segment``, the number of the nearest centre."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.feeds import LOAD_DATE
@@ -14,58 +14,71 @@ from ledgerloom.models.snapshots import ACTIVE, SUSPENDED, snapshots
 
 HORIZON_DAYS = 28
 
-# The transaction types whose recent counts describe how an account is being run.
+# The transaction types whose counts, recent and per day of its whole record, describe how an account is being run.
 _COUNTED = {"purchases": PURCHASE, "payments": PAYMENT, "fees": FEE, "interest": INTEREST, "cash": "CASH_ADVANCE"}
 _RECENT_DAYS = 45
 
-INPUTS = ("utilization", "utilization_rise", "was_suspended_before", "days_since_payment", *_COUNTED)
+INPUTS = (
+    "utilization",
+    "utilization_rise",
+    "was_suspended_before",
+    "days_since_payment",
+    *_COUNTED,
+    *(f"daily_{name}" for name in _COUNTED),
+)
 
 
-def training_days(cut: date, count: int = 4, spacing_days: int = 14) -> list[date]:
-    """Earlier days whose following four weeks are fully known on the day of the ``cut``."""
-    return [cut - timedelta(HORIZON_DAYS + spacing_days * step) for step in range(count)]
+def training_days(first_day: date, cut: date, spacing_days: int = 14) -> list[date]:
+    """Days from all of the history since ``first_day`` whose following four weeks are known on the day of the ``cut``.
+
+    They are closer together than those four weeks, so every suspension after the first of them serves as a label.
+    """
+    return [cut - timedelta(ago) for ago in range(HORIZON_DAYS, (cut - first_day).days + 1, spacing_days)]
 
 
 def account_profiles(facts: DataFrame, history: DataFrame, days: Sequence[date]) -> DataFrame:
     """For each of the days (``as_of``) and each account active on it: ``INPUTS`` and ``was_suspended``.
 
-    The inputs use only snapshots dated and facts loaded up to the day; the outcome looks four weeks past it.
+    The inputs use only snapshots dated and facts loaded up to the day; the outcome looks four weeks past it. Facts,
+    snapshots and the days form one timeline of at most a row a day per account, so more days multiply nothing.
     """
-    as_of = F.explode(F.array(*map(day_literal, days)))
-
-    age, suspended = F.datediff("as_of", "snapshot_date"), F.col("account_status").eqNullSafe(SUSPENDED)
-    utilization = F.when(F.col("credit_limit") >= 1, F.col("current_balance") / F.col("credit_limit"))
-
-    def latest(value: Column, min_age: int = 0) -> Column:
-        return F.max_by(value, F.when((age >= min_age) & value.isNotNull(), F.col("snapshot_date")))
-
-    states = (
-        snapshots(history)
-        .withColumn("as_of", as_of)
-        .groupBy("account_id", "as_of")
-        .agg(
-            latest(F.col("account_status").eqNullSafe(ACTIVE)).alias("is_active"),
-            latest(utilization).alias("utilization"),
-            (latest(utilization) - latest(utilization, HORIZON_DAYS)).alias("utilization_rise"),
-            F.bool_or(suspended & (age >= 0)).alias("was_suspended_before"),
-            F.bool_or(suspended & age.between(-HORIZON_DAYS, -1)).alias("was_suspended"),
-        )
-        .where("is_active")
+    status, day = F.col("account_status"), F.unix_date("as_of")
+    states = snapshots(history).select(
+        "account_id",
+        F.col("snapshot_date").alias("as_of"),
+        status.eqNullSafe(ACTIVE).alias("active"),
+        status.eqNullSafe(SUSPENDED).alias("suspended"),
+        F.when(F.col("credit_limit") >= 1, F.col("current_balance") / F.col("credit_limit")).alias("used"),
     )
-
-    loaded_ago = F.datediff("as_of", LOAD_DATE)
-    conduct = (
-        facts.withColumn("as_of", as_of)
-        .where(loaded_ago.between(0, _RECENT_DAYS))
-        .groupBy("account_id", "as_of")
-        .agg(
-            F.min(F.when(is_type(PAYMENT), loaded_ago)).alias("days_since_payment"),
-            *(F.count_if(is_type(kind)).alias(name) for name, kind in _COUNTED.items()),
-        )
+    asked = states.select("account_id").distinct()
+    asked = asked.withColumns({"as_of": F.explode(F.array(*map(day_literal, days))), "asked": F.lit(True)})
+    counts = (F.count_if(is_type(kind)).alias(name) for name, kind in _COUNTED.items())
+    conduct = facts.groupBy("account_id", F.col(LOAD_DATE).alias("as_of")).agg(*counts)
+    events = states.unionByName(asked, allowMissingColumns=True).unionByName(conduct, allowMissingColumns=True)
+    timeline = events.repartition("account_id").groupBy("account_id", "as_of")
+    timeline = timeline.agg(*(F.max(name).alias(name) for name in events.columns[2:]))
+
+    def within(first: int, last: int = 0) -> WindowSpec:
+        return Window.partitionBy("account_id").orderBy(day).rangeBetween(first, last)
+
+    so_far, month_ago = within(Window.unboundedPreceding), within(Window.unboundedPreceding, -HORIZON_DAYS)
+    utilization = F.last("used", ignorenulls=True).over(so_far)
+    on_record = F.col("active").isNotNull() | F.col("payments").isNotNull()
+    days_known = day - F.min(F.when(on_record, day)).over(so_far) + 1
+    unpaid_days = F.coalesce(day - F.max(F.when(F.col("payments") > 0, day)).over(so_far), days_known)
+    profiles = timeline.select(
+        "account_id",
+        "as_of",
+        utilization.alias("utilization"),
+        (utilization - F.last("used", ignorenulls=True).over(month_ago)).alias("utilization_rise"),
+        (F.count_if("suspended").over(so_far) > 0).alias("was_suspended_before"),
+        unpaid_days.alias("days_since_payment"),
+        *(F.zeroifnull(F.sum(name).over(within(-_RECENT_DAYS))).alias(name) for name in _COUNTED),
+        *((F.zeroifnull(F.sum(name).over(so_far)) / days_known).alias(f"daily_{name}") for name in _COUNTED),
+        (F.count_if("suspended").over(within(1, HORIZON_DAYS)) > 0).alias("was_suspended"),
+        (F.col("asked") & F.last("active", ignorenulls=True).over(so_far)).alias("wanted"),
     )
-    profiles = states.join(conduct, ["account_id", "as_of"], "left")
-    quiet = {"days_since_payment": _RECENT_DAYS + 1, **dict.fromkeys(_COUNTED, 0)}
-    return profiles.fillna(quiet).select("account_id", "as_of", *INPUTS, "was_suspended")
+    return profiles.where("wanted").drop("wanted")
 
 
 def fit(profiles: DataFrame) -> RiskModel:

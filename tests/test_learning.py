@@ -1,7 +1,7 @@
 """The models reach their quality on held-out data, ignore the future, and score the same after being loaded."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import numpy as np
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.dataset import Dataset
 from ledgerloom.learning import forecasts, fraud, queries, suspensions, transaction_types
+from ledgerloom.learning.account_profiles import AccountProfiles
 from ledgerloom.learning.anomalies import anomaly_scores
-from ledgerloom.learning.recommendations import Recommender
+from ledgerloom.learning.evaluation import ranking_quality
+from ledgerloom.learning.recommendations import Recommender, chart_places
 from ledgerloom.learning.segments import Segments
 from ledgerloom.learning.trees import LabelModel, RiskModel
 from ledgerloom.models.silver import typed_transactions
@@ -32,6 +34,12 @@ def area_under_roc(pairs):
     return (np.sign(yes[:, None] - no[None, :]).mean() + 1) / 2
 
 
+VERDICT = """(SELECT is_fraud FROM fraud_reviews r
+              WHERE r.transaction_id = t.transaction_id AND r.transaction_id <> '' AND is_fraud IS NOT NULL
+              ORDER BY reviewed_at DESC, review_id DESC LIMIT 1)"""
+HELD_OUT = "load_date > (SELECT max(load_date) - 28 FROM transactions)"
+
+
 def test_the_type_classifier_recalls_the_main_types(spark, data, folder):
     predictions = queries.unresolved_type_classifier(spark, data.folder, folder.path)
     rows = predictions.collect()
@@ -42,6 +50,14 @@ def test_the_type_classifier_recalls_the_main_types(spark, data, folder):
     reported = dict(rows_of(Table(folder / "quality").read(), "known_type", "recall"))
     assert {kind: reported[kind] for kind in main_types} == pytest.approx(recalls)
 
+    truth = select(
+        data.folder,
+        f"""SELECT load_date, _source_row_number, transaction_code,
+                   (SELECT min(transaction_type) FROM codes WHERE transaction_code = t.transaction_code) AS known
+            FROM transactions t WHERE {HELD_OUT} OR known IS NULL""",
+    )
+    assert_same_rows([row[:4] for row in rows], [row.values() for row in truth])
+
     columns = ("load_date", "_source_row_number", "predicted_type", "confidence")
     again = transaction_types.predict(LabelModel.load(folder / "model"), typed_transactions(data.transactions))
     assert predictions.select(*columns).exceptAll(again.select(*columns)).isEmpty()
@@ -51,7 +67,11 @@ def test_fraud_scores_rank_fraud_first(spark, data, folder):
     scores = queries.fraud_score_model(spark, data.folder, folder.path)
     area = area_under_roc(rows_of(scores, "fraud_score", "verdict"))
     assert area >= 0.85
-    assert Table(folder / "quality").read().first().area_under_roc == pytest.approx(area, abs=1e-3)
+    assert Table(folder / "quality").read().first().area_under_roc == pytest.approx(area)
+
+    identity = "load_date, _source_row_number, transaction_id, account_id"
+    truth = select(data.folder, f"SELECT {identity}, {VERDICT} FROM transactions t WHERE {HELD_OUT}")
+    assert_same_rows(scores.drop("fraud_score").collect(), [row.values() for row in truth])
 
     typed = typed_transactions(data.transactions)
     newest = fraud.with_inputs(typed.where(F.col("load_date") > data.before_last_load(28)), typed)
@@ -59,6 +79,13 @@ def test_fraud_scores_rank_fraud_first(spark, data, folder):
     again = fraud.score(RiskModel.load(folder / "model"), newest)
     assert_same_rows(rows_of(again, *columns), rows_of(scores, *columns))
 
+    later = F.col("load_date") > data.before_last_load(14)
+    others = {"amount": 999.0, "merchant_name": "Elsewhere", "channel": "ONLINE"}
+    changed = typed.withColumns({name: F.when(later, value).otherwise(F.col(name)) for name, value in others.items()})
+    earlier = fraud.with_inputs(changed.where(~later & (F.col("load_date") > data.before_last_load(28))), changed)
+    again = fraud.score(RiskModel.load(folder / "model"), earlier)
+    assert_same_rows(rows_of(again, *columns), rows_of(scores.where(~later), *columns))
+
 
 def test_suspension_risk_ranks_suspended_accounts_first(spark, data, folder):
     risks = queries.account_suspension_risk(spark, data.folder, folder.path)
@@ -149,6 +176,8 @@ def test_offers_beat_the_most_popular_merchants(spark, data, folder):
     baseline = sum(len(later[a].intersection([m for m in popular if m not in known[a]][:10])) for a in known)
     assert all(offer.bought_later == (offer.merchant_name in later[offer.account_id]) for offer in offers)
     assert sum(offer.bought_later for offer in offers) >= 1.1 * baseline
+    *earlier, last = Recommender(folder / "model").moves()
+    assert last <= 0.02 * len(known) or last >= 0.9 * earlier[-1]
 
 
 def test_offers_are_exactly_the_best_new_merchants_by_score(spark, data_dirs, folder):
@@ -178,14 +207,14 @@ def test_anomaly_scores_find_fraud_without_labels(spark, data):
     assert area_under_roc(pairs) >= 0.8
 
 
-def test_each_kind_of_anomaly_is_named_as_the_main_reason(spark):
+def test_each_kind_of_anomaly_is_named_as_the_main_reason(spark, folder):
     habit = [{"transaction_date": f"2025-01-{day:02d}", "amount": str(9 + day % 3)} for day in range(1, 29)]
     odd = {"AMOUNT": {"amount": "95"}, "MERCHANT": {"merchant_name": "Elsewhere"}, "CHANNEL": {"channel": "PHONE"}}
     rows = [{"transaction_id": why, "transaction_date": f"2025-02-0{n}", **odd[why]} for n, why in enumerate(odd, 1)]
     rows += [{"transaction_id": "TIMING", "transaction_date": "2025-02-10"}] * 8
     rows += [{"transaction_id": "STANDING", "transaction_date": "2025-03-01"}]
     history = made_up.history(spark, {}, {"dated": "2025-03-01", "account_status": "CLOSED"})
-    scores = anomaly_scores(made_up.transactions(spark, *habit, *rows), made_up.codes(spark), history)
+    scores = anomaly_scores(made_up.transactions(spark, *habit, *rows), made_up.codes(spark), history, folder)
     highest = scores.orderBy(F.desc("anomaly_score")).take(len(rows))
     assert [row.main_reason for row in highest] == [row.transaction_id for row in highest]
 
@@ -223,7 +252,12 @@ def test_scores_depend_on_neither_later_data_nor_row_order(spark, data_dirs, tmp
 
 @pytest.mark.parametrize(
     "query",
-    [*BLIND_TO_THE_FUTURE, queries.account_segments, queries.transaction_anomaly_scores],
+    [
+        *BLIND_TO_THE_FUTURE,
+        queries.account_segments,
+        queries.transaction_anomaly_scores,
+        queries.new_load_anomaly_scores,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_empty_tables_give_no_rows(spark, data_dirs, query):
@@ -235,3 +269,75 @@ def test_awkward_rows_all_get_a_segment_and_an_anomaly_score(spark, data_dirs):
     scores = [row.anomaly_score for row in queries.transaction_anomaly_scores(spark, data.folder).collect()]
     assert len(scores) == data.transactions.count() and np.isfinite(scores).all() and min(scores) >= 0
     assert {row.segment for row in queries.account_segments(spark, data.folder).collect()} <= set(range(5))
+
+
+def test_the_area_under_the_curve_is_exact_for_tiny_scores(spark):
+    chance = np.random.default_rng(0)
+    pairs = [(int(level) * 1e-7, bool(level + chance.integers(30) > 25)) for level in chance.integers(20, size=300)]
+    quality = ranking_quality(local_frame(spark, pairs, "score double, outcome boolean"), "score", "outcome")
+    assert quality.first().area_under_roc == pytest.approx(area_under_roc(pairs))
+
+
+def test_old_suspensions_and_old_facts_are_learned_from(spark):
+    suspended = {"dated": "2023-02-01", "account_status": "SUSPENDED"}
+    history = made_up.history(spark, {"dated": "2023-01-01"}, suspended, {"dated": "2025-01-01"})
+    facts = made_up.facts(spark, {"transaction_code": "PAY", "loaded": "2023-01-02"})
+    days = suspensions.training_days(date(2023, 1, 1), date(2025, 3, 1))
+    profiles = suspensions.account_profiles(facts, history, days).orderBy("as_of").collect()
+    assert [profile.as_of.year for profile in profiles if profile.was_suspended] == [2023, 2023]
+    assert profiles[-1].days_since_payment > 700 and profiles[-1].daily_payments > profiles[-1].payments == 0
+
+
+def test_weeks_of_long_ago_shape_the_forecast_rules(spark):
+    mondays = [date(2023, 1, 2) + timedelta(weeks=week) for week in range(40)]
+    rising = ({"transaction_date": str(day), "amount": str(round(1.1**week, 2))} for week, day in enumerate(mondays))
+    rules = forecasts.fit(forecasts.spend_histories(made_up.facts(spark, *rising), date(2025, 3, 3)))
+    assert (4, 4, 1.1) in rows_of(rules)
+
+
+def test_a_new_merchant_is_the_more_surprising_the_longer_the_record(spark, folder):
+    rows = [{"account_id": str(count)} for count in (150, 600) for _ in range(count)]
+    rows += [{"account_id": str(count), "merchant_name": "New", "transaction_id": "new"} for count in (150, 600)]
+    scores = anomaly_scores(made_up.transactions(spark, *rows), made_up.codes(spark), made_up.history(spark), folder)
+    (_, shorter), (_, longer) = rows_of(scores.where("transaction_id = 'new'"), "account_id", "merchant_surprise")
+    assert longer > shorter + 1
+
+
+def test_the_charts_of_an_account_that_knows_most_merchants_are_read_by_many_tasks(spark):
+    places = chart_places(local_frame(spark, [("pooled", 200_000)], "account_id string, known long"), F.col("known"))
+    per_task = rows_of(places.groupBy(F.spark_partition_id()).count(), "count")
+    assert places.select("place").distinct().count() == sum(count for (count,) in per_task) == 200_000
+    assert max(per_task)[0] < 200_000 / 3
+
+
+@pytest.mark.parametrize("tables", ["awkward", "medium"])
+def test_new_loads_are_scored_against_everything_loaded_before(spark, data_dirs, tables):
+    scores = queries.new_load_anomaly_scores(spark, data_dirs[tables])
+    earlier = "SELECT count(*) FROM transactions WHERE account_id = t.account_id AND load_date < t.load_date"
+    truth = select(
+        data_dirs[tables],
+        f"""SELECT load_date, _source_row_number, transaction_id, account_id, ({earlier}) AS profile,
+                   ({earlier} AND merchant_name = t.merchant_name), ({earlier} AND channel = t.channel), {VERDICT}
+            FROM transactions t
+            WHERE load_date IN (SELECT DISTINCT load_date FROM transactions ORDER BY 1 DESC LIMIT 3)""",
+    )
+    assert_same_rows(scores.drop("anomaly_score").collect(), [row.values() for row in truth])
+    pairs = rows_of(scores, "anomaly_score", "verdict")
+    assert all(0 <= score < np.inf for score, _ in pairs)
+    assert tables == "awkward" or area_under_roc(pairs) >= 0.75
+
+
+def test_a_load_date_is_scored_from_its_own_rows_and_learned_once(spark, folder, monkeypatch):
+    def offer(day):
+        profiles.add_load(made_up.transactions(spark, {"loaded": f"2025-01-0{day}"}), date(2025, 1, day))
+
+    profiles = AccountProfiles(folder, made_up.codes(spark))
+    profiles.start(made_up.transactions(spark, {}, {}), date(2025, 1, 6))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(profiles.types, "overwrite", lambda *_, **__: 1 / 0)
+        offer(7)
+    for day in (7, 7, 9):
+        offer(day)
+    with pytest.raises(ValueError, match="already cover"):
+        offer(8)
+    assert rows_of(profiles.scores.read(), "profile_rows") == [(2,), (3,)]
