@@ -17,7 +17,7 @@ from ledgerloom.sources.lake import Lake
 
 
 class Dataset:
-    """The three Bronze tables, the inbox and the fraud reviews, each stored as ``<folder>/<table>.parquet``."""
+    """The Bronze tables with their receipts, the inbox and the fraud reviews, each as ``<folder>/<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -42,6 +42,10 @@ class Dataset:
         schema = "review_id bigint, transaction_id string, reviewed_at timestamp, is_fraud boolean"
         return self._read("fraud_reviews", schema)
 
+    @cached_property
+    def receipts(self) -> DataFrame:
+        return self._read("bronze_receipts", "feed string, source_file string, rows_written bigint")
+
     @cached_property
     def inbox(self) -> Inbox:
         return Inbox(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.dataset import Dataset
-from ledgerloom.feeds import ACCOUNTS, ARRIVAL_ORDER, LOAD_DATE, TRANSACTIONS
-from ledgerloom.quality import checks, code_audits, feed_audits, quarantine, tracing
+from ledgerloom.feeds import ACCOUNTS, ARRIVAL_ORDER, CODES, LOAD_DATE, TRANSACTIONS
+from ledgerloom.quality import checks, code_audits, feed_audits, quarantine, receipts, tracing
 from ledgerloom.runtime.workspace import new_workspace
 from ledgerloom.sources.table import Table
 
@@ -14,6 +14,13 @@ def signed_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.signed_amount_report(Dataset(spark, data_dir).facts)
 
 
+def bronze_receipt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed file still has the rows that its receipts say."""
+    data = Dataset(spark, data_dir)
+    bronze = {TRANSACTIONS: data.transactions, ACCOUNTS: data.accounts, CODES: data.codes}
+    return receipts.audit_receipts(bronze, data.receipts)
+
+
 def layer_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each load date's rows end up between Bronze and the daily mart."""
     data = Dataset(spark, data_dir)
