@@ -78,15 +78,17 @@ class RepeatedPassages:
         """
         partition = self.partition(docs)
         groups, shared = partition.groups, docs.sparkSession.sparkContext.broadcast(partition)
+        # What a task settles by itself depends on the order of its rows, so a repeat of it must see the same order.
         anchors = Records.of(
-            identified(docs),
+            identified(docs).sortWithinPartitions(*KEY),
             _ANCHOR,
             lambda batches: (self._anchors(rows, groups) for rows in text_slices(batches)),
             partial(_settle_anchors, groups=groups),
         )
         # Both joins are outer joins of the same texts, which lets Spark shuffle them only once.
+        unpruned = with_finding(docs, _per_document(anchors, _shared_anchors, groups, "runs"), "runs")
         leaves = Records.of(
-            keyed(with_finding(docs, _per_document(anchors, _shared_anchors, groups, "runs"), "runs"), "runs"),
+            keyed(unpruned, "runs").sortWithinPartitions(*KEY),
             self._leaf,
             lambda batches: (self._leaves(rows, shared) for rows in text_slices(map(_with_runs, batches))),
             partial(_settle_leaves, groups=groups),
