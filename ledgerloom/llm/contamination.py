@@ -1,13 +1,13 @@
 """Documents that leak a benchmark, word for word or paraphrased.
 
 Every overlapping passage of every document is compared by cosine with the benchmark's passages in a latent semantic
-space. Where one is close, the words around it are checked against the item itself. Texts are never shuffled: the
-benchmark is broadcast in blocks of bounded size, and a benchmark of several blocks takes several scans.
+space. Where one is close, the words around it are checked against the item itself. The benchmark is broadcast in
+blocks of bounded size. Each block takes two scans of the corpus, and a benchmark of one block shuffles no text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,7 @@ from ledgerloom.llm.documents import spare_name
 from ledgerloom.llm.kernels.ragged import sums
 from ledgerloom.llm.kernels.sequences import common_run, common_subsequence
 from ledgerloom.llm.latent import Passages, Terms, TfIdf, latent_basis, passage_frequencies
+from ledgerloom.operators.joins import join_group_values
 from ledgerloom.runtime.workspace import materialize
 
 _LEAKS = "array<struct<overlap: double, item_id: long, evidence: string>>"
@@ -71,16 +72,27 @@ class BenchmarkLeaks:
         ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Each row is judged by its own text, so null
         and repeated ids do not matter. Null and empty texts are clean, as is everything if the benchmark is empty.
         """
-        texts, leaks, found = docs.select("text"), spare_name(), spare_name()
+        spark, texts = docs.sparkSession, docs.select("text")
         frequencies = passage_frequencies(texts, self.passage_terms)
-        marked = docs.withColumn(leaks, F.array().cast(_LEAKS))
-        for number, block in enumerate(self._blocks(benchmark)):
-            index = docs.sparkSession.sparkContext.broadcast(self._index(texts, frequencies, block))
-            # Storing the rows between blocks means that no task ever holds more than one of them.
-            marked = materialize(marked) if number else marked
-            marked = with_derived(marked, ["text"], partial(self._search, index, found), f"{found} {_LEAKS}")
-            marked = marked.withColumn(leaks, F.array_union(leaks, found)).drop(found)
-        return marked.withColumns({"contaminated": F.size(leaks) > 0, "leaks": F.sort_array(leaks, False)}).drop(leaks)
+        indexes = (spark.sparkContext.broadcast(self._index(texts, frequencies, b)) for b in self._blocks(benchmark))
+        none = F.array().cast(_LEAKS)
+        first = next(indexes, None)
+        marked = self._with_leaks(docs, first) if first else docs.withColumn("leaks", none)
+
+        # Further blocks are searched one at a time, and only their hits are stored.
+        digest, more, hits = spare_name(), spare_name(), []
+        for index in indexes:
+            found = self._with_leaks(texts, index).select("text", F.explode(F.sort_array("leaks")).alias(more))
+            hits.append(materialize(found.select(F.sha2("text", 256).alias(digest), more)))
+            index.destroy()
+        if hits:
+            by_text = reduce(DataFrame.union, hits).groupBy(digest).agg(F.collect_set(more).alias(more))
+            marked = join_group_values(marked.withColumn(digest, F.sha2("text", 256)), by_text, [digest], "left")
+            marked = marked.withColumn("leaks", F.concat("leaks", F.coalesce(more, none))).drop(digest, more)
+        return marked.withColumns({"contaminated": F.size("leaks") > 0, "leaks": F.sort_array("leaks", False)})
+
+    def _with_leaks(self, rows: DataFrame, index: Broadcast) -> DataFrame:
+        return with_derived(rows, ["text"], partial(self._search, index), f"leaks {_LEAKS}")
 
     def _blocks(self, benchmark: DataFrame) -> Iterator[pa.RecordBatch]:
         answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -109,7 +121,7 @@ class BenchmarkLeaks:
     def _passages(self, terms: Terms) -> Passages:
         return terms.passages(self.passage_terms, self.passage_terms // 2)
 
-    def _search(self, shared: Broadcast, column: str, batch: pa.RecordBatch) -> Columns:
+    def _search(self, shared: Broadcast, batch: pa.RecordBatch) -> Columns:
         index, terms = shared.value, Terms.of(batch["text"])
         leaks: list[dict[int, tuple]] = [{} for _ in range(len(batch))]
         for row, item, start in self._candidates(index, terms):
@@ -119,7 +131,7 @@ class BenchmarkLeaks:
             overlap = common_subsequence(wanted, nearby) / len(wanted)
             if evidence := self._evidence(wanted, answer or wanted[-self.closing_terms :], nearby, overlap):
                 leaks[row][item] = max(leaks[row].get(item, ()), (overlap, evidence))
-        return {column: [[(best, index.item_ids[item], why) for item, (best, why) in row.items()] for row in leaks]}
+        return {"leaks": [[(best, index.item_ids[item], why) for item, (best, why) in row.items()] for row in leaks]}
 
     def _candidates(self, index: _Index, terms: Terms) -> Iterator[tuple[int, int, int]]:
         """Each (row, item, word of the row at which the item would start) that two close passages suggest."""
