@@ -10,6 +10,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +34,9 @@ from ledgerloom.runtime.workspace import materialize
 
 _MAGIC = b"TOKDAC01"
 _WRITTEN = "task int, number int, file string, n_documents long, n_tokens long"
+_TEXT_BYTES_PER_BATCH = 4 << 20
 _TOKENS_PER_BATCH = 1 << 20
+_TOKENS_PER_STRETCH = 1 << 24
 _PROBE = "It's 12 o'clock, (Déjà vu)!  A-b"
 
 
@@ -68,9 +72,10 @@ class TokenFile:
 
     @staticmethod
     def pack(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> bytes:
-        uses = np.bincount(ids)
+        uses = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+        np.add.at(uses, ids, 1)
         symbols = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
-        places = np.zeros(len(uses), np.uint32)
+        places = np.zeros(len(uses), ids.dtype)
         places[symbols] = np.arange(len(symbols))
         codes = AddressableCodes.of(places[ids])
         sections = [doc_ids.astype("<i8"), offsets.astype("<i8"), symbols.astype("<u4"), *codes.arrays]
@@ -89,19 +94,20 @@ class TokenFile:
 
 
 def write_tokens(
-    docs: DataFrame, folder: Folder, tokenizer_file: str, end_id: int | None, text_bytes_per_file: int = 4 << 20
+    docs: DataFrame, folder: Folder, tokenizer_file: str, end_id: int | None, tokens_per_file: int = 1 << 25
 ) -> None:
     """Encode every text with a file of the ``tokenizers`` library, append ``end_id``, and store the ids by ``doc_id``.
 
     Every row is a document, also a repeated one. Rows that share an id are ordered by the hash of their text, and
-    rows without an id come last. Fails if the folder already has a manifest.
+    rows without an id come last. A file ends with the document that brings it to ``tokens_per_file``.
+    Fails if the folder already has a manifest.
     """
     if (folder / "manifest").exists():
         raise FileExistsError(f"{folder.path} holds tokens already")
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     order = [F.asc_nulls_last("doc_id"), F.asc("variant")]
     ordered = keyed(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_files, folder.create().uri(), tokenizer, end_id, text_bytes_per_file)
+    write = partial(_write_files, folder.create().uri(), tokenizer, end_id, tokens_per_file)
     with folder.scratch() as scratch:
         files = materialize(map_batches(ordered, write, _WRITTEN), scratch)
         files = running_total(files, [], ["task", "number"], "n_tokens", "end")
@@ -121,17 +127,50 @@ def read_tokens(folder: Folder) -> DataFrame:
     return map_batches(files, partial(_read_files, folder.uri()), "doc_id long, start long, n_tokens long, ids binary")
 
 
+def tokens_at(folder: Folder, positions: DataFrame) -> DataFrame:
+    """The ``token`` at each ``position`` among all tokens. Null positions and those outside the corpus get no row."""
+    start, position = F.col("start"), F.col("position")
+    last = start + F.col("n_tokens") - 1
+    stretches = F.sequence(F.floor(start / _TOKENS_PER_STRETCH), F.floor(last / _TOKENS_PER_STRETCH))
+    files = read_manifest(folder).withColumn("stretch", F.explode(stretches))
+    wanted = positions.select(position.cast("long"), F.floor(position / _TOKENS_PER_STRETCH).alias("stretch"))
+    wanted = wanted.join(files, "stretch").where(position.between(start, last)).sortWithinPartitions(position)
+    return map_batches(wanted, partial(_pick_tokens, folder.uri()), "position long, token long")
+
+
 def _write_files(uri: str, tokenizer: Broadcast, end_id: int | None, size: int, batches: Iterator) -> Iterator[Columns]:
-    cache, separators = _encoder(tokenizer.value)
-    for number, rows in enumerate(text_slices(batches, size)):
-        words = split_words(rows["text"], separators)
-        ids, offsets = framed(*cache.encode(words.strings(), words.offsets), None, end_id)
-        task = TaskContext.get().partitionId()
+    task = TaskContext.get().partitionId()
+    for number, pieces in groupby(_encoded(tokenizer, end_id, size, batches), itemgetter(0)):
+        _, *columns = zip(*pieces, strict=True)
+        doc_ids, ids, counts = map(np.concatenate, columns)
         name = f"{task:06}-{number:05}-{uuid.uuid4().hex}.dac"
         store, path = _locate(f"{uri}/{name}")
         with store.open_output_stream(path) as sink:
-            sink.write(TokenFile.pack(rows["doc_id"].drop_null().to_numpy(), ids, offsets))
-        yield {"task": [task], "number": [number], "file": [name], "n_documents": [len(rows)], "n_tokens": [len(ids)]}
+            sink.write(TokenFile.pack(doc_ids, ids, offsets_of(counts)))
+        yield {"task": [task], "number": [number], "file": [name], "n_documents": [len(counts)], "n_tokens": [len(ids)]}
+
+
+def _encoded(tokenizer: Broadcast, end_id: int | None, tokens_per_file: int, batches: Iterator) -> Iterator[tuple]:
+    """For runs of documents: the number of their file, their ids, their tokens, and how many each one has."""
+    (cache, separators), written = _encoder(tokenizer.value), 0
+    for rows in text_slices(batches, _TEXT_BYTES_PER_BATCH):
+        words = split_words(rows["text"], separators)
+        ids, offsets = framed(*cache.encode(words.strings(), words.offsets), None, end_id)
+        ids, numbers = ids.astype(np.min_scalar_type(ids.max(initial=0))), (written + offsets[:-1]) // tokens_per_file
+        cuts, written = run_offsets(numbers), written + len(ids)
+        for first, end in zip(cuts[:-1], cuts[1:], strict=True):
+            doc_ids, edges = rows["doc_id"][first:end].drop_null().to_numpy(), offsets[first : end + 1]
+            yield int(numbers[first]), doc_ids.copy(), ids[edges[0] : edges[-1]], np.diff(edges)
+
+
+def _pick_tokens(uri: str, batches: Iterator) -> Iterator[Columns]:
+    open_file = lru_cache(1)(TokenFile.open)
+    for batch in batches:
+        positions, starts = batch["position"].to_numpy(), batch["start"].to_numpy()
+        cuts = run_offsets(starts)
+        for first, end in zip(cuts[:-1], cuts[1:], strict=True):
+            file = open_file(f"{uri}/{batch['file'][first]}")
+            yield {"position": positions[first:end], "token": file.at(positions[first:end] - starts[first])}
 
 
 def _read_files(uri: str, batches: Iterator) -> Iterator[Columns]:

@@ -17,7 +17,7 @@ from ledgerloom.llm.kernels.fragment_cache import FragmentCache
 from ledgerloom.llm.kernels.piece_model import PieceModel
 from ledgerloom.llm.pieces import PieceCodec
 from ledgerloom.llm.queries import PIECE_MODEL, WORD_TOKENIZER, piece_round_trip, token_files, tokenizer_file
-from ledgerloom.llm.token_files import TokenFile, read_manifest, read_tokens, write_tokens
+from ledgerloom.llm.token_files import TokenFile, read_manifest, read_tokens, tokens_at, write_tokens
 from tests.compare import rows_of
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import by_id, documents, prose
@@ -72,15 +72,15 @@ def test_stored_tokens_equal_those_of_the_tokenizer_in_id_order(spark, corpus_di
 def test_a_tokenizer_that_keeps_spaces_fills_many_files_with_every_row(spark, folder):
     file, folder = tokenizer_file("byte_bpe_50k.json"), folder / "tokens 100%"
     rows = [*[(1, "same  row\n")] * 2, (2, None), *((at, prose(at, 50)) for at in range(3, 20)), (None, "x")]
-    write_tokens(documents(spark, rows[::-1]), folder, file, None, text_bytes_per_file=2000)
+    write_tokens(documents(spark, rows[::-1]), folder, file, None, tokens_per_file=400)
     folder.write_text("left-by-a-lost-task.dac", "never read")
     expected = Tokenizer.from_file(file).encode_batch([text or "" for _, text in rows])
     stored = rows_of(read_tokens(folder), "start", "doc_id", "ids")
     assert [row[1:] for row in stored] == [(key, packed(found.ids)) for (key, _), found in zip(rows, expected)]
 
-    stream, files = [token for found in expected for token in found.ids], read_manifest(folder).collect()
-    assert len(files) > 3
-    assert all(TokenFile.open(f"{folder.uri()}/{row.file}").at([0])[0] == stream[row.start] for row in files)
+    stream = [token for found in expected for token in found.ids]
+    assert read_manifest(folder).count() > 3
+    assert rows_of(tokens_at(folder, spark.range(-1, len(stream) + 1).toDF("position"))) == list(enumerate(stream))
     with pytest.raises(FileExistsError):
         write_tokens(documents(spark, rows), folder, file, None)
 
