@@ -1,5 +1,6 @@
 """Encoding and decoding with a SentencePiece vocabulary of the merge (BPE) type."""
 
+from bisect import bisect_left, bisect_right
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -92,10 +93,17 @@ class PieceModel:
         data, places = from_binary(self._surfaces.take(ids))
         edges, data, texts = places[offsets], data.tobytes(), []
         first_shown = np.searchsorted(places, edges[:-1], "right") - 1
+        # The bytes on the two sides of a control id never form one character.
+        controls = places[1:][places[1:] == places[:-1]].tolist()
         for start, end, first in zip(edges[:-1].tolist(), edges[1:].tolist(), first_shown.tolist(), strict=True):
-            text = data[start + int(start < end and self._has_added_space[ids[first]]) : end]
-            try:
-                texts.append(text.decode())
-            except UnicodeDecodeError:
-                texts.append(text.decode(errors="surrogateescape").translate(_STRAY_BYTES))
+            start += int(start < end and self._has_added_space[ids[first]])
+            cuts = [start, *controls[bisect_right(controls, start) : bisect_left(controls, end)], end]
+            texts.append("".join(_as_text(data[left:right]) for left, right in pairwise(cuts)))
         return texts
+
+
+def _as_text(data: bytes) -> str:
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return data.decode(errors="surrogateescape").translate(_STRAY_BYTES)

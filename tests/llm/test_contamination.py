@@ -20,7 +20,7 @@ def benchmark(spark, rows):
     return local_frame(spark, rows, "item_id long, text string, answer string")
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(st.text("abc", max_size=25), st.text("abcd", max_size=25))
 def test_common_subsequences_and_runs_equal_their_definitions(first, second):
     @cache

@@ -16,7 +16,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(st.lists(st.none() | st.text("ab\0é \n\x1c\u00a0", max_size=40)))
 def test_words_are_found_as_by_a_pattern_and_hashed_whole(texts):
     words, expected = split_words(pa.array(["unused", *texts])[1:]), [brute_force.words(text) for text in texts]

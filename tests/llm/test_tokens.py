@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -85,7 +85,7 @@ def test_a_tokenizer_that_keeps_spaces_fills_many_files_with_every_row(spark, fo
         write_tokens(documents(spark, rows), folder, file, None)
 
 
-@settings(database=None, deadline=None, max_examples=300)
+@settings(derandomize=True, deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.text("the an▁\n\t<s>.=-1é", max_size=80) | st.text(" x", max_size=60), max_size=4))
 def test_the_agenda_merges_like_the_library(texts):
     model = piece_model()
@@ -94,8 +94,9 @@ def test_the_agenda_merges_like_the_library(texts):
     assert model.decode(ids, offsets) == [text.replace("▁", " ") for text in texts]
 
 
-@settings(database=None, deadline=None, max_examples=300)
+@settings(derandomize=True, deadline=None, max_examples=300)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([1, 198, 172, 28_705]), min_size=1))
+@example([197, 1, 131])
 def test_any_ids_decode_like_the_library(ids):
     model = piece_model()
     assert model.decode(np.array(ids), np.array([0, len(ids)])) == [model.library.decode(ids)]
