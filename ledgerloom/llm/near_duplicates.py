@@ -29,6 +29,7 @@ from ledgerloom.runtime.workspace import materialize, shared_folder
 
 # A smaller set counts as this many shingles of a tile, which bounds the number of documents in it as well.
 _LEAST_WEIGHT = 256
+_SMALL_TILE_DOCUMENTS = 128
 
 
 @dataclass(frozen=True)
@@ -99,15 +100,20 @@ class NearDuplicates:
         return [first_merge, connected_components(self._links(self._tiled(members, sets), sets))]
 
     def _tiled(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Deal each arena into ``tiles``: first the ``guest_tiles``, which must meet all others, then the rest."""
+        """Deal each arena into ``tiles``: first the ``guest_tiles``, which must meet all others, then the rest.
+
+        Few guests cost little to copy, so the rest then come in small tiles, which spreads a crowd over many tasks.
+        """
 
         def tiles_for(chosen):
             needed = F.ceil(F.sum(F.when(chosen, F.col("weight"))) / self.tile_shingles)
             return F.least(needed, F.count_if(chosen))
 
         guest, guest_tiles, spread = F.col("guest"), F.col("guest_tiles"), F.xxhash64("doc_id")
+        small_tiles = F.ceil(F.count_if(~guest) / F.greatest(F.count_if(guest), F.lit(_SMALL_TILE_DOCUMENTS)))
+        tiles = tiles_for(guest) + F.greatest(tiles_for(~guest), small_tiles)
         sizes = members.join(sets.select("doc_id", "weight"), "doc_id").groupBy("arena")
-        sizes = sizes.agg(tiles_for(guest).alias("guest_tiles"), (tiles_for(guest) + tiles_for(~guest)).alias("tiles"))
+        sizes = sizes.agg(tiles_for(guest).alias("guest_tiles"), tiles.alias("tiles"))
         other_tile = guest_tiles + F.pmod(spread, F.col("tiles") - guest_tiles)
         tile = F.when(guest, F.pmod(spread, guest_tiles)).otherwise(other_tile)
         return join_group_values(members, sizes, ["arena"]).withColumn("tile", tile)
