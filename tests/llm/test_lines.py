@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.bloom import SeenTwice
 from ledgerloom.llm.lines import drop_repeated_lines
 from ledgerloom.llm.queries import line_dedup
-from tests.compare import rows_of
+from ledgerloom.plain_sql import plain_sql
+from tests.compare import assert_same_tables, rows_of, run_sql
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents
 
@@ -39,3 +40,8 @@ def test_rows_that_share_an_id_or_have_none_take_nothing_from_each_other(spark,
     cut = drop_repeated_lines(documents(spark, rows), max_filter_bytes=max_filter_bytes)
     expected = [(*row, []) for row in rows[:4]] + [(2, "x", [1]), (2, "y", [0]), (3, "", [])]
     assert rows_of(cut, "doc_id", "text", "dropped_lines") == expected
+
+
+def test_a_realistic_corpus_gives_the_result_of_plain_sql(spark, data_dirs):
+    expected = run_sql(data_dirs["small"], plain_sql("line_dedup"))
+    assert_same_tables(line_dedup(spark, data_dirs["small"]).toArrow(), expected)

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from ledgerloom.llm.kernels.words import split_words, window_hashes
 from ledgerloom.llm.queries import substring_dedup
 from ledgerloom.llm.substrings import RepeatedPassages
-from tests.compare import rows_of
+from ledgerloom.plain_sql import plain_sql
+from tests.compare import assert_same_tables, rows_of, run_sql
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose
 
@@ -61,3 +62,8 @@ def test_passages_are_maximal_and_the_rest_keeps_its_layout(spark):
         *[(2, "x\n y  ", 8, [(1, 6), (7, 10)])] * 2,
         (3, "", 0, []),
     ]
+
+
+def test_a_realistic_corpus_gives_the_result_of_plain_sql(spark, data_dirs):
+    expected = run_sql(data_dirs["small"], plain_sql("substring_dedup"))
+    assert_same_tables(substring_dedup(spark, data_dirs["small"]).toArrow(), expected)
