@@ -1,19 +1,19 @@
 """Comparing tables without regard to row order."""
 
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from ledgerloom.plain_sql import plain_sql
-from tests.made_up import SCHEMAS
 
 
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a dataset, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
         return connection.sql(statement).to_arrow_table()
 
 
