@@ -4,7 +4,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import Columns, map_texts
@@ -13,6 +13,8 @@ from ledgerloom.llm.documents import KEY, identified, let, text_or_empty, with_f
 from ledgerloom.llm.kernels.ragged import offsets_of, owners, ranges
 from ledgerloom.llm.kernels.words import WHITE_SPACE
 from ledgerloom.operators.joins import MAX_BROADCAST_BYTES, join_group_values
+from ledgerloom.runtime.folders import Folder
+from ledgerloom.runtime.workspace import materialize, shared_folder
 
 _LINES = "doc_id long, variant int, number int, key string"
 
@@ -28,25 +30,17 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes:
     Bloom filters single out the keys that may occur twice, and only those are shuffled and compared as text. A filter
     of up to ``max_filter_bytes`` is broadcast. A larger one stays in its blocks, and the hashes go to it.
     """
-    texts, lines = identified(docs), F.split(text_or_empty(), "\n")
-    keys_of = partial(map_texts, function=partial(_keys, min_chars=min_chars), schema=_LINES)
-    keys, hashed = keys_of(texts), F.xxhash64("key")
-    seen_twice = SeenTwice.of(keys, hashed, texts.select(F.sum(F.size(lines))).first()[0] or 0)
-    if seen_twice.size_in_bytes <= max_filter_bytes:
-        suspects = seen_twice.suspects(keys.withColumn("hash", hashed), F.col("hash"), broadcast=True).drop("hash")
-    else:
-        places = seen_twice.suspects(keys.select(*KEY, "number", hashed.alias("hash")), F.col("hash"), broadcast=False)
-        suspects = keys_of(texts.join(places.groupBy(*KEY).agg(F.collect_set("number").alias("wanted")), list(KEY)))
-
-    firsts = suspects.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = join_group_values(suspects, firsts.where("first < last"), ["key"]).where("doc_id > first")
-    later = later.groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("dropped_lines"))
+    with shared_folder(docs.sparkSession).scratch() as scratch:
+        suspects = materialize(_suspects(identified(docs), min_chars, max_filter_bytes, scratch), scratch)
+        firsts = suspects.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        later = join_group_values(suspects, firsts.where("first < last"), ["key"]).where("doc_id > first")
+        later = materialize(later.groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("dropped_lines")))
 
-    def kept(parts):
+    def kept(parts: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), dropped)
         return F.array_join(F.transform(numbers, lambda number: parts[number]), "\n")
 
-    dropped = F.coalesce("dropped_lines", F.array().cast("array<int>"))
+    lines, dropped = F.split(text_or_empty(), "\n"), F.coalesce("dropped_lines", F.array().cast("array<int>"))
     return with_finding(docs, later, "dropped_lines").withColumns(
         {
             "text": F.when(F.size(dropped) > 0, let(lines, kept)).otherwise(text_or_empty()),
@@ -57,6 +51,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes:
     )
 
 
+def _suspects(texts: DataFrame, min_chars: int, max_filter_bytes: int, scratch: Folder) -> DataFrame:
+    """The lines, with their keys, whose hash the Bloom filters have seen twice."""
+    keys_of, hashed = partial(map_texts, function=partial(_keys, min_chars=min_chars), schema=_LINES), F.col("hash")
+    keys = keys_of(texts).withColumn("hash", F.xxhash64("key"))
+    hashes = materialize(keys.drop("key"), scratch)
+    seen_twice = SeenTwice.of(hashes, hashed, hashes.count())
+    if seen_twice.size_in_bytes <= max_filter_bytes:
+        return seen_twice.suspects(keys, hashed, broadcast=True).drop("hash")
+    places = seen_twice.suspects(hashes, hashed, broadcast=False)
+    return keys_of(texts.join(places.groupBy(*KEY).agg(F.collect_set("number").alias("wanted")), list(KEY)))
+
+
 def _keys(batch: pa.RecordBatch, min_chars: int) -> Columns:
     """The lines with a long enough key: all of them, or those that a column ``wanted`` lists."""
     lines = pc.split_pattern(pc.fill_null(batch["text"], ""), "\n")
