@@ -11,7 +11,8 @@ The plan follows Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree
 4. *Chain.* Repeats at consecutive starts, which suffix links would join, merge into maximal passages.
 
 The tree is cut off at the depth of the window, and its edges are labelled by hashes at doubling depths, so a leaf has
-the same small size however long its repeat is.
+the same small size however long its repeat is. Two windows are taken as equal if all their labels are: 64 bits for
+the whole window, and 16 more for each shorter prefix.
 """
 
 from dataclasses import dataclass
