@@ -29,7 +29,8 @@ class KeyedTable:
         """Add or replace ``rows``, which have distinct keys, unless the batch was applied before."""
         self.fold(_REVISIONS_PER_FOLD)
         revision = F.lit(self.stored.version().number).cast("bigint")
-        self.stored.append(self.stored.clustered(rows.withColumn(_REVISION, revision)), batch)
+        # Readers rely on a folder holding one row per key, which plain compaction would undo.
+        self.stored.append(self.stored.clustered(rows.withColumn(_REVISION, revision)), batch, may_compact=False)
 
     def fold(self, revisions: int = 2) -> None:
         """Rewrite the dates that have been written ``revisions`` times or more without their outdated rows."""

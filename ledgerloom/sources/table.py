@@ -131,7 +131,9 @@ class Table:
         cover = partial(self._cover_exactly, replaced)
         self._publish(rows, batch, made_from, lambda folder: _partition_of(folder) not in replaced, cover)
 
-    def append(self, rows: DataFrame, batch: str | None = None, expire_before: date | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: str | None = None, expire_before: date | None = None, may_compact: bool = True
+    ) -> None:
         """Add rows. Stored dates earlier than ``expire_before`` leave the table in the same step.
 
         Every so often the table is compacted first, so that small batches do not pile up in it or its pointer.
@@ -140,7 +142,8 @@ class Table:
         def keep(folder: str) -> bool:
             return expire_before is None or (_partition_of(folder) or date.max) >= expire_before
 
-        if self._versions.last_number() % _APPENDS_PER_COMPACTION == 0:
+        is_due = may_compact and self._versions.last_number() % _APPENDS_PER_COMPACTION == 0
+        if is_due and not (batch and self.has_applied(batch)):
             self.compact()
         self._publish(rows, batch, None, keep)
 

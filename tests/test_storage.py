@@ -195,3 +195,11 @@ def test_a_keyed_table_shows_the_latest_row_before_and_after_folding(folder, spa
         assert rows_of(table.read(), "key", "value") == [(None, 9), ("a", 2), ("b", 3)]
         assert table.stored.read().count() == stored_rows
         table.fold()
+
+
+def test_a_keyed_table_never_shows_an_outdated_row_however_often_it_is_written(folder, frame, monkeypatch):
+    monkeypatch.setattr(tables, "_APPENDS_PER_COMPACTION", 2)
+    table = KeyedTable(folder, ["day"], "day")
+    for batch, day in enumerate([MONDAY, MONDAY, TUESDAY]):
+        table.upsert(frame((day, batch)), str(batch))
+    assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 2)]
