@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import Columns
 from ledgerloom.llm.kernels.ragged import ranges, run_offsets, to_lists
-from ledgerloom.llm.records import Records
+from ledgerloom.llm.records import Records, group_count
 
 _HASHES_PER_CELL = 4
 _BITS_PER_HASH = 4
 _CELLS_PER_BLOCK = 64
-_BLOCKS_PER_GROUP = 4096
-_GROUPS_PER_PARTITION = 4
+_HASHES_PER_GROUP = 1 << 20
 _CELL = np.dtype([("group", "i4"), ("cell", "i8"), ("once", "i8"), ("twice", "i8")])
 
 
@@ -34,9 +33,7 @@ class SeenTwice:
     @classmethod
     def of(cls, rows: DataFrame, hashed: Column, count: int) -> "SeenTwice":
         """Fill a pair with the 64-bit hash of each row, at two bytes a filter for each of ``count`` expected rows."""
-        cells = count // _HASHES_PER_CELL + 1
-        least_groups = _GROUPS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        groups = max(cells // (_CELLS_PER_BLOCK * _BLOCKS_PER_GROUP), least_groups)
+        cells, groups = count // _HASHES_PER_CELL + 1, group_count(rows.sparkSession, count, _HASHES_PER_GROUP)
         marks = rows.select(_cell(hashed, cells).alias("cell"), _mask(hashed).alias("mask"))
         produce = partial(map, partial(_seen_once, groups=groups))
         return cls(Records.of(marks, _CELL, produce, _merged).to_rows(_blocks, "block long, bits array<long>"), cells)

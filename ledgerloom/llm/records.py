@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.batches import Columns, in_groups, map_batches
 from ledgerloom.llm.kernels.ragged import run_offsets
@@ -32,7 +32,7 @@ class Records:
         one group.
         """
         blocks = map_batches(rows, lambda batches: _packed(produce(batches), combine), "group int, block binary")
-        return cls(blocks.repartition("group").sortWithinPartitions("group"), layout)
+        return cls(blocks.repartitionById(_tasks(rows.sparkSession), "group").sortWithinPartitions("group"), layout)
 
     def regroup(self, reduce: Step, layout: np.dtype, combine: Step) -> Records:
         """Turn the records of each group into other records, which are brought together in their turn."""
@@ -45,6 +45,15 @@ class Records:
         return map_batches(self.blocks, lambda batches: map(reduce, groups(batches)), schema)
 
 
+def group_count(spark: SparkSession, records: int, per_group: int) -> int:
+    """How many groups so many ``records`` need. Groups are dealt to tasks in turn, and each gets equally many."""
+    return (records // (per_group * _tasks(spark)) + 1) * _tasks(spark)
+
+
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _packed(arrays: Iterable[np.ndarray], combine: Step) -> Iterator[Columns]:
     for records in map(combine, _gathered(arrays)):
         records = records.take(np.argsort(records["group"], kind="stable"))

@@ -28,7 +28,7 @@ from ledgerloom.llm.batches import Columns, map_texts, text_slices, with_derived
 from ledgerloom.llm.documents import KEY, identified, keyed, with_finding
 from ledgerloom.llm.kernels.ragged import offsets_of, owners, ranges, run_offsets, sums, to_binary, to_lists
 from ledgerloom.llm.kernels.words import fold_windows, mix, split_words, window_hashes
-from ledgerloom.llm.records import Records, Step
+from ledgerloom.llm.records import Records, Step, group_count
 from ledgerloom.runtime.workspace import materialize, shared_folder
 
 # So many consecutive ``suffixes`` from a ``start``. They are ``settled`` if their own task has seen them repeat.
@@ -39,7 +39,6 @@ _ANCHOR = np.dtype([*_RUN.descr, ("anchor", "u8")])
 
 _PROBES_PER_GROUP = 1024
 _SUBTREES_PER_GROUP = 4
-_GROUPS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -104,12 +103,11 @@ class RepeatedPassages:
         If more than ``max_prefixes`` are crowded, all prefixes start at the next greater length instead.
         """
         spark = docs.sparkSession
-        least_groups = _GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         with shared_folder(spark).scratch() as scratch:
             probes = map_texts(identified(docs), self._probes, "depth int, prefix long")
             counts = materialize(probes.groupBy("depth", "prefix").count(), scratch)
             total = counts.where("depth = 1").select(F.sum("count")).first()[0] or 0
-            groups = max(total * self._probe_step // self.group_suffixes + 1, least_groups)
+            groups = group_count(spark, total * self._probe_step, self.group_suffixes)
             crowded = counts.where(F.col("count") > total / groups / _SUBTREES_PER_GROUP)
             levels = dict(sorted(crowded.groupBy("depth").count().collect()))
             while sum(levels.values()) > self.max_prefixes:
