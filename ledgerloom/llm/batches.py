@@ -35,7 +35,7 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterable[Columns
     """Turn the record batches of each partition into any number of results, each the columns of ``schema`` by name."""
     _ship_modules(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_to_batch(result, fields) for result in function(batches)), schema)
+    return rows.mapInArrow(lambda batches: _as_batches(function(batches), fields), schema)
 
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -55,20 +55,16 @@ def map_groups(
 
 
 def with_derived(
-    rows: DataFrame,
-    inputs: Sequence[Column | str],
-    function: Callable[[pa.RecordBatch], Columns],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, inputs: Sequence[Column | str], function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Add or replace the columns of ``schema``, computed row for row from ``inputs``, of which one is ``text``."""
     _ship_modules(rows.sparkSession)
     kind = StructType.fromDDL(schema)
     fields = to_arrow_schema(kind)
 
-    def derive(given: pa.Array) -> pa.Array:
-        slices = text_slices([pa.RecordBatch.from_struct_array(given)], slice_bytes)
-        return pa.concat_batches([_to_batch(function(piece), fields) for piece in slices]).to_struct_array()
+    def derive(given: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        slices = text_slices(map(pa.RecordBatch.from_struct_array, given))
+        yield from (batch.to_struct_array() for batch in _as_batches(map(function, slices), fields))
 
     result = spare_name()
     derived = rows.withColumn(result, F.arrow_udf(derive, kind)(F.struct(*inputs)))
@@ -98,8 +94,11 @@ def in_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterato
         yield pa.concat_batches([piece for _, piece in group])
 
 
-def _to_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([columns[name] for name in fields.names], schema=fields)
+def _as_batches(results: Iterable[Columns], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A task's results, one at a time. Workers outlive tasks, so what Arrow has freed then goes back to the system."""
+    for columns in results:
+        yield pa.RecordBatch.from_arrays([columns[name] for name in fields.names], schema=fields)
+    pa.default_memory_pool().release_unused()
 
 
 def _ship_modules(spark: SparkSession) -> None:

@@ -13,6 +13,7 @@ from ledgerloom.llm.kernels.fragment_cache import FragmentCache
 from ledgerloom.llm.kernels.ragged import from_binary, to_binary
 
 SPACE = "▁"
+_CACHE_BYTES = 20 << 20
 # Python's "surrogateescape" turns each byte that is no UTF-8 into one of these; each is then shown as U+FFFD.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
 
@@ -27,7 +28,7 @@ class PieceModel:
         self._ids = {piece: i for i, piece in enumerate(pieces) if not any(test(i) for test in special)}
         self._costs = {piece: -library.get_score(i) for piece, i in self._ids.items()}
         self._byte_ids = {int(piece[1:-1], 16): i for i, piece in enumerate(pieces) if library.is_byte(i)}
-        self._cache = FragmentCache(lambda fragments: [self.merge(fragment) for fragment in fragments])
+        self._cache = FragmentCache(lambda fragments: [self.merge(fragment) for fragment in fragments], _CACHE_BYTES)
 
         # Text may be cut before a character if no piece has that pair of bytes, since no merge can then span the cut.
         self._may_cut = np.ones((256, 256), bool)

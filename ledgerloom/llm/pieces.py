@@ -14,8 +14,6 @@ from ledgerloom.llm.kernels.fragment_cache import framed
 from ledgerloom.llm.kernels.piece_model import PieceModel
 from ledgerloom.llm.kernels.ragged import from_binary, to_binary
 
-_BATCH_BYTES = 4 << 20
-
 
 class PieceCodec:
     """Encodes and decodes with a merge-type SentencePiece ``model_file``, without sampling.
@@ -35,7 +33,7 @@ class PieceCodec:
         matter. A null or empty text has only its two marks.
         """
         schema = "n_tokens long, ids binary" + (", decoded string" if decode_again else "")
-        return with_derived(docs, ["text"], partial(self._encode, decode_again), schema, _BATCH_BYTES)
+        return with_derived(docs, ["text"], partial(self._encode, decode_again), schema)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the ``decoded`` text of ``ids``; empty for null."""
@@ -43,7 +41,7 @@ class PieceCodec:
         def decode(batch):
             return self._decode(*from_binary(batch["text"], "<u4"))
 
-        return with_derived(rows, [F.col("ids").alias("text")], decode, "decoded string", _BATCH_BYTES)
+        return with_derived(rows, [F.col("ids").alias("text")], decode, "decoded string")
 
     def _encode(self, decode_again: bool, batch: pa.RecordBatch) -> Columns:
         model = _loaded(self._model.value)
