@@ -39,7 +39,8 @@ def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     doc_id, text_hash = spare_name(), spare_name()
     findings = findings.select(*KEY, name).toDF(doc_id, text_hash, name)
     same = (F.col("doc_id") == F.col(doc_id)) & (variant() == F.col(text_hash))
-    return docs.drop(name).join(findings, same, "left").drop(doc_id, text_hash)
+    # Lists of positions grow with the corpus and take far more memory than their stored size, so none is broadcast.
+    return docs.drop(name).join(findings.hint("merge"), same, "left").drop(doc_id, text_hash)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
