@@ -20,7 +20,7 @@ from ledgerloom.runtime.workspace import materialize
 from ledgerloom.sources.table import Table
 
 _ENTRY = ["account_id", "trait", "value"]
-_SUMS = ["rows", "priced", "sizes", "squares", "loads"]
+_MOMENTS = ["rows", "priced", "sizes", "squares"]
 _DATES_PER_FOLD = 16
 
 
@@ -67,10 +67,12 @@ class AccountProfiles:
         """``types`` is written last and says how far the learning has come, so a stopped one is simply repeated."""
         size = F.col("size")
         traits = (F.struct(F.lit(name).alias("trait"), F.col(name).alias("value")) for name in _traits())
-        sums = F.count("*"), F.count(size), F.sum(size), F.sum(size * size), F.count_distinct(LOAD_DATE)
-        sums = [total.alias(name) for total, name in zip(sums, _SUMS, strict=True)]
+        sums = F.count("*"), F.count(size), F.sum(size), F.sum(size * size)
+        sums = [total.alias(name) for total, name in zip(sums, _MOMENTS, strict=True)]
+        # Counting the load dates of the other traits too would keep their rows from combining before the shuffle.
+        loads = F.count_distinct(F.when(F.col("trait") == "account", F.col(LOAD_DATE))).alias("loads")
         entries = rows.select("account_id", LOAD_DATE, size, F.inline(F.array(*traits))).dropna(subset=_ENTRY)
-        self.profiles.append(entries.groupBy(*_ENTRY).agg(*sums), str(until))
+        self.profiles.append(entries.groupBy(*_ENTRY).agg(*sums, loads), str(until))
         if len(self.profiles.version().folders) >= _DATES_PER_FOLD:
             self.profiles.overwrite(_added_up(self.profiles.read(), _ENTRY))
 
@@ -82,10 +84,10 @@ class AccountProfiles:
         in_load = rows.groupBy("account_id").agg(F.count("account_id").alias("rows_in_load"))
         known = materialize(_added_up(among(self.profiles.read(), in_load.select("account_id")), _ENTRY), scratch)
         for trait in _traits():
-            seen = known.where(F.col("trait") == trait)
-            seen = seen.select("account_id", F.col("value").alias(trait), F.struct(*_SUMS).alias(f"by_{trait}"))
+            seen, sums = known.where(F.col("trait") == trait), F.struct(*_MOMENTS, "loads")
+            seen = seen.select("account_id", F.col("value").alias(trait), sums.alias(f"by_{trait}"))
             rows = rows.join(seen, ["account_id", trait], "left")
-        types = self.types.read().select("type", F.struct(*_SUMS).alias("all"))
+        types = self.types.read().select("type", F.struct(*_MOMENTS).alias("all"))
         rows = join_group_values(join_group_values(rows, in_load, ["account_id"]), types, ["type"], "left")
 
         def earlier(trait: str, name: str = "rows") -> Column:
@@ -124,4 +126,4 @@ def _traits() -> dict[str, Column]:
 
 
 def _added_up(entries: DataFrame, keys: list[str]) -> DataFrame:
-    return entries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    return entries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in entries.drop(*keys).columns))
