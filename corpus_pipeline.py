@@ -18,6 +18,8 @@ from ledgerloom.runtime.workspace import materialize, shared_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+_LINE_OF_TEN_CHARACTERS = r"\S[^\n]{8,}\S"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts, with ``n_chars`` recounted; all if none is labelled."""
@@ -26,9 +28,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the lines that an earlier one has. One that is left blank by this goes altogether."""
+    """The documents without the lines that an earlier one has.
+
+    One that this leaves with nothing but lines too short to be compared, as happens to a copy, goes altogether.
+    """
     cut = drop_repeated_lines(docs.select(COLUMNS))
-    left = cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    left = cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(_LINE_OF_TEN_CHARACTERS))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
