@@ -9,11 +9,12 @@
 So any two documents of a bucket are either compared or known to be connected, and no list of pairs is ever made.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import Columns, map_groups, map_texts
@@ -102,18 +103,20 @@ class NearDuplicates:
     def _tiled(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Deal each arena into ``tiles``: first the ``guest_tiles``, which must meet all others, then the rest.
 
-        Few guests cost little to copy, so the rest then come in small tiles, which spreads a crowd over many tasks.
+        Tiles are made smaller than memory demands where that spreads a crowd over the cluster: the guests come in up
+        to the root of the number of tasks, and the rest in tiles of the same size.
         """
 
-        def tiles_for(chosen):
-            needed = F.ceil(F.sum(F.when(chosen, F.col("weight"))) / self.tile_shingles)
-            return F.least(needed, F.count_if(chosen))
+        def tiles_for(chosen: Column, for_balance: Column) -> Column:
+            for_memory = F.ceil(F.sum(F.when(chosen, F.col("weight"))) / self.tile_shingles)
+            return F.least(F.greatest(for_memory, F.ceil(for_balance)), F.count_if(chosen))
 
         guest, guest_tiles, spread = F.col("guest"), F.col("guest_tiles"), F.xxhash64("doc_id")
-        small_tiles = F.ceil(F.count_if(~guest) / F.greatest(F.count_if(guest), F.lit(_SMALL_TILE_DOCUMENTS)))
-        tiles = tiles_for(guest) + F.greatest(tiles_for(~guest), small_tiles)
+        side = math.isqrt(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        documents = F.greatest(F.count_if(guest) / side, F.lit(_SMALL_TILE_DOCUMENTS))
+        first, rest = (tiles_for(chosen, F.count_if(chosen) / documents) for chosen in (guest, ~guest))
         sizes = members.join(sets.select("doc_id", "weight"), "doc_id").groupBy("arena")
-        sizes = sizes.agg(tiles_for(guest).alias("guest_tiles"), tiles.alias("tiles"))
+        sizes = sizes.agg(first.alias("guest_tiles"), (first + rest).alias("tiles"))
         other_tile = guest_tiles + F.pmod(spread, F.col("tiles") - guest_tiles)
         tile = F.when(guest, F.pmod(spread, guest_tiles)).otherwise(other_tile)
         return join_group_values(members, sizes, ["arena"]).withColumn("tile", tile)
