@@ -325,3 +325,13 @@ def test_a_withdrawn_run_stays_out_of_later_rebuilds(lake, source):
     assert table_files(lake, "silver", "gold", "control") == finished
     assert (silver.store_facts(lake, Run()), silver.store_accounts(lake, Run())) == (5, 1)
     assert table_files(lake, "bronze") == bronze_files
+
+
+def test_the_command_line_compacts_and_lists_what_that_replaced(adopted, capsys):
+    facts = adopted.silver_transactions
+    facts.append(facts.read([MONDAY]))
+    for command in ("compact", "superseded"):
+        cli.main([command, "--lake", adopted.root.path])
+    assert len(facts.read([MONDAY]).inputFiles()) == 1 and facts.read().count() == 4
+    listed = [line for line in capsys.readouterr().out.splitlines() if line.endswith(f"load_date={MONDAY}")]
+    assert len(listed) == 2 and all(Path(path).exists() for path in listed)
