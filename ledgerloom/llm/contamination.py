@@ -1,8 +1,9 @@
 """Documents that leak a benchmark, word for word or paraphrased.
 
-Every overlapping passage of every document is compared by cosine with the benchmark's passages in a latent semantic
-space. Where one is close, the words around it are checked against the item itself. The benchmark is broadcast in
-blocks of bounded size. Each block takes two scans of the corpus, and a benchmark of one block shuffles no text.
+Every overlapping passage of every document is compared by cosine with the benchmark's excerpts in a latent semantic
+space. An excerpt is as short as the shortest quote that counts, so the rest of its item does not dilute the cosine.
+Where one is close, the words around it are checked against the item itself. The benchmark is broadcast in blocks of
+bounded size. Each block takes two scans of the corpus, and a benchmark of one block shuffles no text.
 """
 
 from collections.abc import Iterator
@@ -25,16 +26,17 @@ from ledgerloom.operators.joins import join_group_values
 from ledgerloom.runtime.workspace import materialize
 
 _LEAKS = "array<struct<overlap: double, item_id: long, evidence: string>>"
-_COSINES_PER_STEP = 1 << 22
+_PASSAGES_PER_STEP = 1 << 13
+_COSINES_PER_STEP = 1 << 18
 
 
 class _Index(NamedTuple):
-    """A block of the benchmark. A projected passage times ``targets`` estimates its cosines with the items."""
+    """A block of the benchmark. A projected passage times ``targets`` estimates its cosines with the ``excerpts``."""
 
     item_ids: list[int | None]
     items: Terms
     answers: Terms
-    passages: Passages
+    excerpts: Passages
     tf_idf: TfIdf
     basis: np.ndarray
     targets: np.ndarray
@@ -108,15 +110,16 @@ class BenchmarkLeaks:
 
     def _index(self, texts: DataFrame, frequencies: np.ndarray, block: pa.RecordBatch) -> _Index:
         items = Terms.of(block["text"])
-        passages, tf_idf = self._passages(items), TfIdf.over(items, frequencies)
-        vectors = tf_idf.vectors(items, passages)
+        tf_idf = TfIdf.over(items, frequencies)
+        vectors = tf_idf.vectors(items, self._passages(items))
         corpus_weight = min(len(vectors) / max(frequencies[-1], 1), 1)
         basis = latent_basis(texts, tf_idf, self.passage_terms, vectors, corpus_weight, self.rank)
-        # The space keeps only part of each passage; dividing by that part gives a copy of it a cosine of 1 again.
-        projected = vectors.times(basis)
+        excerpts = items.passages(self.quote_terms, max(self.quote_terms * 2 // 3, 1))
+        # The space keeps only part of each excerpt; dividing by that part gives a copy of it a cosine of 1 again.
+        projected = tf_idf.vectors(items, excerpts).times(basis)
         targets = projected / np.maximum(np.square(projected).sum(axis=1, keepdims=True), 1e-9)
         item_ids, answers = block["item_id"].to_pylist(), Terms.of(block["answer"])
-        return _Index(item_ids, items, answers, passages, tf_idf, basis, targets.T)
+        return _Index(item_ids, items, answers, excerpts, tf_idf, basis, targets.T)
 
     def _passages(self, terms: Terms) -> Passages:
         return terms.passages(self.passage_terms, self.passage_terms // 2)
@@ -128,25 +131,35 @@ class BenchmarkLeaks:
             wanted, answer = index.items[item].tolist(), index.answers[item].tolist()
             margin = self.passage_terms + len(answer)
             nearby = terms[row][max(start - margin, 0) : start + len(wanted) + margin].tolist()
+            # No subsequence is longer than the number of the item's words that occur nearby in any order.
+            present = sum(map(set(nearby).__contains__, wanted))
+            if present < self.quote_terms and present / len(wanted) < min(self.answer_overlap, self.copy_overlap):
+                continue
             overlap = common_subsequence(wanted, nearby) / len(wanted)
             if evidence := self._evidence(wanted, answer or wanted[-self.closing_terms :], nearby, overlap):
                 leaks[row][item] = max(leaks[row].get(item, ()), (overlap, evidence))
         return {"leaks": [[(best, index.item_ids[item], why) for item, (best, why) in row.items()] for row in leaks]}
 
     def _candidates(self, index: _Index, terms: Terms) -> Iterator[tuple[int, int, int]]:
-        """Each (row, item, word of the row at which the item would start) that two close passages suggest."""
+        """Each (row, item, word of the row at which the item would start) that a passage and a close excerpt suggest."""
         passages = self._passages(terms)
         vectors = index.tf_idf.vectors(terms, passages)
         # Whatever of a passage lies outside the benchmark's vocabulary adds nothing to a cosine.
         possible = np.flatnonzero(sums(np.square(vectors.values), vectors.offsets) >= self.min_cosine**2)
-        step = _COSINES_PER_STEP // index.targets.shape[1] + 1
-        for chosen in np.split(possible, range(step, len(possible), step)):
-            cosines = vectors.take(chosen).times(index.basis) @ index.targets
-            own, target = np.divmod(np.flatnonzero(cosines >= self.min_cosine), cosines.shape[1])
-            starts = passages.starts[chosen[own]] - index.passages.starts[target]
-            found = np.column_stack([passages.texts[chosen[own]], index.passages.texts[target], starts])
+        for chosen in np.split(possible, range(_PASSAGES_PER_STEP, len(possible), _PASSAGES_PER_STEP)):
+            own, excerpt = self._close_pairs(vectors.take(chosen).times(index.basis), index.targets)
+            starts = passages.starts[chosen[own]] - index.excerpts.starts[excerpt]
+            found = np.column_stack([passages.texts[chosen[own]], index.excerpts.texts[excerpt], starts])
             yield from set(map(tuple, found.tolist()))
 
+    def _close_pairs(self, projected: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns at which the product reaches ``min_cosine``, in steps that fit the processor's cache."""
+        width = targets.shape[1]
+        step = _COSINES_PER_STEP // width + 1
+        starts = range(0, len(projected) or 1, step)
+        cells = [at * width + np.flatnonzero(projected[at : at + step] @ targets >= self.min_cosine) for at in starts]
+        return np.divmod(np.concatenate(cells), width)
+
     def _evidence(self, wanted: list[int], answer: list[int], nearby: list[int], overlap: float) -> str | None:
         if overlap >= self.copy_overlap:
             return "copy"

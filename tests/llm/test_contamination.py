@@ -75,6 +75,15 @@ def test_each_kind_of_evidence_is_told_from_a_near_miss(spark):
         assert [leak.evidence for leak in found[at][0]] == ([evidence] if evidence else [])
 
 
+def test_the_shortest_quote_is_found_wherever_it_starts_in_its_item_and_its_document(spark):
+    items, size = {number: prose(f"quoted {number}", 40).split() for number in range(60)}, BenchmarkLeaks.quote_terms
+    quotes = [(number, words[at : at + size]) for number, words in items.items() for at in range(len(words) - size + 1)]
+    texts = (" ".join([prose(at, 20 + at % 17), *quote, prose(-at, 30)]) for at, (_, quote) in enumerate(quotes))
+    known = benchmark(spark, [(number, " ".join(words), None) for number, words in items.items()])
+    found = by_id(BenchmarkLeaks().mark(documents(spark, enumerate(texts)), known), "leaks.item_id")
+    assert [at for at, (number, _) in enumerate(quotes) if found[at] != ([number],)] == []
+
+
 def test_a_space_of_far_fewer_dimensions_than_items_recalls_reworded_items_block_by_block(spark):
     items = {number: prose(f"many {number}", 15 + number % 50) for number in range(1600)}
     leaks = {at: f"{prose(at, at % 90)} {reworded(item, at, len(item.split()) // 5)}" for at, item in items.items()}
