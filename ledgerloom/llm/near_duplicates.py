@@ -4,9 +4,12 @@
 2. Representatives that agree on a band of their signatures share a *bucket*.
 3. Buckets with the same first member are verified together as an *arena*, on full sets. A large arena is cut into
    tiles that each meet that member only, so a crowd of near copies is joined at a cost in proportion to its size.
-4. Where a cut bucket still spans several groups, the members outside its largest group meet all of its tiles.
+4. Where a cut bucket still spans several groups, the members outside its largest group meet all of its tiles. If
+   they are many, as with pages made from one template, counting the shingles that each shares with any other group
+   first rules out those that cannot reach the threshold.
 
-So any two documents of a bucket are either compared or known to be connected, and no list of pairs is ever made.
+So any two documents of a bucket are compared, known to be connected or proved too different, and no list of pairs is
+ever made.
 """
 
 import math
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import Columns, map_groups, map_texts
 from ledgerloom.llm.documents import KEY, identified, spare_name, variant
-from ledgerloom.llm.kernels.ragged import from_binary, sums, to_binary, to_lists
+from ledgerloom.llm.kernels.ragged import from_binary, owners, sums, to_binary, to_lists
 from ledgerloom.llm.kernels.superminhash import band_keys, shingle_sets, signatures, spanning_links
 from ledgerloom.llm.kernels.words import mix
 from ledgerloom.operators.graphs import connected_components
@@ -98,7 +101,28 @@ class NearDuplicates:
         unsure = join_group_values(entries, cut.distinct(), ["arena"]).withColumn("group", F.col("doc_id"))
         unsure = _regrouped(unsure.select("bucket", "doc_id", "group"), first_merge)
         members = materialize(_around_largest_groups(unsure), scratch)
-        return [first_merge, connected_components(self._links(self._tiled(members, sets), sets))]
+        tiled = materialize(self._tiled(members, sets), scratch)
+        crowded = tiled.where("guest_tiles > 1").select(*members.columns)
+        if not crowded.isEmpty():
+            tiled = tiled.where("guest_tiles = 1").unionByName(self._tiled(self._thinned(crowded, sets, scratch), sets))
+        return [first_merge, connected_components(self._links(tiled, sets))]
+
+    def _thinned(self, members: DataFrame, sets: DataFrame, scratch: Folder) -> DataFrame:
+        """The same arenas, reduced to the meetings in which a link is still possible.
+
+        Two sets have no more in common than either shares with all other groups together. A member for which that is
+        too little leaves. The smaller set of a link must share still more, so every link has an end that *leads* in
+        this sense, and the leaders become the guests where they are fewer.
+        """
+        shared, size = F.col("shared"), F.col("size")
+        leads = (100 + self.percent) * shared >= 2 * self.percent * size
+        able = _shared_between_groups(sets.join(members.select("doc_id", "group").distinct(), "doc_id"))
+        able = able.where(100 * shared >= self.percent * size).select("doc_id", leads.alias("leads"))
+        left = materialize(members.join(able, "doc_id"), scratch)
+        choices = left.groupBy("arena").agg(F.count_if("leads").alias("leaders"), F.count_if("guest").alias("guests"))
+        left = join_group_values(left, choices.where("leaders > 0 AND guests > 0"), ["arena"])
+        left = left.withColumn("guest", F.expr("if(leaders < guests, leads, guest)"))
+        return materialize(left.select(*members.columns), scratch)
 
     def _tiled(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Deal each arena into ``tiles``: first the ``guest_tiles``, which must meet all others, then the rest.
@@ -122,12 +146,12 @@ class NearDuplicates:
         return join_group_values(members, sizes, ["arena"]).withColumn("tile", tile)
 
     def _links(self, tiled: DataFrame, sets: DataFrame) -> DataFrame:
-        """Verified links (``a``, ``b``) between groups, from every meeting of a guest tile with another tile."""
+        """Verified links (``a``, ``b``) between groups. Each guest tile meets every other tile; a sole one, itself."""
         partners = F.when(F.col("guest"), F.col("tiles")).otherwise(F.col("guest_tiles"))
         meetings = (
             tiled.join(sets, "doc_id")
             .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .where(F.col("partner") != F.col("tile"))
+            .where((F.col("partner") != F.col("tile")) | (F.col("tiles") == 1))
             .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
             .select("arena", "low", "high", "group", "shingles")
         )
@@ -161,6 +185,22 @@ def _regrouped(rows: DataFrame, merge: DataFrame) -> DataFrame:
     return merged.withColumn("group", F.coalesce("component", "group")).drop("component")
 
 
+def _shared_between_groups(sets: DataFrame) -> DataFrame:
+    """The ``size`` of each set, and how many of its shingles are ``shared`` with another ``group``; no row for none."""
+
+    def listed(batch: pa.RecordBatch) -> Columns:
+        shingles, offsets = from_binary(batch["text"], np.int64)
+        sizes = np.diff(offsets)
+        rows = owners(sizes)
+        owner = {name: batch[name].take(rows) for name in ("doc_id", "group")}
+        return owner | {"size": sizes[rows], "shingle": shingles}
+
+    packed = sets.select("doc_id", "group", F.col("shingles").alias("text"))
+    uses = map_texts(packed, listed, "doc_id long, group long, size long, shingle long")
+    spread = uses.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared")).where("is_shared")
+    return join_group_values(uses, spread, ["shingle"]).groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
+
+
 def _around_largest_groups(entries: DataFrame) -> DataFrame:
     """Arenas for the buckets that span several groups: one per largest group, with all others as its guests."""
     largest = F.max_by("group", F.struct("count", "group")).alias("arena")

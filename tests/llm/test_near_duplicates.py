@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgerloom.llm.batches import map_groups
 from ledgerloom.llm.kernels.ragged import offsets_of
 from ledgerloom.llm.kernels.superminhash import EMPTY_SLOT, draw, shingle_sets, signatures, spanning_links
 from ledgerloom.llm.near_duplicates import NearDuplicates
@@ -62,6 +63,26 @@ def test_no_link_is_lost_in_buckets_that_span_many_tiles(spark):
     assert 15 < len(set(expected.values())) < 70
 
 
+@pytest.mark.parametrize("fillings", [(), (0, 3, 12)])
+def test_pages_of_one_template_are_told_apart_without_all_of_them_meeting(spark, monkeypatch, fillings):
+    template, meetings = prose("template", 104), []
+    pages = [f"{template} {prose(seed, 16 + seed % 24)}" for seed in range(400)]
+    twins = [f"{page} again" for page in pages[:20]]
+    nearly_bare = [f"{template} {prose(-seed, count)}" for seed, count in enumerate(fillings, 1000)]
+    texts = dict(enumerate([*pages, *twins, *nearly_bare]))
+
+    def counting(rows, *arguments):
+        meetings.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr("ledgerloom.llm.near_duplicates.map_groups", counting)
+    groups = NearDuplicates(tile_shingles=2560).groups(documents(spark, texts.items()))
+    expected = brute_force.components({key: brute_force.shingles(text, 5) for key, text in texts.items()}, 80)
+    assert dict(rows_of(groups, "doc_id", "component_id")) == expected
+    with_first_members, among_the_rest = meetings
+    assert among_the_rest <= with_first_members
+
+
 def test_one_row_of_a_group_stays_beside_blank_texts_and_rows_without_id(spark):
     text = prose(0, 30)
     rows = [(1, text), (1, text), (1, "shorter"), (2, text), (3, None), (4, None), (None, text), (None, text)]
