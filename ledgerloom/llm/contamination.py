@@ -141,7 +141,7 @@ class BenchmarkLeaks:
         return {"leaks": [[(best, index.item_ids[item], why) for item, (best, why) in row.items()] for row in leaks]}
 
     def _candidates(self, index: _Index, terms: Terms) -> Iterator[tuple[int, int, int]]:
-        """Each (row, item, word of the row at which the item would start) that a passage and a close excerpt suggest."""
+        """Each (row, item, word of the row at which the item would start) that an excerpt near a passage suggests."""
         passages = self._passages(terms)
         vectors = index.tf_idf.vectors(terms, passages)
         # Whatever of a passage lies outside the benchmark's vocabulary adds nothing to a cosine.

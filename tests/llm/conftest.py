@@ -1,6 +1,7 @@
-"""Small corpora for the tests of the corpus operators."""
+"""Small corpora for the tests of the corpus operators, and a cluster that keeps losing its executors."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm import corpora
 
@@ -14,3 +15,21 @@ def texts():
 def corpus_dir(tmp_path_factory, texts):
     """A folder of tables around ``texts``."""
     return corpora.write_tables(tmp_path_factory.mktemp("corpus"), texts)
+
+
+@pytest.fixture
+def lose_executors(spark, monkeypatch):
+    """Drops all shuffle files and cached blocks when called, and also after every table that is written."""
+    environment, write = spark._jsc.sc().env(), DataFrameWriter.parquet
+
+    def lose():
+        for held in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(held, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    def write_and_lose(*arguments, **options):
+        write(*arguments, **options)
+        lose()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)
+    return lose

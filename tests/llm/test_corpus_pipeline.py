@@ -1,6 +1,7 @@
 """The pipeline from raw documents to token ids."""
 
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -8,6 +9,7 @@ from ledgerloom.llm.queries import PIECE_MODEL, tokenizer_file
 from tests.llm.corpora import BENCHMARK, by_id, junk, prose, reworded, write_tables
 
 
+@pytest.mark.usefixtures("lose_executors")
 def test_each_stage_takes_effect_and_clean_documents_come_through_unchanged(spark, tmp_path):
     footer = "All rights reserved by Nobody"
     clean = {key: prose(key, 100 + key) for key in range(100)}
