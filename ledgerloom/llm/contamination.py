@@ -2,13 +2,16 @@
 
 Every overlapping passage of every document is compared by cosine with the benchmark's excerpts in a latent semantic
 space. An excerpt is as short as the shortest quote that counts, so the rest of its item does not dilute the cosine.
-Where one is close, the words around it are checked against the item itself. The benchmark is broadcast in blocks of
-bounded size. Each block takes two scans of the corpus, and a benchmark of one block shuffles no text.
+A quote that many documents share weighs little in that space, so every run of words is also looked up by its hash.
+Where an excerpt is close or a run matches, the words around it are checked against the item itself. The benchmark is
+broadcast in blocks of bounded size. Each block takes two scans of the corpus, and a benchmark of one block shuffles no
+text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +23,16 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.batches import Columns, with_derived
 from ledgerloom.llm.documents import spare_name
 from ledgerloom.llm.kernels.ragged import sums
-from ledgerloom.llm.kernels.sequences import common_run, common_subsequence
+from ledgerloom.llm.kernels.sequences import common_run, common_subsequence, subsequence_bounds
 from ledgerloom.llm.latent import Passages, Terms, TfIdf, latent_basis, passage_frequencies
+from ledgerloom.llm.quotes import Quotes
 from ledgerloom.operators.joins import join_group_values
 from ledgerloom.runtime.workspace import materialize
 
 _LEAKS = "array<struct<overlap: double, item_id: long, evidence: string>>"
 _PASSAGES_PER_STEP = 1 << 13
 _COSINES_PER_STEP = 1 << 18
+_CANDIDATES_PER_STEP = 1 << 12
 
 
 class _Index(NamedTuple):
@@ -40,13 +45,15 @@ class _Index(NamedTuple):
     tf_idf: TfIdf
     basis: np.ndarray
     targets: np.ndarray
+    quotes: list[Quotes]
 
 
 @dataclass(frozen=True)
 class BenchmarkLeaks:
     """Finds benchmark items in documents, ignoring case and ASCII punctuation.
 
-    A passage with a cosine of ``min_cosine`` or more makes a candidate. Its *overlap* is the longest common
+    A passage with a cosine of ``min_cosine`` or more makes a candidate. So do, whatever their cosine, ``quote_terms``
+    consecutive words of an item and the whole of a shorter item. A candidate's *overlap* is the longest common
     subsequence of the item and the words around the passage, as a share of the item. The evidence for a leak is
 
     - ``copy``: an overlap of ``copy_overlap`` or more;
@@ -119,7 +126,7 @@ class BenchmarkLeaks:
         projected = tf_idf.vectors(items, excerpts).times(basis)
         targets = projected / np.maximum(np.square(projected).sum(axis=1, keepdims=True), 1e-9)
         item_ids, answers = block["item_id"].to_pylist(), Terms.of(block["answer"])
-        return _Index(item_ids, items, answers, excerpts, tf_idf, basis, targets.T)
+        return _Index(item_ids, items, answers, excerpts, tf_idf, basis, targets.T, Quotes.of(items, self.quote_terms))
 
     def _passages(self, terms: Terms) -> Passages:
         return terms.passages(self.passage_terms, self.passage_terms // 2)
@@ -127,21 +134,31 @@ class BenchmarkLeaks:
     def _search(self, shared: Broadcast, batch: pa.RecordBatch) -> Columns:
         index, terms = shared.value, Terms.of(batch["text"])
         leaks: list[dict[int, tuple]] = [{} for _ in range(len(batch))]
-        for row, item, start in self._candidates(index, terms):
+        for row, item, nearby in self._surroundings(index, terms):
             wanted, answer = index.items[item].tolist(), index.answers[item].tolist()
-            margin = self.passage_terms + len(answer)
-            nearby = terms[row][max(start - margin, 0) : start + len(wanted) + margin].tolist()
-            # No subsequence is longer than the number of the item's words that occur nearby in any order.
-            present = sum(map(set(nearby).__contains__, wanted))
-            if present < self.quote_terms and present / len(wanted) < min(self.answer_overlap, self.copy_overlap):
-                continue
             overlap = common_subsequence(wanted, nearby) / len(wanted)
             if evidence := self._evidence(wanted, answer or wanted[-self.closing_terms :], nearby, overlap):
                 leaks[row][item] = max(leaks[row].get(item, ()), (overlap, evidence))
         return {"leaks": [[(best, index.item_ids[item], why) for item, (best, why) in row.items()] for row in leaks]}
 
+    def _surroundings(self, index: _Index, terms: Terms) -> Iterator[tuple[int, int, list[int]]]:
+        """Each candidate's row, item and nearby words, unless no common subsequence can be long enough for a leak."""
+        items, candidates = index.items, self._candidates(index, terms)
+        while step := list(islice(candidates, _CANDIDATES_PER_STEP)):
+            rows, chosen, at = np.array(step).T
+            lengths, margins = np.diff(items.offsets)[chosen], np.diff(index.answers.offsets)[chosen]
+            margins += self.passage_terms
+            first, last = terms.offsets[rows], terms.offsets[rows + 1]
+            starts, ends = np.clip(first + [at - margins, at + lengths + margins], first, last)
+            longest = subsequence_bounds(items.hashes, items.offsets, chosen, terms.hashes, starts, ends)
+            enough = (longest >= self.quote_terms) | (longest / lengths >= min(self.answer_overlap, self.copy_overlap))
+            for row, item, start, end in np.column_stack([rows, chosen, starts, ends])[enough].tolist():
+                yield row, item, terms.hashes[start:end].tolist()
+
     def _candidates(self, index: _Index, terms: Terms) -> Iterator[tuple[int, int, int]]:
-        """Each (row, item, word of the row at which the item would start) that an excerpt near a passage suggests."""
+        """Each (row, item, word of the row at which the item would start) that a quote or a close excerpt suggests."""
+        for quotes in index.quotes:
+            yield from quotes.places(terms)
         passages = self._passages(terms)
         vectors = index.tf_idf.vectors(terms, passages)
         # Whatever of a passage lies outside the benchmark's vocabulary adds nothing to a cosine.

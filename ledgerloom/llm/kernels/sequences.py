@@ -1,8 +1,14 @@
-"""What two sequences of words have in common, with Python integers as bit vectors."""
+"""What two sequences of words have in common, with integers as bit vectors."""
 
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
 
+import numpy as np
+
+from ledgerloom.llm.kernels.ragged import offsets_of, ranges
+
+_SYMBOLS = 1 << 10
+
 
 def common_subsequence(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
     """The length of the longest common subsequence (Crochemore et al., 2001)."""
@@ -14,6 +20,34 @@ def common_subsequence(first: Sequence[Hashable], second: Sequence[Hashable]) ->
     return len(first) - unmatched.bit_count()
 
 
+def subsequence_bounds(
+    first: np.ndarray, offsets: np.ndarray, lists: np.ndarray, second: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """For each i, a length that no subsequence of list ``lists[i]`` of ``first`` in ``second[starts[i]:ends[i]]`` tops.
+
+    This is ``common_subsequence`` on word hashes, for all pairs at once. It compares only their last bits and adds up
+    the parts of 64 words of a list; both can only make the result greater.
+    """
+    used, lists = np.unique(lists, return_inverse=True)
+    lengths = np.diff(offsets)[used]
+    parts = offsets_of((lengths + 63) // 64)
+    bits = ranges(64 * parts[:-1], lengths).view(np.uint64)
+    places = np.zeros((parts[-1], _SYMBOLS), np.uint64)
+    np.bitwise_or.at(places, (bits // 64, first[ranges(offsets[used], lengths)] & _SYMBOLS - 1), 1 << bits % 64)
+
+    # With the longest first, the pairs that still have words to read are always the leading ones.
+    order = np.argsort(starts - ends)
+    counts = np.diff(parts)[lists[order]]
+    pair, part = np.repeat(order, counts), ranges(parts[lists[order]], counts)
+    at, sizes = starts[pair], (ends - starts)[pair]
+    unmatched = ~np.zeros(len(pair), np.uint64)
+    for step, reading in enumerate(np.searchsorted(-sizes, -np.arange(sizes.max(initial=0))).tolist()):
+        before = unmatched[:reading]
+        matches = before & places[part[:reading], second[at[:reading] + step] & _SYMBOLS - 1]
+        unmatched[:reading] = before + matches | before - matches
+    return np.bincount(pair, np.bitwise_count(~unmatched), len(lists))
+
+
 def common_run(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
     """The length of the longest run of consecutive words that both have."""
     places, longest = _places(first), 0

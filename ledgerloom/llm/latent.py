@@ -19,8 +19,6 @@ from ledgerloom.llm.kernels.words import split_words
 
 _NOT_IN_TERMS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _FREQUENCY_BITS = 20
-# A term in a greater share of all passages, and in this many at least, says nothing about any of them.
-_STOP_SHARE, _STOP_PASSAGES = 0.02, 1000
 
 _NUMBERS_PER_BLOCK = 1 << 14
 _TASKS_PER_SUM = 1024
@@ -77,12 +75,9 @@ class TfIdf:
 
     @classmethod
     def over(cls, terms: Terms, frequencies: np.ndarray) -> TfIdf:
-        """The vocabulary of ``terms`` without stop words, except those of texts that have little else."""
+        """The vocabulary of all ``terms``. The more passages hold a term, the less it weighs."""
         passages, holding = frequencies[-1], frequencies[:-1]
-        telling = holding[terms.buckets] <= max(_STOP_SHARE * passages, _STOP_PASSAGES)
-        lengths = np.diff(terms.offsets)
-        telling |= np.repeat(4 * sums(telling, terms.offsets) < lengths, lengths)
-        return cls(np.unique(terms.hashes[telling]), np.log1p((passages + 1) / (holding + 1)).astype(np.float32))
+        return cls(np.unique(terms.hashes), np.log1p((passages + 1) / (holding + 1)).astype(np.float32))
 
     @cached_property
     def _listed(self) -> pa.Array:

@@ -1,5 +1,6 @@
 """Finding benchmark items in documents. The questions and answers are made up for the tests."""
 
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -9,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm.contamination import BenchmarkLeaks
-from ledgerloom.llm.kernels.sequences import common_run, common_subsequence
+from ledgerloom.llm.kernels.sequences import common_run, common_subsequence, subsequence_bounds
 from ledgerloom.llm.latent import Terms, TfIdf, latent_basis, passage_frequencies
 from ledgerloom.llm.queries import benchmark_contamination
+from ledgerloom.llm.quotes import Quotes
 from ledgerloom.runtime.frames import local_frame
 from tests.llm.corpora import BENCHMARK, by_id, documents, prose, reworded
 
@@ -34,6 +36,15 @@ def test_common_subsequences_and_runs_equal_their_definitions(first, second):
     assert common_run(first, second) == max(len(run) for run in runs if run in second)
 
 
+def test_no_common_subsequence_is_longer_than_its_bound():
+    items = Terms.of(pa.array([prose("shared", size) for size in (0, 1, 30, 64, 65, 200)]))
+    words, random = Terms.of(pa.array([reworded(prose("shared", 300), 0, 60)])).hashes, np.random.default_rng(0)
+    chosen, (starts, ends) = random.integers(6, size=500), np.sort(random.integers(301, size=(2, 500)), axis=0)
+    bounds = subsequence_bounds(items.hashes, items.offsets, chosen, words, starts, ends)
+    exact = [common_subsequence(items[item], words[start:end]) for item, start, end in zip(chosen, starts, ends)]
+    assert (bounds >= exact).all() and np.median(bounds - exact) == 0
+
+
 def test_the_distributed_basis_spans_the_leading_singular_vectors(spark):
     topics = [prose(seed, 25) for seed in range(12)]
     corpus = [topic for topic, copies in zip(topics, (90, 60, 40, 1, 1)) for _ in range(copies)]
@@ -84,6 +95,38 @@ def test_the_shortest_quote_is_found_wherever_it_starts_in_its_item_and_its_docu
     assert [at for at, (number, _) in enumerate(quotes) if found[at] != ([number],)] == []
 
 
+def test_frequent_terms_stay_in_the_vocabulary_and_weigh_less():
+    terms = Terms.of(pa.array(["frequent rare"]))
+    frequent, rare = terms.buckets
+    frequencies = np.zeros(terms.buckets.max() + 2)
+    frequencies[[frequent, rare, -1]] = 50_000, 3, 100_000
+    tf_idf = TfIdf.over(terms, frequencies)
+    assert set(tf_idf.vocabulary) == set(terms.hashes) and 0 < tf_idf.idf[frequent] < tf_idf.idf[rare]
+
+
+def test_a_quote_or_short_item_in_a_third_of_the_documents_is_found_in_each(spark):
+    items = {1: prose("widely quoted", 60), 2: prose("short and widespread", 7)}
+    words = items[1].split()
+    cases = [(words[21:34], [(1, "quote")]), ([items[2]], [(2, "copy")]), (["not", *words[40:52], "quite"], [])]
+    texts = (" ".join([prose(at, at % 40), *cases[at % 3][0], prose(f"end {at}", at % 31)]) for at in range(6000))
+    known = benchmark(spark, [(*item, None) for item in items.items()])
+    marked = by_id(BenchmarkLeaks().mark(documents(spark, enumerate(texts)), known), "leaks")
+    found = {at: [(leak.item_id, leak.evidence) for leak in leaks] for at, (leaks,) in marked.items()}
+    assert Counter(at % 3 for at in range(6000) if found[at] == cases[at % 3][1]) == {0: 2000, 1: 2000, 2: 2000}
+
+
+@settings(derandomize=True, deadline=None)
+@given(st.lists(st.text("ab", min_size=1, max_size=9), max_size=4), st.lists(st.text("abc", max_size=14), max_size=4))
+def test_the_quote_lookup_finds_every_place_of_every_window(items, texts):
+    def terms(words):
+        return Terms.of(pa.array(map(" ".join, words), pa.string()))
+
+    windows = [(n, at, item[at : at + 4]) for n, item in enumerate(items) for at in range(max(len(item) - 3, 1))]
+    places = [(row, at) for row, text in enumerate(texts) for at in range(len(text))]
+    expected = {(row, n, at - own) for row, at in places for n, own, part in windows if texts[row].startswith(part, at)}
+    assert {found for quotes in Quotes.of(terms(items), 4) for found in quotes.places(terms(texts))} == expected
+
+
 def test_a_space_of_far_fewer_dimensions_than_items_recalls_reworded_items_block_by_block(spark):
     items = {number: prose(f"many {number}", 15 + number % 50) for number in range(1600)}
     leaks = {at: f"{prose(at, at % 90)} {reworded(item, at, len(item.split()) // 5)}" for at, item in items.items()}
