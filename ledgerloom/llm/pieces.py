@@ -18,11 +18,12 @@ from ledgerloom.llm.kernels.ragged import from_binary, to_binary
 class PieceCodec:
     """Encodes and decodes with a merge-type SentencePiece ``model_file``, without sampling.
 
-    Of every batch, the first row and each ``check_every``-th after it also go through the sentencepiece library, and
-    any difference fails the job. That catches a model of another type, or one with user-defined symbols.
+    Every row also goes through the sentencepiece library, and any difference fails the job. That catches a model of
+    another type, one with user-defined symbols, and a rare text that the two treat differently. A caller who sets
+    ``check_every`` above 1 has only the first row of a batch and each ``check_every``-th after it compared.
     """
 
-    def __init__(self, spark: SparkSession, model_file: str, mark_ends: bool = True, check_every: int = 16):
+    def __init__(self, spark: SparkSession, model_file: str, mark_ends: bool = True, check_every: int = 1):
         self._model: Broadcast = spark.sparkContext.broadcast(Path(model_file).read_bytes())
         self._mark_ends, self._check_every = mark_ends, check_every
 

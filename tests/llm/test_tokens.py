@@ -121,3 +121,15 @@ def test_a_model_that_does_not_merge_is_refused(spark, tmp_path):
     (tmp_path / "unigram.model").write_bytes(content.replace(b"\x18\x02\x20\x80\xfa\x01", b"\x18\x01\x20\x80\xfa\x01"))
     with pytest.raises(PythonException, match="differ from those of the sentencepiece library"):
         PieceCodec(spark, tmp_path / "unigram.model").encode(documents(spark, [(1, prose(0, 300))])).collect()
+
+
+@pytest.mark.parametrize("row", [1, 15, 39])
+@pytest.mark.parametrize("step", ["encode", "decode"])
+def test_a_difference_from_the_library_in_any_row_is_refused(spark, monkeypatch, step, row):
+    texts = [prose(seed, 10) for seed in range(40)]
+    # The fault is made up for the test: one row comes out as if it had another text.
+    faulty = [*texts[:row], "another text", *texts[row + 1 :]]
+    result = piece_model().encode(pa.array(faulty)) if step == "encode" else faulty
+    monkeypatch.setattr(PieceModel, step, lambda *_: result)
+    with pytest.raises(ValueError, match="of the sentencepiece library"):
+        PieceCodec(spark, tokenizer_file(PIECE_MODEL))._encode(True, pa.record_batch({"text": texts}))
