@@ -80,7 +80,7 @@ def rule_secrets(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
