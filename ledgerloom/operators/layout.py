@@ -1,8 +1,14 @@
 """Arranging rows so that writing a folder per date gives few, large files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_OPEN_FILES_PER_TASK = 32
+
 
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring each date's rows together. Spark splits a heavy date over several tasks and joins light ones."""
@@ -19,3 +25,23 @@ def is_clustered_by(stored: DataFrame, column: str) -> bool:
     files, tasks, dates = tagged.agg(*counts).first()
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return 2 * tasks > cores and files <= 2 * (tasks + dates)
+
+
+@contextmanager
+def without_write_sort(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same rows, for a write by date in which each task keeps a file open per date instead of sorting.
+
+    Spark would hold all rows of a task to sort them, and spill them, even if each date's already lie together. Only a
+    task that meets too many dates still sorts its remainder. The setting belongs to a session and must not change
+    under other running writes, so the rows are handed to a session of their own.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    writer = spark.newSession()
+    for key, value in spark.conf.getAll.items() - writer.conf.getAll.items():
+        writer.conf.set(key, value)
+    writer.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
+    rows.createGlobalTempView(view)
+    try:
+        yield writer.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -32,7 +32,7 @@ class Lake:
             feed: BronzeTable(feed, self.root / "bronze" / feed.name, (inherited or {}).get(feed), atomic_renames)
             for feed in FEEDS
         }
-        self.silver_transactions = Table(self.root / "silver/transactions", LOAD_DATE, listed=True)
+        self.silver_transactions = Table(self.root / "silver/transactions", LOAD_DATE, listed=True, sort_writes=False)
         self.silver_accounts = Table(self.root / "silver/accounts", listed=True)
         self.silver_codes = Table(self.root / "silver/transaction_codes", listed=True)
         self.corrected_codes = Table(self.root / "silver/corrected_codes")

@@ -15,6 +15,7 @@ folder. Published files are never changed, so a reader keeps the version it star
 import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.joins import broadcast_if_small, join_group_values
-from ledgerloom.operators.layout import clustered_by
+from ledgerloom.operators.layout import clustered_by, without_write_sort
 from ledgerloom.runtime.folders import Entry, Folder, OwnFolder
 from ledgerloom.runtime.frames import local_frame
 from ledgerloom.sources.journal import Journal
@@ -64,13 +65,15 @@ class Table:
 
     Every write takes an optional ``batch`` name and does nothing if a batch of that name was published before,
     which makes retries and stream restarts safe. Writes add no shuffle: rows that are not yet clustered by the
-    date column should pass through :meth:`clustered` first.
+    date column should pass through :meth:`clustered` first. A table that is written straight from a scan, whose tasks
+    hold many rows of few dates, should turn ``sort_writes`` off.
     """
 
-    def __init__(self, folder: Folder, partition_by: str | None = None, listed: bool = False):
+    def __init__(self, folder: Folder, partition_by: str | None = None, listed: bool = False, sort_writes: bool = True):
         self.folder = folder
         self.partition_by = partition_by
         self.listed = listed
+        self.sort_writes = sort_writes
         self._versions = Journal(folder / "_versions")
         self._marks = folder / "_batches"
         self._own_writes: dict[OwnFolder, set[str]] = {}
@@ -222,7 +225,8 @@ class Table:
                 self._marks.write_text(mark, "")
         staging = self.folder.unique(f"{_WRITE}=")
         try:
-            rows.write.parquet(staging.path, partitionBy=self.partition_by)
+            with nullcontext(rows) if self.sort_writes else without_write_sort(rows) as ready:
+                ready.write.parquet(staging.path, partitionBy=self.partition_by, compression="zstd")
             inspect(staging)
             written, schema = self._data_folders(staging), rows.schema.toNullable().jsonValue()
             folders = [*filter(keep, current.folders), *written]

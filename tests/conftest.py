@@ -52,7 +52,11 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def records_moved(spark):
-    """Runs an action and returns how many records its tasks read from files, and how many they shuffled."""
+    """Runs an action and returns how many records its tasks read from files, and how many they shuffled.
+
+    It also gives the memory that writing tasks held for sorts and aggregates, and the tasks of each stage that read a
+    shuffle.
+    """
     context = spark.sparkContext
 
     def measure(action):
@@ -69,6 +73,8 @@ def records_moved(spark):
         return SimpleNamespace(
             read=sum(stage.inputRecords() for stage in stages),
             shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+            writers_memory=sum(stage.peakExecutionMemory() for stage in stages if stage.outputRecords()),
+            reducers=[stage.numTasks() for stage in stages if stage.shuffleReadRecords()],
         )
 
     return measure
