@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.feeds import ACCOUNTS, CODES, LOAD_DATE, TRANSACTIONS
 from ledgerloom.functions.casts import file_date
 from ledgerloom.models.silver import account_history, transaction_facts
+from ledgerloom.operators.layout import tasks_for
 from ledgerloom.runtime.frames import distinct_dates
 from ledgerloom.runtime.workspace import new_workspace
 from ledgerloom.sources.inbox import Inbox
@@ -69,6 +70,11 @@ class Dataset:
         """The Silver account history, derived on the fly."""
         return account_history(self.accounts)
 
+    @cached_property
+    def tasks(self) -> int:
+        """The tasks for a step over all facts and snapshots. The landed rows are counted, which is far cheaper."""
+        return tasks_for(self.transactions, self.accounts)
+
     @cached_property
     def load_dates(self) -> list[date]:
         """The load dates of the transactions, ascending."""

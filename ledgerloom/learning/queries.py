@@ -62,7 +62,7 @@ def account_suspension_risk(spark: SparkSession, data_dir: str, output_dir: str
     cut = _cut(data.last_snapshot_date)
     days = [cut, *suspensions.training_days(data.accounts.select(F.min(LOAD_DATE)).first()[0] or cut, cut)]
     with folder.scratch() as scratch:
-        profiles = materialize(suspensions.account_profiles(data.facts, data.history, days), scratch)
+        profiles = materialize(suspensions.account_profiles(data.facts, data.history, days, data.tasks), scratch)
         model = suspensions.fit(profiles.where(F.col("as_of") < cut))
         model.save(folder / "model")
         risks = suspensions.score(model, profiles.where(F.col("as_of") == cut))

@@ -11,6 +11,7 @@ from ledgerloom.functions.periods import day_literal
 from ledgerloom.learning.trees import RiskModel
 from ledgerloom.models.postings import FEE, INTEREST, PAYMENT, PURCHASE, is_type
 from ledgerloom.models.snapshots import ACTIVE, SUSPENDED, snapshots
+from ledgerloom.operators.layout import tasks_for
 
 HORIZON_DAYS = 28
 
@@ -36,12 +37,14 @@ def training_days(first_day: date, cut: date, spacing_days: int = 14) -> list[da
     return [cut - timedelta(ago) for ago in range(HORIZON_DAYS, (cut - first_day).days + 1, spacing_days)]
 
 
-def account_profiles(facts: DataFrame, history: DataFrame, days: Sequence[date]) -> DataFrame:
+def account_profiles(facts: DataFrame, history: DataFrame, days: Sequence[date], tasks: int | None = None) -> DataFrame:
     """For each of the days (``as_of``) and each account active on it: ``INPUTS`` and ``was_suspended``.
 
     The inputs use only snapshots dated and facts loaded up to the day; the outcome looks four weeks past it. Facts,
     snapshots and the days form one timeline of at most a row a day per account, so more days multiply nothing.
+    Timelines are dealt to so many ``tasks``, by default in proportion to the rows of both inputs.
     """
+    tasks = tasks or tasks_for(facts, history)
     status, day = F.col("account_status"), F.unix_date("as_of")
     states = snapshots(history).select(
         "account_id",
@@ -53,9 +56,10 @@ def account_profiles(facts: DataFrame, history: DataFrame, days: Sequence[date])
     asked = states.select("account_id").distinct()
     asked = asked.withColumns({"as_of": F.explode(F.array(*map(day_literal, days))), "asked": F.lit(True)})
     counts = (F.count_if(is_type(kind)).alias(name) for name, kind in _COUNTED.items())
-    conduct = facts.groupBy("account_id", F.col(LOAD_DATE).alias("as_of")).agg(*counts)
+    conduct = facts.select("account_id", F.col(LOAD_DATE).alias("as_of"), "transaction_type")
+    conduct = conduct.repartition(tasks, "account_id", "as_of").groupBy("account_id", "as_of").agg(*counts)
     events = states.unionByName(asked, allowMissingColumns=True).unionByName(conduct, allowMissingColumns=True)
-    timeline = events.repartition("account_id").groupBy("account_id", "as_of")
+    timeline = events.repartition(tasks, "account_id").groupBy("account_id", "as_of")
     timeline = timeline.agg(*(F.max(name).alias(name) for name in events.columns[2:]))
 
     def within(first: int, last: int = 0) -> WindowSpec:

@@ -1,5 +1,6 @@
-"""Arranging rows so that writing a folder per date gives few, large files."""
+"""Arranging rows so that tasks hold few of them, and writing a folder per date gives few, large files."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -7,9 +8,20 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 400_000
+
 _OPEN_FILES_PER_TASK = 32
 
 
+def tasks_for(*inputs: DataFrame) -> int:
+    """The number of tasks that leaves each about ``ROWS_PER_TASK`` rows of the inputs at most, and no core idle.
+
+    Spark sizes tasks by compressed bytes, of which a narrow row takes a few; in a hash table or sort it takes hundreds.
+    """
+    rows = sum(frame.count() for frame in inputs)
+    return max(math.ceil(rows / ROWS_PER_TASK), inputs[0].sparkSession.sparkContext.defaultParallelism)
+
+
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring each date's rows together. Spark splits a heavy date over several tasks and joins light ones."""
     return rows.hint("rebalance", column)

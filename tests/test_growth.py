@@ -5,6 +5,8 @@ from datetime import date, timedelta
 import pytest
 
 from ledgerloom.feeds import LOAD_DATE
+from ledgerloom.learning import suspensions
+from ledgerloom.operators import layout
 from ledgerloom.runtime.workspace import materialize
 from tests import made_up
 from tests.compare import rows_of
@@ -28,3 +30,19 @@ def test_facts_reach_one_file_a_date_without_a_sort_of_the_whole_task(spark, lak
     assert rows_of(table.read(), "transaction_id", LOAD_DATE) == rows_of(facts, "transaction_id", LOAD_DATE)
     assert len(table.stored_files()) == days
     assert spark.conf.getAll == settings and spark.getActiveSession().conf.getAll == settings
+
+
+@pytest.fixture
+def many_tasks(spark, monkeypatch):
+    """More tasks than there are cores, and rows that call for so many together with one snapshot."""
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 10)
+    tasks = spark.sparkContext.defaultParallelism + 12
+    return tasks, daily_rows(10, per_day=tasks)[1:]
+
+
+def test_suspension_profiles_take_more_tasks_as_the_rows_grow(spark, many_tasks, records_moved):
+    tasks, rows = many_tasks
+    facts, history = made_up.facts(spark, *rows), made_up.history(spark, {"account_id": "1", "dated": "2025-01-01"})
+    profiles = suspensions.account_profiles(facts, history, [date(2025, 1, 8)])
+    assert records_moved(profiles.collect).reducers.count(tasks) >= 1
+    assert rows_of(profiles, "account_id", "purchases") == [("1", 8)]
