@@ -14,6 +14,7 @@ from ledgerloom.learning.features import CHANNELS, channel_number, log_size, wit
 from ledgerloom.models.silver import typed_transactions
 from ledgerloom.models.snapshots import ACTIVE, with_account_state
 from ledgerloom.operators.joins import join_group_values
+from ledgerloom.operators.layout import tasks_for
 from ledgerloom.runtime.folders import Folder
 from ledgerloom.runtime.workspace import materialize
 
@@ -35,11 +36,16 @@ _LEAST_VARIANCE = (0.25 * SIZE_STEPS) ** 2
 _STANDING_SURPRISE = 2.0
 
 
-def anomaly_scores(bronze_transactions: DataFrame, codes: DataFrame, history: DataFrame, scratch: Folder) -> DataFrame:
+def anomaly_scores(
+    bronze_transactions: DataFrame, codes: DataFrame, history: DataFrame, scratch: Folder, tasks: int | None = None
+) -> DataFrame:
     """Each landed transaction once, with a surprise per aspect, their sum as ``anomaly_score``, and the greatest.
 
     An aspect that cannot be judged, for lack of an account or a readable value, adds nothing. The result reads from
     ``scratch``, so store it before that is removed.
+
+    Transactions are shuffled twice: to the count of their merchant, of which an account can have any number, and to
+    one row with all else about their account. So many ``tasks`` build those, by default in proportion to the input.
     """
     shown = (*ARRIVAL_ORDER, "transaction_id", "account_id", "transaction_date", "amount")
     # Merchants are only told apart within an account, for which a hash serves as well as a long name.
@@ -47,12 +53,19 @@ def anomaly_scores(bronze_transactions: DataFrame, codes: DataFrame, history: Da
     traits = ("known_type", merchant, log_size(SIZE_STEPS).alias("size"), channel_number().alias("channel"))
     rows = materialize(with_known_type(typed_transactions(bronze_transactions), codes).select(*shown, *traits), scratch)
     owned = rows.where(has_text("account_id"))
-    rows = join_group_values(rows, _habits(owned), ["account_id", "known_type", "channel"], "left")
-    rows = join_group_values(rows, _days(owned, history), ["account_id", "transaction_date"], "left")
+    tasks = tasks or tasks_for(rows, history)
     visits = owned.where(F.col("merchant").isNotNull()).groupBy("account_id", "merchant").count()
+    # Using the counts lets both readers of ``visits`` share one shuffle.
+    variety = visits.groupBy("account_id").agg(F.count_if(F.col("count") > 0).alias("merchants"))
+    habits = _per_account(_habits(owned, tasks), ["known_type", "channel"], "habits")
+    days = _per_account(_days(owned, history, tasks), ["transaction_date"], "days")
+    accounts = habits.join(days, "account_id", "left").join(variety, "account_id", "left")
+
     rows = join_group_values(rows, visits.withColumnRenamed("count", "visits"), ["account_id", "merchant"], "left")
-    variety = visits.groupBy("account_id").agg(F.count("*").alias("merchants"))
-    rows = join_group_values(rows, variety, ["account_id"], "left")
+    rows = join_group_values(rows, accounts, ["account_id"], "left")
+    habit = F.try_element_at("habits", F.struct("known_type", "channel"))
+    rows = rows.withColumns({"habit": habit, "day": F.try_element_at("days", "transaction_date")})
+    rows = rows.select("*", "habit.*", "day.*")
 
     out_of_standing = (F.col("account_status") != ACTIVE, F.abs("amount") > F.col("credit_limit"))
     size, others, merchants = F.col("size"), F.col("account_rows") - 1, F.col("merchants")
@@ -87,7 +100,14 @@ def amount_surprise(count: Column, sizes: Column, squares: Column, prior_mean: C
     return (degrees + 1) / 2 * F.log1p((F.col("size") - mean) ** 2 / variance / degrees)
 
 
-def _habits(rows: DataFrame) -> DataFrame:
+def _per_account(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """One row per account with a map from ``keys``, which the code list or the calendar bounds, to the rest."""
+    key = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
+    entry = F.struct(key, F.struct(*rows.drop("account_id", *keys).columns))
+    return rows.groupBy("account_id").agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+
+
+def _habits(rows: DataFrame, tasks: int) -> DataFrame:
     """Per account, type and channel: the counts and amount moments of the account, and those of the type overall."""
     moments = {"priced": F.count("size"), "sizes": F.sum("size"), "squares": F.sum(F.col("size") * F.col("size"))}
     cells = rows.groupBy("account_id", "known_type", "channel").agg(
@@ -95,22 +115,23 @@ def _habits(rows: DataFrame) -> DataFrame:
     )
     mean_square = F.avg(F.col("size") * F.col("size")).alias("type_mean_square")
     types = rows.groupBy("known_type").agg(F.avg("size").alias("type_mean"), mean_square)
+    cells = join_group_values(cells, types, ["known_type"]).repartition(tasks, "account_id")
     # An account has one cell per type and channel, so these windows stay small.
-    habits = cells.repartition("account_id").withColumns(
+    habits = cells.withColumns(
         {
             "account_rows": F.sum("rows").over(Window.partitionBy("account_id")),
             "channel_rows": F.sum("rows").over(Window.partitionBy("account_id", "channel")),
             **{name: F.sum(name).over(Window.partitionBy("account_id", "known_type")) for name in moments},
         }
     )
-    return join_group_values(habits, types, ["known_type"])
+    return habits.drop("rows")
 
 
-def _days(rows: DataFrame, history: DataFrame) -> DataFrame:
+def _days(rows: DataFrame, history: DataFrame, tasks: int) -> DataFrame:
     """Per account and day: its status and limit, and how unusual the weekday and the number of transactions are."""
     account, day = Window.partitionBy("account_id"), F.col("transaction_date")
     days = rows.where(day.isNotNull()).groupBy("account_id", "transaction_date").count()
-    days = with_account_state(days, history, day, ["account_status", "credit_limit"])
+    days = with_account_state(days, history, day, ["account_status", "credit_limit"], tasks)
     active_days, count = F.count("*").over(account), F.col("count")
     same_weekday = F.count("*").over(Window.partitionBy("account_id", F.weekday(day)))
     rare_weekday = choice_surprise(same_weekday - 1, active_days - 1, 7) - F.log(F.lit(7))

@@ -101,7 +101,7 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: s
     data, folder = Dataset(spark, data_dir), _output(spark, output_dir)
     scores = Table(folder / "scores")
     with folder.scratch() as scratch:
-        scores.overwrite(anomalies.anomaly_scores(data.transactions, data.codes, data.history, scratch))
+        scores.overwrite(anomalies.anomaly_scores(data.transactions, data.codes, data.history, scratch, data.tasks))
     return scores.read()
 
 

@@ -67,10 +67,10 @@ def period_end_snapshots(history: DataFrame, until: date | None, unit: str, peri
 
 
 def with_account_state(
-    periods: DataFrame, history: DataFrame, day: Column, values: Sequence[Column | str]
+    periods: DataFrame, history: DataFrame, day: Column, values: Sequence[Column | str], tasks: int | None = None
 ) -> DataFrame:
     """Add snapshot ``values`` as of ``day`` to a table with one row per account and calendar period."""
-    return as_of_join(periods, snapshots(history), ["account_id"], day, "snapshot_date", values)
+    return as_of_join(periods, snapshots(history), ["account_id"], day, "snapshot_date", values, tasks)
 
 
 def transactions_with_state(transactions: DataFrame, history: DataFrame, values: Sequence[Column | str]) -> DataFrame:

@@ -13,6 +13,7 @@ def as_of_join(
     day: Column,
     valid_from: str,
     values: Sequence[Column | str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add to each row the ``values`` of its key's latest version that is valid on or before ``day``.
 
@@ -21,12 +22,15 @@ def as_of_join(
 
     Both sides are merged into one timeline per key and the version is carried forward: one shuffle, and no row
     is paired with more than one version. A key's timeline is sorted in one task, so ``rows`` should be aggregated
-    to calendar periods or salted with :func:`~ledgerloom.operators.joins.salt_hot_keys`.
+    to calendar periods or salted with :func:`~ledgerloom.operators.joins.salt_hot_keys`. ``tasks`` fixes how many
+    tasks share the keys; by default Spark decides.
     """
     changes = versions.dropna(subset=[*keys, valid_from]).select(
         *keys, F.col(valid_from).alias("_day"), F.struct(*values).alias("_version")
     )
     timeline = rows.withColumn("_day", day).unionByName(changes, allowMissingColumns=True)
+    if tasks:
+        timeline = timeline.repartition(tasks, *keys)
     is_row = F.col("_version").isNull()
     so_far = Window.partitionBy(*keys).orderBy("_day", is_row).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

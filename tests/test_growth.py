@@ -6,6 +6,7 @@ import pytest
 
 from ledgerloom.feeds import LOAD_DATE
 from ledgerloom.learning import suspensions
+from ledgerloom.learning.anomalies import anomaly_scores
 from ledgerloom.operators import layout
 from ledgerloom.runtime.workspace import materialize
 from tests import made_up
@@ -46,3 +47,10 @@ def test_suspension_profiles_take_more_tasks_as_the_rows_grow(spark, many_tasks,
     profiles = suspensions.account_profiles(facts, history, [date(2025, 1, 8)])
     assert records_moved(profiles.collect).reducers.count(tasks) >= 1
     assert rows_of(profiles, "account_id", "purchases") == [("1", 8)]
+
+
+def test_anomaly_scores_shuffle_each_transaction_twice(spark, folder, configure, records_moved):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = daily_rows(2) * 300
+    scores = anomaly_scores(made_up.transactions(spark, *rows), made_up.codes(spark), made_up.history(spark), folder)
+    assert records_moved(scores.collect).shuffled < 2.5 * len(rows)
