@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from ledgerloom.feeds import LOAD_DATE
 from ledgerloom.functions.periods import day_literal
 from ledgerloom.runtime.folders import Folder
 from ledgerloom.runtime.frames import distinct_dates
+from ledgerloom.runtime.session import run_concurrently
 from ledgerloom.runtime.workspace import shared_folder
 from ledgerloom.streaming.job import StreamJob
 
@@ -25,16 +27,18 @@ class Replay:
 
     def __init__(self, rows: DataFrame, folder: Folder, instalments: int = INSTALMENTS):
         self._waiting, self._arrived = folder / "waiting", (folder / "arrived").create()
-        load_dates = sorted(distinct_dates(rows, LOAD_DATE) - {None})
-        instalment = F.lit(0)
-        for number, days in enumerate(in_instalments(load_dates, instalments)):
-            instalment = F.when(F.col(LOAD_DATE) >= day_literal(days[0]), number).otherwise(instalment)
-        rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(self._waiting.path)
-        names = [f"instalment={number}" for number in range(instalments)]
-        if not (self._waiting / names[0]).exists():
-            # An empty history still makes one batch, in which the job creates its tables.
-            rows.limit(0).write.parquet((self._waiting / names[0]).path)
-        self._pending = [name for name in names if (self._waiting / name).exists()]
+        load_dates, day = sorted(distinct_dates(rows, LOAD_DATE) - {None}), F.col(LOAD_DATE)
+        runs = in_instalments(load_dates, instalments)
+        spans = [day.between(day_literal(days[0]), day_literal(days[-1])) for days in runs]
+        # An empty history still makes one batch, in which the job creates its tables.
+        spans[:1] = [day.isNull() | spans[0] if spans else day.isNull()]
+        self._pending = [f"instalment={number}" for number in range(len(spans))]
+        # A filtered write per instalment streams its rows. One partitioned write would sort all rows of each task.
+        writes = (
+            partial(rows.where(span).write.parquet, (self._waiting / name).path)
+            for name, span in zip(self._pending, spans, strict=True)
+        )
+        run_concurrently(rows.sparkSession, writes)
         reader = rows.sparkSession.readStream.schema(rows.schema)
         self.stream = reader.option("recursiveFileLookup", True).parquet(self._arrived.path)
 

@@ -3,12 +3,14 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.feeds import LOAD_DATE
 from ledgerloom.learning import suspensions
 from ledgerloom.learning.anomalies import anomaly_scores
 from ledgerloom.operators import layout
 from ledgerloom.runtime.workspace import materialize
+from ledgerloom.streaming.replay import Replay
 from tests import made_up
 from tests.compare import rows_of
 
@@ -54,3 +56,12 @@ def test_anomaly_scores_shuffle_each_transaction_twice(spark, folder, configure,
     rows = daily_rows(2) * 300
     scores = anomaly_scores(made_up.transactions(spark, *rows), made_up.codes(spark), made_up.history(spark), folder)
     assert records_moved(scores.collect).shuffled < 2.5 * len(rows)
+
+
+def test_a_replay_lays_out_its_instalments_without_holding_rows(spark, folder, records_moved):
+    rows = made_up.transactions(spark, *daily_rows(7))
+    rows = materialize(rows.withColumn(LOAD_DATE, F.nullif(LOAD_DATE, F.lit(date(2025, 1, 7)))))
+    assert records_moved(lambda: Replay(rows, folder)).writers_memory == 0
+    waiting = spark.read.parquet((folder / "waiting").path)
+    days = waiting.groupBy("instalment", F.zeroifnull(F.day(LOAD_DATE)).alias("day")).count()
+    assert rows_of(days) == [(0, 0, 3), (0, 1, 3), (0, 2, 3), (1, 3, 3), (1, 4, 3), (2, 5, 3), (2, 6, 3)]
