@@ -4,7 +4,7 @@ Each works out what is left to do from what the lake holds and moves the waterma
 anywhere is finished by running it again.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -140,7 +140,7 @@ def catch_up_silver(lake: Lake, start: date, end: date, run: Run) -> None:
     The whole range is validated, so a date that failed a strict run does not slip through when it is run again.
     """
     to_redo = {day for day in lake.dates_to_redo() if day <= end}
-    _update_silver(lake, lake.bronze[TRANSACTIONS].load_dates(start, end), to_redo, run)
+    _update_silver(lake, lake.bronze[TRANSACTIONS].load_dates(start, end), to_redo, run, silver.store_accounts)
 
 
 def _load_files(lake: Lake, source: DropFolder, until: date, run: Run) -> list[bronze.Landing]:
@@ -149,12 +149,15 @@ def _load_files(lake: Lake, source: DropFolder, until: date, run: Run) -> list[b
     files = [identify(name) for name, outcome, _ in landings if outcome is bronze.Outcome.LANDED]
     renewed = {file.load_date for file in files if file.feed is TRANSACTIONS} | lake.dates_to_redo()
     unfinished = set(lake.bronze[TRANSACTIONS].landed_dates()) - gold.published_load_dates(lake)
-    _update_silver(lake, *({day for day in days if day <= until} for days in (unfinished, renewed)), run)
+    unfinished, renewed = ({day for day in days if day <= until} for days in (unfinished, renewed))
+    _update_silver(lake, unfinished, renewed, run, silver.refresh_accounts)
     gold.refresh_marts(lake, run)
     return landings
 
 
-def _update_silver(lake: Lake, wanted: Collection[date], renewed: set[date], run: Run) -> None:
+def _update_silver(
+    lake: Lake, wanted: Collection[date], renewed: set[date], run: Run, update_accounts: Callable[[Lake, Run], int]
+) -> None:
     """Store the ``wanted`` dates that Silver lacks, the ``renewed`` ones and stale dimensions, then validate them."""
     facts = lake.silver_transactions
     due = renewed | set(wanted) - facts.partitions()
@@ -168,7 +171,7 @@ def _update_silver(lake: Lake, wanted: Collection[date], renewed: set[date], run
         jobs.append(partial(silver.store_facts, lake, run, sorted(due)))
     if silver.accounts_are_stale(lake):
         _recount_earlier_landings(lake, ACCOUNTS, run, silver.unused_account_dates(lake))
-        jobs.append(partial(silver.store_accounts, lake, run))
+        jobs.append(partial(update_accounts, lake, run))
     run_concurrently(lake.spark, jobs)
     if silver.codes_are_stale(lake):
         silver.store_codes(lake, run)

@@ -38,6 +38,24 @@ def store_accounts(lake: Lake, run: Run, until: date | None = None) -> int:
     return step.records_written
 
 
+def refresh_accounts(lake: Lake, run: Run) -> int:
+    """Bring the account history to what :func:`store_accounts` would store, and return its number of rows.
+
+    Account rows compete only within a file date, so files of dates that the history lacks are simply added to it.
+    After any other change, such as a withdrawal or a second file for a date, it is rebuilt.
+    """
+    history, sources, new_dates = lake.silver_accounts, _account_sources(lake), unused_account_dates(lake)
+    earlier = sources | {"landed": [day for day in sources["landed"] if date.fromisoformat(day) not in new_dates]}
+    on_new_date = F.col("_record_valid_from").isin([day_literal(day) for day in new_dates])
+    if history.version().made_from != earlier or not history.read().where(on_new_date).isEmpty():
+        return store_accounts(lake, run)
+    with logged_step(lake, run, "silver_accounts", "SILVER") as step:
+        added = account_history(_counted(lake, lake.bronze[ACCOUNTS].read_landed(new_dates), None))
+        history.append(added, made_from=sources)
+        step.records_written = history.read().count()
+    return step.records_written
+
+
 def store_codes(lake: Lake, run: Run) -> int:
     """Replace the code lookup with the list in force and return its number of rows."""
     with logged_step(lake, run, "silver_transaction_codes", "SILVER") as step:

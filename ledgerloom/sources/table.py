@@ -135,7 +135,12 @@ class Table:
         self._publish(rows, batch, made_from, lambda folder: _partition_of(folder) not in replaced, cover)
 
     def append(
-        self, rows: DataFrame, batch: str | None = None, expire_before: date | None = None, may_compact: bool = True
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        expire_before: date | None = None,
+        may_compact: bool = True,
+        made_from: dict | None = None,
     ) -> None:
         """Add rows. Stored dates earlier than ``expire_before`` leave the table in the same step.
 
@@ -148,7 +153,7 @@ class Table:
         is_due = may_compact and self._versions.last_number() % _APPENDS_PER_COMPACTION == 0
         if is_due and not (batch and self.has_applied(batch)):
             self.compact()
-        self._publish(rows, batch, None, keep)
+        self._publish(rows, batch, made_from, keep)
 
     def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
         """Merge small files until no date has more than one file, plus one per ``small_bytes`` of its size.

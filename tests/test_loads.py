@@ -312,6 +312,28 @@ def test_late_files_are_caught_up_once_and_leave_the_watermark(lake, source, fol
     assert table_files(lake, "bronze", "silver", "gold") == finished
 
 
+def test_a_late_account_file_is_added_to_the_history_without_rewriting_it(lake, source, folder):
+    punctual = {name: text for name, text in FILES.items() if name != ACCOUNTS.file_name(SUNDAY)}
+    loads.backfill(lake, made_up.drop_folder(folder / "punctual", punctual), SUNDAY, MONDAY, lenient())
+    earlier_files = set(lake.silver_accounts.read().inputFiles())
+    loads.catch_up_late_files(lake, source, lenient())
+    assert earlier_files < set(lake.silver_accounts.read().inputFiles()) and not silver.accounts_are_stale(lake)
+    assert_marts_as_worked_out(lake)
+    refreshed = rows_of(lake.silver_accounts.read())
+    silver.store_accounts(lake, lenient())
+    assert rows_of(lake.silver_accounts.read()) == refreshed
+
+
+def test_a_second_account_file_of_a_date_competes_with_the_stored_rows(spark, folder, source):
+    inherited = made_up.accounts(spark, {"account_id": "acc1", "dated": str(SUNDAY)})
+    inherited = inherited.withColumn("_source_file", F.lit(f"accounts_{SUNDAY}_extra.csv"))
+    lake = Lake(spark, (folder / "lake").path, {ACCOUNTS: inherited})
+    silver.store_accounts(lake, lenient())
+    bronze.load_accounts(lake, source, SUNDAY, lenient())
+    assert silver.refresh_accounts(lake, lenient()) == 1
+    assert rows_of(lake.silver_accounts.read(), "account_id", "current_balance") == [("acc1", 150.0)]
+
+
 def test_a_withdrawn_run_stays_out_of_later_rebuilds(lake, source):
     for run_id in ("good", "bad"):
         loads.load_next_date(lake, source, lenient(run_id))
