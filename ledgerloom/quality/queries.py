@@ -30,7 +30,7 @@ def layer_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and runs behind each row of the weekly mart."""
     data = Dataset(spark, data_dir)
-    return tracing.weekly_lineage(data.facts, data.history)
+    return tracing.weekly_lineage(data.facts, data.history, data.tasks)
 
 
 def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from ledgerloom.models.gold import WEEKLY_KEY
 from ledgerloom.models.postings import resolvable
 from ledgerloom.models.silver import typed_transactions
 from ledgerloom.models.snapshots import with_account_state
+from ledgerloom.operators.layout import tasks_for
 
 
 def layer_counts(bronze_transactions: DataFrame, facts: DataFrame) -> DataFrame:
@@ -44,11 +45,18 @@ def layer_counts(bronze_transactions: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def weekly_lineage(facts: DataFrame, history: DataFrame) -> DataFrame:
-    """For each row of the weekly mart, the files and runs behind its transactions and its closing balance."""
+def weekly_lineage(facts: DataFrame, history: DataFrame, tasks: int | None = None) -> DataFrame:
+    """For each row of the weekly mart, the files and runs behind its transactions and its closing balance.
+
+    Accounts are dealt to so many ``tasks``, by default in proportion to the rows of both inputs.
+    """
+    tasks, source = tasks or tasks_for(facts, history), (*WEEKLY_KEY, "_source_file", "_run_id")
+    # Most accounts have a row or two in a file, so grouping before the shuffle would hold nearly all of a scan's rows.
     contributions = (
         resolvable(facts)
-        .groupBy("account_id", week_start("transaction_date").alias("week_start_date"), "_source_file", "_run_id")
+        .withColumn("week_start_date", week_start("transaction_date"))
+        .repartition(tasks, *source)
+        .groupBy(*source)
         .agg(F.count("*").alias("rows"), F.max("_ingested_at").alias("ingested_at"))
     )
     origin = {"balance_date": "snapshot_date", "balance_source_file": "_source_file", "balance_run_id": "_run_id"}
@@ -63,7 +71,7 @@ def weekly_lineage(facts: DataFrame, history: DataFrame) -> DataFrame:
     }
     # An account now has a row per week and file at most. The lookup partitions by account, which the grouping reuses.
     return (
-        with_account_state(contributions, history, week_end("week_start_date"), values)
+        with_account_state(contributions, history, week_end("week_start_date"), values, tasks)
         .groupBy(*WEEKLY_KEY, *origin)
         .agg(*(value.alias(name) for name, value in figures.items()))
         .select(*WEEKLY_KEY, *figures, *origin)

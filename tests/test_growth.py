@@ -9,6 +9,7 @@ from ledgerloom.feeds import LOAD_DATE
 from ledgerloom.learning import suspensions
 from ledgerloom.learning.anomalies import anomaly_scores
 from ledgerloom.operators import layout
+from ledgerloom.quality.tracing import weekly_lineage
 from ledgerloom.runtime.workspace import materialize
 from ledgerloom.streaming.replay import Replay
 from tests import made_up
@@ -65,3 +66,10 @@ def test_a_replay_lays_out_its_instalments_without_holding_rows(spark, folder, r
     waiting = spark.read.parquet((folder / "waiting").path)
     days = waiting.groupBy("instalment", F.zeroifnull(F.day(LOAD_DATE)).alias("day")).count()
     assert rows_of(days) == [(0, 0, 3), (0, 1, 3), (0, 2, 3), (1, 3, 3), (1, 4, 3), (2, 5, 3), (2, 6, 3)]
+
+
+def test_lineage_takes_more_tasks_as_the_rows_grow(spark, many_tasks, records_moved):
+    tasks, rows = many_tasks
+    lineage = weekly_lineage(materialize(made_up.facts(spark, *rows)), materialize(made_up.history(spark, {})))
+    assert min(records_moved(lineage.collect).reducers) >= tasks
+    assert lineage.select(F.sum("fact_rows")).first()[0] == len(rows)
