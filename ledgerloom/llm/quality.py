@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from string import ascii_uppercase, digits
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import Columns, map_texts, with_derived
+from ledgerloom.llm.batches import Columns, map_batches, map_texts, with_derived
 from ledgerloom.llm.documents import spare_name
 from ledgerloom.llm.kernels.factorisation import FactorisationMachine, Training
 from ledgerloom.llm.kernels.ragged import from_binary, owners, ranges, to_binary
@@ -89,9 +90,9 @@ class QualityModel:
     ) -> QualityModel:
         """Learn from the ``labels`` (``doc_id``, ``label`` 0 or 1) of at most ``max_rows`` documents, chosen by hash.
 
-        Tasks compute the features, and only those of the chosen rows are collected. Null labels, null ids and labels
-        without a document are ignored, and several labels of one id are averaged. With nothing to learn from, every
-        text scores 1: no text is rejected without evidence.
+        Tasks compute the features, one of them trains on those of the chosen rows, and only the model is collected.
+        Null labels, null ids and labels without a document are ignored, and several labels of one id are averaged.
+        With nothing to learn from, every text scores 1: no text is rejected without evidence.
         """
         label = spare_name()
         known = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.avg("label").alias(label))
@@ -107,13 +108,13 @@ class QualityModel:
         examples = examples.select(*features.inputs(), F.col(label).alias("label"), order)
         examples = map_texts(examples, describe, "order long, label double, columns binary, values binary")
         # The second limit keeps the bound where many rows share a chosen id.
-        table = examples.orderBy("order").limit(max_rows).toArrow()
+        examples, train = examples.orderBy("order").limit(max_rows), partial(_trained, features.width, training)
+        table = map_batches(examples, train, "bias double, weights binary, factors binary").toArrow()
         if not len(table):
             nothing = np.zeros((features.width, 1), np.float32)
             return cls(features, FactorisationMachine(np.inf, nothing[:, 0], nothing))
-        columns, offsets = from_binary(table["columns"].combine_chunks(), np.int32)
-        rows = SparseRows(offsets, columns, from_binary(table["values"].combine_chunks(), np.float32)[0])
-        return cls(features, FactorisationMachine.fit(rows, table["label"].to_numpy(), features.width, training))
+        weights, factors = (from_binary(table[name].combine_chunks(), np.float32)[0] for name in ("weights", "factors"))
+        return cls(features, FactorisationMachine(table["bias"][0].as_py(), weights, factors.reshape(len(weights), -1)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1: how likely label 1 is. It needs no shuffle and no id; null text is empty text."""
@@ -125,6 +126,17 @@ class QualityModel:
         return with_derived(docs, self.features.inputs(), score, "score double")
 
 
+def _trained(width: int, training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The parameters of a machine fitted to the described examples, as one row; no row without any."""
+    if batches := [batch for batch in batches if len(batch)]:
+        examples = pa.concat_batches(batches)
+        batches.clear()
+        columns, offsets = from_binary(examples["columns"], np.int32)
+        rows = SparseRows(offsets, columns, from_binary(examples["values"], np.float32)[0])
+        machine = FactorisationMachine.fit(rows, examples["label"].to_numpy(), width, training)
+        yield {"bias": [machine.bias], "weights": [machine.weights.tobytes()], "factors": [machine.factors.tobytes()]}
+
+
 def _statistics(texts: pa.Array, words: Words, hashes: np.ndarray) -> np.ndarray:
     """Figures from 0 to 1 per text: kinds of characters, repeated words and phrases, word length and text length."""
     data, edges = from_binary(texts)

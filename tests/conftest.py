@@ -54,8 +54,8 @@ def lake(spark, tmp_path):
 def records_moved(spark):
     """Runs an action and returns how many records its tasks read from files, and how many they shuffled.
 
-    It also gives the memory that writing tasks held for sorts and aggregates, and the tasks of each stage that read a
-    shuffle.
+    It also gives the memory that writing tasks held for sorts and aggregates, the tasks of each stage that read a
+    shuffle, and the most bytes that were collected from one stage.
     """
     context = spark.sparkContext
 
@@ -75,6 +75,7 @@ def records_moved(spark):
             shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
             writers_memory=sum(stage.peakExecutionMemory() for stage in stages if stage.outputRecords()),
             reducers=[stage.numTasks() for stage in stages if stage.shuffleReadRecords()],
+            collected=max((stage.resultSize() for stage in stages), default=0),
         )
 
     return measure

@@ -26,6 +26,13 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     assert machine.logits(rows) == pytest.approx([0.3, 0.3 + linear + pairs])
 
 
+def test_training_collects_the_model_and_not_the_examples(spark, records_moved):
+    random = np.random.default_rng(0)
+    docs = documents(spark, [(key, " ".join(map(str, random.integers(10**6, size=500)))) for key in range(2000)])
+    labels, features = docs.select("doc_id", (F.col("doc_id") % 2).alias("label")), Features(word_buckets=1 << 12)
+    assert records_moved(lambda: QualityModel.fit(docs, labels, features, Training(steps=5))).collected < 1 << 19
+
+
 def test_a_rule_that_only_word_and_metadata_together_explain_is_learned(spark):
     cases = [("yes", "a", 1), ("no", None, 1), ("yes", None, 0), ("no", "a", 0)]
     rows = [(number, *case) for number, case in enumerate(cases * 10)]
