@@ -43,8 +43,9 @@ class Words:
         return np.diff(self.offsets)
 
     def strings(self) -> pa.Array:
-        sizes = self.ends - self.starts
-        return to_binary(self.data[ranges(self.starts, sizes)], offsets_of(sizes)).view(pa.large_string())
+        bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words_and_gaps = to_binary(self.data, bounds)
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).view(pa.large_string())
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""

@@ -26,7 +26,7 @@ from ledgerloom.llm.batches import Columns, map_batches, text_slices
 from ledgerloom.llm.documents import keyed
 from ledgerloom.llm.kernels.addressable_codes import AddressableCodes
 from ledgerloom.llm.kernels.fragment_cache import FragmentCache, framed
-from ledgerloom.llm.kernels.ragged import offsets_of, run_offsets, to_binary
+from ledgerloom.llm.kernels.ragged import offsets_of, run_offsets, to_binary, to_lists
 from ledgerloom.llm.kernels.words import WHITE_SPACE, split_words
 from ledgerloom.operators.ordered import running_total
 from ledgerloom.runtime.folders import Folder
@@ -38,6 +38,7 @@ _TEXT_BYTES_PER_BATCH = 4 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _TOKENS_PER_STRETCH = 1 << 24
 _PROBE = "It's 12 o'clock, (Déjà vu)!  A-b"
+_DIVIDER = "\x01"
 
 
 class TokenFile:
@@ -199,10 +200,22 @@ def _encoder(definition: str) -> tuple[FragmentCache, bytes]:
     def encode(texts):
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_words(words):
+        """One call for all words costs far less than one each. A rare word between them shows where their ids end."""
+        (ids,) = encode([f" {_DIVIDER} ".join(["", *words, ""]).strip(" ")])
+        ids = np.array(ids, np.uint32)
+        cuts = np.flatnonzero(ids == divider[0])
+        if len(cuts) != len(words) + 1:
+            return encode(words)
+        return to_lists(np.delete(ids, cuts), cuts - np.arange(len(cuts)))
+
+    (divider,) = encode([_DIVIDER])
     by_word = [token for ids in encode(_PROBE.split()) for token in ids]
     ignores_spaces = all(ids == by_word for ids in encode([_PROBE.replace(" ", chr(byte)) for byte in WHITE_SPACE]))
     spaced_tokens = any(len(f".{token}.".split()) > 1 for token in tokenizer.get_added_tokens_decoder().values())
-    return FragmentCache(encode), WHITE_SPACE if ignores_spaces and not spaced_tokens else b""
+    if spaced_tokens or not ignores_spaces:
+        return FragmentCache(encode), b""
+    return FragmentCache(encode_words if len(divider) == 1 else encode), WHITE_SPACE
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

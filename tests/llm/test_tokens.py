@@ -3,6 +3,7 @@
 import zlib
 from functools import cache
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from ledgerloom.llm.kernels.fragment_cache import FragmentCache
 from ledgerloom.llm.kernels.piece_model import PieceModel
 from ledgerloom.llm.pieces import PieceCodec
 from ledgerloom.llm.queries import PIECE_MODEL, WORD_TOKENIZER, piece_round_trip, token_files, tokenizer_file
-from ledgerloom.llm.token_files import TokenFile, read_manifest, read_tokens, tokens_at, write_tokens
+from ledgerloom.llm.token_files import TokenFile, _encoder, read_manifest, read_tokens, tokens_at, write_tokens
 from tests.compare import rows_of
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import by_id, documents, prose
@@ -61,6 +62,21 @@ def test_a_full_cache_forgets_words_but_no_ids():
         assert bytes(ids.tolist()) == "".join(words).encode() and offsets.tolist() == [0, len(ids)]
 
 
+@pytest.mark.parametrize("rare", [[], ["\x01", "a\x01"]])
+def test_new_words_are_encoded_as_one_text_unless_they_hold_the_divider(monkeypatch, rare):
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    watched = Mock(wraps=library)
+    monkeypatch.setattr("ledgerloom.llm.token_files.Tokenizer", Mock(from_str=lambda _: watched))
+    remembered, _ = _encoder.__wrapped__("")
+    watched.reset_mock()
+
+    words = sorted({*prose(0, 200).split(), "\u00a0", "\u0301e", "ΟΔΟΣ", "it's", "<|endoftext|>", *rare})
+    ids, offsets = remembered.encode(pa.array(words), np.arange(len(words) + 1))
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
+    assert [len(call.args[0]) for call in watched.encode_batch_fast.mock_calls] == ([1, len(words)] if rare else [1])
+
+
 def test_stored_tokens_equal_those_of_the_tokenizer_in_id_order(spark, corpus_dir, texts):
     tokenizer, expected, start = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), {}, 0
     for key in sorted(texts):
