@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,9 @@ def without_write_sort(rows: DataFrame) -> Iterator[DataFrame]:
     spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
     writer = spark.newSession()
     for key, value in spark.conf.getAll.items() - writer.conf.getAll.items():
-        writer.conf.set(key, value)
+        # Settings of the whole application are refused, and need no copy.
+        with suppress(AnalysisException):
+            writer.conf.set(key, value)
     writer.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
     rows.createGlobalTempView(view)
     try:
