@@ -4,7 +4,7 @@ Each mart is made in two steps. One pass over the facts gives *totals* that can
 facts; the mart is then derived from totals alone. Full rebuilds, late merges and streams share both steps.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.feeds import LOAD_DATE
@@ -13,6 +13,7 @@ from ledgerloom.functions.money import money_sum
 from ledgerloom.functions.periods import week_end, week_start
 from ledgerloom.models.postings import FEE, IN_STORE, INTEREST, ONLINE, PAYMENT, PURCHASE, is_type, net, resolvable
 from ledgerloom.models.snapshots import with_account_state
+from ledgerloom.operators.layout import subtotals
 
 DAILY_COLUMNS = (
     "transaction_date",
@@ -104,25 +105,40 @@ def weekly_totals(facts: DataFrame) -> DataFrame:
 
     Facts of other types add zero to a sum, so it is null only if all of a group's facts have its type and no amount.
     """
+    return _with_week(facts).groupBy(*WEEKLY_KEY).agg(*_weekly_aggregates())
+
+
+def weekly_subtotals(facts: DataFrame, tasks: int) -> DataFrame:
+    """Rows that add up to :func:`weekly_totals`, one or a few per account and week, made in ``tasks`` tasks."""
+    return subtotals(_with_week(facts), WEEKLY_KEY, _weekly_aggregates(), tasks)
+
+
+def add_weekly_totals(totals: DataFrame, tasks: int, *more: Column) -> DataFrame:
+    """Add up several rows of weekly totals per account and week in ``tasks`` tasks, with any ``more`` aggregates."""
+    sums = (F.sum(name).alias(name) for name in WEEKLY_TOTALS)
+    return totals.repartition(tasks, *WEEKLY_KEY).groupBy(*WEEKLY_KEY).agg(*sums, *more)
+
+
+def _with_week(facts: DataFrame) -> DataFrame:
+    return resolvable(facts).withColumn("week_start_date", week_start("transaction_date"))
+
+
+def _weekly_aggregates() -> list[Column]:
     amount = F.col("_signed_amount")
     purchase_amount = F.when(is_type(PURCHASE), amount)
-    return (
-        resolvable(facts)
-        .groupBy("account_id", week_start("transaction_date").alias("week_start_date"))
-        .agg(
-            F.count_if(is_type(PURCHASE)).alias("total_purchases"),
-            F.count(purchase_amount).alias("_priced_purchases"),
-            F.sum(purchase_amount).alias("_purchase_amount"),
-            *(F.sum(F.when(is_type(kind), amount).otherwise(0.0)).alias(name) for name, kind in WEEKLY_SUMS.items()),
-        )
-    )
+    return [
+        F.count_if(is_type(PURCHASE)).alias("total_purchases"),
+        F.count(purchase_amount).alias("_priced_purchases"),
+        F.sum(purchase_amount).alias("_purchase_amount"),
+        *(F.sum(F.when(is_type(kind), amount).otherwise(0.0)).alias(name) for name, kind in WEEKLY_SUMS.items()),
+    ]
 
 
-def with_closing_balance(weeks: DataFrame, history: DataFrame) -> DataFrame:
+def with_closing_balance(weeks: DataFrame, history: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add to account-weeks their Sunday and the balance reported as of that day."""
     ended = weeks.withColumn("week_end_date", week_end("week_start_date"))
     closing_balance = F.col("current_balance").alias("closing_balance")
-    return with_account_state(ended, history, F.col("week_end_date"), [closing_balance])
+    return with_account_state(ended, history, F.col("week_end_date"), [closing_balance], tasks)
 
 
 def with_mean_purchase(totals: DataFrame) -> DataFrame:
@@ -130,9 +146,9 @@ def with_mean_purchase(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_purchase_amount", F.try_divide("_purchase_amount", "_priced_purchases"))
 
 
-def weekly_mart(totals: DataFrame, history: DataFrame) -> DataFrame:
+def weekly_mart(totals: DataFrame, history: DataFrame, tasks: int | None = None) -> DataFrame:
     """Weekly totals with the rest of ``WEEKLY_COLUMNS``."""
-    return with_mean_purchase(with_closing_balance(totals, history))
+    return with_mean_purchase(with_closing_balance(totals, history, tasks))
 
 
 def weekly_account_summary(facts: DataFrame, history: DataFrame) -> DataFrame:

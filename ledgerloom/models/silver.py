@@ -46,13 +46,14 @@ def code_lookup(bronze_codes: DataFrame) -> DataFrame:
     return typed.select(*CODES.columns, *AUDIT_COLUMNS)
 
 
-def account_history(bronze_accounts: DataFrame) -> DataFrame:
+def account_history(bronze_accounts: DataFrame, tasks: int | None = None) -> DataFrame:
     """The last row of each account for each file date, typed, and valid from that date.
 
-    Besides ``HISTORY_COLUMNS`` it has the limit and balance as exact money.
+    Besides ``HISTORY_COLUMNS`` it has the limit and balance as exact money. ``tasks`` fixes how many tasks share the
+    rows; by default Spark decides.
     """
     dated = bronze_accounts.withColumn("_record_valid_from", file_date("_source_file"))
-    winners = last_row(dated, ["account_id", "_record_valid_from"], ACCOUNT_ROW_ORDER)
+    winners = last_row(dated, ["account_id", "_record_valid_from"], ACCOUNT_ROW_ORDER, tasks)
     typed = winners.withColumns(
         {
             "_limit_text": F.col("credit_limit"),

@@ -45,9 +45,18 @@ def join_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]
     return rows.join(per_group.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of ``keys`` in all its columns, nulls included. Few keys cost no shuffle."""
-    return join_group_values(rows, broadcast_if_small(keys), keys.columns, "semi")
+def among(rows: DataFrame, keys: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns, nulls included. Few keys cost no shuffle.
+
+    ``tasks`` fixes how many tasks share many keys. Spark then splits none, so neither side should have a hot key.
+    """
+    lookup = broadcast_if_small(keys)
+    if not tasks or lookup is not keys:
+        return join_group_values(rows, lookup, keys.columns, "semi")
+    # Nulls in a struct are equal. An inner join keeps the given tasks; a semi join would be moved ahead of them.
+    key = F.struct(*keys.columns).alias("_key")
+    wanted = keys.select(key).repartition(tasks, "_key").distinct().hint("shuffle_hash")
+    return rows.select("*", key).repartition(tasks, "_key").join(wanted, "_key").drop("_key")
 
 
 def salt_hot_keys(

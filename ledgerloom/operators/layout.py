@@ -1,15 +1,16 @@
 """Arranging rows so that tasks hold few of them, and writing a folder per date gives few, large files."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 400_000
+PART = "_part"
 
 _OPEN_FILES_PER_TASK = 32
 
@@ -23,6 +24,20 @@ def tasks_for(*inputs: DataFrame) -> int:
     return max(math.ceil(rows / ROWS_PER_TASK), inputs[0].sparkSession.sparkContext.defaultParallelism)
 
 
+def in_parts(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Deal rows to ``tasks`` tasks by their ``keys`` and the task they come from, which is added as ``PART``.
+
+    Spark would combine a group's rows in the task that reads them, which then holds all its groups at once. The same
+    parts can be combined here in tasks of a chosen size, and a busy key's rows still never meet in one.
+    """
+    return rows.withColumn(PART, F.spark_partition_id()).repartition(tasks, *keys, PART)
+
+
+def subtotals(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], tasks: int) -> DataFrame:
+    """The ``aggregates`` of each part that :func:`in_parts` cuts a group into, for the caller to add up."""
+    return in_parts(rows, keys, tasks).groupBy(*keys, PART).agg(*aggregates).drop(PART)
+
+
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring each date's rows together. Spark splits a heavy date over several tasks and joins light ones."""
     return rows.hint("rebalance", column)

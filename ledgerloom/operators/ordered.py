@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_group_values
+from ledgerloom.operators.layout import PART, in_parts
 
 ROWS_PER_BLOCK = 1 << 16
 
@@ -20,8 +21,13 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of each group, the whole row that is greatest by the ``order`` columns. Null keys form groups too."""
+def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Of each group, the whole row that is greatest by the ``order`` columns. Null keys form groups too.
+
+    By default each input task sorts all its rows. ``tasks`` has that many share the sorting, for one more shuffle.
+    """
+    if tasks:
+        rows = last_row(in_parts(rows, keys, tasks), [*keys, PART], order).drop(PART).repartition(tasks, *keys)
     return top_rows(rows, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
 
 

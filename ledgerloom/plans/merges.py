@@ -17,6 +17,7 @@ from ledgerloom.models import gold
 from ledgerloom.models.silver import typed_transactions
 from ledgerloom.models.snapshots import snapshots
 from ledgerloom.operators.joins import among
+from ledgerloom.operators.layout import tasks_for
 from ledgerloom.runtime.folders import Folder
 from ledgerloom.runtime.frames import distinct_dates
 from ledgerloom.runtime.workspace import materialize, shared_folder
@@ -60,7 +61,10 @@ class WeeklySummary:
                 weeks = self.mart.stored.partitions() - {None}
                 changed = changed_weeks(self.mart.read, weeks, facts, history, new_snapshots_from, scratch)
             else:
-                changed = gold.weekly_mart(gold.weekly_totals(facts), history).withColumn("_change", F.lit("INSERTED"))
+                tasks = tasks_for(facts)
+                totals = gold.add_weekly_totals(gold.weekly_subtotals(facts, tasks), tasks)
+                tasks = max(tasks, tasks_for(history))
+                changed = gold.weekly_mart(totals, history, tasks).withColumn("_change", F.lit("INSERTED"))
             self.mart.upsert(changed.withColumn("_batch", F.lit(batch)), batch)
 
     def read(self) -> DataFrame:
@@ -85,7 +89,8 @@ def changed_weeks(
     ``look_up`` gives the stored rows of some weeks that have certain keys. A stored balance stands unless its account
     has a new snapshot, so the history is read only for such accounts and for those that start a new week.
     """
-    updates = gold.weekly_totals(facts).withColumns({"has_facts": F.lit(True), "restated": F.lit(False)})
+    updates = gold.weekly_subtotals(facts, tasks_for(facts))
+    updates = updates.withColumns({"has_facts": F.lit(True), "restated": F.lit(False)})
     if new_snapshots_from:
         weeks = [str(week) for week in stored_weeks if (new_snapshots_from - week).days < 7]
         restated = (
@@ -99,23 +104,22 @@ def changed_weeks(
         )
         updates = updates.unionByName(restated, allowMissingColumns=True)
     updates = materialize(updates, scratch)
+    tasks = tasks_for(updates)
     stored = look_up(distinct_dates(updates, "week_start_date"), updates.select(*gold.WEEKLY_KEY))
     stored = stored.select(*gold.WEEKLY_KEY, *gold.WEEKLY_TOTALS, "closing_balance", F.lit(True).alias("is_stored"))
-    combined = (
-        stored.unionByName(updates, allowMissingColumns=True)
-        .groupBy(*gold.WEEKLY_KEY)
-        .agg(
-            *(F.sum(name).alias(name) for name in gold.WEEKLY_TOTALS),
-            *((F.count_if(flag) > 0).alias(flag) for flag in ("is_stored", "has_facts", "restated")),
-            F.max("closing_balance").alias("old_balance"),
-        )
+    combined = gold.add_weekly_totals(
+        stored.unionByName(updates, allowMissingColumns=True),
+        tasks,
+        *((F.count_if(flag) > 0).alias(flag) for flag in ("is_stored", "has_facts", "restated")),
+        F.max("closing_balance").alias("old_balance"),
     )
     combined = materialize(combined.where("is_stored OR has_facts"), scratch)
 
     stands = F.col("is_stored") & ~F.col("restated")
     standing = {"week_end_date": week_end("week_start_date"), "closing_balance": F.col("old_balance")}
-    needed = among(history, combined.where(~stands).select("account_id"))
-    rows = gold.with_closing_balance(combined.where(~stands), needed)
+    tasks = max(tasks, tasks_for(history))
+    needed = among(history, combined.where(~stands).select("account_id"), tasks)
+    rows = gold.with_closing_balance(combined.where(~stands), needed, tasks)
     rows = gold.with_mean_purchase(rows.unionByName(combined.where(stands).withColumns(standing)))
     change = F.when(F.col("is_stored"), "UPDATED").otherwise("INSERTED").alias("_change")
     return rows.where("has_facts OR closing_balance IS DISTINCT FROM old_balance").select(*gold.WEEKLY_STATE, change)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import among
+from ledgerloom.operators.layout import tasks_for
 from ledgerloom.operators.ordered import last_row
 from ledgerloom.runtime.folders import Folder
 from ledgerloom.sources.table import Partition, Table
@@ -23,7 +24,7 @@ class KeyedTable:
 
     def __init__(self, folder: Folder, keys: Sequence[str], partition_by: str):
         self.keys = list(keys)
-        self.stored = Table(folder, partition_by)
+        self.stored = Table(folder, partition_by, sort_writes=False)
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Add or replace ``rows``, which have distinct keys, unless the batch was applied before."""
@@ -35,21 +36,26 @@ class KeyedTable:
     def fold(self, revisions: int = 2) -> None:
         """Rewrite the dates that have been written ``revisions`` times or more without their outdated rows."""
         if due := self._revised(revisions):
-            self.stored.overwrite_partitions(self.stored.clustered(self._latest(self.stored.read(due))), due)
+            rows = self.stored.read(due)
+            self.stored.overwrite_partitions(self.stored.clustered(self._latest(rows, tasks_for(rows))), due)
 
     def read(self, partitions: Iterable[Partition] | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows of some or all dates. With ``keys``, all other rows are dropped before any are compared."""
+        wanted = self.stored.partitions() if partitions is None else set(partitions)
+        tasks = tasks_for(self.stored.read(wanted))
+        if keys is not None:
+            tasks = max(tasks, tasks_for(keys))
 
         def scan(dates: set[Partition]) -> DataFrame:
-            return self.stored.read(dates) if keys is None else among(self.stored.read(dates), keys)
+            return self.stored.read(dates) if keys is None else among(self.stored.read(dates), keys, tasks)
 
-        wanted = self.stored.partitions() if partitions is None else set(partitions)
         revised = wanted & self._revised(2)
         rows = scan(wanted - revised)
-        return (rows.unionByName(self._latest(scan(revised))) if revised else rows).drop(_REVISION)
+        return (rows.unionByName(self._latest(scan(revised), tasks)) if revised else rows).drop(_REVISION)
 
     def _revised(self, times: int) -> set[Partition]:
         return {partition for partition, folders in self.stored.folders_by_partition().items() if len(folders) >= times}
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return last_row(rows, self.keys, [_REVISION])
+    def _latest(self, rows: DataFrame, tasks: int) -> DataFrame:
+        # A key has few revisions, so they need no thinning out before the shuffle.
+        return last_row(rows.repartition(tasks, *self.keys), self.keys, [_REVISION])

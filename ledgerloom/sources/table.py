@@ -65,8 +65,8 @@ class Table:
 
     Every write takes an optional ``batch`` name and does nothing if a batch of that name was published before,
     which makes retries and stream restarts safe. Writes add no shuffle: rows that are not yet clustered by the
-    date column should pass through :meth:`clustered` first. A table that is written straight from a scan, whose tasks
-    hold many rows of few dates, should turn ``sort_writes`` off.
+    date column should pass through :meth:`clustered` first. A table whose writing tasks get many rows of few dates
+    should turn ``sort_writes`` off.
     """
 
     def __init__(self, folder: Folder, partition_by: str | None = None, listed: bool = False, sort_writes: bool = True):

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.dataset import Dataset
 from ledgerloom.feeds import LOAD_DATE, TRANSACTIONS
 from ledgerloom.models.gold import DAILY_COLUMNS, with_type_counts_as_text
-from ledgerloom.models.silver import FACT_COLUMNS
+from ledgerloom.models.silver import FACT_COLUMNS, account_history
 from ledgerloom.models.snapshots import amounts_only
+from ledgerloom.operators.layout import tasks_for
 from ledgerloom.runtime.workspace import materialize, new_workspace
 from ledgerloom.sources.lake import Lake
 from ledgerloom.streaming.accounts import AccountChanges, BalanceConfirmations
@@ -52,7 +53,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weekly account mart current from the streamed transactions."""
     data = Dataset(spark, data_dir)
-    job = WeeklyMart(new_workspace(spark, "weekly-stream"), data.codes, materialize(amounts_only(data.history)))
+    job = WeeklyMart(new_workspace(spark, "weekly-stream"), data.codes, _stored_history(data))
     replay_into(job, data.transactions)
     return job.summary.read()
 
@@ -87,3 +88,8 @@ def stream_balance_confirmations(spark: SparkSession, data_dir: str) -> DataFram
         while any([activity.release(), accounts.release()]):
             job.catch_up(job.both_feeds(activity.stream, accounts.stream))
     return job.read()
+
+
+def _stored_history(data: Dataset) -> DataFrame:
+    """The limits and balances of the account history, built once for all batches to look up."""
+    return materialize(amounts_only(account_history(data.accounts, tasks_for(data.accounts))))

@@ -55,7 +55,8 @@ def records_moved(spark):
     """Runs an action and returns how many records its tasks read from files, and how many they shuffled.
 
     It also gives the memory that writing tasks held for sorts and aggregates, the tasks of each stage that read a
-    shuffle, and the most bytes that were collected from one stage.
+    shuffle, the most bytes that were collected from one stage, and the most records per task of a stage that held
+    any in memory.
     """
     context = spark.sparkContext
 
@@ -70,12 +71,15 @@ def records_moved(spark):
         tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
         numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
         stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+        holding = [stage for stage in stages if stage.peakExecutionMemory()]
+        held = [(stage.inputRecords() + stage.shuffleReadRecords()) / stage.numTasks() for stage in holding]
         return SimpleNamespace(
             read=sum(stage.inputRecords() for stage in stages),
             shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
             writers_memory=sum(stage.peakExecutionMemory() for stage in stages if stage.outputRecords()),
             reducers=[stage.numTasks() for stage in stages if stage.shuffleReadRecords()],
             collected=max((stage.resultSize() for stage in stages), default=0),
+            held_per_task=max(held, default=0),
         )
 
     return measure

@@ -1,6 +1,7 @@
 """What a task holds and what a job moves stay small as the tables grow. All rows are made up for the tests."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 from ledgerloom.feeds import LOAD_DATE
 from ledgerloom.learning import suspensions
 from ledgerloom.learning.anomalies import anomaly_scores
-from ledgerloom.operators import layout
+from ledgerloom.models import gold
+from ledgerloom.models.silver import account_history
+from ledgerloom.operators import joins, layout
 from ledgerloom.quality.tracing import weekly_lineage
 from ledgerloom.runtime.workspace import materialize
+from ledgerloom.streaming.layers import WeeklyMart
 from ledgerloom.streaming.replay import Replay
 from tests import made_up
 from tests.compare import rows_of
@@ -73,3 +77,60 @@ def test_lineage_takes_more_tasks_as_the_rows_grow(spark, many_tasks, records_mo
     lineage = weekly_lineage(materialize(made_up.facts(spark, *rows)), materialize(made_up.history(spark, {})))
     assert min(records_moved(lineage.collect).reducers) >= tasks
     assert lineage.select(F.sum("fact_rows")).first()[0] == len(rows)
+
+
+SMALL_TASK = 50
+ACCOUNTS = 200
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Limits under which a few hundred rows are too many for one task or for a broadcast."""
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", SMALL_TASK)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", SMALL_TASK)
+
+
+def in_one_file(rows):
+    return materialize(rows.coalesce(1))
+
+
+def one_snapshot_each(spark, **values):
+    rows = ({"account_id": str(number), "dated": "2025-01-01", **values} for number in range(ACCOUNTS))
+    return in_one_file(made_up.history(spark, *rows))
+
+
+def test_subtotals_spread_a_busy_key_over_tasks(spark):
+    rows = spark.range(0, 800, numPartitions=8).withColumn("key", F.when(F.col("id") >= 0, "busy"))
+    parts = layout.subtotals(rows, ["key"], [F.count("*").alias("rows")], 16)
+    assert rows_of(parts) == [("busy", 100)] * 8
+    assert parts.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_many_keys_match_in_the_given_tasks_with_their_nulls(spark, monkeypatch, records_moved):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    rows = spark.sql("VALUES (1, 'a', 1), (2, 'a', NULL), (3, NULL, NULL), (4, '', 0), (5, 'a', 0) AS t(id, x, y)")
+    keys = spark.sql("VALUES ('a', 1), ('a', 1), ('a', NULL), (NULL, NULL), ('b', 0) AS t(x, y)")
+    found = joins.among(rows, keys, 3)
+    assert records_moved(found.collect).reducers == [3]
+    assert rows_of(found) == [(1, "a", 1), (2, "a", None), (3, None, None)]
+
+
+def test_the_history_is_the_same_when_built_in_small_tasks(spark, records_moved):
+    names = [None, *map(str, range(ACCOUNTS))]
+    rows = ({"account_id": name, "current_balance": balance} for balance in "123" for name in names)
+    landed = materialize(made_up.accounts(spark, *rows).repartition(2))
+    history = account_history(landed, 16)
+    assert records_moved(history.collect).held_per_task <= SMALL_TASK
+    assert rows_of(history) == rows_of(account_history(landed))
+
+
+def test_weekly_batches_are_merged_and_read_in_small_tasks(spark, folder, small_tasks, records_moved):
+    history, rows = one_snapshot_each(spark), daily_rows(14, ACCOUNTS)
+    job = WeeklyMart(folder, made_up.codes(spark), history)
+    batches = [[row for row in rows if row["loaded"][-2:] in days] for days in (("01", "06"), ("07", "13"))]
+    for number, batch in enumerate(batches):
+        facts = in_one_file(job.prepare(made_up.transactions(spark, *batch)))
+        assert records_moved(partial(job.process, facts, number)).held_per_task <= 2 * SMALL_TASK
+    assert records_moved(job.summary.read().collect).held_per_task <= SMALL_TASK
+    rebuilt = gold.weekly_account_summary(made_up.facts(spark, *batches[0], *batches[1]), history)
+    assert rows_of(job.summary.read()) == rows_of(rebuilt)
