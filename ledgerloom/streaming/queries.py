@@ -75,7 +75,7 @@ def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when an account's streamed purchases of one day pass a quarter of its credit limit."""
     data = Dataset(spark, data_dir)
-    job = LimitAlerts(new_workspace(spark, "limit-alerts"), data.codes, materialize(amounts_only(data.history)))
+    job = LimitAlerts(new_workspace(spark, "limit-alerts"), data.codes, _stored_history(data))
     replay_into(job, data.transactions)
     return job.read()
 

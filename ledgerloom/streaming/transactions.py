@@ -14,6 +14,7 @@ from ledgerloom.models.postings import purchases
 from ledgerloom.models.silver import transaction_facts
 from ledgerloom.models.snapshots import with_account_state
 from ledgerloom.operators.joins import among, join_group_values
+from ledgerloom.operators.layout import subtotals, tasks_for
 from ledgerloom.operators.ordered import running_total, top_rows
 from ledgerloom.runtime.folders import Folder
 from ledgerloom.runtime.frames import distinct_dates
@@ -86,7 +87,7 @@ class LimitAlerts(StreamJob):
         self.history = history
         self.limit_share = limit_share
         self.alerts = Table(folder / "alerts", partition_by="month")
-        self._spent = Table(folder / "spent", partition_by="month")
+        self._spent = Table(folder / "spent", partition_by="month", sort_writes=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         bought = purchases(transaction_facts(stream, self.codes))
@@ -94,11 +95,14 @@ class LimitAlerts(StreamJob):
 
     def process(self, rows: DataFrame, number: int) -> None:
         with self.folder.scratch() as scratch:
-            days = rows.groupBy(*_ACCOUNT_DAY, month_start("transaction_date").alias("month")).agg(
-                money_sum("spend").alias("spent"), money_sum_if(F.col("spend") > 0, "spend").alias("greatest_rise")
-            )
-            days = materialize(days, scratch)
-            at_risk = materialize(join_group_values(rows, self._days_at_risk(days), _ACCOUNT_DAY), scratch)
+            # The batch is read three times. Stored, it is typed only once.
+            rows = materialize(rows, scratch)
+            sums = [money_sum("spend").alias("spent"), money_sum_if(F.col("spend") > 0, "spend").alias("greatest_rise")]
+            days = subtotals(rows, _ACCOUNT_DAY, sums, tasks_for(rows))
+            days = materialize(days.withColumn("month", month_start("transaction_date")), scratch)
+            # Days at risk are few. Stored apart they are known to be, so the whole rows are seldom shuffled.
+            days_at_risk = materialize(self._days_at_risk(days), scratch)
+            at_risk = materialize(join_group_values(rows, days_at_risk, _ACCOUNT_DAY), scratch)
             alerts = _first_crossings(at_risk).withColumn("month", month_start("transaction_date"))
             self.alerts.append(self.alerts.clustered(alerts), batch_name(number))
             self._spent.append(self._spent.clustered(days.drop("greatest_rise")), batch_name(number))
@@ -110,22 +114,27 @@ class LimitAlerts(StreamJob):
     def _days_at_risk(self, days: DataFrame) -> DataFrame:
         """The batch's account-days without an alert on which some order of its purchases would raise one.
 
-        Only their rows, a small share, have to be put in arrival order.
+        Only their rows, a small share, have to be put in arrival order. ``days`` has the batch's subtotals.
         """
-        totals = days.select(*_ACCOUNT_DAY, "greatest_rise", F.lit(0).alias("spent"))
+        totals = days.select(*_ACCOUNT_DAY, "greatest_rise", F.lit(0).alias("spent"), F.lit(False).alias("alerted"))
+        tasks = tasks_for(days)
         if self._spent.exists():
             months = distinct_dates(days, "month")
+            spent = self._spent.read(months)
             alerted = self.alerts.read(months).select(*_ACCOUNT_DAY, F.lit(True).alias("alerted"))
-            earlier = self._spent.read(months).unionByName(alerted, allowMissingColumns=True)
-            totals = (
-                totals.unionByName(among(earlier, days.select(*_ACCOUNT_DAY)), allowMissingColumns=True)
-                .groupBy(*_ACCOUNT_DAY)
-                .agg(F.sum("spent").alias("spent"), *(F.max(name).alias(name) for name in ("greatest_rise", "alerted")))
-                .where(F.col("alerted").isNull())
-            )
-        history = among(self.history, days.select("account_id"))
+            earlier = spent.unionByName(alerted, allowMissingColumns=True)
+            tasks = max(tasks, tasks_for(spent))
+            totals = totals.unionByName(among(earlier, days.select(*_ACCOUNT_DAY), tasks), allowMissingColumns=True)
+        totals = (
+            totals.repartition(tasks, *_ACCOUNT_DAY)
+            .groupBy(*_ACCOUNT_DAY)
+            .agg(*(F.sum(name).alias(name) for name in ("spent", "greatest_rise")), F.max("alerted").alias("alerted"))
+            .where(~F.col("alerted"))
+        )
+        tasks = max(tasks, tasks_for(self.history))
+        history = among(self.history, days.select("account_id"), tasks)
         return (
-            with_account_state(totals, history, F.col("transaction_date"), ["limit"])
+            with_account_state(totals, history, F.col("transaction_date"), ["limit"], tasks)
             .withColumn("threshold", F.floor(F.col("limit") * self.limit_share, 4))
             .where((F.col("limit") > 0) & (F.col("spent") + F.col("greatest_rise") > F.col("threshold")))
         )

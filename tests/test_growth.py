@@ -16,6 +16,7 @@ from ledgerloom.quality.tracing import weekly_lineage
 from ledgerloom.runtime.workspace import materialize
 from ledgerloom.streaming.layers import WeeklyMart
 from ledgerloom.streaming.replay import Replay
+from ledgerloom.streaming.transactions import LimitAlerts
 from tests import made_up
 from tests.compare import rows_of
 
@@ -134,3 +135,23 @@ def test_weekly_batches_are_merged_and_read_in_small_tasks(spark, folder, small_
     assert records_moved(job.summary.read().collect).held_per_task <= SMALL_TASK
     rebuilt = gold.weekly_account_summary(made_up.facts(spark, *batches[0], *batches[1]), history)
     assert rows_of(job.summary.read()) == rows_of(rebuilt)
+
+
+def test_alert_batches_are_added_up_and_given_limits_in_small_tasks(spark, folder, small_tasks, records_moved):
+    job = LimitAlerts(folder, made_up.codes(spark), one_snapshot_each(spark, credit_limit="100"))
+    tasks = spark.sparkContext.defaultParallelism + 12
+    for number, loaded in enumerate(["2025-01-02", "2025-01-03"]):
+        rows = [row | {"loaded": loaded} for row in daily_rows(1, tasks * SMALL_TASK)]
+        rows[0]["amount"] = "20"
+        bought = in_one_file(job.prepare(made_up.transactions(spark, *rows)))
+        reducers = records_moved(partial(job.process, bought, number)).reducers
+        # Subtotals, totals and limits, the narrowing of the history, and later that of the job's memory.
+        assert sum(count for count in reducers if count >= tasks) == (4 + number) * tasks
+    assert rows_of(job.read(), "account_id", "spend_so_far") == [("0", 40)]
+
+
+def test_an_alert_adds_up_purchases_that_different_tasks_read(spark, folder):
+    job = LimitAlerts(folder, made_up.codes(spark), made_up.history(spark, {"credit_limit": "100"}))
+    rows = made_up.transactions(spark, *({"transaction_id": name, "amount": "10"} for name in "abcd"))
+    job.process(job.prepare(rows).repartitionByRange(4, "transaction_id"), 0)
+    assert rows_of(job.read(), "transaction_id", "spend_so_far") == [("c", 30)]
