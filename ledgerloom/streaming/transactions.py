@@ -38,7 +38,7 @@ class FirstDeliveries(StreamJob):
         super().__init__(folder)
         self.memory_days = memory_days
         self.kept = Table(folder / "kept")
-        self.seen = Table(folder / "seen", partition_by=LOAD_DATE)
+        self.seen = Table(folder / "seen", partition_by=LOAD_DATE, sort_writes=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*ARRIVAL_ORDER, *TRANSACTIONS.columns)
@@ -55,13 +55,17 @@ class FirstDeliveries(StreamJob):
 
     def _sightings(self, rows: DataFrame) -> DataFrame:
         """Per id and load date of the batch: its deliveries, the first of them, and whether it was still remembered."""
+        id_and_day, tasks = ["transaction_id", LOAD_DATE], tasks_for(rows)
+        counts = [F.count("*").alias("deliveries"), F.min(ROW_NUMBER).alias("first_row")]
+        sightings = subtotals(rows.where(has_text("transaction_id")), id_and_day, counts, tasks)
+        if self.seen.exists():
+            seen = self.seen.read()
+            sightings, tasks = sightings.unionByName(seen, allowMissingColumns=True), max(tasks, tasks_for(seen))
         sightings = (
-            rows.where(has_text("transaction_id"))
-            .groupBy("transaction_id", LOAD_DATE)
-            .agg(F.count("*").alias("deliveries"), F.min(ROW_NUMBER).alias("first_row"))
+            sightings.repartition(tasks, "transaction_id")
+            .groupBy(*id_and_day)
+            .agg(F.sum("deliveries").alias("deliveries"), F.min("first_row").alias("first_row"))
         )
-        if self.seen.exists():
-            sightings = sightings.unionByName(self.seen.read(), allowMissingColumns=True)
         silence = F.datediff(LOAD_DATE, F.lag(LOAD_DATE).over(Window.partitionBy("transaction_id").orderBy(LOAD_DATE)))
         remembered = F.coalesce(silence <= self.memory_days, F.lit(False))
         return sightings.withColumn("remembered", remembered).where(F.col("deliveries").isNotNull())

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.feeds import LOAD_DATE
+from ledgerloom.feeds import LOAD_DATE, ROW_NUMBER
 from ledgerloom.learning import suspensions
 from ledgerloom.learning.anomalies import anomaly_scores
 from ledgerloom.models import gold
@@ -16,7 +16,7 @@ from ledgerloom.quality.tracing import weekly_lineage
 from ledgerloom.runtime.workspace import materialize
 from ledgerloom.streaming.layers import WeeklyMart
 from ledgerloom.streaming.replay import Replay
-from ledgerloom.streaming.transactions import LimitAlerts
+from ledgerloom.streaming.transactions import FirstDeliveries, LimitAlerts
 from tests import made_up
 from tests.compare import rows_of
 
@@ -155,3 +155,16 @@ def test_an_alert_adds_up_purchases_that_different_tasks_read(spark, folder):
     rows = made_up.transactions(spark, *({"transaction_id": name, "amount": "10"} for name in "abcd"))
     job.process(job.prepare(rows).repartitionByRange(4, "transaction_id"), 0)
     assert rows_of(job.read(), "transaction_id", "spend_so_far") == [("c", 30)]
+
+
+def test_deliveries_are_compared_in_more_tasks_as_the_ids_grow(spark, folder, small_tasks, records_moved):
+    job, tasks = FirstDeliveries(folder), spark.sparkContext.defaultParallelism + 12
+    rows = daily_rows(2, tasks * SMALL_TASK // 2)
+    first = in_one_file(job.prepare(made_up.transactions(spark, *rows)))
+    assert records_moved(partial(job.process, first, 0)).reducers.count(tasks) == 2
+
+    later = [row | {"loaded": "2025-01-03"} for row in (rows[0], *[{"transaction_id": "new"}] * 3)]
+    second = materialize(job.prepare(made_up.transactions(spark, *later)).repartitionByRange(4, ROW_NUMBER))
+    assert records_moved(partial(job.process, second, 1)).reducers.count(tasks) == 1
+    assert rows_of(job.kept.read_last_write(), "transaction_id") == [("new",)]
+    assert job.kept.read().count() == len(rows) + 1
