@@ -53,7 +53,7 @@ class SilverFacts(StreamJob):
     def __init__(self, folder: Folder, codes: DataFrame):
         super().__init__(folder)
         self.codes = codes
-        self.table = Table(folder / "facts", partition_by=LOAD_DATE)
+        self.table = Table(folder / "facts", partition_by=LOAD_DATE, sort_writes=False)
         self._log = Journal(folder / "batch_log")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

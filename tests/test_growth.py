@@ -14,7 +14,7 @@ from ledgerloom.models.silver import account_history
 from ledgerloom.operators import joins, layout
 from ledgerloom.quality.tracing import weekly_lineage
 from ledgerloom.runtime.workspace import materialize
-from ledgerloom.streaming.layers import WeeklyMart
+from ledgerloom.streaming.layers import SilverFacts, WeeklyMart
 from ledgerloom.streaming.replay import Replay
 from ledgerloom.streaming.transactions import FirstDeliveries, LimitAlerts
 from tests import made_up
@@ -168,3 +168,11 @@ def test_deliveries_are_compared_in_more_tasks_as_the_ids_grow(spark, folder, sm
     assert records_moved(partial(job.process, second, 1)).reducers.count(tasks) == 1
     assert rows_of(job.kept.read_last_write(), "transaction_id") == [("new",)]
     assert job.kept.read().count() == len(rows) + 1
+
+
+def test_streamed_facts_reach_one_file_a_date_without_being_held(spark, folder, records_moved):
+    job = SilverFacts(folder, made_up.codes(spark))
+    facts = materialize(job.prepare(made_up.transactions(spark, *daily_rows(5))))
+    assert records_moved(partial(job.process, facts, 0)).writers_memory == 0
+    assert rows_of(job.table.read(), *facts.columns) == rows_of(facts)
+    assert len(job.table.stored_files()) == 5
