@@ -146,7 +146,8 @@ def test_alert_batches_are_added_up_and_given_limits_in_small_tasks(spark, folde
         bought = in_one_file(job.prepare(made_up.transactions(spark, *rows)))
         reducers = records_moved(partial(job.process, bought, number)).reducers
         # Subtotals, totals and limits, the narrowing of the history, and later that of the job's memory.
-        assert sum(count for count in reducers if count >= tasks) == (4 + number) * tasks
+        # A union runs its sides as one stage, which may include the few tasks of a scan.
+        assert sum(count // tasks for count in reducers) == 4 + number
     assert rows_of(job.read(), "account_id", "spend_so_far") == [("0", 40)]
 
 
